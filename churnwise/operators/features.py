@@ -204,11 +204,15 @@ def plan_flag(plan: F.Column) -> F.Column:
     return F.when(free, 0.0).otherwise(1.0)
 
 
-def live_features(app_events: DataFrame, accounts: DataFrame, now=None, use_plan: bool = True) -> DataFrame:
+def live_features(
+    app_events: DataFrame, accounts: DataFrame, now=None, use_plan: bool = True, keep_activity: bool = False
+) -> DataFrame:
     """(user_id, eight features) for every known account with events, at instant ``now``.
 
     ``now`` defaults to the latest store event. With ``use_plan=False`` every
     account is scored as free (subscription_level 0), as the backfill does.
+    ``keep_activity`` adds ``last_event_at`` and ``plan_type`` for callers that
+    explain scores.
     """
     events = distinct_events(app_events)
     counts = known_account_grain(live_event_counts(events), accounts, extra_cols=("plan_type",))
@@ -226,4 +230,5 @@ def live_features(app_events: DataFrame, accounts: DataFrame, now=None, use_plan
         "add_to_playlist_count",
         span_minutes(F.col("first_event_at"), F.col("last_event_at"), F.col("n_events")).alias("avg_session_duration_min"),
         plan.alias("subscription_level"),
+        *(["last_event_at", "plan_type"] if keep_activity else []),
     )

@@ -9,14 +9,24 @@ from churnwise.sources.tables import read_listen_log, read_store_table
 
 
 class Tables:
-    """Lazy access to the tables under one data folder."""
+    """Lazy access to the tables under one data folder, with optional replacements.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``overrides`` maps a table name to a DataFrame used instead of the file, so a
+    job can run on tables another job has just written.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None, overrides: dict[str, DataFrame] | None = None):
         use_utc(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
+
+    def with_tables(self, **frames: DataFrame) -> "Tables":
+        return Tables(self.spark, self.data_dir, {**self.overrides, **frames})
 
     def store(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return read_store_table(self.spark, self.data_dir, name)
 
     @property
@@ -33,4 +43,6 @@ class Tables:
 
     @property
     def listen_log(self) -> DataFrame:
+        if "listen_log" in self.overrides:
+            return self.overrides["listen_log"]
         return read_listen_log(self.spark, self.data_dir)
