@@ -148,3 +148,36 @@ def dataset_summary(clean: DataFrame) -> DataFrame:
         (F.count_if(F.col("churn") == 1) / F.count(F.lit(1))).alias("churn_rate_users"),
         (F.sum(F.when(F.col("churn") == 1, F.col("n")).otherwise(0)) / F.sum("n")).alias("churn_rate_events"),
     )
+
+
+# Reference SQL (DuckDB) for the cleaning reports, used by the tests.
+LABEL_CHURN_SQL = """
+SELECT "userId", max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn
+FROM listen_log WHERE "userId" <> '' GROUP BY 1
+"""
+
+CLEANING_AUDIT_SQL = """
+WITH c AS (
+  SELECT count(*) AS r,
+         count(*) FILTER (WHERE "userId" IS NULL OR "userId" = '') AS a,
+         count(*) FILTER (WHERE NOT ("userId" IS NULL OR "userId" = '')
+                          AND ("sessionId" IS NULL OR page IS NULL OR ts IS NULL OR level IS NULL)) AS i
+  FROM listen_log)
+SELECT 'read' AS rule, r AS "rows" FROM c
+UNION ALL SELECT 'anonymous', a FROM c
+UNION ALL SELECT 'incomplete', i FROM c
+UNION ALL SELECT 'kept', r - a - i FROM c
+"""
+
+DATASET_SUMMARY_SQL = """
+WITH anon AS (SELECT * FROM listen_log WHERE "userId" <> ''),
+lab AS (SELECT "userId", max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn FROM anon GROUP BY 1),
+c AS (SELECT a.*, lab.churn FROM anon a JOIN lab USING ("userId")
+      WHERE "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL)
+SELECT count(*) AS events, count(DISTINCT "userId") AS users, count(DISTINCT "sessionId") AS sessions,
+       make_timestamp(min(ts) * 1000) AS first_ts, make_timestamp(max(ts) * 1000) AS last_ts,
+       count(DISTINCT CASE WHEN churn = 1 THEN "userId" END) AS churned_users,
+       count(DISTINCT CASE WHEN churn = 1 THEN "userId" END) / count(DISTINCT "userId") AS churn_rate_users,
+       avg(churn) AS churn_rate_events
+FROM c
+"""

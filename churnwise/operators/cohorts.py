@@ -79,3 +79,32 @@ def cohort_matrix(retention: DataFrame) -> DataFrame:
     spine = retention.sparkSession.range(1).select(F.explode(F.sequence(F.lit(0), top)).alias("week"))
     table = retention.groupBy("week").pivot("cohort_week", cohorts).agg(F.first("retention_pct"))
     return spine.join(table, "week", "left").orderBy("week")
+
+
+# Reference SQL (DuckDB) for the cohort reports, used by the tests.
+COHORT_SIZES_SQL = """
+SELECT strftime(signup_date AT TIME ZONE 'UTC', '%Y-%m') AS cohort_week, count(*) AS size
+FROM accounts GROUP BY 1
+"""
+
+POST_SIGNUP_ACTIVITY_SQL = """
+SELECT DISTINCT a.id AS user_id,
+       strftime(a.signup_date AT TIME ZONE 'UTC', '%Y-%m') AS cohort_week,
+       CAST(floor((epoch_us(e.occurred_at) - epoch_us(a.signup_date)) / 604800000000.0) AS INTEGER) AS "week"
+FROM app_events e JOIN accounts a ON e.user_id = a.id
+WHERE e.occurred_at >= a.signup_date
+"""
+
+COHORT_RETENTION_SQL = """
+WITH act AS (
+  SELECT DISTINCT a.id AS user_id,
+         strftime(a.signup_date AT TIME ZONE 'UTC', '%Y-%m') AS cohort_week,
+         CAST(floor((epoch_us(e.occurred_at) - epoch_us(a.signup_date)) / 604800000000.0) AS INTEGER) AS wk
+  FROM app_events e JOIN accounts a ON e.user_id = a.id
+  WHERE e.occurred_at >= a.signup_date),
+sz AS (SELECT strftime(signup_date AT TIME ZONE 'UTC', '%Y-%m') AS cohort_week, count(*) AS size FROM accounts GROUP BY 1)
+SELECT act.cohort_week, wk AS "week", floor((2000 * count(*) + size) / (2 * size)) / 10.0 AS retention_pct
+FROM act JOIN sz USING (cohort_week)
+WHERE wk BETWEEN 0 AND 12
+GROUP BY act.cohort_week, wk, size
+"""

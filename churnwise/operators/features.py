@@ -232,3 +232,107 @@ def live_features(
         plan.alias("subscription_level"),
         *(["last_event_at", "plan_type"] if keep_activity else []),
     )
+
+
+# Reference SQL (DuckDB) for the feature queries, used by the tests. Ties in the
+# latest-level rule are broken arbitrarily here (DuckDB views carry no row order).
+TRAINING_FEATURES_SQL = """
+WITH anon AS (SELECT * FROM listen_log WHERE "userId" <> ''),
+lab AS (SELECT "userId", max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn FROM anon GROUP BY 1),
+c AS (SELECT "userId", "sessionId", page, ts, level FROM anon
+      WHERE "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
+o AS (SELECT max(ts) AS obs FROM c),
+sess AS (SELECT "userId", "sessionId", min(ts) AS f, max(ts) AS l FROM c GROUP BY 1, 2),
+s AS (SELECT "userId", count(*) FILTER (WHERE l >= obs - 2592000000) AS n30, avg((l - f) / 60000.0) AS dur
+      FROM sess, o GROUP BY 1),
+u AS (SELECT "userId", max(ts) AS last_ts,
+             count(*) FILTER (WHERE page = 'NextSong') AS songs,
+             count(*) FILTER (WHERE page = 'Thumbs Up') AS ups,
+             count(*) FILTER (WHERE page = 'Thumbs Down') AS downs,
+             count(*) FILTER (WHERE page = 'Add to Playlist') AS adds,
+             arg_max(level, ts) AS lvl
+      FROM c GROUP BY 1)
+SELECT u."userId",
+       CAST(floor((obs - last_ts) / 86400000.0) AS DOUBLE) AS days_since_last_activity,
+       CAST(n30 AS DOUBLE) AS session_count_30d,
+       CAST(songs AS DOUBLE) AS songs_played_total, CAST(ups AS DOUBLE) AS thumbs_up_count,
+       CAST(downs AS DOUBLE) AS thumbs_down_count, CAST(adds AS DOUBLE) AS add_to_playlist_count,
+       dur AS avg_session_duration_min,
+       CAST(CASE WHEN lower(lvl) = 'paid' THEN 1 ELSE 0 END AS DOUBLE) AS subscription_level,
+       lab.churn
+FROM u JOIN s USING ("userId") JOIN lab USING ("userId"), o
+"""
+
+_STORE_EVENTS_SQL = """
+ev AS (SELECT DISTINCT e.id, e.user_id, e.event_type, e.event_metadata, e.occurred_at
+       FROM app_events e WHERE e.user_id IN (SELECT id FROM accounts)),
+m AS (SELECT *, CASE WHEN json_valid(event_metadata) AND json_type(event_metadata) = 'OBJECT'
+                     THEN event_metadata END AS meta FROM ev),
+nowv AS (SELECT max(occurred_at) AS now FROM ev)
+"""
+
+LIVE_EVENT_COUNTS_SQL = "WITH " + _STORE_EVENTS_SQL + """
+SELECT user_id,
+  CAST(count(*) FILTER (WHERE event_type = 'feature_used') AS DOUBLE) AS songs_played_total,
+  CAST(count(*) FILTER (WHERE event_type = 'support_ticket' AND json_type(meta, '$.sentiment') = 'VARCHAR'
+                        AND json_extract_string(meta, '$.sentiment') = 'positive') AS DOUBLE) AS thumbs_up_count,
+  CAST(count(*) FILTER (WHERE event_type = 'support_ticket' AND json_type(meta, '$.sentiment') = 'VARCHAR'
+                        AND json_extract_string(meta, '$.sentiment') = 'negative') AS DOUBLE) AS thumbs_down_count,
+  CAST(count(*) FILTER (WHERE event_type = 'feature_used' AND json_type(meta, '$.feature_name') = 'VARCHAR'
+                        AND json_extract_string(meta, '$.feature_name') = 'playlist') AS DOUBLE) AS add_to_playlist_count
+FROM m GROUP BY user_id
+"""
+
+SPAN_PER_EVENT_SQL = "WITH " + _STORE_EVENTS_SQL + """
+SELECT user_id,
+  CASE WHEN floor((epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 86400000000.0) > 0
+       THEN floor((epoch_us(max(occurred_at)) - epoch_us(min(occurred_at))) / 86400000000.0) * 1440.0 / count(*)
+       ELSE 0.0 END AS minutes
+FROM ev GROUP BY user_id
+"""
+
+GAP_SESSIONS_SQL = "WITH " + _STORE_EVENTS_SQL + """,
+r AS (SELECT user_id, occurred_at,
+             lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at) AS prev
+      FROM ev, nowv WHERE epoch_us(occurred_at) >= epoch_us(now) - 2592000000000),
+s AS (SELECT user_id,
+             count(*) FILTER (WHERE prev IS NULL OR epoch_us(occurred_at) - epoch_us(prev) > 1800000000) AS n
+      FROM r GROUP BY 1)
+SELECT u.user_id, CAST(coalesce(s.n, 0) AS DOUBLE) AS sessions
+FROM (SELECT DISTINCT user_id FROM ev) u LEFT JOIN s USING (user_id)
+"""
+
+PLAN_FLAG_SQL = """
+SELECT id, CASE WHEN plan_type IS NULL OR plan_type = '' OR lower(plan_type) = 'free' THEN CAST(0 AS DOUBLE) ELSE CAST(1 AS DOUBLE) END
+       AS subscription_level
+FROM accounts
+"""
+
+LIVE_FEATURES_SQL = "WITH " + _STORE_EVENTS_SQL + """,
+r AS (SELECT user_id, occurred_at,
+             lag(occurred_at) OVER (PARTITION BY user_id ORDER BY occurred_at) AS prev
+      FROM ev, nowv WHERE epoch_us(occurred_at) >= epoch_us(now) - 2592000000000),
+s AS (SELECT user_id,
+             count(*) FILTER (WHERE prev IS NULL OR epoch_us(occurred_at) - epoch_us(prev) > 1800000000) AS n
+      FROM r GROUP BY 1),
+agg AS (SELECT user_id, max(occurred_at) AS last_at, min(occurred_at) AS first_at, count(*) AS n_ev,
+  count(*) FILTER (WHERE event_type = 'feature_used') AS songs,
+  count(*) FILTER (WHERE event_type = 'support_ticket' AND json_type(meta, '$.sentiment') = 'VARCHAR'
+                   AND json_extract_string(meta, '$.sentiment') = 'positive') AS ups,
+  count(*) FILTER (WHERE event_type = 'support_ticket' AND json_type(meta, '$.sentiment') = 'VARCHAR'
+                   AND json_extract_string(meta, '$.sentiment') = 'negative') AS downs,
+  count(*) FILTER (WHERE event_type = 'feature_used' AND json_type(meta, '$.feature_name') = 'VARCHAR'
+                   AND json_extract_string(meta, '$.feature_name') = 'playlist') AS adds
+  FROM m GROUP BY user_id)
+SELECT agg.user_id,
+  CAST(greatest(0, floor((epoch_us(now) - epoch_us(last_at)) / 86400000000.0)) AS DOUBLE) AS days_since_last_activity,
+  CAST(coalesce(s.n, 0) AS DOUBLE) AS session_count_30d,
+  CAST(songs AS DOUBLE) AS songs_played_total, CAST(ups AS DOUBLE) AS thumbs_up_count,
+  CAST(downs AS DOUBLE) AS thumbs_down_count, CAST(adds AS DOUBLE) AS add_to_playlist_count,
+  CASE WHEN floor((epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0) > 0
+       THEN floor((epoch_us(last_at) - epoch_us(first_at)) / 86400000000.0) * 1440.0 / n_ev ELSE 0.0 END
+       AS avg_session_duration_min,
+  CASE WHEN a.plan_type IS NULL OR a.plan_type = '' OR lower(a.plan_type) = 'free' THEN CAST(0 AS DOUBLE) ELSE CAST(1 AS DOUBLE) END
+       AS subscription_level
+FROM agg JOIN accounts a ON a.id = agg.user_id LEFT JOIN s USING (user_id), nowv
+"""

@@ -270,3 +270,54 @@ def purge_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
         parts.append(F.struct(F.lit(name).alias("table_name"), (b - a).alias("rows_removed"), a.alias("rows_kept")))
     spark = next(iter(before.values())).sparkSession
     return spark.range(1).select(F.explode(F.array(*parts)).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB) for the score-table queries, used by the tests.
+RISK_TIER_SQL = """
+SELECT id, risk_score, CASE WHEN risk_score <= 40 THEN 'low' WHEN risk_score <= 70 THEN 'medium'
+                            WHEN risk_score <= 85 THEN 'high' ELSE 'critical' END AS tier
+FROM risk_scores
+"""
+
+AT_RISK_USERS_SQL = """
+SELECT user_id, risk_score, risk_tier, coalesce(reason, '') AS reason
+FROM risk_scores WHERE risk_score >= 70
+"""
+
+CRITICAL_USERS_SQL = """
+SELECT user_id, risk_score, coalesce(reason, '') AS reason, coalesce(recommended_action, '') AS recommended_action
+FROM risk_scores WHERE risk_tier = 'critical'
+"""
+
+LATEST_SCORES_SQL = """
+SELECT id, user_id, risk_score, risk_tier, top_drivers, shap_values, reason, recommended_action, model_version, scored_at
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY scored_at DESC, id ASC) AS rn FROM risk_scores)
+WHERE rn = 1
+"""
+
+AT_RISK_LATEST_USERS_SQL = """
+SELECT user_id, risk_score, risk_tier, coalesce(reason, '') AS reason
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY scored_at DESC, id ASC) AS rn FROM risk_scores)
+WHERE rn = 1 AND risk_score >= 70
+"""
+
+RESOLVE_SCORE_REQUESTS_SQL = """
+WITH b AS (
+  SELECT request_id,
+         replace(regexp_replace(regexp_replace(replace(replace(requested_id, 'urn:', ''), 'uuid:', ''),
+                 '^[{}]+', ''), '[{}]+$', ''), '-', '') AS bare
+  FROM score_requests),
+c AS (SELECT request_id,
+             CASE WHEN regexp_full_match(bare, '[0-9a-fA-F]{32}') THEN
+               lower(substr(bare, 1, 8) || '-' || substr(bare, 9, 4) || '-' || substr(bare, 13, 4) || '-' ||
+                     substr(bare, 17, 4) || '-' || substr(bare, 21, 12)) END AS user_id
+      FROM b)
+SELECT request_id, user_id,
+       CASE WHEN user_id IS NULL THEN 'invalid_id'
+            WHEN user_id NOT IN (SELECT id FROM accounts) THEN 'not_found'
+            WHEN user_id NOT IN (SELECT user_id FROM app_events) THEN 'no_events'
+            ELSE 'ok' END AS status
+FROM c
+"""
+
+TIER_BAND_BOUNDS = "critical 5-10%, high 15-20%, medium 30-40%"

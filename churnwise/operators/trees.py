@@ -361,3 +361,59 @@ def gain_importance(nodes: DataFrame, features: DataFrame, version: str = MODEL_
         .withColumn("rank", F.row_number().over(order).cast("int"))
         .select("rank", "feature", "importance")
     )
+
+
+# Reference SQL (DuckDB): walk every tree for every account with a recursive query.
+# Prefixed by the live-feature SQL as ``feats``.
+SCORE_WALK_SQL = """,
+md AS (SELECT DISTINCT * FROM model_nodes WHERE model_version = '1.0'),
+mf AS (SELECT DISTINCT * FROM model_features WHERE model_version = '1.0'),
+x AS (
+  SELECT f.user_id, mf.feature_index,
+         (CASE mf.feature_name
+            WHEN 'days_since_last_activity' THEN f.days_since_last_activity
+            WHEN 'session_count_30d' THEN f.session_count_30d
+            WHEN 'songs_played_total' THEN f.songs_played_total
+            WHEN 'thumbs_up_count' THEN f.thumbs_up_count
+            WHEN 'thumbs_down_count' THEN f.thumbs_down_count
+            WHEN 'add_to_playlist_count' THEN f.add_to_playlist_count
+            WHEN 'avg_session_duration_min' THEN f.avg_session_duration_min
+            WHEN 'subscription_level' THEN f.subscription_level ELSE 0.0 END - mf.mean) / mf.scale AS v
+  FROM feats f, mf),
+walk(user_id, tree_id, node_id) AS (
+  SELECT f.user_id, t.tree_id, 0 FROM feats f, (SELECT DISTINCT tree_id FROM md) t
+  UNION ALL
+  SELECT w.user_id, w.tree_id, CASE WHEN x.v <= n.threshold THEN n.left_child ELSE n.right_child END
+  FROM walk w JOIN md n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN x ON x.user_id = w.user_id AND x.feature_index = n.feature_index
+  WHERE n.left_child IS NOT NULL),
+margins AS (
+  SELECT w.user_id, (SELECT max(base_margin) FROM mf) + sum(n.leaf_value) AS margin
+  FROM walk w JOIN md n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.left_child IS NULL GROUP BY w.user_id),
+scored AS (
+  SELECT user_id, margin, 1.0 / (1.0 + exp(-margin)) AS probability,
+         CAST(floor(100.0 * (1.0 / (1.0 + exp(-margin)))) AS INTEGER) AS risk_score FROM margins)
+"""
+
+
+def score_features_sql(live_features_sql: str) -> str:
+    """DuckDB SQL scoring the rows of ``live_features_sql`` with the frozen model."""
+    return (
+        "WITH RECURSIVE feats AS (" + live_features_sql + ")" + SCORE_WALK_SQL
+        + """SELECT user_id, margin, probability, risk_score,
+       CASE WHEN risk_score <= 40 THEN 'low' WHEN risk_score <= 70 THEN 'medium'
+            WHEN risk_score <= 85 THEN 'high' ELSE 'critical' END AS risk_tier, '1.0' AS model_version
+FROM scored"""
+    )
+
+
+def tier_counts_sql(live_features_sql: str) -> str:
+    return (
+        "WITH RECURSIVE feats AS (" + live_features_sql + ")" + SCORE_WALK_SQL
+        + """, t AS (SELECT CASE WHEN risk_score <= 40 THEN 'low' WHEN risk_score <= 70 THEN 'medium'
+            WHEN risk_score <= 85 THEN 'high' ELSE 'critical' END AS tier FROM scored)
+SELECT count(*) AS scored, count(*) FILTER (WHERE tier = 'critical') AS critical,
+       count(*) FILTER (WHERE tier = 'high') AS high, count(*) FILTER (WHERE tier = 'medium') AS medium,
+       count(*) FILTER (WHERE tier = 'low') AS low FROM t"""
+    )
