@@ -45,3 +45,14 @@ def json_to_double_map(text: Column) -> Column:
     """A JSON object of numbers as map<string,double>; null when absent or not an object."""
     obj = json_object(text)
     return F.try_variant_get(obj, "$", "map<string,double>")
+
+
+def metadata_equals(text: Column, key: str, value: str) -> Column:
+    """True when the text is one strict JSON object whose ``key`` is exactly the string ``value``.
+
+    ``get_json_object`` is a fast streaming read but lenient (it ignores trailing
+    text); any strict match is also a lenient match, so the strict parse runs only
+    on rows the lenient read already matched.
+    """
+    lenient = F.get_json_object(text, f"$.{key}") == F.lit(value)
+    return F.coalesce(F.when(lenient, metadata_field(text, key) == F.lit(value)), F.lit(False))

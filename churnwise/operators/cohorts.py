@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.time import month_label, whole_weeks
-from churnwise.operators.events import distinct_events
 
 MAX_RETENTION_WEEK = 12
 
@@ -28,7 +27,8 @@ def post_signup_activity(accounts: DataFrame, app_events: DataFrame) -> DataFram
     from each account's own signup, at microsecond precision, without upper limit.
     """
     acc = accounts.select(F.col("id").alias("user_id"), "signup_date")
-    ev = distinct_events(app_events).select("user_id", "occurred_at")
+    # Repeated landings fall into the same (account, week), which the final distinct merges.
+    ev = app_events.select("user_id", "occurred_at")
     joined = ev.join(acc, "user_id", "inner").where(F.col("occurred_at") >= F.col("signup_date"))
     return (
         joined.select(

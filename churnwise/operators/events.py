@@ -15,11 +15,11 @@ from churnwise.functions.time import whole_days
 def distinct_events(app_events: DataFrame) -> DataFrame:
     """One row per event id.
 
-    Copies share every column, so de-duplicating on (user_id, id) is the same as on
-    id; keying on both lets a later per-account aggregation start from partial
-    aggregates instead of re-shuffling the events.
+    Repeated landings are exact copies, so a distinct over all columns equals a
+    de-duplication on id; with every column a grouping key the aggregate stays
+    hash based (keeping "any" payload per id would need a sort-based aggregate).
     """
-    return app_events.dropDuplicates(["user_id", "id"])
+    return app_events.distinct()
 
 
 def store_events(app_events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -34,13 +34,13 @@ def known_account_grain(per_user: DataFrame, accounts: DataFrame, extra_cols=())
     Aggregating events first and joining at account grain keeps a heavy account's
     events out of any join: they are reduced map-side before the shuffle.
     """
-    acc = accounts.select(F.col("id").alias("user_id"), *extra_cols).dropDuplicates(["user_id"])
+    acc = accounts.select(F.col("id").alias("user_id"), *extra_cols)
     return per_user.join(acc, "user_id", "inner")
 
 
 def user_event_history(app_events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each store event of a known account with the account's plan and signup date."""
-    acc = accounts.select(F.col("id").alias("user_id"), "plan_type", "signup_date").dropDuplicates(["user_id"])
+    acc = accounts.select(F.col("id").alias("user_id"), "plan_type", "signup_date")
     ev = distinct_events(app_events).select(
         "user_id",
         F.col("id").alias("event_id"),
@@ -54,19 +54,24 @@ def user_event_history(app_events: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def latest_activity(app_events: DataFrame) -> DataFrame:
-    """(user_id, last_event_at) over distinct events; partial aggregation keeps heavy accounts cheap."""
-    return distinct_events(app_events).groupBy("user_id").agg(F.max("occurred_at").alias("last_event_at"))
+    """(user_id, last_event_at); repeated landings do not change a maximum, so no de-duplication is needed."""
+    return app_events.groupBy("user_id").agg(F.max("occurred_at").alias("last_event_at"))
 
 
 def default_now(app_events: DataFrame, accounts: DataFrame):
-    """The latest occurred_at of store events, as a lazily evaluated scalar."""
-    return store_events(app_events, accounts).select(F.max("occurred_at")).scalar()
+    """The latest occurred_at of events of known accounts, resolved once as a literal instant.
+
+    Per-account maxima are reduced before the join, and the single value comes to
+    the driver so that every later use in a job is a constant, not a re-run subquery.
+    """
+    last = known_account_grain(latest_activity(app_events), accounts)
+    return F.lit(last.agg(F.max("last_event_at")).first()[0]).cast("timestamp")
 
 
 def user_context(app_events: DataFrame, accounts: DataFrame, now) -> DataFrame:
     """Plan, whole days since signup and since the latest event of any type; neither clamped."""
     last = latest_activity(app_events)
-    acc = accounts.select(F.col("id").alias("user_id"), "plan_type", "signup_date").dropDuplicates(["user_id"])
+    acc = accounts.select(F.col("id").alias("user_id"), "plan_type", "signup_date")
     return last.join(acc, "user_id", "inner").select(
         "user_id",
         "plan_type",

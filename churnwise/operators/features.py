@@ -12,10 +12,10 @@ task before the shuffle, not a skewed partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.jsonx import metadata_field
+from churnwise.functions.jsonx import metadata_equals
 from churnwise.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, whole_days
 from churnwise.operators.cleaning import (
     TRAINING_COLUMNS,
@@ -26,7 +26,7 @@ from churnwise.operators.cleaning import (
     require_columns,
     require_rows,
 )
-from churnwise.operators.events import distinct_events, known_account_grain
+from churnwise.operators.events import known_account_grain
 
 # Model feature order.
 FEATURE_NAMES = [
@@ -145,21 +145,43 @@ def _as_ts(value) -> F.Column:
 
 # -------------------------------------------------------------------- live --
 
-def live_event_counts(events: DataFrame) -> DataFrame:
-    """(user_id, four counters) over distinct events, before restricting to known accounts.
+def event_flags(app_events: DataFrame) -> DataFrame:
+    """Per landed event: (user_id, id, occurred_at) and four fixed-width flags.
 
     Metadata is parsed only for the event types that need it; null, non-JSON or
     non-object metadata never matches, and matching is case- and space-exact.
+    Reducing each event to flags before de-duplication keeps every aggregate buffer
+    fixed-width, so Spark can hash-aggregate instead of sorting the events.
     """
-    is_ticket = F.col("event_type") == "support_ticket"
-    is_feature = F.col("event_type") == "feature_used"
-    sentiment = F.when(is_ticket, metadata_field(F.col("event_metadata"), "sentiment"))
-    feature = F.when(is_feature, metadata_field(F.col("event_metadata"), "feature_name"))
-    return events.groupBy("user_id").agg(
-        F.count_if(is_feature).cast("double").alias("songs_played_total"),
-        F.count_if(is_ticket & (sentiment == "positive")).cast("double").alias("thumbs_up_count"),
-        F.count_if(is_ticket & (sentiment == "negative")).cast("double").alias("thumbs_down_count"),
-        F.count_if(is_feature & (feature == "playlist")).cast("double").alias("add_to_playlist_count"),
+    is_ticket = F.coalesce(F.col("event_type") == "support_ticket", F.lit(False))
+    is_feature = F.coalesce(F.col("event_type") == "feature_used", F.lit(False))
+    meta = F.col("event_metadata")
+    return app_events.select(
+        "user_id", "id", "occurred_at",
+        is_feature.alias("is_feature"),
+        (is_ticket & metadata_equals(meta, "sentiment", "positive")).alias("is_positive"),
+        (is_ticket & metadata_equals(meta, "sentiment", "negative")).alias("is_negative"),
+        (is_feature & metadata_equals(meta, "feature_name", "playlist")).alias("is_playlist"),
+    )
+
+
+def live_event_counts(app_events: DataFrame) -> DataFrame:
+    """(user_id, four counters, first/last event time, event count) over distinct event ids.
+
+    Two partial aggregations: (user, event id) collapses repeated landings, then
+    per user. Accounts are not joined here; callers restrict to known accounts at
+    account grain.
+    """
+    flags = event_flags(app_events)
+    distinct = flags.groupBy("user_id", "id").agg(
+        F.max("occurred_at").alias("occurred_at"),
+        *[F.max(c).alias(c) for c in ("is_feature", "is_positive", "is_negative", "is_playlist")],
+    )
+    return distinct.groupBy("user_id").agg(
+        F.count_if("is_feature").cast("double").alias("songs_played_total"),
+        F.count_if("is_positive").cast("double").alias("thumbs_up_count"),
+        F.count_if("is_negative").cast("double").alias("thumbs_down_count"),
+        F.count_if("is_playlist").cast("double").alias("add_to_playlist_count"),
         F.min("occurred_at").alias("first_event_at"),
         F.max("occurred_at").alias("last_event_at"),
         F.count(F.lit(1)).alias("n_events"),
@@ -172,30 +194,37 @@ def span_minutes(first: F.Column, last: F.Column, n: F.Column) -> F.Column:
     return F.when(d > 0, d * F.lit(1440.0) / n).otherwise(F.lit(0.0))
 
 
-def gap_sessions(events: DataFrame, now) -> DataFrame:
-    """(user_id, sessions): recent events split wherever consecutive times are over 30 minutes apart.
+def session_counts(app_events: DataFrame, now) -> DataFrame:
+    """(user_id, sessions) for users with events in the last 30 days before ``now`` (later ones included).
 
-    Events before now - 30 days are dropped first. Instead of ordering each user's
-    events with a window (one task per user, which a heavy user would swamp), time
-    is cut into 30-minute slots: only a slot's earliest event can open a session,
-    and it does exactly when the previous slot is empty or its latest event is more
-    than 30 minutes earlier. So sessions = slots that open one, found by joining
-    the (user, slot) aggregate to itself shifted by one slot.
+    Time is cut into 30-minute slots and events are reduced to each user's slots
+    (first and last instant) with partial aggregation. Only a slot's earliest event
+    can open a session, and it does when the previous occupied slot's latest event
+    is more than 30 minutes earlier. The window over a user's slots holds at most
+    one row per half hour of the 30 days, however many events the user has.
+    Repeated landings of one event do not change any slot's bounds.
     """
     now_col = _as_ts(now)
     gap = SESSION_GAP_SECONDS * MICROS_PER_SECOND
     t = F.unix_micros("occurred_at")
-    recent = events.where(t >= F.unix_micros(now_col) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND))
+    recent = app_events.where(t >= F.unix_micros(now_col) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND))
     slots = recent.groupBy("user_id", F.floor(t / F.lit(gap)).alias("slot")).agg(
         F.min(t).alias("first_us"), F.max(t).alias("last_us")
     )
-    prev = slots.select("user_id", (F.col("slot") + 1).alias("slot"), F.col("last_us").alias("prev_last_us"))
-    opens = slots.join(prev, ["user_id", "slot"], "left").where(
+    previous = F.lag("last_us").over(Window.partitionBy("user_id").orderBy("slot"))
+    opens = slots.withColumn("prev_last_us", previous).where(
         F.col("prev_last_us").isNull() | ((F.col("first_us") - F.col("prev_last_us")) > F.lit(gap))
     )
-    per_user = opens.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("sessions"))
-    users = events.select("user_id").distinct()
-    return users.join(per_user, "user_id", "left").select("user_id", F.coalesce("sessions", F.lit(0.0)).alias("sessions"))
+    return opens.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("sessions"))
+
+
+def gap_sessions(app_events: DataFrame, now, users: DataFrame | None = None) -> DataFrame:
+    """(user_id, sessions) for every user in ``users`` (default: users with events), 0 when none is recent."""
+    users = users if users is not None else app_events.select("user_id").distinct()
+    counts = session_counts(app_events, now)
+    return users.join(counts, "user_id", "left").select(
+        "user_id", F.coalesce("sessions", F.lit(0.0)).alias("sessions")
+    )
 
 
 def plan_flag(plan: F.Column) -> F.Column:
@@ -214,10 +243,9 @@ def live_features(
     ``keep_activity`` adds ``last_event_at`` and ``plan_type`` for callers that
     explain scores.
     """
-    events = distinct_events(app_events)
-    counts = known_account_grain(live_event_counts(events), accounts, extra_cols=("plan_type",))
-    now_col = counts.select(F.max("last_event_at")).scalar() if now is None else _as_ts(now)
-    sessions = gap_sessions(events, now_col)
+    counts = known_account_grain(live_event_counts(app_events), accounts, extra_cols=("plan_type",))
+    now_col = _as_ts(now) if now is not None else F.lit(counts.agg(F.max("last_event_at")).first()[0])
+    sessions = session_counts(app_events, now_col)
     recency = F.greatest(F.lit(0), whole_days(F.col("last_event_at"), now_col))
     plan = plan_flag(F.col("plan_type")) if use_plan else F.lit(0.0)
     return counts.join(sessions, "user_id", "left").select(

@@ -13,7 +13,7 @@ from churnwise.operators import explain as X
 from churnwise.operators import features as FT
 from churnwise.operators import profiling as P
 from churnwise.operators import scores as S
-from churnwise.operators.events import store_events, user_context, user_event_history
+from churnwise.operators.events import known_account_grain, latest_activity, user_context, user_event_history
 from churnwise.plans.common import Tables
 from churnwise.plans.scoring import resolve_now, rescore_all
 from churnwise.session import scratch_dir
@@ -70,15 +70,14 @@ def run_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    ev = store_events(t.app_events, t.accounts)
-    return FT.live_event_counts(ev).select(
+    return known_account_grain(FT.live_event_counts(t.app_events), t.accounts).select(
         "user_id", "songs_played_total", "thumbs_up_count", "thumbs_down_count", "add_to_playlist_count"
     )
 
 
 def run_span_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    c = FT.live_event_counts(store_events(t.app_events, t.accounts))
+    c = known_account_grain(FT.live_event_counts(t.app_events), t.accounts)
     return c.select("user_id", FT.span_minutes(F.col("first_event_at"), F.col("last_event_at"), F.col("n_events")).alias("minutes"))
 
 
@@ -88,7 +87,8 @@ def run_plan_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_gap_sessions(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return FT.gap_sessions(store_events(t.app_events, t.accounts), resolve_now(t, now))
+    users = known_account_grain(latest_activity(t.app_events), t.accounts).select("user_id")
+    return FT.gap_sessions(t.app_events, resolve_now(t, now), users)
 
 
 def run_user_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def run_user_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_user_context(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return user_context(store_events(t.app_events, t.accounts), t.accounts, resolve_now(t, now))
+    return user_context(t.app_events, t.accounts, resolve_now(t, now))
 
 
 # ------------------------------------------------------------------ profiling --
@@ -293,7 +293,7 @@ def run_read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_explanation_prompts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     t = Tables(spark, data_dir)
-    ctx = user_context(store_events(t.app_events, t.accounts), t.accounts, resolve_now(t, now))
+    ctx = user_context(t.app_events, t.accounts, resolve_now(t, now))
     return X.explanation_prompts(t.risk_scores, ctx)
 
 
@@ -315,7 +315,7 @@ def explain_users(t: Tables, provider=None, now=None) -> DataFrame:
 
 
 def run_explanation_prompts_t(t: Tables, now=None) -> DataFrame:
-    ctx = user_context(store_events(t.app_events, t.accounts), t.accounts, resolve_now(t, now))
+    ctx = user_context(t.app_events, t.accounts, resolve_now(t, now))
     return X.explanation_prompts(t.risk_scores, ctx)
 
 

@@ -223,10 +223,10 @@ def run_append_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame
 
 
 def run_rule_explanation(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    from churnwise.operators.events import latest_activity, store_events
+    from churnwise.operators.events import known_account_grain, latest_activity
 
     t = Tables(spark, data_dir)
-    last = latest_activity(store_events(t.app_events, t.accounts))
+    last = known_account_grain(latest_activity(t.app_events), t.accounts)
     return S.rule_explanation(t.risk_scores, last, resolve_now(t, now))
 
 
