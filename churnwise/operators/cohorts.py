@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.time import month_label, whole_weeks
+from churnwise.functions.time import month_label
 
 MAX_RETENTION_WEEK = 12
 
@@ -20,21 +20,45 @@ def cohort_sizes(accounts: DataFrame) -> DataFrame:
     return accounts.groupBy(month_label(F.col("signup_date")).alias("cohort_week")).agg(F.count(F.lit(1)).alias("size"))
 
 
+HOUR_MICROS = 3_600 * 1_000_000
+WEEK_MICROS = 604_800 * 1_000_000
+
+
 def post_signup_activity(accounts: DataFrame, app_events: DataFrame) -> DataFrame:
     """(user_id, cohort_week, week) for every week since signup with at least one event.
 
     Events before the signup instant are excluded; weeks are whole 7-day periods
     from each account's own signup, at microsecond precision, without upper limit.
+
+    Events are first reduced to (account, hour) with their earliest and latest
+    instant, by partial aggregation. An hour is shorter than a week, so the weeks
+    realised inside an hour are exactly the weeks of its earliest and latest events
+    (when the hour straddles the signup instant, only its latest event can be on or
+    after signup, and every later event of that hour falls in week 0 as well). The
+    join to accounts then works on at most one row per account-hour, however many
+    events a heavy account has.
     """
+    t = F.unix_micros("occurred_at")
+    hours = app_events.groupBy("user_id", F.floor(t / F.lit(HOUR_MICROS)).alias("_hour")).agg(
+        F.min(t).alias("_lo"), F.max(t).alias("_hi")
+    )
     acc = accounts.select(F.col("id").alias("user_id"), "signup_date")
-    # Repeated landings fall into the same (account, week), which the final distinct merges.
-    ev = app_events.select("user_id", "occurred_at")
-    joined = ev.join(acc, "user_id", "inner").where(F.col("occurred_at") >= F.col("signup_date"))
+    joined = hours.join(acc, "user_id", "inner")
+    s = F.unix_micros("signup_date")
+
+    def week(x):
+        return F.floor((x - s) / F.lit(WEEK_MICROS)).cast("int")
+
+    weeks = (
+        F.when(F.col("_hi") < s, F.array().cast("array<int>"))
+        .when(F.col("_lo") >= s, F.array(week(F.col("_lo")), week(F.col("_hi"))))
+        .otherwise(F.array(week(F.col("_hi"))))
+    )
     return (
         joined.select(
             "user_id",
             month_label(F.col("signup_date")).alias("cohort_week"),
-            whole_weeks(F.col("signup_date"), F.col("occurred_at")).cast("int").alias("week"),
+            F.explode(F.array_distinct(weeks)).alias("week"),
         )
         .distinct()
     )

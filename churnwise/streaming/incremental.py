@@ -57,9 +57,9 @@ def land_events(spark: SparkSession, source: str, checkpoint: str, event_root: s
 
 
 def landed_events(spark: SparkSession, event_root: str) -> DataFrame:
-    """All landed events; an event id landing in several batches is one event."""
-    df = spark.read.schema(StructType.fromDDL(EVENT_DDL)).parquet(event_root)
-    return df.dropDuplicates(["user_id", "id"])
+    """All landed events. An id landing in several batches stays repeated here; the
+    rescore counts each event id once, as it does for repeated landings in a table."""
+    return spark.read.schema(StructType.fromDDL(EVENT_DDL)).parquet(event_root)
 
 
 @dataclass

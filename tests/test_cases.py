@@ -217,3 +217,23 @@ def test_alert_digest(spark):
                                "• u2 — 97/100 — ", "• u1 — 95/100 — Send", "• u3 — 50/100 — Old"]
     none = spark.createDataFrame([(4, 0, 1, 0, 3)], "scored long, critical long, high long, medium long, low long")
     assert S.alert_digest(none, scores).count() == 0
+
+
+def test_post_signup_weeks_match_brute_force_near_edges(spark):
+    import random
+
+    rnd = random.Random(17)
+    acc_rows, ev_rows, expected = [], [], set()
+    week = dt.timedelta(days=7)
+    for u in range(40):
+        signup = dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=rnd.randint(0, 90 * 86400), microseconds=rnd.randint(0, 999999))
+        acc_rows.append((f"u{u}", f"e{u}", "free", signup))
+        for k in range(25):
+            edge = signup + rnd.randint(-1, 14) * week
+            at = edge + dt.timedelta(microseconds=rnd.choice([-1, 0, 1]) * rnd.randint(0, 7_200_000_000))
+            ev_rows.append((f"x{u}-{k}", f"u{u}", "login", None, at))
+            if at >= signup:
+                wk = int((at - signup) // week)
+                expected.add((f"u{u}", signup.strftime("%Y-%m"), wk))
+    got = {(r.user_id, r.cohort_week, r.week) for r in CO.post_signup_activity(accounts(spark, acc_rows), events(spark, ev_rows)).collect()}
+    assert got == expected
