@@ -172,5 +172,3 @@ def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.dataset_summary(C.clean_event_log(Tables(spark, data_dir).listen_log))
 
-
-__all__ = ["raw_log_columns"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +14,10 @@ from churnwise.operators import profiling as P
 from churnwise.operators import scores as S
 from churnwise.operators.events import known_account_grain, latest_activity, user_context, user_event_history
 from churnwise.plans.common import Tables
-from churnwise.plans.scoring import resolve_now, rescore_all
+from churnwise.plans.scoring import resolve_now
 from churnwise.session import scratch_dir
 from churnwise.sources.store import TableStore
 from churnwise.functions.jsonx import json_object
-from churnwise.functions.text import strip_unicode
 
 # ----------------------------------------------------------- training features --
 
@@ -291,12 +289,16 @@ def run_read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- explanations --
 
-def run_explanation_prompts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    t = Tables(spark, data_dir)
+def explanation_prompts_for(t: Tables, now=None) -> DataFrame:
+    """Prompts for every stored score row, with account context at ``now``."""
     ctx = user_context(t.app_events, t.accounts, resolve_now(t, now))
     return X.explanation_prompts(t.risk_scores, ctx)
 
 
+def run_explanation_prompts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    return explanation_prompts_for(Tables(spark, data_dir), now)
+
+
 def run_parse_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.parse_explanations(Tables(spark, data_dir).store("provider_replies"))
 
@@ -306,21 +308,13 @@ def run_extract_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_users(t: Tables, provider=None, now=None) -> DataFrame:
-    """(id, reason, action, error) per score row; provider results are written once, then read."""
-    prompts = run_explanation_prompts_t(t, now)
-    result = X.explain(prompts, provider)
+    """(id, reason, action, error) per score row; provider results are written once, then read back."""
+    result = X.explain(explanation_prompts_for(t, now), provider)
     store = TableStore(t.spark, scratch_dir(t.spark, "explanations"))
     store.commit({"explanations": result})
     return store.read("explanations")
 
 
-def run_explanation_prompts_t(t: Tables, now=None) -> DataFrame:
-    ctx = user_context(t.app_events, t.accounts, resolve_now(t, now))
-    return X.explanation_prompts(t.risk_scores, ctx)
-
-
 def run_explain_users(spark: SparkSession, data_dir: str, now=None, provider=None) -> DataFrame:
     return explain_users(Tables(spark, data_dir), provider, now).select("id", "reason", "action")
 
-
-__all__ = ["json", "strip_unicode", "rescore_all"]
