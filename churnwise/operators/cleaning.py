@@ -181,3 +181,27 @@ SELECT count(*) AS events, count(DISTINCT "userId") AS users, count(DISTINCT "se
        avg(churn) AS churn_rate_events
 FROM c
 """
+
+DROP_ANONYMOUS_SQL = """
+SELECT ts, "userId", "sessionId", "itemInSession", page, auth, method, status, level, registration, length,
+       song, artist, gender, location, "userAgent"
+FROM listen_log WHERE "userId" <> ''
+"""
+
+PARSE_EPOCH_MS_SQL = """
+SELECT make_timestamp(ts * 1000) AS ts, "userId", "sessionId", page, level,
+       make_timestamp(registration * 1000) AS registration, length, gender, location
+FROM listen_log
+"""
+
+DROP_INCOMPLETE_SQL = """
+SELECT ts, "userId", "sessionId", page, level, registration, length, gender, location
+FROM listen_log
+WHERE "userId" IS NOT NULL AND "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT ts, "userId", "sessionId", page, level, registration, coalesce(length, 0.0) AS length,
+       coalesce(gender, 'U') AS gender, coalesce(location, 'Unknown') AS location
+FROM listen_log
+"""

@@ -78,3 +78,20 @@ def user_context(app_events: DataFrame, accounts: DataFrame, now) -> DataFrame:
         whole_days(F.col("signup_date"), now).cast("int").alias("days_since_signup"),
         whole_days(F.col("last_event_at"), now).cast("int").alias("days_since_last_login"),
     )
+
+
+# Reference SQL (DuckDB) for the store-event views, used by the tests; ``now`` is the
+# latest event of a known account.
+USER_EVENT_HISTORY_SQL = """
+SELECT DISTINCT e.user_id, a.plan_type, a.signup_date, e.id AS event_id, e.event_type, e.event_metadata, e.occurred_at
+FROM app_events e JOIN accounts a ON a.id = e.user_id
+"""
+
+USER_CONTEXT_SQL = """
+WITH last AS (SELECT e.user_id, max(e.occurred_at) AS last_at FROM app_events e JOIN accounts a ON a.id = e.user_id GROUP BY 1),
+nowv AS (SELECT max(last_at) AS now FROM last)
+SELECT l.user_id, a.plan_type,
+       CAST(floor((epoch_us(now) - epoch_us(a.signup_date)) / 86400000000.0) AS INTEGER) AS days_since_signup,
+       CAST(floor((epoch_us(now) - epoch_us(l.last_at)) / 86400000000.0) AS INTEGER) AS days_since_last_login
+FROM last l JOIN accounts a ON a.id = l.user_id, nowv
+"""

@@ -126,3 +126,26 @@ def derive_users(profiles: DataFrame, now_ms: int | None = None) -> DataFrame:
         F.when(F.col("level") == PAID_LEVEL, "pro").otherwise("free").alias("plan_type"),
         F.timestamp_millis(signup_ms).alias("signup_date"),
     )
+
+
+# Reference SQL (DuckDB) for the page mapping and the time shift, used by the tests.
+MAP_PAGE_EVENTS_SQL = """
+SELECT "userId", make_timestamp(ts * 1000) AS occurred_at,
+       CASE WHEN page IN ('NextSong', 'Add to Playlist') THEN 'feature_used'
+            WHEN page IN ('Thumbs Up', 'Thumbs Down') THEN 'support_ticket' ELSE 'login' END AS event_type,
+       CASE WHEN page = 'Add to Playlist' THEN json_object('feature_name', 'playlist', 'page', page)
+            WHEN page = 'Thumbs Up' THEN json_object('sentiment', 'positive', 'page', page)
+            WHEN page = 'Thumbs Down' THEN json_object('sentiment', 'negative', 'page', page)
+            ELSE json_object('page', page) END::VARCHAR AS event_metadata
+FROM listen_log WHERE "userId" <> '' AND ts IS NOT NULL
+"""
+
+
+def reanchor_timestamps_sql(now_ms: int) -> str:
+    """DuckDB SQL shifting the log so its latest identified ts is ``now_ms``."""
+    return f"""
+WITH d AS (SELECT coalesce({int(now_ms)} - max(ts) FILTER (WHERE "userId" <> ''), 0) AS delta FROM listen_log)
+SELECT "userId", "sessionId", page, ts + delta AS ts,
+       CASE WHEN registration = 0 THEN 0 ELSE registration + delta END AS registration
+FROM listen_log, d
+"""

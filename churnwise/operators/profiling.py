@@ -165,3 +165,56 @@ def top_indicators(correlation: DataFrame, multiplier: DataFrame, k: int = TOP_I
     return ranked.select(
         "rank", "feature", "r", F.col("multiplier").alias("risk_multiplier"), insight_text(F.col("r")).alias("insight")
     )
+
+
+def _over_training(sql_body: str) -> str:
+    from churnwise.operators.features import TRAINING_FEATURES_SQL
+
+    long_rows = " UNION ALL ".join(
+        f"SELECT '{n}' AS feature, {i} AS feature_index, CAST({n} AS DOUBLE) AS value, churn FROM tf"
+        for i, n in enumerate(FEATURE_NAMES)
+    )
+    return f"WITH tf AS ({TRAINING_FEATURES_SQL}), lf AS ({long_rows}) {sql_body}"
+
+
+# Reference SQL (DuckDB) over the training matrix, used by the tests.
+MEAN_DIFFERENCE_SQL = _over_training("""
+SELECT feature, coalesce(avg(value) FILTER (WHERE churn = 1), 0) - coalesce(avg(value) FILTER (WHERE churn = 0), 0) AS difference
+FROM lf GROUP BY feature
+""")
+
+FEATURE_CORRELATION_SQL = _over_training("""
+SELECT feature, CASE WHEN stddev_pop(value) > 0 AND stddev_pop(CAST(churn AS DOUBLE)) > 0
+                     THEN covar_pop(value, CAST(churn AS DOUBLE)) / (stddev_pop(value) * stddev_pop(CAST(churn AS DOUBLE)))
+                     ELSE 0 END AS r
+FROM lf GROUP BY feature
+""")
+
+FEATURE_STATISTICS_SQL = _over_training("""
+, g AS (SELECT feature, CASE WHEN churn = 1 THEN 'churned' ELSE 'active' END AS grp, value FROM lf
+        UNION ALL SELECT feature, 'all', value FROM lf),
+s AS (SELECT feature, grp, count(*) AS n, avg(value) AS mean, quantile_cont(value, 0.5) AS median,
+             stddev_pop(value) AS std FROM g GROUP BY 1, 2),
+b AS (SELECT feature, min(value) AS min_all, max(value) AS max_all FROM lf GROUP BY 1),
+spine AS (SELECT DISTINCT feature, grp FROM lf, (VALUES ('churned'), ('active'), ('all')) v(grp))
+SELECT spine.feature, spine.grp, coalesce(n, 0) AS n, coalesce(mean, 0) AS mean, coalesce(median, 0) AS median,
+       coalesce(std, 0) AS std, min_all, max_all
+FROM spine LEFT JOIN s USING (feature, grp) JOIN b USING (feature)
+""")
+
+CHURN_BY_PERCENTILE_SQL = _over_training("""
+, q0 AS (SELECT feature, quantile_cont(value, [0.1, 0.25, 0.5, 0.75, 0.9]) AS qs FROM lf GROUP BY 1),
+q AS (SELECT feature, unnest([10, 25, 50, 75, 90]) AS percentile, unnest(qs) AS value FROM q0)
+SELECT q.feature, q.percentile, q.value,
+       coalesce((SELECT avg(CAST(churn AS DOUBLE)) FROM lf WHERE lf.feature = q.feature AND lf.value <= q.value), 0) AS churn_rate
+FROM q
+""")
+
+RISK_MULTIPLIER_SQL = _over_training("""
+, m AS (SELECT feature, quantile_cont(value, 0.5) AS med, avg(CAST(churn AS DOUBLE)) AS overall FROM lf GROUP BY 1)
+SELECT m.feature,
+       CASE WHEN overall > 0 THEN round(coalesce((SELECT avg(CAST(churn AS DOUBLE)) FROM lf
+                                                   WHERE lf.feature = m.feature AND lf.value >= m.med), 0) / overall, 3)
+            ELSE 1.0 END AS multiplier
+FROM m
+""")

@@ -321,3 +321,40 @@ FROM c
 """
 
 TIER_BAND_BOUNDS = "critical 5-10%, high 15-20%, medium 30-40%"
+
+RULE_EXPLANATION_SQL = """
+WITH last AS (SELECT e.user_id, max(e.occurred_at) AS last_at FROM app_events e JOIN accounts a ON a.id = e.user_id GROUP BY 1),
+nowv AS (SELECT max(last_at) AS now FROM last)
+SELECT s.id,
+       'User inactive for ' || CAST(floor((epoch_us(now) - epoch_us(l.last_at)) / 86400000000.0) AS BIGINT)
+         || 'd; top driver: ' || coalesce(s.top_drivers[1], 'unknown') AS reason,
+       CASE WHEN s.risk_score >= 70 THEN 'Send re-engagement email with personalized offer'
+            ELSE 'Monitor activity over next 2 weeks' END AS recommended_action
+FROM risk_scores s JOIN last l ON l.user_id = s.user_id, nowv
+"""
+
+VALIDATE_TABLES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'accounts' AS table_name, 'null_required' AS rule, id AS key_value FROM accounts
+   WHERE id IS NULL OR email IS NULL OR plan_type IS NULL OR signup_date IS NULL OR created_at IS NULL OR updated_at IS NULL
+  UNION ALL SELECT 'app_events', 'null_required', id FROM app_events
+   WHERE id IS NULL OR user_id IS NULL OR event_type IS NULL OR occurred_at IS NULL OR created_at IS NULL OR updated_at IS NULL
+  UNION ALL SELECT 'risk_scores', 'null_required', id FROM risk_scores
+   WHERE id IS NULL OR user_id IS NULL OR risk_score IS NULL OR risk_tier IS NULL OR model_version IS NULL
+      OR scored_at IS NULL OR created_at IS NULL OR updated_at IS NULL
+  UNION ALL SELECT 'accounts', 'duplicate_key', id FROM accounts WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'app_events', 'duplicate_key', id FROM app_events WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'risk_scores', 'duplicate_key', id FROM risk_scores WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+  UNION ALL SELECT 'accounts', 'duplicate_email', email FROM accounts WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+  UNION ALL SELECT 'accounts', 'too_long', id FROM accounts WHERE length(email) > 255
+  UNION ALL SELECT 'risk_scores', 'too_long', id FROM risk_scores WHERE length(model_version) > 50
+  UNION ALL SELECT 'accounts', 'bad_enum', id FROM accounts WHERE plan_type NOT IN ('free', 'starter', 'pro', 'enterprise')
+  UNION ALL SELECT 'app_events', 'bad_enum', id FROM app_events WHERE event_type NOT IN ('login', 'feature_used', 'support_ticket')
+  UNION ALL SELECT 'risk_scores', 'bad_enum', id FROM risk_scores WHERE risk_tier NOT IN ('low', 'medium', 'high', 'critical')
+  UNION ALL SELECT 'risk_scores', 'score_range', id FROM risk_scores WHERE risk_score < 0 OR risk_score > 100
+  UNION ALL SELECT 'app_events', 'orphan', id FROM app_events
+   WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+  UNION ALL SELECT 'risk_scores', 'orphan', id FROM risk_scores
+   WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)
+)
+"""

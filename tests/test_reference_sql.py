@@ -2,7 +2,8 @@
 
 import pytest
 
-from churnwise.operators import cleaning, cohorts, features, scores, trees
+from churnwise.operators import cleaning, cohorts, events, features, profiling, scores, trees
+from churnwise.operators import ingest as ingest_ops
 from churnwise.plans import cohorts as cohort_jobs
 from churnwise.plans import ingest, reports, scoring
 from tests.compare import assert_same_rows
@@ -28,6 +29,21 @@ CASES = [
     ("latest_scores", reports.run_latest_scores, scores.LATEST_SCORES_SQL),
     ("at_risk_latest_users", reports.run_at_risk_latest_users, scores.AT_RISK_LATEST_USERS_SQL),
     ("resolve_score_requests", reports.run_resolve_score_requests, scores.RESOLVE_SCORE_REQUESTS_SQL),
+    ("validate_tables", reports.run_validate_tables, scores.VALIDATE_TABLES_SQL),
+    ("rule_explanation", scoring.run_rule_explanation, scores.RULE_EXPLANATION_SQL),
+    ("drop_anonymous", ingest.run_drop_anonymous, cleaning.DROP_ANONYMOUS_SQL),
+    ("parse_epoch_ms", ingest.run_parse_epoch_ms, cleaning.PARSE_EPOCH_MS_SQL),
+    ("drop_incomplete", ingest.run_drop_incomplete, cleaning.DROP_INCOMPLETE_SQL),
+    ("fill_defaults", ingest.run_fill_defaults, cleaning.FILL_DEFAULTS_SQL),
+    ("map_page_events", ingest.run_map_page_events, ingest_ops.MAP_PAGE_EVENTS_SQL),
+    ("reanchor_timestamps", ingest.run_reanchor_timestamps, ingest_ops.reanchor_timestamps_sql(ingest.DEFAULT_NOW_MS)),
+    ("user_event_history", reports.run_user_event_history, events.USER_EVENT_HISTORY_SQL),
+    ("user_context", reports.run_user_context, events.USER_CONTEXT_SQL),
+    ("mean_difference", reports.run_mean_difference, profiling.MEAN_DIFFERENCE_SQL),
+    ("feature_correlation", reports.run_feature_correlation, profiling.FEATURE_CORRELATION_SQL),
+    ("feature_statistics", reports.run_feature_statistics, profiling.FEATURE_STATISTICS_SQL),
+    ("churn_by_percentile", reports.run_churn_by_percentile, profiling.CHURN_BY_PERCENTILE_SQL),
+    ("risk_multiplier", reports.run_risk_multiplier, profiling.RISK_MULTIPLIER_SQL),
 ]
 
 
