@@ -23,7 +23,14 @@ from churnwise.functions.jsonx import json_object
 
 
 def training_table(t: Tables, obs=None, point_in_time: bool = False) -> DataFrame:
-    return FT.training_features(t.listen_log, obs, point_in_time)
+    """The per-user training matrix, written once and read back.
+
+    Profiling and training read this user-grain table instead of recomputing the
+    features from the raw log in every branch of their plans.
+    """
+    store = TableStore(t.spark, scratch_dir(t.spark, "training-features"))
+    store.commit({"training_features": FT.training_features(t.listen_log, obs, point_in_time)})
+    return store.read("training_features")
 
 
 def run_training_features(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:

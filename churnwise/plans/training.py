@@ -174,7 +174,9 @@ def train_churn_model(t: Tables, params: dict | None = None, store: TableStore |
 # ------------------------------------------------------------- runners --
 
 def _features(t: Tables) -> DataFrame:
-    return training_features(t.listen_log)
+    from churnwise.plans.reports import training_table
+
+    return training_table(t)
 
 
 def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
