@@ -72,6 +72,34 @@ def latest_scores(scores: DataFrame) -> DataFrame:
     return at_latest.join(first_id, ["user_id", "id"], "left_semi")
 
 
+def tier_transitions(scores: DataFrame) -> DataFrame:
+    """(from_tier, to_tier, accounts): tier of each account's previous stored score -> tier of its latest.
+
+    'none' stands for accounts with a single stored score. The previous row is the
+    latest row once the latest is set aside, so both come from aggregations and
+    semi joins (an account with a long score history is reduced map-side, never
+    ordered in one window).
+    """
+    latest = latest_scores(scores)
+    rest = scores.join(latest.select("id"), "id", "left_anti")
+    previous = latest_scores(rest)
+    pairs = latest.select("user_id", F.col("risk_tier").alias("to_tier")).join(
+        previous.select("user_id", F.col("risk_tier").alias("from_tier")), "user_id", "left"
+    )
+    return pairs.groupBy(F.coalesce("from_tier", F.lit("none")).alias("from_tier"), "to_tier").agg(
+        F.count(F.lit(1)).alias("accounts")
+    )
+
+
+def score_drift(scores: DataFrame) -> DataFrame:
+    """(model_version, scored_day, n_scores, mean_score, tier shares) per model version and UTC day of scoring."""
+    return scores.groupBy("model_version", F.to_date("scored_at").alias("scored_day")).agg(
+        F.count(F.lit(1)).alias("n_scores"),
+        F.avg("risk_score").alias("mean_score"),
+        *[F.avg(F.when(F.col("risk_tier") == t, 1.0).otherwise(0.0)).alias(f"{t}_share") for t in TIERS],
+    )
+
+
 def at_risk_users(scores: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Score rows at or above the threshold, highest first; no de-duplication."""
     check_threshold(threshold)
@@ -358,3 +386,22 @@ SELECT DISTINCT * FROM (
    WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT id FROM accounts WHERE id IS NOT NULL)
 )
 """
+
+TIER_TRANSITIONS_SQL = """
+WITH r AS (SELECT user_id, risk_tier,
+                  row_number() OVER (PARTITION BY user_id ORDER BY scored_at DESC, id ASC) AS rn FROM risk_scores),
+l AS (SELECT user_id, risk_tier AS to_tier FROM r WHERE rn = 1),
+p AS (SELECT user_id, risk_tier AS from_tier FROM r WHERE rn = 2)
+SELECT coalesce(from_tier, 'none') AS from_tier, to_tier, count(*) AS accounts
+FROM l LEFT JOIN p USING (user_id) GROUP BY 1, 2
+"""
+
+SCORE_DRIFT_SQL = """
+SELECT model_version, CAST(scored_at AT TIME ZONE 'UTC' AS DATE) AS scored_day, count(*) AS n_scores,
+       avg(risk_score) AS mean_score,
+       avg(CASE WHEN risk_tier = 'critical' THEN 1.0 ELSE 0.0 END) AS critical_share,
+       avg(CASE WHEN risk_tier = 'high' THEN 1.0 ELSE 0.0 END) AS high_share,
+       avg(CASE WHEN risk_tier = 'medium' THEN 1.0 ELSE 0.0 END) AS medium_share,
+       avg(CASE WHEN risk_tier = 'low' THEN 1.0 ELSE 0.0 END) AS low_share
+FROM risk_scores GROUP BY 1, 2
+"""

@@ -234,6 +234,14 @@ def run_at_risk_latest_users(spark: SparkSession, data_dir: str, threshold: int
     return S.at_risk_latest_users(Tables(spark, data_dir).risk_scores, threshold)
 
 
+def run_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.tier_transitions(Tables(spark, data_dir).risk_scores)
+
+
+def run_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.score_drift(Tables(spark, data_dir).risk_scores)
+
+
 def run_critical_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.critical_users(Tables(spark, data_dir).risk_scores)
 

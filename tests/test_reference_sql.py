@@ -44,6 +44,8 @@ CASES = [
     ("feature_statistics", reports.run_feature_statistics, profiling.FEATURE_STATISTICS_SQL),
     ("churn_by_percentile", reports.run_churn_by_percentile, profiling.CHURN_BY_PERCENTILE_SQL),
     ("risk_multiplier", reports.run_risk_multiplier, profiling.RISK_MULTIPLIER_SQL),
+    ("tier_transitions", reports.run_tier_transitions, scores.TIER_TRANSITIONS_SQL),
+    ("score_drift", reports.run_score_drift, scores.SCORE_DRIFT_SQL),
 ]
 
 
