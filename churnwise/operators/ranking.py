@@ -12,7 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+MIN_RANGES = 64
+
+
+def default_ranges(df: DataFrame) -> int:
+    """Ranges per key: at least 64, and as many as the session's shuffle partitions."""
+    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(MIN_RANGES))
+    try:
+        return max(MIN_RANGES, int(configured))
+    except ValueError:
+        return MIN_RANGES
 
 
 def running_totals(
@@ -21,7 +30,7 @@ def running_totals(
     order: str,
     weights: list[str],
     tie_break: list[str] | None = None,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``{w}_before`` for each weight: the sum of w over rows of the same keys ordered before this one.
 
@@ -30,6 +39,7 @@ def running_totals(
     ``keys`` must have few distinct values (features, rounds, classes).
     """
     tie_break = tie_break or []
+    ranges = ranges or default_ranges(df)
     if not keys:
         df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
         return running_totals(df, keys, order, weights, tie_break, ranges).drop("_all")

@@ -208,8 +208,10 @@ def alert_digest(counts: DataFrame, scores_after_run: DataFrame) -> DataFrame:
 def resolve_score_requests(requests: DataFrame, accounts: DataFrame, app_events: DataFrame) -> DataFrame:
     """(request_id, user_id, status): invalid_id, not_found, no_events or ok, checked in that order."""
     req = requests.select("request_id", canonical_uuid(F.col("requested_id")).alias("user_id"))
-    acc = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).dropDuplicates(["user_id"])
-    active = app_events.select("user_id").distinct().withColumn("_active", F.lit(True))
+    wanted = req.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    acc = accounts.select(F.col("id").alias("user_id"), F.lit(True).alias("_known")).join(wanted, "user_id", "left_semi")
+    # Only events of requested ids are looked at; Spark broadcasts the id list when it is small.
+    active = app_events.join(wanted, "user_id", "left_semi").select("user_id").distinct().withColumn("_active", F.lit(True))
     out = req.join(acc, "user_id", "left").join(active, "user_id", "left")
     status = (
         F.when(F.col("user_id").isNull(), "invalid_id")
