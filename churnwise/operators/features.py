@@ -26,7 +26,7 @@ from churnwise.operators.cleaning import (
     require_columns,
     require_rows,
 )
-from churnwise.operators.events import known_account_grain
+from churnwise.operators.events import default_now, known_account_grain
 
 # Model feature order.
 FEATURE_NAMES = [
@@ -244,7 +244,7 @@ def live_features(
     explain scores.
     """
     counts = known_account_grain(live_event_counts(app_events), accounts, extra_cols=("plan_type",))
-    now_col = _as_ts(now) if now is not None else F.lit(counts.agg(F.max("last_event_at")).first()[0])
+    now_col = _as_ts(now) if now is not None else default_now(app_events, accounts)
     sessions = session_counts(app_events, now_col)
     recency = F.greatest(F.lit(0), whole_days(F.col("last_event_at"), now_col))
     plan = plan_flag(F.col("plan_type")) if use_plan else F.lit(0.0)
