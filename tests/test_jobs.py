@@ -107,6 +107,7 @@ def test_purge_removes_events_and_scores(spark, tiny_dir):
 
 
 def test_score_users_with_stub_provider(spark, tiny_dir):
+    # A stand-in provider; its reply is made up for the test.
     def provider(prompt):
         return '{"reason": "Usage dropped.", "action": "Offer a call."}'
 

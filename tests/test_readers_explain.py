@@ -142,6 +142,7 @@ def test_driver_lines_padding_and_weights(spark):
 def test_provider_calls_capture_errors_and_timeouts(spark):
     prompts = spark.createDataFrame([("1", "ok"), ("2", "boom"), ("3", "slow"), ("4", "junk")], "id string, prompt string")
 
+    # A stand-in provider with made-up replies, failures and a slow call.
     def provider(prompt):
         if prompt == "boom":
             raise RuntimeError("provider down")
@@ -168,3 +169,19 @@ def test_prompt_names_score_plan_and_days(spark, small_dir):
     rows = run_explanation_prompts(spark, small_dir).collect()
     assert rows and all(len(r.driver_lines) == 3 for r in rows)
     assert all(re.search(r"\d+/100", r.prompt) and '"reason"' in r.prompt for r in rows)
+
+
+def test_file_readers_strict_and_tolerant(spark, tmp_path):
+    from churnwise.sources.event_log import read_event_log_files
+
+    # Made-up log files: one clean, one with a truncated line.
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "a.jsonl").write_text('{"ts": 1, "userId": "1", "page": "NextSong"}\n{"ts": 2, "userId": "2"}\n')
+    assert read_event_log_files(spark, str(good)).count() == 2
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    (bad / "b.jsonl").write_text('{"ts": 1, "userId": "1"}\n{"ts": 2, "userId"\n')
+    with pytest.raises(Exception):
+        read_event_log_files(spark, str(bad)).collect()
+    assert [r.userId for r in read_event_log_files(spark, str(bad), strict=False).collect()] == ["1"]
