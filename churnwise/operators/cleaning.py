@@ -150,6 +150,25 @@ def dataset_summary(clean: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_signup_month(log: DataFrame) -> DataFrame:
+    """(signup_month, users, churned_users, churn_rate) over identified raw-log users.
+
+    A user's signup month is the UTC month of their earliest known (non-null,
+    non-zero) registration, 'unknown' when there is none; churned means any row
+    reached the cancellation page. One partial aggregation per user, then per month.
+    """
+    users = drop_anonymous(log).groupBy("userId").agg(
+        F.min(F.when(F.col("registration") > 0, F.col("registration"))).alias("reg"),
+        F.max(F.when(F.col("page") == CANCELLATION_PAGE, 1).otherwise(0)).alias("churn"),
+    )
+    month = F.coalesce(F.date_format(F.timestamp_millis("reg"), "yyyy-MM"), F.lit("unknown"))
+    return users.groupBy(month.alias("signup_month")).agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("churn").cast("long").alias("churned_users"),
+        F.avg("churn").alias("churn_rate"),
+    )
+
+
 # Reference SQL (DuckDB) for the cleaning reports, used by the tests.
 LABEL_CHURN_SQL = """
 SELECT "userId", max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn
@@ -205,3 +224,13 @@ SELECT ts, "userId", "sessionId", page, level, registration, coalesce(length, 0.
        coalesce(gender, 'U') AS gender, coalesce(location, 'Unknown') AS location
 FROM listen_log
 """
+
+CHURN_BY_SIGNUP_MONTH_SQL = """
+WITH u AS (
+  SELECT "userId", min(CASE WHEN registration > 0 THEN registration END) AS reg,
+         max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn
+  FROM listen_log WHERE "userId" <> '' GROUP BY 1)
+SELECT coalesce(strftime(make_timestamp(reg * 1000), '%Y-%m'), 'unknown') AS signup_month,
+       count(*) AS users, sum(churn) AS churned_users, avg(churn) AS churn_rate
+FROM u GROUP BY 1
+"""

@@ -169,6 +169,10 @@ def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cleaning_audit(Tables(spark, data_dir).listen_log)
 
 
+def run_churn_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.churn_by_signup_month(Tables(spark, data_dir).listen_log)
+
+
 def run_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.dataset_summary(C.clean_event_log(Tables(spark, data_dir).listen_log))
 

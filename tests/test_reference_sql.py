@@ -46,6 +46,7 @@ CASES = [
     ("risk_multiplier", reports.run_risk_multiplier, profiling.RISK_MULTIPLIER_SQL),
     ("tier_transitions", reports.run_tier_transitions, scores.TIER_TRANSITIONS_SQL),
     ("score_drift", reports.run_score_drift, scores.SCORE_DRIFT_SQL),
+    ("churn_by_signup_month", ingest.run_churn_by_signup_month, cleaning.CHURN_BY_SIGNUP_MONTH_SQL),
 ]
 
 
