@@ -50,8 +50,10 @@ def reload_tables(t: Tables, now_ms: int = DEFAULT_NOW_MS, store: TableStore | N
     store.create_if_absent(
         {n: empty_table(spark, n) for n in ("accounts", "app_events", "risk_scores")},
     )
-    rows, skipped = read_event_log_tolerant(_lines(t))
-    rows = with_line_arrival(rows)
+    parsed, skipped = read_event_log_tolerant(_lines(t))
+    # Parse every line once; accounts, events and counts all read the written rows.
+    store.commit({"delivered_rows": with_line_arrival(parsed)})
+    rows = store.read("delivered_rows")
     kept = I.loadable(rows)
     profiles = I.user_profiles(rows)
     accounts = I.derive_users(profiles, now_ms).select(
@@ -68,6 +70,9 @@ def reload_tables(t: Tables, now_ms: int = DEFAULT_NOW_MS, store: TableStore | N
         F.timestamp_millis(F.lit(now_ms)).alias("updated_at"),
         F.to_date("occurred_at").alias("event_date"),
     )
+    # Range partitioning on (date, account) balances tasks even when one day or one
+    # account is heavy, and each task writes a few date folders of account-sorted files.
+    events = events.repartitionByRange("event_date", "user_id").sortWithinPartitions("event_date", "user_id")
     store.commit(
         {"accounts": accounts, "app_events": events, "risk_scores": empty_table(spark, "risk_scores")},
         partition_by={"app_events": ["event_date"]},
