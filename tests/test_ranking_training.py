@@ -27,7 +27,7 @@ def _matrix(spark, n, seed=7, constant=None, nobody_churns=False):
 
 def test_running_totals_is_exact_with_many_ranges(spark):
     rnd = random.Random(3)
-    data = [(k, float(rnd.randint(0, 500)), i) for i in range(2000) for k in ("a",) if True] + [("b", float(i % 7), i) for i in range(300)]
+    data = [("a", float(rnd.randint(0, 500)), i) for i in range(2000)] + [("b", float(i % 7), i) for i in range(300)]
     df = spark.createDataFrame(data, "k string, v double, i int").withColumn("w", F.lit(1))
     got = running_totals(df, ["k"], "v", ["w"], tie_break=["i"], ranges=16).collect()
     for k in ("a", "b"):
