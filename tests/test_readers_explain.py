@@ -15,10 +15,9 @@ PY_TYPES = {"bigint": (int,), "double": (int, float), "string": (str,)}
 
 def _python_parse(lines_pdf):
     out = []
-    first = lines_pdf.groupby("file_name")["line_no"].min().to_dict()
     for r in lines_pdf.itertuples():
         text = r.line
-        if r.line_no == first[r.file_name] and text.startswith("﻿"):
+        if r.line_no == 1 and text.startswith("\ufeff"):
             text = text[1:]
         text = text.strip(" \t\r\n")
         if not text:
@@ -65,7 +64,7 @@ def test_strict_reader_fails_on_malformed_line(spark, small_dir):
 def test_strict_reader_accepts_clean_lines(spark):
     # Made-up log lines for the test; the first carries a byte-order mark.
     lines = spark.createDataFrame([
-        ("a.jsonl", 1, '﻿{"ts": 1, "userId": "7", "length": 3}'),
+        ("a.jsonl", 1, '\ufeff{"ts": 1, "userId": "7", "length": 3}'),
         ("a.jsonl", 2, "   "),
         ("a.jsonl", 3, '{"ts": 2, "userId": "8", "page": "Caf\\u00e9", "extra": [1]}\r'),
     ], "file_name string, line_no long, line string")
