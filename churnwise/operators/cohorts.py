@@ -78,6 +78,7 @@ def cohort_retention(accounts: DataFrame, app_events: DataFrame, max_week: int =
     activity = post_signup_activity(accounts, app_events).where(F.col("week").between(0, max_week))
     active = activity.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
     sizes = cohort_sizes(accounts)
+    # One row per signup month: bounded by the calendar, not by the data volume.
     return active.join(F.broadcast(sizes), "cohort_week", "inner").select(
         "cohort_week",
         "week",

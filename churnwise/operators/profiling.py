@@ -88,6 +88,7 @@ def churn_by_percentile_approx(features: DataFrame, percentiles=PERCENTILES, acc
         "feature",
         F.posexplode("vals").alias("i", "value"),
     ).withColumn("percentile", F.element_at(F.array(*[F.lit(int(p)) for p in percentiles]), F.col("i") + 1))
+    # Broadcast size: features x percentiles (8 x 5) rows.
     joined = lf.join(F.broadcast(thresholds.select("feature", "percentile", F.col("value").alias("cut"))), "feature")
     rates = joined.groupBy("feature", "percentile").agg(
         F.count_if(F.col("value") <= F.col("cut")).alias("n_le"),
@@ -135,7 +136,7 @@ def risk_multiplier(features: DataFrame) -> DataFrame:
     """(feature, multiplier): churn rate at or above the median over the overall rate, 3 places; 1.0 if nobody churned."""
     lf = long_features(features)
     medians = exact_percentiles(lf, ["feature"], "value", [50.0]).select("feature", F.col("value").alias("m"))
-    joined = lf.join(F.broadcast(medians), "feature")
+    joined = lf.join(F.broadcast(medians), "feature")  # one row per feature
     rates = joined.groupBy("feature").agg(
         F.avg("churn").alias("overall"),
         F.avg(F.when(F.col("value") >= F.col("m"), F.col("churn"))).alias("upper"),

@@ -45,6 +45,7 @@ def running_totals(
         return running_totals(df, keys, order, weights, tie_break, ranges).drop("_all")
     fractions = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(*keys).agg(F.percentile_approx(order, fractions, 10_000).alias("_bounds"))
+    # Broadcast sizes here are keys x ranges (a few thousand rows), whatever the row count.
     ranged = df.join(F.broadcast(bounds), keys, "inner")
     ranged = ranged.withColumn(
         "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order)))
