@@ -173,7 +173,11 @@ def indicator_analysis(features: DataFrame, provider: Callable[[str], str] | Non
     called = X.call_provider(brief.select(F.lit("indicators").alias("id"), "prompt"), provider)
     value = X.strict_json(X.extract_json_candidate(F.col("reply")))
     items = F.try_variant_get(value, "$.top_indicators", "array<struct<feature:string,insight:string,risk_multiplier:double>>")
-    parsed = called.select(F.posexplode(items).alias("i", "item")).select(
+    usable = (
+        (F.schema_of_variant(F.try_variant_get(value, "$.summary", "variant")) == "STRING")
+        & F.try_variant_get(value, "$.recommended_features", "array<string>").isNotNull()
+    )
+    parsed = called.where(F.coalesce(usable, F.lit(False))).select(F.posexplode(items).alias("i", "item")).select(
         (F.col("i") + 1).cast("int").alias("rank"), "item.feature", "item.insight", "item.risk_multiplier",
         F.lit("provider").alias("source"),
     ).where(F.col("feature").isin(*FT.FEATURE_NAMES))

@@ -184,3 +184,30 @@ def test_file_readers_strict_and_tolerant(spark, tmp_path):
     with pytest.raises(Exception):
         read_event_log_files(spark, str(bad)).collect()
     assert [r.userId for r in read_event_log_files(spark, str(bad), strict=False).collect()] == ["1"]
+
+
+def test_indicator_analysis_uses_provider_or_falls_back(spark, small_dir):
+    from churnwise.plans.reports import indicator_analysis, training_table
+
+    feats = training_table(Tables(spark, small_dir))
+    fallback = indicator_analysis(feats).collect()
+    assert [r.source for r in fallback] == ["fallback"] * 5
+
+    # Stand-in providers with made-up replies.
+    def fenced(prompt):
+        return ("Here you go:\n```json\n" + json.dumps({
+            "top_indicators": [
+                {"feature": "days_since_last_activity", "insight": "Long silences precede churn.", "risk_multiplier": 2.5},
+                {"feature": "not_a_feature", "insight": "x", "risk_multiplier": 1.0},
+            ],
+            "summary": "Recency dominates.",
+            "recommended_features": ["days_since_last_activity"],
+        }) + "\n```")
+
+    got = indicator_analysis(feats, fenced).collect()
+    assert [(r.rank, r.feature, r.source) for r in got] == [(1, "days_since_last_activity", "provider")]
+
+    def incomplete(prompt):
+        return json.dumps({"top_indicators": [{"feature": "session_count_30d", "insight": "y", "risk_multiplier": 1.2}]})
+
+    assert {r.source for r in indicator_analysis(feats, incomplete).collect()} == {"fallback"}
