@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from churnwise.functions.jsonx import metadata_equals
 from churnwise.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, whole_days
@@ -118,6 +119,9 @@ def training_features(log: DataFrame, obs=None, point_in_time: bool = False) ->
     Fails on empty input or missing columns.
     """
     require_columns(log, TRAINING_COLUMNS)
+    if point_in_time and obs is not None and isinstance(log.schema["ts"].dataType, NumericType):
+        # Cut on the raw epoch milliseconds first, where the Parquet scan can skip row groups.
+        log = log.where(F.col("ts") <= F.unix_millis(_as_ts(obs)))
     complete = complete_rows(log)
     require_rows(complete, "training log")
     obs_col = observation_time(complete) if obs is None else _as_ts(obs)
@@ -207,7 +211,9 @@ def session_counts(app_events: DataFrame, now) -> DataFrame:
     now_col = _as_ts(now)
     gap = SESSION_GAP_SECONDS * MICROS_PER_SECOND
     t = F.unix_micros("occurred_at")
-    recent = app_events.where(t >= F.unix_micros(now_col) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND))
+    # Compared on the column itself, so a literal cutoff reaches the Parquet scan as a pushed filter.
+    cutoff = F.timestamp_micros(F.unix_micros(now_col) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND))
+    recent = app_events.where(F.col("occurred_at") >= cutoff)
     slots = recent.groupBy("user_id", F.floor(t / F.lit(gap)).alias("slot")).agg(
         F.min(t).alias("first_us"), F.max(t).alias("last_us")
     )
