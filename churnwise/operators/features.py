@@ -119,17 +119,19 @@ def training_features(log: DataFrame, obs=None, point_in_time: bool = False) ->
     Fails on empty input or missing columns.
     """
     require_columns(log, TRAINING_COLUMNS)
+    history = log
     if point_in_time and obs is not None and isinstance(log.schema["ts"].dataType, NumericType):
-        # Cut on the raw epoch milliseconds first, where the Parquet scan can skip row groups.
+        # Cut the feature rows on the raw epoch milliseconds, where the Parquet scan can
+        # skip row groups; the label below still reads the whole history.
         log = log.where(F.col("ts") <= F.unix_millis(_as_ts(obs)))
     complete = complete_rows(log)
     require_rows(complete, "training log")
     obs_col = observation_time(complete) if obs is None else _as_ts(obs)
     rows = complete.where(F.col("ts") <= obs_col) if point_in_time else complete
     labels = (
-        log.groupBy("userId").agg(F.max("churn").cast("int").alias("churn")).where(F.col("userId") != "")
-        if "churn" in log.columns
-        else label_churn(log)
+        history.groupBy("userId").agg(F.max("churn").cast("int").alias("churn")).where(F.col("userId") != "")
+        if "churn" in history.columns
+        else label_churn(history)
     )
     act = user_activity(rows, obs_col)
     days = F.floor((F.unix_micros(obs_col) - F.unix_micros("last_ts")) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
@@ -270,12 +272,16 @@ def live_features(
 
 # Reference SQL (DuckDB) for the feature queries, used by the tests. Ties in the
 # latest-level rule are broken arbitrarily here (DuckDB views carry no row order).
-TRAINING_FEATURES_SQL = """
+def training_features_sql(obs_ms: int | None = None) -> str:
+    """DuckDB SQL for the training matrix; with ``obs_ms`` only rows up to that instant count."""
+    cut = f" AND ts <= {int(obs_ms)}" if obs_ms is not None else ""
+    obs = f"SELECT CAST({int(obs_ms)} AS BIGINT) AS obs" if obs_ms is not None else "SELECT max(ts) AS obs FROM c"
+    return f"""
 WITH anon AS (SELECT * FROM listen_log WHERE "userId" <> ''),
 lab AS (SELECT "userId", max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS churn FROM anon GROUP BY 1),
 c AS (SELECT "userId", "sessionId", page, ts, level FROM anon
-      WHERE "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
-o AS (SELECT max(ts) AS obs FROM c),
+      WHERE "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL{cut}),
+o AS ({obs}),
 sess AS (SELECT "userId", "sessionId", min(ts) AS f, max(ts) AS l FROM c GROUP BY 1, 2),
 s AS (SELECT "userId", count(*) FILTER (WHERE l >= obs - 2592000000) AS n30, avg((l - f) / 60000.0) AS dur
       FROM sess, o GROUP BY 1),
@@ -297,6 +303,9 @@ SELECT u."userId",
 FROM u JOIN s USING ("userId") JOIN lab USING ("userId"), o
 """
 
+
+TRAINING_FEATURES_SQL = training_features_sql()
+
 _STORE_EVENTS_SQL = """
 ev AS (SELECT DISTINCT e.id, e.user_id, e.event_type, e.event_metadata, e.occurred_at
        FROM app_events e WHERE e.user_id IN (SELECT id FROM accounts)),

@@ -37,7 +37,12 @@ def run_training_features(spark: SparkSession, data_dir: str, obs=None) -> DataF
     return training_table(Tables(spark, data_dir), obs)
 
 
-def run_point_in_time_training_features(spark: SparkSession, data_dir: str, obs="2025-04-01 00:00:00") -> DataFrame:
+# Default observation time of the registered point-in-time run: 2025-04-01 00:00:00 UTC.
+POINT_IN_TIME_OBS = "2025-04-01 00:00:00"
+POINT_IN_TIME_OBS_MS = 1_743_465_600_000
+
+
+def run_point_in_time_training_features(spark: SparkSession, data_dir: str, obs=POINT_IN_TIME_OBS) -> DataFrame:
     return training_table(Tables(spark, data_dir), obs, point_in_time=True)
 
 

@@ -47,6 +47,8 @@ CASES = [
     ("tier_transitions", reports.run_tier_transitions, scores.TIER_TRANSITIONS_SQL),
     ("score_drift", reports.run_score_drift, scores.SCORE_DRIFT_SQL),
     ("churn_by_signup_month", ingest.run_churn_by_signup_month, cleaning.CHURN_BY_SIGNUP_MONTH_SQL),
+    ("point_in_time_training_features", reports.run_point_in_time_training_features,
+     features.training_features_sql(reports.POINT_IN_TIME_OBS_MS)),
 ]
 
 
