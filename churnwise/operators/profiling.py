@@ -219,3 +219,21 @@ SELECT m.feature,
             ELSE 1.0 END AS multiplier
 FROM m
 """)
+
+TOP_INDICATORS_SQL = _over_training("""
+, r AS (SELECT feature, min(feature_index) AS idx,
+               CASE WHEN stddev_pop(value) > 0 AND stddev_pop(CAST(churn AS DOUBLE)) > 0
+                    THEN covar_pop(value, CAST(churn AS DOUBLE)) / (stddev_pop(value) * stddev_pop(CAST(churn AS DOUBLE)))
+                    ELSE 0 END AS r
+        FROM lf GROUP BY feature),
+m AS (SELECT feature, quantile_cont(value, 0.5) AS med, avg(CAST(churn AS DOUBLE)) AS overall FROM lf GROUP BY 1),
+mu AS (SELECT m.feature,
+              CASE WHEN overall > 0 THEN round(coalesce((SELECT avg(CAST(churn AS DOUBLE)) FROM lf
+                                                          WHERE lf.feature = m.feature AND lf.value >= m.med), 0) / overall, 3)
+                   ELSE 1.0 END AS multiplier FROM m),
+ranked AS (SELECT r.feature, r.r, mu.multiplier, row_number() OVER (ORDER BY abs(r.r) DESC, r.idx) AS rank
+           FROM r JOIN mu USING (feature))
+SELECT CAST(rank AS INTEGER) AS rank, feature, r, multiplier AS risk_multiplier,
+       printf('Correlates %s with churn (r=%+.3f).', CASE WHEN r > 0 THEN 'positively' ELSE 'negatively' END, r) AS insight
+FROM ranked WHERE rank <= 5
+""")

@@ -417,3 +417,63 @@ SELECT count(*) AS scored, count(*) FILTER (WHERE tier = 'critical') AS critical
        count(*) FILTER (WHERE tier = 'high') AS high, count(*) FILTER (WHERE tier = 'medium') AS medium,
        count(*) FILTER (WHERE tier = 'low') AS low FROM t"""
     )
+
+
+def tier_band_check_sql(live_features_sql: str) -> str:
+    return (
+        "WITH RECURSIVE feats AS (" + live_features_sql + ")" + SCORE_WALK_SQL
+        + """, t AS (SELECT CASE WHEN risk_score <= 40 THEN 'low' WHEN risk_score <= 70 THEN 'medium'
+            WHEN risk_score <= 85 THEN 'high' ELSE 'critical' END AS tier FROM scored),
+c AS (SELECT count(*) AS n FROM t),
+b AS (SELECT * FROM (VALUES ('critical', 5.0, 10.0), ('high', 15.0, 20.0), ('medium', 30.0, 40.0),
+                            ('low', NULL, NULL)) v(tier, lo, hi))
+SELECT b.tier, round(100.0 * (SELECT count(*) FROM t WHERE t.tier = b.tier) / greatest(c.n, 1), 1) AS pct,
+       CAST(b.lo AS DOUBLE) AS lo, CAST(b.hi AS DOUBLE) AS hi,
+       CASE WHEN b.lo IS NULL THEN NULL
+            ELSE round(100.0 * (SELECT count(*) FROM t WHERE t.tier = b.tier) / greatest(c.n, 1), 1) BETWEEN b.lo AND b.hi
+       END AS in_band
+FROM b, c"""
+    )
+
+
+def training_scores_sql(training_sql: str) -> str:
+    """DuckDB SQL: the frozen model's probability for every row of the training matrix."""
+    return (
+        "WITH RECURSIVE tf AS (" + training_sql + "), feats AS (SELECT \"userId\" AS user_id, * FROM tf)"
+        + SCORE_WALK_SQL
+        + ", labelled AS (SELECT s.user_id, s.probability, f.churn FROM scored s JOIN feats f USING (user_id))"
+    )
+
+
+def roc_auc_sql(training_sql: str) -> str:
+    return training_scores_sql(training_sql) + """
+, pairs AS (SELECT sum(CASE WHEN p.probability > n.probability THEN 1.0
+                            WHEN p.probability = n.probability THEN 0.5 ELSE 0.0 END) AS wins,
+                   count(*) AS total
+            FROM labelled p JOIN labelled n ON p.churn = 1 AND n.churn = 0)
+SELECT CASE WHEN total > 0 THEN wins / total END AS auc, coalesce(wins / total >= 0.82, false) AS passed FROM pairs"""
+
+
+def classification_metrics_sql(training_sql: str) -> str:
+    return training_scores_sql(training_sql) + """
+, c AS (SELECT count(*) FILTER (WHERE probability <= 0.5 AND churn = 0) AS tn,
+               count(*) FILTER (WHERE probability > 0.5 AND churn = 0) AS fp,
+               count(*) FILTER (WHERE probability <= 0.5 AND churn = 1) AS fn,
+               count(*) FILTER (WHERE probability > 0.5 AND churn = 1) AS tp FROM labelled),
+m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS "precision",
+                CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall FROM c)
+SELECT tn, fp, fn, tp, CAST("precision" AS DOUBLE) AS "precision", CAST(recall AS DOUBLE) AS recall,
+       CAST(CASE WHEN "precision" + recall > 0 THEN 2 * "precision" * recall / ("precision" + recall) ELSE 0 END AS DOUBLE) AS f1
+FROM m"""
+
+
+GAIN_IMPORTANCE_SQL = """
+WITH f AS (SELECT DISTINCT feature_index, feature_name FROM model_features WHERE model_version = '1.0'),
+n AS (SELECT DISTINCT * FROM model_nodes WHERE model_version = '1.0'),
+g AS (SELECT f.feature_index, f.feature_name, coalesce(avg(n.gain), 0) AS g
+      FROM f LEFT JOIN n ON n.feature_index = f.feature_index GROUP BY 1, 2),
+t AS (SELECT sum(g) AS total FROM g)
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN total > 0 THEN g / total ELSE 0 END DESC, feature_index) AS INTEGER) AS rank,
+       feature_name AS feature, CASE WHEN total > 0 THEN g / total ELSE 0 END AS importance
+FROM g, t
+"""

@@ -5,7 +5,7 @@ import pytest
 from churnwise.operators import cleaning, cohorts, events, features, profiling, scores, trees
 from churnwise.operators import ingest as ingest_ops
 from churnwise.plans import cohorts as cohort_jobs
-from churnwise.plans import ingest, reports, scoring
+from churnwise.plans import ingest, reports, scoring, training
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -49,6 +49,12 @@ CASES = [
     ("churn_by_signup_month", ingest.run_churn_by_signup_month, cleaning.CHURN_BY_SIGNUP_MONTH_SQL),
     ("point_in_time_training_features", reports.run_point_in_time_training_features,
      features.training_features_sql(reports.POINT_IN_TIME_OBS_MS)),
+    ("gain_importance", scoring.run_gain_importance, trees.GAIN_IMPORTANCE_SQL),
+    ("tier_band_check", scoring.run_tier_band_check, trees.tier_band_check_sql(features.LIVE_FEATURES_SQL)),
+    ("top_indicators", reports.run_top_indicators, profiling.TOP_INDICATORS_SQL),
+    ("roc_auc", training.run_roc_auc, trees.roc_auc_sql(features.TRAINING_FEATURES_SQL)),
+    ("classification_metrics", training.run_classification_metrics,
+     trees.classification_metrics_sql(features.TRAINING_FEATURES_SQL)),
 ]
 
 
@@ -64,7 +70,7 @@ def test_matches_reference_sql(spark, small_dir, duck, name, runner, sql):
 
 ODD_SKIP = {
     # The odd model table is deliberately damaged; scoring it must fail (tested elsewhere).
-    "score_features", "tier_counts",
+    "score_features", "tier_counts", "tier_band_check", "roc_auc", "classification_metrics",
 }
 
 
