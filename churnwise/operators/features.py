@@ -92,7 +92,9 @@ def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
         F.count_if(F.col("page") == PLAYLIST_PAGE).alias("adds"),
         F.max(flagged).alias("last_flagged"),
     )
-    span_minutes = (F.unix_millis("last_ts") - F.unix_millis("first_ts")) / F.lit(60000.0)
+    # Spans are summed as exact integer milliseconds and divided once, so the mean does
+    # not depend on the order in which partial sums meet.
+    span_ms = F.unix_millis("last_ts") - F.unix_millis("first_ts")
     return sessions.groupBy("userId").agg(
         F.max("last_ts").alias("last_ts"),
         F.count_if(F.unix_micros("last_ts") >= cutoff).cast("double").alias("session_count_30d"),
@@ -100,7 +102,7 @@ def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
         F.sum("ups").cast("double").alias("thumbs_up_count"),
         F.sum("downs").cast("double").alias("thumbs_down_count"),
         F.sum("adds").cast("double").alias("add_to_playlist_count"),
-        F.avg(span_minutes).alias("avg_session_duration_min"),
+        (F.sum(span_ms) / F.count(F.lit(1)) / F.lit(60000.0)).alias("avg_session_duration_min"),
         (F.max("last_flagged") % 2).cast("double").alias("subscription_level"),
     )
 

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnwise.operators import trees as TR
@@ -116,3 +117,20 @@ def test_score_users_with_stub_provider(spark, tiny_dir):
     assert got and all(r.reason == "Usage dropped." and r.recommended_action == "Offer a call." for r in got)
     statuses = {r.status for r in rejected.collect()}
     assert "ok" not in statuses
+
+
+def test_streaming_over_several_landing_files_with_replayed_events(spark, tiny_dir, tmp_path):
+    t = Tables(spark, tiny_dir)
+    events = t.app_events
+    # Land the table as three files in landing order, then a file of repeated earlier events.
+    ordered = events.withColumn("_q", F.ntile(3).over(Window.orderBy("created_at", "id")))
+    landing = tmp_path / "landing"
+    for q in (1, 2, 3):
+        ordered.where(F.col("_q") == q).drop("_q").coalesce(1).write.parquet(str(landing / f"part{q}"))
+    state = scratch_dir(spark, "test-incremental")
+    source = str(landing / "part*")
+    first = incremental_rescore(t, source, state_root=state)
+    events.limit(50).coalesce(1).write.parquet(str(landing / "part4"))
+    again = incremental_rescore(t, source, state_root=state)
+    batch = scoring.rescore_all(t)
+    assert _rows(first.rescore.rows) == _rows(batch.rows) == _rows(again.rescore.rows)
