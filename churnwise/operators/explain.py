@@ -130,11 +130,17 @@ def _call_kernel(provider: Provider | None, timeout: float):
     return run
 
 
-def call_provider(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS) -> DataFrame:
-    """(id, reply, error): one provider call per prompt row. Materialise the result before reuse."""
-    return prompts.select("id", "prompt").mapInPandas(
-        _call_kernel(provider, timeout), "id string, reply string, error string"
-    )
+def call_provider(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS,
+                  parallelism: int | None = None) -> DataFrame:
+    """(id, reply, error): one provider call per prompt row. Materialise the result before reuse.
+
+    Calls wait on the network, so prompts are spread over ``parallelism`` tasks
+    (default: the cluster's default parallelism) rather than left in however few
+    partitions the score table happened to have.
+    """
+    parallelism = parallelism or prompts.sparkSession.sparkContext.defaultParallelism
+    spread = prompts.select("id", "prompt").repartition(parallelism) if provider is not None else prompts.select("id", "prompt")
+    return spread.mapInPandas(_call_kernel(provider, timeout), "id string, reply string, error string")
 
 
 def explain(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS) -> DataFrame:
