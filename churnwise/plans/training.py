@@ -29,9 +29,11 @@ log = logging.getLogger(__name__)
 
 # Boosting parameters: at most 400 rounds, depth 6, learning rate 0.1, row and feature
 # sampling 0.9, minimum child weight 2, seed 42. MLlib has no L2 leaf penalty or
-# Hessian child weight; minInstancesPerNode stands in for the latter.
+# Hessian child weight; minInstancesPerNode stands in for the latter. MLlib stops once
+# the validation loss no longer improves (tolerance 0); the AUC scan with patience
+# then picks the best prefix of the fitted trees.
 GBT_PARAMS = dict(maxIter=400, maxDepth=6, stepSize=0.1, subsamplingRate=0.9, featureSubsetStrategy="0.9",
-                  minInstancesPerNode=2, seed=TRN.SEED)
+                  minInstancesPerNode=2, seed=TRN.SEED, validationTol=0.0)
 TRAINED_VERSION = "trained"
 
 
