@@ -249,8 +249,11 @@ def validate_tables(accounts: DataFrame, app_events: DataFrame, risk_scores: Dat
         )
 
     def orphans(df: DataFrame, name: str) -> DataFrame:
+        # Unknown user ids are found at user grain first (a partial aggregation), so rows
+        # are only matched against that short list, never shuffled by user id in bulk.
         ids = accounts.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull())
-        return df.where(F.col("user_id").isNotNull()).join(ids, "user_id", "left_anti").select(
+        unknown = df.select("user_id").where(F.col("user_id").isNotNull()).distinct().join(ids, "user_id", "left_anti")
+        return df.join(unknown, "user_id", "left_semi").select(
             F.lit(name).alias("table_name"), F.lit("orphan").alias("rule"), F.col("id").alias("key_value")
         )
 
