@@ -205,6 +205,37 @@ def alert_digest(counts: DataFrame, scores_after_run: DataFrame) -> DataFrame:
     return head.select(F.array_join(F.concat(F.array("header"), body), "\n").alias("message"))
 
 
+def alert_pages(counts: DataFrame, scores_after_run: DataFrame, page_size: int = 500) -> DataFrame:
+    """(page, message): the alert split into pages of at most ``page_size`` lines.
+
+    The same header and line order as ``alert_digest``, but no page gathers more than
+    ``page_size`` rows: lines get exact ranks from range-bucketed running totals, and
+    each page is assembled by its own group. Page 1 carries the header.
+    """
+    from churnwise.operators.ranking import running_totals
+
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
+    crit = critical_users(scores_after_run).select(
+        (-F.col("risk_score").cast("double")).alias("_order"), "user_id", "recommended_action",
+        F.format_string("• %s — %d/100 — %s", F.col("user_id"), F.col("risk_score"), F.col("recommended_action")).alias("line"),
+        F.lit(1).alias("_one"),
+    )
+    ranked = running_totals(crit, [], "_order", ["_one"], tie_break=["user_id", "recommended_action"])
+    paged = ranked.withColumn("page", (F.floor(F.col("_one_before") / page_size) + 1).cast("int"))
+    pages = paged.groupBy("page").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("_one_before", "line"))), lambda e: e["line"]).alias("lines")
+    )
+    header = counts.where(F.col("critical") > 0).select(
+        F.lit(1).alias("page"), F.format_string(ALERT_HEADER, F.col("critical")).alias("header")
+    )
+    joined = header.join(pages, "page", "full")
+    body = F.coalesce(F.col("lines"), F.array().cast("array<string>"))
+    msg = F.array_join(F.when(F.col("header").isNotNull(), F.concat(F.array("header"), body)).otherwise(body), "\n")
+    has_header = header.select(F.count(F.lit(1))).scalar()
+    return joined.where(has_header > 0).select("page", msg.alias("message"))
+
+
 def resolve_score_requests(requests: DataFrame, accounts: DataFrame, app_events: DataFrame) -> DataFrame:
     """(request_id, user_id, status): invalid_id, not_found, no_events or ok, checked in that order."""
     req = requests.select("request_id", canonical_uuid(F.col("requested_id")).alias("user_id"))

@@ -207,8 +207,9 @@ def run_tier_band_check(spark: SparkSession, data_dir: str, now=None) -> DataFra
 def run_alert_digest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
     """Rescore, then compose the alert from the run's counts and the written scores; write it to an outbox."""
     result = rescore_all(Tables(spark, data_dir), now)
-    digest = S.alert_digest(S.tier_counts(result.rows), result.store.read("risk_scores"))
-    result.store.commit({"alert_outbox": digest})
+    counts = S.tier_counts(result.rows)
+    scores = result.store.read("risk_scores")
+    result.store.commit({"alert_outbox": S.alert_digest(counts, scores), "alert_outbox_pages": S.alert_pages(counts, scores)})
     return result.store.read("alert_outbox")
 
 

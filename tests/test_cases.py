@@ -237,3 +237,17 @@ def test_post_signup_weeks_match_brute_force_near_edges(spark):
                 expected.add((f"u{u}", signup.strftime("%Y-%m"), wk))
     got = {(r.user_id, r.cohort_week, r.week) for r in CO.post_signup_activity(accounts(spark, acc_rows), events(spark, ev_rows)).collect()}
     assert got == expected
+
+
+def test_alert_pages_split_the_digest(spark):
+    rows = [(f"s{i}", f"u{i:02d}", 90 + i % 7, "critical", "Act", T) for i in range(23)] + [("h", "h1", 99, "high", "x", T)]
+    scores = _scores(spark, rows)
+    counts = spark.createDataFrame([(24, 3, 1, 0, 20)], "scored long, critical long, high long, medium long, low long")
+    whole = S.alert_digest(counts, scores).first().message.split("\n")
+    pages = sorted(S.alert_pages(counts, scores, page_size=5).collect())
+    assert [p.page for p in pages] == [1, 2, 3, 4, 5]
+    joined = [line for p in pages for line in p.message.split("\n")]
+    assert joined == whole
+    assert all(len(p.message.split("\n")) <= 6 for p in pages)
+    none = spark.createDataFrame([(24, 0, 1, 0, 23)], "scored long, critical long, high long, medium long, low long")
+    assert S.alert_pages(none, scores).count() == 0
