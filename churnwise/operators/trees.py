@@ -65,12 +65,13 @@ def load_model(nodes: DataFrame, features: DataFrame, version: str = MODEL_VERSI
     """Read one model version to the driver after checking that it is small and well formed."""
     nodes = nodes.where(F.col("model_version") == version).dropDuplicates(["model_version", "tree_id", "node_id"])
     feats = features.where(F.col("model_version") == version).dropDuplicates(["model_version", "feature_index"])
-    n_nodes = nodes.count()
-    if n_nodes == 0:
+    # One read checks the size bound: at most MAX_MODEL_NODES + 1 rows ever reach the driver.
+    node_rows = nodes.limit(MAX_MODEL_NODES + 1).collect()
+    if not node_rows:
         raise ModelError(f"model {version!r} has no nodes")
-    if n_nodes > MAX_MODEL_NODES:
-        raise ModelError(f"model {version!r} has {n_nodes} nodes, more than {MAX_MODEL_NODES}")
-    frows = sorted(feats.collect(), key=lambda r: r["feature_index"])
+    if len(node_rows) > MAX_MODEL_NODES:
+        raise ModelError(f"model {version!r} has more than {MAX_MODEL_NODES} nodes")
+    frows = sorted(feats.limit(MAX_MODEL_NODES).collect(), key=lambda r: r["feature_index"])
     if not frows:
         raise ModelError(f"model {version!r} has no features")
     if [r["feature_index"] for r in frows] != list(range(len(frows))):
@@ -79,7 +80,7 @@ def load_model(nodes: DataFrame, features: DataFrame, version: str = MODEL_VERSI
     if len(bases) != 1:
         raise ModelError("model features disagree on base_margin")
     trees: dict[int, dict[int, Node]] = {}
-    for r in nodes.collect():
+    for r in node_rows:
         node = Node(r["node_id"], r["feature_index"], r["threshold"], r["left_child"], r["right_child"],
                     r["leaf_value"], float(r["cover"]), r["gain"] if "gain" in r.asDict() else None)
         trees.setdefault(r["tree_id"], {})[r["node_id"]] = node
