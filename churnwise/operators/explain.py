@@ -138,8 +138,11 @@ def call_provider(prompts: DataFrame, provider: Provider | None, timeout: float
     (default: the cluster's default parallelism) rather than left in however few
     partitions the score table happened to have.
     """
+    if provider is None:
+        # Nothing to call: every row gets the fallback, without starting Python workers.
+        return prompts.select("id", F.lit(None).cast("string").alias("reply"), F.lit("no provider configured").alias("error"))
     parallelism = parallelism or prompts.sparkSession.sparkContext.defaultParallelism
-    spread = prompts.select("id", "prompt").repartition(parallelism) if provider is not None else prompts.select("id", "prompt")
+    spread = prompts.select("id", "prompt").repartition(parallelism)
     return spread.mapInPandas(_call_kernel(provider, timeout), "id string, reply string, error string")
 
 
