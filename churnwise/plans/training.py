@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnwise.operators import trees as TR
@@ -80,15 +80,19 @@ def export_mllib_trees(spark: SparkSession, model, scaler: dict, version: str =
 
 
 def round_margins(model: TR.TreeModel, features: DataFrame, key: str) -> DataFrame:
-    """(key, churn, round, margin): margin after the first k trees, for every k."""
+    """(key, churn, round, margin): margin after the first k trees, for every k.
+
+    Each row's tree outputs are exploded and summed by a running window over that
+    row's trees, so the work is linear in the number of trees and a window never
+    holds more rows than the model has trees.
+    """
     x = TR.scaled_columns(model, features)
     outs = F.array(*TR.tree_outputs(model, x))
-    cumulative = F.transform(
-        F.sequence(F.lit(1), F.lit(len(model.trees))),
-        lambda k: F.lit(model.base_margin) + F.aggregate(F.slice(outs, 1, k), F.lit(0.0), lambda a, b: a + b),
-    )
-    return features.select(key, "churn", F.posexplode(cumulative).alias("round", "margin")).withColumn(
-        "round", F.col("round") + 1
+    exploded = features.select(key, "churn", F.posexplode(outs).alias("round", "leaf"))
+    running = Window.partitionBy(key).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return exploded.select(
+        key, "churn", (F.col("round") + 1).alias("round"),
+        (F.lit(model.base_margin) + F.sum("leaf").over(running)).alias("margin"),
     )
 
 

@@ -166,3 +166,22 @@ def test_exported_mllib_trees_score_like_mllib(spark):
     assert ours.keys() == theirs.keys()
     for u in ours:
         assert ours[u] == pytest.approx(theirs[u], abs=1e-9)
+
+
+def test_round_margins_sum_tree_prefixes(spark, small_dir):
+    from churnwise.operators import trees as TR
+    from churnwise.plans.common import Tables
+    from churnwise.plans.reports import training_table
+    from churnwise.plans.training import round_margins
+
+    t = Tables(spark, small_dir)
+    model = TR.load_model(t.store("model_nodes"), t.store("model_features"))
+    feats = training_table(t)
+    rounds = {(r.userId, r["round"]): r.margin for r in round_margins(model, feats, "userId").collect()}
+    full = {r.userId: r.m for r in feats.select("userId", TR.margin_column(model, TR.scaled_columns(model, feats)).alias("m")).collect()}
+    n = len(model.trees)
+    for user, margin in full.items():
+        assert rounds[(user, n)] == pytest.approx(margin, abs=1e-12)
+    first = {r.userId: r.o for r in feats.select("userId", (F.lit(model.base_margin) + TR.tree_outputs(model, TR.scaled_columns(model, feats))[0]).alias("o")).collect()}
+    for user, value in first.items():
+        assert rounds[(user, 1)] == pytest.approx(value, abs=1e-12)
