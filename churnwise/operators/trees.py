@@ -478,3 +478,25 @@ SELECT CAST(row_number() OVER (ORDER BY CASE WHEN total > 0 THEN g / total ELSE
        feature_name AS feature, CASE WHEN total > 0 THEN g / total ELSE 0 END AS importance
 FROM g, t
 """
+
+
+def early_stopping_sql(training_sql: str, patience: int = 20) -> str:
+    """DuckDB SQL: AUC of every tree prefix over the training matrix and the patience scan."""
+    return (
+        "WITH RECURSIVE tf AS (" + training_sql + "), feats AS (SELECT \"userId\" AS user_id, * FROM tf)"
+        + SCORE_WALK_SQL
+        + f""",
+leaves AS (SELECT w.user_id, dense_rank() OVER (ORDER BY w.tree_id) AS k, n.leaf_value
+           FROM walk w JOIN md n ON n.tree_id = w.tree_id AND n.node_id = w.node_id WHERE n.left_child IS NULL),
+cum AS (SELECT l.user_id, l.k, f.churn,
+               (SELECT max(base_margin) FROM mf) + sum(l.leaf_value) OVER (PARTITION BY l.user_id ORDER BY l.k) AS margin
+        FROM leaves l JOIN feats f USING (user_id)),
+auc AS (SELECT p.k, sum(CASE WHEN p.margin > n.margin THEN 1.0 WHEN p.margin = n.margin THEN 0.5 ELSE 0.0 END) / count(*) AS auc
+        FROM cum p JOIN cum n ON p.k = n.k AND p.churn = 1 AND n.churn = 0 GROUP BY p.k),
+scan AS (SELECT k, auc, max(auc) OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_best FROM auc),
+imp AS (SELECT k, auc, (prev_best IS NULL OR auc > prev_best) AS improved FROM scan),
+marks AS (SELECT k, auc, improved,
+                 max(CASE WHEN improved THEN k END) OVER (ORDER BY k ROWS UNBOUNDED PRECEDING) AS last_imp FROM imp),
+ev AS (SELECT * FROM marks WHERE k <= coalesce((SELECT min(k) FROM marks WHERE k - last_imp >= {int(patience)}), 1000000000))
+SELECT CAST(k AS INTEGER) AS "round", auc, k = (SELECT max(k) FROM ev WHERE improved) AS is_best FROM ev"""
+    )

@@ -55,6 +55,7 @@ CASES = [
     ("roc_auc", training.run_roc_auc, trees.roc_auc_sql(features.TRAINING_FEATURES_SQL)),
     ("classification_metrics", training.run_classification_metrics,
      trees.classification_metrics_sql(features.TRAINING_FEATURES_SQL)),
+    ("early_stopping", training.run_early_stopping, trees.early_stopping_sql(features.TRAINING_FEATURES_SQL)),
 ]
 
 
@@ -70,7 +71,7 @@ def test_matches_reference_sql(spark, small_dir, duck, name, runner, sql):
 
 ODD_SKIP = {
     # The odd model table is deliberately damaged; scoring it must fail (tested elsewhere).
-    "score_features", "tier_counts", "tier_band_check", "roc_auc", "classification_metrics",
+    "score_features", "tier_counts", "tier_band_check", "roc_auc", "classification_metrics", "early_stopping",
 }
 
 
