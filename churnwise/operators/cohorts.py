@@ -133,3 +133,9 @@ FROM act JOIN sz USING (cohort_week)
 WHERE wk BETWEEN 0 AND 12
 GROUP BY act.cohort_week, wk, size
 """
+
+COHORT_CURVES_SQL = """
+WITH r AS (""" + COHORT_RETENTION_SQL + """)
+SELECT cohort_week, list({'week': "week", 'retention_pct': retention_pct} ORDER BY "week") AS weeks
+FROM r GROUP BY cohort_week
+"""

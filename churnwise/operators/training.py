@@ -157,3 +157,20 @@ def pick_best_round(aucs: list[tuple[int, float | None]], patience: int = PATIEN
             if since >= patience:
                 break
     return evaluated, best_k
+
+
+def class_weights_sql(training_sql: str, test_fraction: float = TEST_FRACTION) -> str:
+    """DuckDB SQL for the train class counts implied by the split's quota rule, and the weight."""
+    return f"""
+WITH tf AS ({training_sql}),
+c AS (SELECT churn, count(*) AS n_c FROM tf GROUP BY churn),
+tot AS (SELECT sum(n_c) AS n, CAST(ceil({test_fraction} * sum(n_c) - 1e-12) AS BIGINT) AS t FROM c),
+q AS (SELECT churn, n_c, floor(t * n_c / n) AS base, t * n_c / n - floor(t * n_c / n) AS frac FROM c, tot),
+o AS (SELECT *, row_number() OVER (ORDER BY frac DESC, churn DESC) AS pos FROM q),
+quota AS (SELECT churn, n_c, base + CASE WHEN pos <= (SELECT t FROM tot) - (SELECT sum(base) FROM q) THEN 1 ELSE 0 END AS test_n FROM o)
+SELECT CAST(coalesce(sum(n_c - test_n) FILTER (WHERE churn = 1), 0) AS BIGINT) AS positives,
+       CAST(coalesce(sum(n_c - test_n) FILTER (WHERE churn = 0), 0) AS BIGINT) AS negatives,
+       coalesce(sum(n_c - test_n) FILTER (WHERE churn = 0), 0)
+         / greatest(coalesce(sum(n_c - test_n) FILTER (WHERE churn = 1), 0), 1) AS pos_weight
+FROM quota
+"""

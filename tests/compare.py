@@ -22,12 +22,12 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return v.astimezone(dt.timezone.utc).isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from churnwise.operators import cleaning, cohorts, events, features, profiling, scores, trees
 from churnwise.operators import ingest as ingest_ops
+from churnwise.operators import training as training_ops
 from churnwise.plans import cohorts as cohort_jobs
 from churnwise.plans import ingest, reports, scoring, training
 from tests.compare import assert_same_rows
@@ -56,6 +57,8 @@ CASES = [
     ("classification_metrics", training.run_classification_metrics,
      trees.classification_metrics_sql(features.TRAINING_FEATURES_SQL)),
     ("early_stopping", training.run_early_stopping, trees.early_stopping_sql(features.TRAINING_FEATURES_SQL)),
+    ("cohort_curves", cohort_jobs.run_cohort_curves, cohorts.COHORT_CURVES_SQL),
+    ("class_weights", training.run_class_weights, training_ops.class_weights_sql(features.TRAINING_FEATURES_SQL)),
 ]
 
 
