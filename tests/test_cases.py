@@ -251,3 +251,57 @@ def test_alert_pages_split_the_digest(spark):
     assert all(len(p.message.split("\n")) <= 6 for p in pages)
     none = spark.createDataFrame([(24, 0, 1, 0, 23)], "scored long, critical long, high long, medium long, low long")
     assert S.alert_pages(none, scores).count() == 0
+
+
+def _three_user_store(spark):
+    days = dt.timedelta(days=1)
+    acc = accounts(spark, [("1", "a", "pro", T - 30 * days), ("2", "b", "free", T - 60 * days),
+                           ("3", "c", "starter", T - 15 * days)])
+    rows = [(f"1-{i}", "1", "login", None, T - (5 - i) * days) for i in range(5)]
+    sent = ["negative", "positive"]
+    for i in range(10):
+        kind = "support_ticket" if i < 5 else "feature_used"
+        rows.append((f"2-{i}", "2", kind, '{"sentiment": "%s"}' % sent[i % 2], T - (15 - i) * days))
+    rows += [("3-0", "3", "login", None, T - 3 * days), ("3-1", "3", "login", None, T - 2 * days)]
+    return acc, events(spark, rows)
+
+
+def test_three_user_cohorts(spark):
+    acc, ev = _three_user_store(spark)
+    got = {(r.cohort_week, r.week): r.retention_pct for r in CO.cohort_retention(acc, ev).collect()}
+    assert got == {("2024-01", 6): 100.0, ("2024-01", 7): 100.0,
+                   ("2024-03", 1): 50.0, ("2024-03", 3): 50.0, ("2024-03", 4): 50.0}
+
+
+def test_constant_model_rescore_of_three_users(spark):
+    import math
+
+    from churnwise.plans.common import Tables
+    from churnwise.plans.scoring import STORED_COLUMNS, rescore_all
+    from churnwise.session import scratch_dir
+    from churnwise.sources.store import TableStore
+
+    acc, ev = _three_user_store(spark)
+    names = FT.FEATURE_NAMES
+    # One leaf whose log-odds give a probability just above 0.8, so every score is 80.
+    nodes = spark.createDataFrame([("1.0", 0, 0, None, None, None, None, math.log(4) + 1e-9, 1.0, None)],
+                                  "model_version string, tree_id int, node_id int, feature_index int, threshold double, "
+                                  "left_child int, right_child int, leaf_value double, cover double, gain double")
+    feats = spark.createDataFrame([("1.0", i, n, 0.0, 1.0, 0.0) for i, n in enumerate(names)],
+                                  "model_version string, feature_index int, feature_name string, mean double, "
+                                  "scale double, base_margin double")
+    stored = spark.createDataFrame([
+        ("s1", "1", 35, "low", None, None, None, None, "1.0", T, T, T),
+        ("s2", "2", 80, "high", None, None, None, None, "1.0", T, T, T),
+    ], "id string, user_id string, risk_score int, risk_tier string, top_drivers array<string>, shap_values string, "
+       "reason string, recommended_action string, model_version string, scored_at timestamp, created_at timestamp, "
+       "updated_at timestamp").select(*STORED_COLUMNS)
+    t = Tables(spark, None, {"accounts": acc, "app_events": ev, "risk_scores": stored,
+                             "model_nodes": nodes, "model_features": feats})
+    store = TableStore(spark, scratch_dir(spark, "test-store"))
+    result = rescore_all(t, T, store=store)
+    s = result.summary.first()
+    assert (s.scored, s.high, s.critical, s.medium, s.low) == (3, 3, 0, 0, 0)
+    assert store.read("risk_scores").count() == 3
+    assert {r.recommended_action for r in result.rows.collect()} == {S.REENGAGE_ACTION}
+    assert S.critical_users(store.read("risk_scores")).count() == 0
