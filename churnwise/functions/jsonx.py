@@ -2,8 +2,9 @@
 
 ``try_parse_json`` stops at the end of the first value and ignores what follows,
 so ``{"a": 1} thanks`` would parse. Wrapping the text in brackets makes trailing
-text a syntax error: the text is one JSON value exactly when ``[text]`` parses
-to an array of one element.
+text a syntax error: the text is one JSON value exactly when ``[text]`` is an array
+of one element. That check uses the streaming ``json_array_length`` (no values are
+built); the text itself is then parsed once into a variant.
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ from pyspark.sql import functions as F
 
 def strict_json(text: Column) -> Column:
     """A variant holding the JSON value of ``text``, or null unless it is exactly one strict JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.array_size(items) == 1, F.try_variant_get(wrapped, "$[0]", "variant"))
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(one_value, F.try_parse_json(text))
 
 
 def is_object(value: Column) -> Column:
