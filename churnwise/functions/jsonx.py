@@ -47,12 +47,20 @@ def json_to_double_map(text: Column) -> Column:
     return F.try_variant_get(obj, "$", "map<string,double>")
 
 
+def is_single_object_text(text: Column) -> Column:
+    """The text is exactly one strict JSON value, and that value is an object (streaming checks only)."""
+    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return one_value & text.rlike(r"^[ \t\r\n]*\{")
+
+
 def metadata_equals(text: Column, key: str, value: str) -> Column:
     """True when the text is one strict JSON object whose ``key`` is exactly the string ``value``.
 
-    ``get_json_object`` is a fast streaming read but lenient (it ignores trailing
-    text); any strict match is also a lenient match, so the strict parse runs only
-    on rows the lenient read already matched.
+    ``get_json_object`` is a fast streaming read but lenient: it ignores text after
+    the first value. Its result equals ``value`` only when the member is that JSON
+    string (numbers, objects and arrays come back as their own text), so the only
+    check left is that the whole text is a single object, done on the rows the
+    lenient read matched.
     """
     lenient = F.get_json_object(text, f"$.{key}") == F.lit(value)
-    return F.coalesce(F.when(lenient, metadata_field(text, key) == F.lit(value)), F.lit(False))
+    return F.coalesce(F.when(lenient, is_single_object_text(text)), F.lit(False))
