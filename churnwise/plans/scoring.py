@@ -74,21 +74,27 @@ def with_rule_texts(scored: DataFrame, now) -> DataFrame:
     )
 
 
-def valid_score(df: DataFrame) -> F.Column:
-    """A row scored cleanly: finite margin and attributions."""
-    ok = F.col("margin").isNotNull() & ~F.isnan("margin") & F.col("shap").isNotNull()
-    return ok & F.forall("shap", lambda v: v.isNotNull() & ~F.isnan(v))
+def scorable(model: TR.TreeModel) -> F.Column:
+    """Every model feature present in the row is a finite number; trees and attributions are then finite too.
+
+    The check reads only input columns, so the filter stays cheap wherever the
+    optimizer places it, and the trees run once per row.
+    """
+    ok = F.lit(True)
+    for name in model.feature_names:
+        ok = ok & F.col(name).isNotNull() & ~F.isnan(name) & (F.abs(name) != F.lit(float("inf")))
+    return ok
 
 
 def run_rows(t: Tables, now=None, use_plan: bool = True, model: TR.TreeModel | None = None):
-    """(rows, rejects): one scored row per account with store events, and accounts that failed scoring."""
+    """(rows, rejects): one scored row per account with store events, and accounts that could not be scored."""
     model = model or load_frozen_model(t)
     now_col = resolve_now(t, now)
     feats = live_features(t.app_events, t.accounts, now_col, use_plan=use_plan, keep_activity=True)
-    scored = with_rule_texts(score_accounts(feats, model, now_col), now_col)
-    good = scored.where(valid_score(scored)).select(*RUN_COLUMNS)
-    rejects = scored.where(~valid_score(scored)).select("user_id", F.lit("scoring failed").alias("error"))
-    return good, rejects
+    ok = scorable(model)
+    scored = with_rule_texts(score_accounts(feats.where(ok), model, now_col), now_col)
+    rejects = feats.where(~ok).select("user_id", F.lit("features not finite").alias("error"))
+    return scored.select(*RUN_COLUMNS), rejects
 
 
 def as_stored(rows: DataFrame, kind: str) -> DataFrame:
@@ -269,8 +275,7 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
     wanted = ok.select("user_id").distinct()
     events = t.app_events.join(wanted, "user_id", "left_semi")
     feats = live_features(events, t.accounts, now_col, keep_activity=True)
-    scored = score_accounts(feats, model, now_col)
-    scored = scored.where(valid_score(scored))
+    scored = score_accounts(feats.where(scorable(model)), model, now_col)
     per_request = ok.join(scored, "user_id", "inner").select(
         F.col("request_id").cast("string").alias("id"), "request_id", "user_id", "risk_score", "risk_tier",
         "top_drivers", F.to_json("shap_values").alias("shap_values"), "model_version", "scored_at",
