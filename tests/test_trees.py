@@ -160,3 +160,13 @@ def test_damaged_model_is_rejected(spark, odd_dir):
     t = Tables(spark, odd_dir)
     with pytest.raises(TR.ModelError):
         TR.load_model(t.store("model_nodes"), t.store("model_features"))
+
+
+def test_unscorable_rows_are_told_apart(spark, small_model):
+    from churnwise.plans.scoring import scorable
+
+    model, _, _ = small_model
+    rows = [c[0] for c in CASES] + [[float("nan")] + [0] * 7, [float("inf")] + [0] * 7]
+    df = _features_df(spark, rows)
+    flags = {r.user_id: r.ok for r in df.select("user_id", scorable(model).alias("ok")).collect()}
+    assert flags == {"u0": True, "u1": True, "u2": True, "u3": False, "u4": False}
