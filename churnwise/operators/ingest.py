@@ -149,3 +149,25 @@ SELECT "userId", "sessionId", page, ts + delta AS ts,
        CASE WHEN registration = 0 THEN 0 ELSE registration + delta END AS registration
 FROM listen_log, d
 """
+
+
+# Reference SQL (DuckDB) over ``listen_log_rows``: the raw log with its Parquet row
+# number as ``file_row_number`` (delivery order), for the file-order rules.
+USER_PROFILES_SQL = """
+WITH r AS (SELECT * FROM listen_log_rows WHERE "userId" <> '' AND ts IS NOT NULL)
+SELECT "userId",
+       coalesce(arg_max(level, file_row_number) FILTER (WHERE level IS NOT NULL AND level <> ''),
+                arg_min_null(level, file_row_number)) AS level,
+       arg_min(registration, file_row_number) FILTER (WHERE registration IS NOT NULL) AS registration,
+       coalesce(bool_or(page = 'Cancellation Confirmation'), false) AS churned,
+       min(ts) AS first_ts,
+       (SELECT max(ts) FROM r) AS max_ts
+FROM r GROUP BY 1
+"""
+
+LATEST_LEVEL_SQL = """
+WITH c AS (SELECT * FROM listen_log_rows
+           WHERE "userId" <> '' AND "sessionId" IS NOT NULL AND page IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL),
+r AS (SELECT "userId", level, row_number() OVER (PARTITION BY "userId" ORDER BY ts DESC, file_row_number DESC) AS rn FROM c)
+SELECT "userId", level, CASE WHEN lower(level) = 'paid' THEN 1.0 ELSE 0.0 END AS subscription_level FROM r WHERE rn = 1
+"""

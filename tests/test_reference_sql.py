@@ -87,3 +87,19 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_duck, name, runne
     expected = cur.fetchall()
     rows = got.select(*cols).collect() if set(cols) <= set(got.columns) else got.collect()
     assert_same_rows(rows, expected, name)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_order_queries_match_reference_sql(spark, data_root, folder):
+    import duckdb
+
+    from churnwise.plans import reports as report_jobs
+
+    path = f"{data_root}/{folder}"
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW listen_log_rows AS SELECT * FROM read_parquet('{path}/listen_log.parquet', file_row_number=true)")
+    for runner, sql in ((ingest.run_user_profiles, ingest_ops.USER_PROFILES_SQL),
+                        (report_jobs.run_latest_level, ingest_ops.LATEST_LEVEL_SQL)):
+        cur = con.execute(sql)
+        cols = [d[0] for d in cur.description]
+        assert_same_rows(runner(spark, path).select(*cols).collect(), cur.fetchall(), runner.__name__)
