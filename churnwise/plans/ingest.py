@@ -106,42 +106,51 @@ def ingest_event_log(t: Tables, now_ms: int = DEFAULT_NOW_MS):
 # ------------------------------------------------------------- runners --
 
 def run_read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict read of the delivered log lines; fails on the first malformed line."""
     return read_event_log(_lines(Tables(spark, data_dir)))
 
 
 def run_read_event_log_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well-typed JSON lines of the delivered log as raw-log rows; others are skipped."""
     rows, _ = read_event_log_tolerant(_lines(Tables(spark, data_dir)))
     return rows
 
 
 def run_reload_tables(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """Reload accounts and events from the delivered log into a fresh store; return load counts."""
     return reload_tables(Tables(spark, data_dir), now_ms).counts.select("users_loaded", "events_loaded", "churned_users")
 
 
 def run_ingest_event_log(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """Reload the store from the delivered log, rescore everyone and check the tier mix."""
     load, _, _ = ingest_event_log(Tables(spark, data_dir), now_ms)
     return load.counts.select("users_loaded", "events_loaded", "churned_users")
 
 
 def run_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw-log user: level and registration by delivery order, churn flag, first and last ts."""
     return I.user_profiles(Tables(spark, data_dir).listen_log)
 
 
 def run_reanchor_timestamps(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """The raw log shifted so its latest identified event falls at now_ms."""
     return I.reanchor_timestamps(Tables(spark, data_dir).listen_log, now_ms).select(
         "userId", "sessionId", "page", "ts", "registration"
     )
 
 
 def run_map_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw page hits as application events with JSON metadata."""
     return I.map_page_events(Tables(spark, data_dir).listen_log).drop("arrival")
 
 
 def run_derive_users(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
+    """Application accounts derived from raw-log user profiles."""
     return I.derive_users(I.user_profiles(Tables(spark, data_dir).listen_log), now_ms)
 
 
 def run_drop_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-log rows that name a user; fails when none remain."""
     log = raw_log_columns(Tables(spark, data_dir).listen_log)
     return C.require_rows(C.drop_anonymous(log), "identified rows")
 
@@ -151,33 +160,41 @@ def _core(df: DataFrame) -> DataFrame:
 
 
 def run_parse_epoch_ms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log with ts and registration as UTC instants."""
     return _core(C.parse_epoch_ms(Tables(spark, data_dir).listen_log))
 
 
 def run_drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-log rows with every field the features need."""
     return _core(C.drop_incomplete(Tables(spark, data_dir).listen_log))
 
 
 def run_fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log with defaults for length, gender and location."""
     return _core(C.fill_defaults(Tables(spark, data_dir).listen_log))
 
 
 def run_label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn label per identified raw-log user."""
     return C.label_churn(Tables(spark, data_dir).listen_log)
 
 
 def run_clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully cleaned, churn-labelled raw log."""
     return C.clean_event_log(Tables(spark, data_dir).listen_log).drop("arrival")
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-log rows read, kept and dropped by each cleaning rule."""
     return C.cleaning_audit(Tables(spark, data_dir).listen_log)
 
 
 def run_churn_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw-log users, churned users and churn rate per registration month."""
     return C.churn_by_signup_month(Tables(spark, data_dir).listen_log)
 
 
 def run_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary of the cleaned raw log."""
     return C.dataset_summary(C.clean_event_log(Tables(spark, data_dir).listen_log))
 

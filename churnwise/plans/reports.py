@@ -34,6 +34,7 @@ def training_table(t: Tables, obs=None, point_in_time: bool = False) -> DataFram
 
 
 def run_training_features(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:
+    """The per-user training matrix (eight features and the label), written once and read back."""
     return training_table(Tables(spark, data_dir), obs)
 
 
@@ -43,24 +44,29 @@ POINT_IN_TIME_OBS_MS = 1_743_465_600_000
 
 
 def run_point_in_time_training_features(spark: SparkSession, data_dir: str, obs=POINT_IN_TIME_OBS) -> DataFrame:
+    """Training matrix from rows up to obs only; labels from the whole history."""
     return training_table(Tables(spark, data_dir), obs, point_in_time=True)
 
 
 def run_recency_days(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:
+    """Whole days from each user's last cleaned event to the observation time."""
     return run_training_features(spark, data_dir, obs).select("userId", F.col("days_since_last_activity").alias("days"))
 
 
 def run_recent_session_count(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:
+    """Distinct session ids per user in the 30 days up to the observation time."""
     return run_training_features(spark, data_dir, obs).select("userId", F.col("session_count_30d").alias("sessions"))
 
 
 def run_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time song, thumbs-up, thumbs-down and playlist counts per user."""
     return run_training_features(spark, data_dir).select(
         "userId", "songs_played_total", "thumbs_up_count", "thumbs_down_count", "add_to_playlist_count"
     )
 
 
 def run_avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean session length in minutes per user."""
     return run_training_features(spark, data_dir).select("userId", F.col("avg_session_duration_min").alias("minutes"))
 
 
@@ -73,12 +79,14 @@ def latest_level(log: DataFrame) -> DataFrame:
 
 
 def run_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level on each user's latest cleaned row and the paid flag it gives."""
     return latest_level(Tables(spark, data_dir).listen_log)
 
 
 # ---------------------------------------------------------------- live side --
 
 def run_live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-use, ticket-sentiment and playlist counters per known account."""
     t = Tables(spark, data_dir)
     return known_account_grain(FT.live_event_counts(t.app_events), t.accounts).select(
         "user_id", "songs_played_total", "thumbs_up_count", "thumbs_down_count", "add_to_playlist_count"
@@ -86,27 +94,32 @@ def run_live_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_span_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days spanned by an account's events x 1440 / event count."""
     t = Tables(spark, data_dir)
     c = known_account_grain(FT.live_event_counts(t.app_events), t.accounts)
     return c.select("user_id", FT.span_minutes(F.col("first_event_at"), F.col("last_event_at"), F.col("n_events")).alias("minutes"))
 
 
 def run_plan_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paying (1) or free (0) per account."""
     return Tables(spark, data_dir).accounts.select("id", FT.plan_flag(F.col("plan_type")).alias("subscription_level"))
 
 
 def run_gap_sessions(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Recent sessions per known account, split at gaps over 30 minutes."""
     t = Tables(spark, data_dir)
     users = known_account_grain(latest_activity(t.app_events), t.accounts).select("user_id")
     return FT.gap_sessions(t.app_events, resolve_now(t, now), users)
 
 
 def run_user_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store event of a known account with the account's plan and signup date."""
     t = Tables(spark, data_dir)
     return user_event_history(t.app_events, t.accounts)
 
 
 def run_user_context(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Plan, days since signup and days since the latest event per account with events."""
     t = Tables(spark, data_dir)
     return user_context(t.app_events, t.accounts, resolve_now(t, now))
 
@@ -114,30 +127,37 @@ def run_user_context(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 # ------------------------------------------------------------------ profiling --
 
 def run_feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature and group (churned, active, all): n, mean, median, deviation, range."""
     return P.feature_statistics(run_training_features(spark, data_dir))
 
 
 def run_churn_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact percentiles of each feature and the churn rate at or below them."""
     return P.churn_by_percentile(run_training_features(spark, data_dir))
 
 
 def run_churn_by_percentile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles (bounded rank error) with exact churn rates."""
     return P.churn_by_percentile_approx(run_training_features(spark, data_dir))
 
 
 def run_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churned mean minus active mean per feature."""
     return P.mean_difference(run_training_features(spark, data_dir))
 
 
 def run_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each feature with churn."""
     return P.feature_correlation(run_training_features(spark, data_dir))
 
 
 def run_risk_multiplier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate at or above each feature's median over the overall rate."""
     return P.risk_multiplier(run_training_features(spark, data_dir))
 
 
 def run_top_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features most correlated with churn, with multiplier and insight."""
     feats = run_training_features(spark, data_dir)
     return P.top_indicators(P.feature_correlation(feats), P.risk_multiplier(feats))
 
@@ -193,6 +213,7 @@ def indicator_analysis(features: DataFrame, provider: Callable[[str], str] | Non
 
 
 def run_indicator_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn indicators from the provider, or the correlation ranking without one."""
     return indicator_analysis(run_training_features(spark, data_dir))
 
 
@@ -232,30 +253,37 @@ def run_indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- score lists --
 
 def run_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most recent stored score row."""
     return S.latest_scores(Tables(spark, data_dir).risk_scores).drop("created_at", "updated_at")
 
 
 def run_at_risk_users(spark: SparkSession, data_dir: str, threshold: int = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Stored score rows at or above the threshold."""
     return S.at_risk_users(Tables(spark, data_dir).risk_scores, threshold)
 
 
 def run_at_risk_latest_users(spark: SparkSession, data_dir: str, threshold: int = S.DEFAULT_THRESHOLD) -> DataFrame:
+    """Each user's latest score row, kept when at or above the threshold."""
     return S.at_risk_latest_users(Tables(spark, data_dir).risk_scores, threshold)
 
 
 def run_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per (previous tier, latest tier) pair in the stored score history."""
     return S.tier_transitions(Tables(spark, data_dir).risk_scores)
 
 
 def run_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model version and scoring day: number of scores, mean score and tier shares."""
     return S.score_drift(Tables(spark, data_dir).risk_scores)
 
 
 def run_critical_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored score rows whose tier is critical."""
     return S.critical_users(Tables(spark, data_dir).risk_scores)
 
 
 def run_risk_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier recomputed from each stored score."""
     return S.tier_of_scores(Tables(spark, data_dir).risk_scores)
 
 
@@ -269,11 +297,13 @@ def run_apply_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint violation in the store, by table, rule and key."""
     t = Tables(spark, data_dir)
     return S.validate_tables(t.accounts, t.app_events, t.risk_scores)
 
 
 def run_resolve_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and canonical account id of every on-demand scoring request."""
     t = Tables(spark, data_dir)
     return S.resolve_score_requests(t.store("score_requests"), t.accounts, t.app_events)
 
@@ -320,14 +350,17 @@ def explanation_prompts_for(t: Tables, now=None) -> DataFrame:
 
 
 def run_explanation_prompts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """One explanation prompt per stored score row."""
     return explanation_prompts_for(Tables(spark, data_dir), now)
 
 
 def run_parse_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reason and action parsed from explanation replies, with the fallback flag."""
     return X.parse_explanations(Tables(spark, data_dir).store("provider_replies"))
 
 
 def run_extract_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON payload found in each provider reply."""
     return X.extract_json_payload(Tables(spark, data_dir).store("provider_replies"))
 
 
@@ -340,5 +373,6 @@ def explain_users(t: Tables, provider=None, now=None) -> DataFrame:
 
 
 def run_explain_users(spark: SparkSession, data_dir: str, now=None, provider=None) -> DataFrame:
+    """Provider explanation (reason, action) for every stored score row, with fallbacks."""
     return explain_users(Tables(spark, data_dir), provider, now).select("id", "reason", "action")
 

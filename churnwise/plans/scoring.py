@@ -156,11 +156,13 @@ def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan:
 # ------------------------------------------------------------- runners --
 
 def run_live_features(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The eight live model features for every known account with store events."""
     t = Tables(spark, data_dir)
     return live_features(t.app_events, t.accounts, resolve_now(t, now) if now is not None else None)
 
 
 def run_score_features(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Frozen-model margin, probability, 0-100 score and tier for every account with events."""
     t = Tables(spark, data_dir)
     model = load_frozen_model(t)
     feats = live_features(t.app_events, t.accounts, resolve_now(t, now))
@@ -168,6 +170,7 @@ def run_score_features(spark: SparkSession, data_dir: str, now=None) -> DataFram
 
 
 def run_shap_attributions(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Exact TreeSHAP attributions (log-odds) and the expected value for every scored account."""
     t = Tables(spark, data_dir)
     model = load_frozen_model(t)
     feats = live_features(t.app_events, t.accounts, resolve_now(t, now))
@@ -175,6 +178,7 @@ def run_shap_attributions(spark: SparkSession, data_dir: str, now=None) -> DataF
 
 
 def run_top_drivers(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The three features with the largest absolute attribution for every scored account."""
     t = Tables(spark, data_dir)
     model = load_frozen_model(t)
     feats = live_features(t.app_events, t.accounts, resolve_now(t, now))
@@ -182,31 +186,37 @@ def run_top_drivers(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 
 def run_global_importance(spark: SparkSession, data_dir: str, now=None, n: int = 5) -> DataFrame:
+    """Top features by mean absolute attribution over all scored accounts."""
     t = Tables(spark, data_dir)
     model = load_frozen_model(t)
     return TR.global_importance(run_shap_attributions(spark, data_dir, now), model, n)
 
 
 def run_gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frozen model's features ranked by normalised mean split gain."""
     t = Tables(spark, data_dir)
     return TR.gain_importance(t.store("model_nodes"), t.store("model_features"))
 
 
 def run_rescore_all(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Nightly rescore: score and explain every account with events, replace its stored scores, return the run."""
     return rescore_all(Tables(spark, data_dir), now).rows
 
 
 def run_backfill_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Score every account with events as free plan and append the rows to the stored scores."""
     return rescore_all(Tables(spark, data_dir), now, use_plan=False, mode="append", kind="backfill").rows
 
 
 def run_tier_counts(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Accounts scored in a run, in total and per risk tier."""
     t = Tables(spark, data_dir)
     rows, _ = run_rows(t, now)
     return S.tier_counts(rows)
 
 
 def run_tier_band_check(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The run's tier shares checked against the target bands."""
     return S.tier_band_check(run_tier_counts(spark, data_dir, now))
 
 
@@ -220,16 +230,19 @@ def run_alert_digest(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
 
 
 def run_replace_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The scores table after a rescore replaced each rescored account's rows."""
     result = rescore_all(Tables(spark, data_dir), now)
     return result.store.read("risk_scores").select(*[c for c in STORED_COLUMNS if c not in ("shap_values", "created_at", "updated_at")])
 
 
 def run_append_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """The scores table after a backfill appended its rows."""
     result = rescore_all(Tables(spark, data_dir), now, use_plan=False, mode="append", kind="backfill")
     return result.store.read("risk_scores").select(*[c for c in STORED_COLUMNS if c not in ("shap_values", "created_at", "updated_at")])
 
 
 def run_rule_explanation(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """Rule-based reason and action for every stored score of an account with events."""
     from churnwise.operators.events import known_account_grain, latest_activity
 
     t = Tables(spark, data_dir)
@@ -304,5 +317,6 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
 
 
 def run_score_users(spark: SparkSession, data_dir: str, now=None, provider=None) -> DataFrame:
+    """On-demand scoring of the requested account ids, explained through the provider and appended."""
     rows, _ = score_users(Tables(spark, data_dir), now, provider)
     return rows

@@ -186,15 +186,18 @@ def _features(t: Tables) -> DataFrame:
 
 
 def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, class-preserving 80/20 split of the training users."""
     return TRN.stratified_split(_features(Tables(spark, data_dir))).select("userId", "split")
 
 
 def run_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features scaled with train-only means and population deviations."""
     scaled, _ = TRN.standardize(TRN.stratified_split(_features(Tables(spark, data_dir))))
     return scaled.select("userId", "split", *FEATURE_NAMES)
 
 
 def run_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train positives, negatives and the churned-class weight."""
     return TRN.class_weights(TRN.stratified_split(_features(Tables(spark, data_dir))))
 
 
@@ -206,22 +209,27 @@ def _frozen_probabilities(t: Tables) -> DataFrame:
 
 
 def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC of the frozen model on the training matrix, with the 0.82 pass flag."""
     return TRN.auc_check(TRN.roc_auc(_frozen_probabilities(Tables(spark, data_dir))))
 
 
 def run_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix, precision, recall and F1 of the frozen model at probability > 0.5."""
     return TRN.classification_metrics(_frozen_probabilities(Tables(spark, data_dir)))
 
 
 def run_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation AUC of every prefix of the frozen model's trees and the round kept by patience."""
     t = Tables(spark, data_dir)
     model = TR.load_model(t.store("model_nodes"), t.store("model_features"))
     return early_stopping(model, _features(t))
 
 
 def run_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a boosted-tree model and return every user's split and churn probability."""
     return train_churn_model(Tables(spark, data_dir)).probabilities
 
 
 def run_train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full offline training run; returns counts, churn rate, test metrics and the best round."""
     return train_churn_model(Tables(spark, data_dir)).summary
