@@ -31,3 +31,33 @@ def test_training_features_ignore_partitioning(spark, data_root, parts):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     log = t.listen_log
     assert _sorted(FT.training_features(log.repartition(parts))) == _sorted(FT.training_features(log))
+
+
+@settings(max_examples=5, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=100_000))
+def test_slot_sessions_match_direct_sessionization(spark, seed):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(seed)
+    now = dt.datetime(2025, 4, 30, 12, tzinfo=dt.timezone.utc)
+    cutoff = now - dt.timedelta(days=30)
+    rows, per_user = [], {}
+    for u in range(6):
+        t = cutoff - dt.timedelta(hours=rnd.randint(0, 5))
+        times = []
+        for i in range(rnd.randint(0, 40)):
+            gap = rnd.choice([0, 1_799_999_999, 1_800_000_000, 1_800_000_001, rnd.randint(0, 7_200_000_000)])
+            t = t + dt.timedelta(microseconds=gap)
+            times.append(t)
+            rows.append((f"e{u}-{i}", f"u{u}", "login", None, t))
+        per_user[f"u{u}"] = times
+    expected = {}
+    for u, times in per_user.items():
+        recent = sorted(x for x in times if x >= cutoff)
+        if times:
+            expected[u] = float(0 if not recent else 1 + sum(
+                1 for a, b in zip(recent, recent[1:]) if (b - a) > dt.timedelta(seconds=1800)))
+    df = spark.createDataFrame(rows, "id string, user_id string, event_type string, event_metadata string, occurred_at timestamp")
+    got = {r.user_id: r.sessions for r in FT.gap_sessions(df, F.lit(now).cast("timestamp")).collect()}
+    assert got == expected
