@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -61,3 +62,54 @@ def test_slot_sessions_match_direct_sessionization(spark, seed):
     df = spark.createDataFrame(rows, "id string, user_id string, event_type string, event_metadata string, occurred_at timestamp")
     got = {r.user_id: r.sessions for r in FT.gap_sessions(df, F.lit(now).cast("timestamp")).collect()}
     assert got == expected
+
+
+@settings(max_examples=4, deadline=None)
+@given(seed=st.integers(min_value=0, max_value=100_000))
+def test_training_features_match_direct_computation(spark, seed):
+    import math
+    import random
+
+    rnd = random.Random(seed)
+    day = 86_400_000
+    pages = ["NextSong", "Thumbs Up", "Thumbs Down", "Add to Playlist", "Home", "Cancellation Confirmation", None, "nextsong"]
+    levels = ["paid", "free", "Paid", "", None, " paid"]
+    rows = []
+    for i in range(300):
+        user = rnd.choice(["1", "2", "3", "4", "", None])
+        ts = rnd.choice([None] + [rnd.randint(0, 60) * day // 2 + rnd.choice([0, 1]) for _ in range(9)])
+        rows.append((ts, user, rnd.choice([None, 1, 2, 3, 4]), rnd.choice(pages), rnd.choice(levels), None, 1.0, None, None, i))
+    df = spark.createDataFrame(rows, "ts long, userId string, sessionId long, page string, level string, "
+                                     "registration long, length double, gender string, location string, arrival long")
+    got = {r.userId: r for r in FT.training_features(df).collect()}
+
+    named = [r for r in rows if r[1]]
+    label = {}
+    for r in named:
+        label[r[1]] = max(label.get(r[1], 0), int(r[3] == "Cancellation Confirmation"))
+    complete = [r for r in named if None not in (r[0], r[2], r[3], r[4])]
+    obs = max(r[0] for r in complete)
+    expected = {}
+    for user in sorted({r[1] for r in complete}):
+        mine = [r for r in complete if r[1] == user]
+        sessions = {}
+        for r in mine:
+            lo, hi = sessions.get(r[2], (r[0], r[0]))
+            sessions[r[2]] = (min(lo, r[0]), max(hi, r[0]))
+        latest = max(mine, key=lambda r: (r[0], r[9]))
+        expected[user] = (
+            float(math.floor((obs - max(r[0] for r in mine)) / day)),
+            float(sum(1 for lo, hi in sessions.values() if hi >= obs - 30 * day)),
+            float(sum(r[3] == "NextSong" for r in mine)), float(sum(r[3] == "Thumbs Up" for r in mine)),
+            float(sum(r[3] == "Thumbs Down" for r in mine)), float(sum(r[3] == "Add to Playlist" for r in mine)),
+            sum(hi - lo for lo, hi in sessions.values()) / len(sessions) / 60000.0,
+            1.0 if latest[4].lower() == "paid" else 0.0,
+            label[user],
+        )
+    assert set(got) == set(expected)
+    for user, want in expected.items():
+        r = got[user]
+        have = (r.days_since_last_activity, r.session_count_30d, r.songs_played_total, r.thumbs_up_count,
+                r.thumbs_down_count, r.add_to_playlist_count, r.avg_session_duration_min, r.subscription_level, r.churn)
+        assert have[:6] == want[:6] and have[7:] == want[7:], user
+        assert have[6] == pytest.approx(want[6], rel=1e-12)
