@@ -1,4 +1,4 @@
-"""Results do not depend on how the input is partitioned or ordered."""
+"""Laws and randomized checks: results ignore partitioning, and match direct computations on generated rows."""
 
 import os
 
