@@ -94,23 +94,20 @@ def parse_explanations(replies: DataFrame) -> DataFrame:
     return rows.select("reply_id", reason.alias("reason"), action.alias("action"), fallback.alias("fallback"))
 
 
-def _call_kernel(provider: Provider | None, timeout: float):
-    """Per-partition caller shipped to Python workers by value."""
+def _call_kernel(provider: Provider, timeout: float):
+    """Per-partition caller shipped to Python workers by value: one worker thread per task,
+    a time limit per call, and errors recorded per row."""
 
     def run(batches):
         import concurrent.futures
 
         import pandas as pd
 
-        pool = concurrent.futures.ThreadPoolExecutor(max_workers=1) if provider is not None else None
+        pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
         try:
             for pdf in batches:
                 replies, errors = [], []
                 for prompt in pdf["prompt"]:
-                    if provider is None:
-                        replies.append(None)
-                        errors.append("no provider configured")
-                        continue
                     try:
                         replies.append(pool.submit(provider, prompt).result(timeout=timeout))
                         errors.append(None)
@@ -124,8 +121,7 @@ def _call_kernel(provider: Provider | None, timeout: float):
                         errors.append(f"{type(exc).__name__}: {exc}"[:500])
                 yield pd.DataFrame({"id": pdf["id"], "reply": replies, "error": errors})
         finally:
-            if pool is not None:
-                pool.shutdown(wait=False, cancel_futures=True)
+            pool.shutdown(wait=False, cancel_futures=True)
 
     return run
 
