@@ -110,7 +110,8 @@ def as_stored(rows: DataFrame, kind: str) -> DataFrame:
 
 def replace_scores(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Stored rows of accounts without a new row, plus the new rows (one per rescored account)."""
-    kept = stored.join(new_rows.select("user_id").distinct(), "user_id", "left_anti")
+    # An anti join needs no de-duplicated key list.
+    kept = stored.join(new_rows.select("user_id"), "user_id", "left_anti")
     return kept.select(*STORED_COLUMNS).unionByName(new_rows.select(*STORED_COLUMNS))
 
 
