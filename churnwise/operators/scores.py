@@ -318,7 +318,7 @@ def purge_users(accounts: DataFrame, app_events: DataFrame, risk_scores: DataFra
     Returns (accounts, app_events, risk_scores) without those rows; every other row,
     repeats included, is kept as it is.
     """
-    p = ids.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    p = ids.select("user_id").where(F.col("user_id").isNotNull())
     kept_accounts = accounts.join(p.withColumnRenamed("user_id", "id"), "id", "left_anti").select(*accounts.columns)
     kept_events = app_events.join(p, "user_id", "left_anti").select(*app_events.columns)
     kept_scores = risk_scores.join(p, "user_id", "left_anti").select(*risk_scores.columns)
