@@ -86,11 +86,16 @@ def scorable(model: TR.TreeModel) -> F.Column:
     return ok
 
 
-def run_rows(t: Tables, now=None, use_plan: bool = True, model: TR.TreeModel | None = None):
-    """(rows, rejects): one scored row per account with store events, and accounts that could not be scored."""
+def run_rows(t: Tables, now=None, use_plan: bool = True, model: TR.TreeModel | None = None,
+             features: DataFrame | None = None):
+    """(rows, rejects): one scored row per account with store events, and accounts that could not be scored.
+
+    ``features`` may be a stored snapshot of the live features (with activity columns).
+    """
     model = model or load_frozen_model(t)
     now_col = resolve_now(t, now)
-    feats = live_features(t.app_events, t.accounts, now_col, use_plan=use_plan, keep_activity=True)
+    feats = features if features is not None else live_features(
+        t.app_events, t.accounts, now_col, use_plan=use_plan, keep_activity=True)
     ok = scorable(model)
     scored = with_rule_texts(score_accounts(feats.where(ok), model, now_col), now_col)
     rejects = feats.where(~ok).select("user_id", F.lit("features not finite").alias("error"))
@@ -137,9 +142,12 @@ def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan:
     """
     started = time.time()
     store = store or TableStore(t.spark, scratch_dir(t.spark, "store"))
-    rows, rejects = run_rows(t, now, use_plan)
-    stored_new = as_stored(rows, kind)
-    store.commit({f"{kind}_run": stored_new})
+    now_col = resolve_now(t, now)
+    # The run's feature snapshot is written once; scores and rejects both read it.
+    store.commit({f"{kind}_features": live_features(t.app_events, t.accounts, now_col, use_plan=use_plan,
+                                                     keep_activity=True)})
+    rows, rejects = run_rows(t, now_col, use_plan, features=store.read(f"{kind}_features"))
+    store.commit({f"{kind}_run": as_stored(rows, kind), f"{kind}_rejects": rejects})
     run = store.read(f"{kind}_run")
     base = store.read("risk_scores") if store.has("risk_scores") else t.risk_scores.select(*STORED_COLUMNS)
     updated = replace_scores(base, run) if mode == "replace" else append_scores(base, run)
@@ -151,7 +159,7 @@ def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan:
     )
     elapsed = time.time() - started
     summary = S.tier_counts(run_rows_out).withColumn("elapsed_seconds", F.lit(elapsed))
-    return RescoreResult(run_rows_out, summary, rejects, store)
+    return RescoreResult(run_rows_out, summary, store.read(f"{kind}_rejects"), store)
 
 
 # ------------------------------------------------------------- runners --
