@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.merkle import fingerprint, likeness, tree, with_next
+from churnwise.llm.mixing import mix_sources
+from churnwise.llm.packing import pack_batches
 from churnwise.llm.simhash import near_duplicates
 from churnwise.llm.window_dedup import remove_repeated_windows
 
@@ -22,3 +25,31 @@ def run_window_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint and its group of near duplicates."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def run_length_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's padded batch, with bucket lengths that minimise padding."""
+    return pack_batches(read(spark, data_dir, "documents"))
+
+
+def run_source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken from each document so that every source comes to its target share."""
+    mixed = mix_sources(read(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def run_merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, and how alike they are.
+
+    The edited form replaces the second half of the text by the start of the next document.
+    """
+    rows = with_next(read(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
+    half = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
+    rows = rows.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprint(tree(F.col("edited"))))
+    return rows.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        F.col("tree_print").alias("fingerprint"), "edited_fingerprint",
+        likeness(F.col("tree_print"), F.col("edited_fingerprint")).alias("near_edited"),
+        likeness(F.col("tree_print"), F.col("next_print")).alias("near_next"),
+    )
