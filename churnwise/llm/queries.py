@@ -9,6 +9,7 @@ from churnwise.llm.merkle import fingerprint, likeness, tree, with_next
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.packing import pack_batches
 from churnwise.llm.simhash import near_duplicates
+from churnwise.llm.suffix_dedup import remove_repeated_strings
 from churnwise.llm.window_dedup import remove_repeated_windows
 
 
@@ -53,3 +54,9 @@ def run_merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("tree_print"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("tree_print"), F.col("next_print")).alias("near_next"),
     )
+
+
+def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes removed as repeated strings and a digest of the rest."""
+    kept = remove_repeated_strings(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

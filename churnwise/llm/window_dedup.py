@@ -16,16 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from churnwise.llm.columnar import (
-    RollingHash, as_bytes, batches_of, bucket_bits, covered, gathered, pack, pack_sorted, rows_of, runs, slices, texts, unpack,
-    unpack_sorted,
-)
+from churnwise.llm.columnar import RollingHash, as_bytes, batches_of, bucket_bits, covered, gathered, rows_of, runs, texts
+from churnwise.llm.repeats import repeated_positions
 
-#: Windows gathered in a task before they are sent; bounds its memory.
-BLOCK = 4_000_000
-
-WINDOWS = "bucket int, known boolean, hashes binary, docs binary, starts binary"
-REPEATS = "doc_id long, starts binary"
 KEPT = pa.schema([
     ("doc_id", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
     ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
@@ -36,87 +29,17 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _later(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers in hash order: the earliest window of each hash, and the later ones.
-
-    A window met twice at one place (a copied row) is the same window, not a later one.
-    """
-    order = np.argsort(hashes, kind="stable")
-    h = hashes[order]
-    same = h[1:] == h[:-1]
-    shared = np.flatnonzero(np.concatenate([same, [False]]) | np.concatenate([[False], same]))
-    if len(shared):
-        part = order[shared]
-        order[shared] = part[np.lexsort((starts[part], docs[part], hashes[part]))]
-    first = np.concatenate([[True], ~same])[: len(h)]
-    head = order[np.flatnonzero(first)[np.cumsum(first) - 1]] if len(h) else order
-    moved = (docs[order] != docs[head]) | (starts[order] != starts[head])
-    return order[first], order[moved]
-
-
-def _hashed(window: int, bits: int):
-    def send(blocks: list[tuple]) -> Iterator[pa.RecordBatch]:
-        docs = np.concatenate([np.full(len(h), d, np.int64) for d, h in blocks])
-        starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h in blocks])
-        hashes = np.concatenate([h for _, h in blocks])
-        first, later = _later(hashes, docs, starts)
-        shift = np.uint64(64 - bits)
-        # Windows already known to be later need no comparison; they only travel with the others.
-        for rows, known in ((first, False), (later[np.argsort(docs[later], kind="stable")], True)):
-            if not len(rows):
-                continue
-            names = docs[rows] % (1 << bits) if known else hashes[rows] >> shift
-            if known:
-                rows = rows[np.argsort(names, kind="stable")]
-                names = np.sort(names)
-            for bucket, s, e in slices(names):
-                part = rows[s:e]
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([bucket], pa.int32()), "known": [known],
-                    "hashes": [b"" if known else pack_sorted(hashes[part])],
-                    "docs": [pack(docs[part])], "starts": [pack(starts[part])],
-                })
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks, size = [], 0
-        for doc_id, text in rows_of(batches):
-            values = word_hashes(text.split())
-            if len(values) >= window:
-                at = np.arange(len(values) - window + 1)
-                blocks.append((doc_id, RollingHash(values).spans(at, at + window)))
-                size += len(at)
-            if size >= BLOCK:
-                yield from send(blocks)
-                blocks, size = [], 0
-        if blocks:
-            yield from send(blocks)
-
-    return run
-
-
-def _matched(group: pa.Table) -> pa.Table:
-    """Later windows of one bucket, as packed starts per document."""
-    new = [r for r in group.to_pylist() if not r["known"]]
-    old = [r for r in group.to_pylist() if r["known"]]
-    docs = np.concatenate([np.empty(0, np.int64)] + [unpack(r["docs"], np.int64) for r in new])
-    starts = np.concatenate([np.empty(0, np.int32)] + [unpack(r["starts"], np.int32) for r in new])
-    hashes = np.concatenate([np.empty(0, np.uint64)] + [unpack_sorted(r["hashes"]) for r in new])
-    _, later = _later(hashes, docs, starts)
-    docs = np.concatenate([docs[later]] + [unpack(r["docs"], np.int64) for r in old])
-    starts = np.concatenate([starts[later]] + [unpack(r["starts"], np.int32) for r in old])
-    order = np.argsort(docs, kind="stable")
-    docs, starts = docs[order], starts[order]
-    found = [(d, starts[s:e].tobytes()) for d, s, e in slices(docs)]
-    return pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "starts": pa.array([s for _, s in found], pa.binary())})
-
-
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     """(doc_id, starts): for each document, the windows that start earlier somewhere else, in packed pieces."""
+
+    def windows(row: tuple) -> tuple[np.ndarray, np.ndarray]:
+        values = word_hashes(row[1].split())
+        at = np.arange(max(0, len(values) - window + 1), dtype=np.int32)
+        return at, RollingHash(values).spans(at, at + window)
+
     docs = texts(docs)
-    # A word with its space takes four bytes or more in running text.
-    bits = bucket_bits(docs, 0.2)
-    windows = as_bytes(docs).mapInArrow(_hashed(window, bits), WINDOWS)
-    return windows.groupBy("bucket").applyInArrow(_matched, REPEATS)
+    # A word and its space take about five bytes of running text.
+    return repeated_positions(as_bytes(docs), windows, bucket_bits(docs, 0.2), later_only=True)
 
 
 def _kept(window: int):
