@@ -154,3 +154,8 @@ class RollingHash:
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Equal sequences get equal hashes, wherever they start."""
         return mixed((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts])
+
+    def without_each(self) -> np.ndarray:
+        """The hash of the whole sequence without its first value, without its second, and so on."""
+        p = self.prefix
+        return mixed(p[:-1] + (p[-1] - p[1:]) * self.inverse[1])

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.line_dedup import remove_repeated_lines
 from churnwise.llm.merkle import fingerprint, likeness, tree, with_next
 from churnwise.llm.mixing import mix_sources
+from churnwise.llm.neighbours import nearest
 from churnwise.llm.packing import pack_batches
 from churnwise.llm.simhash import near_duplicates
 from churnwise.llm.suffix_dedup import remove_repeated_strings
+from churnwise.llm.token_files import token_index, write_token_files
+from churnwise.llm.toxicity import held_out, learn_lexicon, toxicity
 from churnwise.llm.window_dedup import remove_repeated_windows
+from churnwise.session import scratch_dir
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -60,3 +67,30 @@ def run_suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes removed as repeated strings and a digest of the rest."""
     kept = remove_repeated_strings(read(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts, offsets and checksums of every document, read back from the written files."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = write_token_files(read(spark, data_dir, "documents"), scratch_dir(spark, "tokens"), tokenizer, end_id=2)
+    return token_index(files)
+
+
+def run_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by id."""
+    vectors = read(spark, data_dir, "embeddings")
+    return nearest(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lines removed as repeats of earlier ones and a digest of the kept text."""
+    kept = remove_repeated_lines(read(spark, data_dir, "documents"))
+    return kept.select("doc_id", F.coalesce(F.size("removed_lines"), F.lit(0)).alias("n_removed"), "removed_lines", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, by a lexicon learned on four fifths of the labels."""
+    docs = read(spark, data_dir, "documents")
+    lexicon = learn_lexicon(docs, read(spark, data_dir, "labels").where(~held_out()))
+    scored = toxicity(docs, lexicon)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
