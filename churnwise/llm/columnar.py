@@ -50,7 +50,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def bucket_bits(docs: DataFrame, values_per_byte: float, per_bucket: int = 2_000_000) -> int:
+def bucket_bits(docs: DataFrame, values_per_byte: float, per_bucket: int = 1_500_000) -> int:
     """Bits of a hash that name its bucket, so that a bucket holds about ``per_bucket`` values.
 
     Counted from the bytes of all texts (one cheap scan); a bucket's size does not grow
@@ -124,11 +124,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def gathered(packed: DataFrame, *columns: str) -> DataFrame:
-    """One row per document with the lists of its packed pieces."""
-    return packed.groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in columns])
-
-
 @functools.cache
 def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     base = 0x9E3779B97F4A7C15 | 5  # odd, so it has an inverse modulo 2^64

@@ -12,13 +12,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from churnwise.llm.columnar import pack, pack_sorted, rows_of, slices, unpack, unpack_sorted
+from churnwise.llm.columnar import mixed, pack, pack_sorted, rows_of, slices, unpack, unpack_sorted
 
 #: Positions gathered in a task before they are sent; bounds its memory.
-BLOCK = 4_000_000
+BLOCK = 2_000_000
 
 SENT = "bucket int, known boolean, hashes binary, docs binary, starts binary"
+FOUND = pa.schema([("slot", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary())])
 
 
 def _split(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +44,15 @@ def _split(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, later_only:
     return order[first], order[repeated]
 
 
+def by_slot(docs: np.ndarray, bits: int, **columns: np.ndarray) -> Iterator[dict]:
+    """Packed rows of what was found, one for each slot that a document's hash names."""
+    slots = mixed(docs.view(np.uint64)) >> np.uint64(64 - bits)
+    order = np.argsort(slots, kind="stable")
+    for slot, s, e in slices(slots[order]):
+        part = order[s:e]
+        yield {"slot": slot, "docs": pack(docs[part]), **{name: pack(c[part]) for name, c in columns.items()}}
+
+
 def by_document(docs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     """(doc_id, bytes of each column) for every document."""
     order = np.argsort(docs, kind="stable")
@@ -50,8 +61,13 @@ def by_document(docs: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
         yield (doc_id, *(c[s:e].tobytes() for c in columns))
 
 
+def joined(rows: list[dict], name: str, kind) -> np.ndarray:
+    """A packed column of all rows as one array."""
+    return np.concatenate([np.empty(0, kind), *(unpack(r[name], kind) for r in rows)])
+
+
 def repeated_positions(docs: DataFrame, positions: Callable[[tuple], tuple[np.ndarray, np.ndarray]], bits: int, later_only: bool) -> DataFrame:
-    """(doc_id, starts): positions whose hash occurs elsewhere, or earlier if ``later_only``, in packed pieces.
+    """(doc_id, starts): positions whose hash occurs elsewhere, or earlier if ``later_only``; one row a document.
 
     ``positions`` maps a row (``doc_id`` first) to its positions (int32) and their hashes.
     """
@@ -89,13 +105,17 @@ def repeated_positions(docs: DataFrame, positions: Callable[[tuple], tuple[np.nd
     def match(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         new, old = [r for r in rows if not r["known"]], [r for r in rows if r["known"]]
-        joined = lambda name, kind, some: np.concatenate([np.empty(0, kind), *(unpack(r[name], kind) for r in some)])
-        docs, starts = joined("docs", np.int64, new), joined("starts", np.int32, new)
+        docs, starts = joined(new, "docs", np.int64), joined(new, "starts", np.int32)
         hashes = np.concatenate([np.empty(0, np.uint64), *(unpack_sorted(r["hashes"]) for r in new)])
         repeated = _split(hashes, docs, starts, later_only)[1]
-        docs = np.concatenate([docs[repeated], joined("docs", np.int64, old)])
-        starts = np.concatenate([starts[repeated], joined("starts", np.int32, old)])
-        found = list(by_document(docs, starts))
+        docs = np.concatenate([docs[repeated], joined(old, "docs", np.int64)])
+        starts = np.concatenate([starts[repeated], joined(old, "starts", np.int32)])
+        return pa.Table.from_pylist(list(by_slot(docs, bits, starts=starts)), FOUND)
+
+    def deliver(group: pa.Table) -> pa.Table:
+        rows = group.to_pylist()
+        found = list(by_document(joined(rows, "docs", np.int64), joined(rows, "starts", np.int32)))
         return pa.table({"doc_id": pa.array([d for d, _ in found], pa.int64()), "starts": pa.array([s for _, s in found], pa.binary())})
 
-    return docs.mapInArrow(run, SENT).groupBy("bucket").applyInArrow(match, "doc_id long, starts binary")
+    found = docs.mapInArrow(run, SENT).groupBy("bucket").applyInArrow(match, from_arrow_schema(FOUND))
+    return found.groupBy("slot").applyInArrow(deliver, "doc_id long, starts binary")

@@ -16,14 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from churnwise.llm.columnar import (
-    RollingHash, as_bytes, batches_of, bucket_bits, covered, gathered, mixed, pack, pack_sorted, rows_of, runs, slices, stored,
-    texts, unpack, unpack_sorted,
+    RollingHash, as_bytes, batches_of, bucket_bits, covered, mixed, pack, pack_sorted, rows_of, runs, slices, stored,
+    texts, unpack_sorted,
 )
-from churnwise.llm.repeats import by_document, repeated_positions
+from churnwise.llm.repeats import by_document, by_slot, joined, repeated_positions
 
 GRAM = 8
 #: Random 64-bit values of the 256 bytes.
@@ -32,7 +31,8 @@ BYTES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 BLOCK = 1_000_000
 
 SENT = "bucket int, known boolean, half binary, full binary, docs binary, lows binary, highs binary"
-FOUND = "doc_id long, spans binary, open binary"
+FOUND = pa.schema([("slot", pa.int32()), ("open", pa.bool_()), ("docs", pa.binary()), ("lows", pa.binary()), ("highs", pa.binary())])
+SPANS = pa.schema([("doc_id", pa.int64()), ("spans", pa.binary()), ("open", pa.binary())])
 KEPT = pa.schema([("doc_id", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
 
 
@@ -113,30 +113,38 @@ def _rank_sampled(length: int, bits: int):
     return run
 
 
-def _match_sampled(length: int):
+def _match_sampled(bits: int):
     def match(group: pa.Table) -> pa.Table:
         rows = group.to_pylist()
         new, old = [r for r in rows if not r["known"]], [r for r in rows if r["known"]]
-        joined = lambda name, kind, some: np.concatenate([np.empty(0, kind), *(unpack(r[name], kind) for r in some)])
         half = np.concatenate([np.empty(0, np.uint64), *(unpack_sorted(r["half"]) for r in new)])
-        full, docs = joined("full", np.uint64, new), joined("docs", np.int64, new)
-        lows, highs = joined("lows", np.int32, new), joined("highs", np.int32, new)
-        _, repeated, unsure = _ranked(half, full, docs, lows)
-        spans = np.stack([np.concatenate([lows[repeated], joined("lows", np.int32, old)]), np.concatenate([highs[repeated], joined("highs", np.int32, old)]) + np.int32(length)], 1)
-        sure = [(d, s, None) for d, s in by_document(np.concatenate([docs[repeated], joined("docs", np.int64, old)]), spans)]
-        rest = [(d, None, s) for d, s in by_document(docs[unsure], np.stack([lows[unsure], highs[unsure]], 1))]
-        found = sure + rest
-        return pa.table({"doc_id": pa.array([f[0] for f in found], pa.int64()), "spans": pa.array([f[1] for f in found], pa.binary()), "open": pa.array([f[2] for f in found], pa.binary())})
+        docs, lows, highs = joined(new, "docs", np.int64), joined(new, "lows", np.int32), joined(new, "highs", np.int32)
+        _, repeated, unsure = _ranked(half, joined(new, "full", np.uint64), docs, lows)
+        also = lambda column, name: np.concatenate([column[repeated], joined(old, name, column.dtype)])
+        sure = by_slot(also(docs, "docs"), bits, lows=also(lows, "lows"), highs=also(highs, "highs"))
+        rest = by_slot(docs[unsure], bits, lows=lows[unsure], highs=highs[unsure])
+        return pa.Table.from_pylist([{**r, "open": False} for r in sure] + [{**r, "open": True} for r in rest], FOUND)
 
     return match
 
 
+def _deliver(group: pa.Table) -> pa.Table:
+    """One row a document: the (low, high) pairs of starts that repeat, and of those left open."""
+    out: dict[int, dict] = {}
+    for name, open_ in (("spans", False), ("open", True)):
+        rows = [r for r in group.to_pylist() if r["open"] == open_]
+        pairs = np.stack([joined(rows, "lows", np.int32), joined(rows, "highs", np.int32)], 1)
+        for doc_id, spans in by_document(joined(rows, "docs", np.int64), pairs):
+            out.setdefault(doc_id, {"doc_id": doc_id})[name] = spans
+    return pa.Table.from_pylist(list(out.values()), SPANS)
+
+
 def _pairs(length: int):
     """Every string left open, ranked by the pair of its halves' ranks."""
     half = length // 2
 
     def positions(row: tuple) -> tuple[np.ndarray, np.ndarray]:
-        spans = np.frombuffer(b"".join(row[2]), np.int32).reshape(-1, 2)
+        spans = np.frombuffer(row[2], np.int32).reshape(-1, 2)
         at = np.flatnonzero(covered(len(row[1]), spans[:, 0], spans[:, 1] + 1)).astype(np.int32)
         ranks = RollingHash(BYTES[np.frombuffer(row[1], np.uint8)])
         return at, mixed(ranks.spans(at, at + half) * np.uint64(3) + ranks.spans(at + half, at + length))
@@ -145,12 +153,12 @@ def _pairs(length: int):
 
 
 def _kept(length: int):
-    def kept(doc_id: int, text: bytes, spans: list[bytes] | None, starts: list[bytes] | None) -> tuple:
-        spans = np.frombuffer(b"".join(spans or []), np.int32).reshape(-1, 2)
-        starts = np.frombuffer(b"".join(starts or []), np.int32)
+    def kept(doc_id: int, text: bytes, spans: bytes | None, starts: bytes | None) -> tuple:
+        spans = np.frombuffer(spans or b"", np.int32).reshape(-1, 2)
+        starts = np.frombuffer(starts or b"", np.int32)
         if not len(spans) and not len(starts):
             return doc_id, text, len(text), 0, 0
-        gone = covered(len(text), np.concatenate([spans[:, 0], starts]), np.concatenate([spans[:, 1], starts + np.int32(length)]))
+        gone = covered(len(text), np.concatenate([spans[:, 0], starts]), np.concatenate([spans[:, 1], starts]) + np.int32(length))
         return doc_id, np.frombuffer(text, np.uint8)[~gone].tobytes(), len(text), int(gone.sum()), len(runs(gone))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,11 +182,11 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     docs = texts(docs)
     # About four sampled suffixes in every `length` bytes.
     bits = bucket_bits(docs, 4 / length, 500_000)
-    sampled_ = as_bytes(docs).mapInArrow(_rank_sampled(length, bits), SENT).groupBy("bucket").applyInArrow(_match_sampled(length), FOUND)
-    found = stored(gathered(sampled_, "spans", "open"), "suffix-ranks")
+    sampled_ = as_bytes(docs).mapInArrow(_rank_sampled(length, bits), SENT).groupBy("bucket").applyInArrow(_match_sampled(bits), from_arrow_schema(FOUND))
+    found = stored(sampled_.groupBy("slot").applyInArrow(_deliver, from_arrow_schema(SPANS)), "suffix-ranks")
     # Both joins below read this one shuffle of the texts.
     placed = as_bytes(docs).repartition("doc_id")
-    unsure = placed.join(found.where(F.size("open") > 0).select("doc_id", "open").hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
-    starts = gathered(repeated_positions(unsure, _pairs(length), bits, later_only=False), "starts").hint("shuffle_hash")
+    unsure = placed.join(found.where("open IS NOT NULL").select("doc_id", "open").hint("shuffle_hash"), "doc_id").select("doc_id", "text", "open")
+    starts = repeated_positions(unsure, _pairs(length), bits, later_only=False).hint("shuffle_hash")
     joined = placed.join(found.select("doc_id", "spans").hint("shuffle_hash"), "doc_id", "left").join(starts, "doc_id", "left")
     return joined.select("doc_id", "text", "spans", "starts").mapInArrow(_kept(length), from_arrow_schema(KEPT))

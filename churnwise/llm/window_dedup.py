@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from churnwise.llm.columnar import RollingHash, as_bytes, batches_of, bucket_bits, covered, gathered, rows_of, runs, texts
+from churnwise.llm.columnar import RollingHash, as_bytes, batches_of, bucket_bits, covered, rows_of, runs, texts
 from churnwise.llm.repeats import repeated_positions
 
 KEPT = pa.schema([
@@ -30,7 +30,7 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
-    """(doc_id, starts): for each document, the windows that start earlier somewhere else, in packed pieces."""
+    """(doc_id, starts): for each document, the windows that start earlier somewhere else (packed 32-bit integers)."""
 
     def windows(row: tuple) -> tuple[np.ndarray, np.ndarray]:
         values = word_hashes(row[1].split())
@@ -43,11 +43,11 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _kept(window: int):
-    def kept(doc_id: int, text: bytes, pieces: list[bytes] | None) -> tuple:
+    def kept(doc_id: int, text: bytes, starts: bytes | None) -> tuple:
         words = text.split()
-        if not pieces:
+        if starts is None:
             return doc_id, b" ".join(words).decode(), len(words), 0, []
-        starts = np.frombuffer(b"".join(pieces), np.int32)
+        starts = np.frombuffer(starts, np.int32)
         gone = covered(len(words), starts, starts + window)
         left = [w for w, g in zip(words, gone.tolist()) if not g]
         spans = [{"start": s, "end": e} for s, e in runs(gone).tolist()]
@@ -70,6 +70,6 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     ``n_words``, ``n_removed`` and ``removed`` (maximal word intervals). Texts shorter
     than a window keep every word. Windows count as equal when their 64-bit hashes are.
     """
-    repeats = gathered(repeated_windows(docs, window), "starts").hint("shuffle_hash")
+    repeats = repeated_windows(docs, window).hint("shuffle_hash")
     joined = as_bytes(texts(docs)).join(repeats, "doc_id", "left")
     return joined.select("doc_id", "text", "starts").mapInArrow(_kept(window), from_arrow_schema(KEPT))
