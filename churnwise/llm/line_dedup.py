@@ -23,6 +23,8 @@ from churnwise.llm.window_dedup import word_hashes
 
 LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("whole", pa.int64()), ("halves", pa.list_(pa.int64()))])
 VARIANTS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("longer", pa.bool_()), ("key", pa.int64())])
+#: Words whose lines are hashed together.
+GATHERED = 100_000
 WORDS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.binary())])
 
 
@@ -37,17 +39,17 @@ def _span(rolling: RollingHash, start: int, end: int) -> np.ndarray:
     return rolling.spans(np.array([start]), np.array([end]))
 
 
-def half_keys(values: np.ndarray) -> list[int]:
-    """Keys of which two lines one edit apart share at least one.
+def half_keys(rolling: RollingHash, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Four keys for each line; two lines one edit apart share at least one.
 
     If the longer of them has ``n`` words, the edit leaves its first ``n // 2`` words or its
     other words untouched; the shorter line knows ``n`` up to one.
     """
-    rolling, size, keys = RollingHash(values), len(values), []
-    for n in (size, size + 1):
+    keys = []
+    for n in (ends - starts, ends - starts + 1):
         half = n // 2
-        keys += [_salted(_span(rolling, 0, half), n, 0)[0], _salted(_span(rolling, size - (n - half), size), n, 1)[0]]
-    return [int(k) for k in keys]
+        keys += [_salted(rolling.spans(starts, starts + half), n, 0), _salted(rolling.spans(ends - (n - half), ends), n, 1)]
+    return np.stack(keys, 1)
 
 
 def variant_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -81,15 +83,33 @@ def _each_line(docs: DataFrame, schema: pa.Schema, rows) -> DataFrame:
 
 
 def _keys_of(least: int):
-    def rows(doc_id: int, lines: list[bytes]) -> Iterator[tuple]:
-        for i, line in enumerate(lines):
-            words = line.split()
-            if words:
-                values = word_hashes(words)
-                whole = _salted(_span(RollingHash(values), 0, len(words)), len(words))[0]
-                yield doc_id, i, int(whole), half_keys(values) if len(words) >= least else []
+    """Keys of all lines, computed for many documents at once."""
+
+    def keyed(lines: list[tuple[int, int, int]], words: list[bytes]) -> pa.RecordBatch:
+        docs, numbers, sizes = (np.array(c, np.int64) for c in zip(*lines))
+        rolling, ends = RollingHash(word_hashes(words)), np.cumsum(sizes)
+        starts, long = ends - sizes, sizes >= least
+        halves = half_keys(rolling, starts[long], ends[long]).reshape(-1)
+        offsets = np.concatenate([[0], np.cumsum(np.where(long, 4, 0))]).astype(np.int32)
+        return pa.RecordBatch.from_arrays([
+            pa.array(docs), pa.array(numbers.astype(np.int32)), pa.array(_salted(rolling.spans(starts, ends), sizes)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(halves)),
+        ], schema=LINES)
 
-    return rows
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines, words = [], []
+        for doc_id, text in rows_of(batches):
+            for i, line in enumerate(text.split(b"\n")):
+                if own := line.split():
+                    lines.append((doc_id, i, len(own)))
+                    words += own
+            if len(words) >= GATHERED:
+                yield keyed(lines, words)
+                lines, words = [], []
+        if lines:
+            yield keyed(lines, words)
+
+    return run
 
 
 def _variants(doc_id: int, lines: list[bytes], wanted: list[int]) -> Iterator[tuple]:
@@ -147,7 +167,7 @@ def repeated_lines(docs: DataFrame, least: int = 8) -> DataFrame:
     judged on the input, so the earliest of a chain of edits stays.
     """
     docs = texts(docs)
-    lines = stored(_each_line(as_bytes(docs), LINES, _keys_of(least)), "lines")
+    lines = stored(as_bytes(docs).mapInArrow(_keys_of(least), from_arrow_schema(LINES)), "lines")
     first = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("whole", "first")
     exact = lines.join(first, "whole").where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
     # A line that repeats an edited line exactly is in `exact` already.
