@@ -24,7 +24,7 @@ def uuid_from_key(*parts: Column | str) -> Column:
     )
 
 
-HEX32 = r"^[0-9a-fA-F]{32}$"
+HEX32 = r"\A[0-9a-fA-F]{32}\z"
 
 
 def canonical_uuid(requested: Column) -> Column:
@@ -34,7 +34,7 @@ def canonical_uuid(requested: Column) -> Column:
     hyphens dropped; what remains must be exactly 32 hex digits.
     """
     bare = F.regexp_replace(F.regexp_replace(requested, "urn:", ""), "uuid:", "")
-    bare = F.regexp_replace(bare, r"^[{}]+|[{}]+$", "")
+    bare = F.regexp_replace(bare, r"\A[{}]+|[{}]+\z", "")
     bare = F.regexp_replace(bare, "-", "")
     low = F.lower(bare)
     hyphenated = F.concat_ws(

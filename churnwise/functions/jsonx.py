@@ -1,10 +1,12 @@
 """Strict JSON reading on the JVM side.
 
 ``try_parse_json`` stops at the end of the first value and ignores what follows,
-so ``{"a": 1} thanks`` would parse. Wrapping the text in brackets makes trailing
-text a syntax error: the text is one JSON value exactly when ``[text]`` is an array
-of one element. That check uses the streaming ``json_array_length`` (no values are
-built); the text itself is then parsed once into a variant.
+so ``{"a": 1} thanks`` would parse. The text is one JSON value exactly when ``[text]``
+has one element and ``[text,0]`` has two: if the text closed the added bracket itself,
+both counts would end there and be equal. The counts use the streaming
+``json_array_length`` (no values are built); the text itself is then parsed once into a
+variant. Of repeated keys the last value counts, as in most JSON readers (the session
+helper sets this).
 """
 
 from __future__ import annotations
@@ -13,10 +15,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _one_value(text: Column) -> Column:
+    wrapped = lambda end: F.json_array_length(F.concat(F.lit("["), text, F.lit(end)))
+    return (wrapped("]") == 1) & (wrapped(",0]") == 2)
+
+
 def strict_json(text: Column) -> Column:
     """A variant holding the JSON value of ``text``, or null unless it is exactly one strict JSON value."""
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(one_value, F.try_parse_json(text))
+    return F.when(_one_value(text), F.try_parse_json(text))
 
 
 def is_object(value: Column) -> Column:
@@ -41,26 +47,12 @@ def metadata_field(text: Column, key: str) -> Column:
     return string_field(json_object(text), key)
 
 
-def json_to_double_map(text: Column) -> Column:
-    """A JSON object of numbers as map<string,double>; null when absent or not an object."""
-    obj = json_object(text)
-    return F.try_variant_get(obj, "$", "map<string,double>")
-
-
-def is_single_object_text(text: Column) -> Column:
-    """The text is exactly one strict JSON value, and that value is an object (streaming checks only)."""
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return one_value & text.rlike(r"^[ \t\r\n]*\{")
-
-
 def metadata_equals(text: Column, key: str, value: str) -> Column:
     """True when the text is one strict JSON object whose ``key`` is exactly the string ``value``.
 
-    ``get_json_object`` is a fast streaming read but lenient: it ignores text after
-    the first value. Its result equals ``value`` only when the member is that JSON
-    string (numbers, objects and arrays come back as their own text), so the only
-    check left is that the whole text is a single object, done on the rows the
-    lenient read matched.
+    ``get_json_object`` is a fast streaming read but lenient, and of repeated keys it sees
+    the first. It only picks the rows (with those that repeat the key) that are then
+    parsed strictly.
     """
-    lenient = F.get_json_object(text, f"$.{key}") == F.lit(value)
-    return F.coalesce(F.when(lenient, is_single_object_text(text)), F.lit(False))
+    likely = (F.get_json_object(text, f"$.{key}") == F.lit(value)) | text.rlike(f'(?s)"{key}".*"{key}"')
+    return F.coalesce(F.when(likely, metadata_field(text, key) == F.lit(value)), F.lit(False))

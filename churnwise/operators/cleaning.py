@@ -84,9 +84,9 @@ def drop_incomplete(log: DataFrame) -> DataFrame:
 
 
 def fill_defaults(log: DataFrame) -> DataFrame:
-    """Fill null length, gender and location; registration stays null."""
+    """Fill null length, gender and location; registration stays null. NaN is a value and stays."""
     present = {k: v for k, v in FILL_DEFAULTS.items() if k in log.columns}
-    return log.fillna(present) if present else log
+    return log.withColumns({k: F.coalesce(F.col(k), F.lit(v)) for k, v in present.items()}) if present else log
 
 
 def clean_event_log(raw: DataFrame, check_empty: bool = True) -> DataFrame:

@@ -118,7 +118,7 @@ def _call_kernel(provider: Provider, timeout: float):
                         pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
                     except Exception as exc:
                         replies.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}"[:500])
+                        errors.append(f"{type(exc).__name__}: {exc}")
                 yield pd.DataFrame({"id": pdf["id"], "reply": replies, "error": errors})
         finally:
             pool.shutdown(wait=False, cancel_futures=True)

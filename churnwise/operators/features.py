@@ -103,7 +103,7 @@ def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
         F.sum("downs").cast("double").alias("thumbs_down_count"),
         F.sum("adds").cast("double").alias("add_to_playlist_count"),
         (F.sum(span_ms) / F.count(F.lit(1)) / F.lit(60000.0)).alias("avg_session_duration_min"),
-        (F.max("last_flagged") % 2).cast("double").alias("subscription_level"),
+        F.abs(F.max("last_flagged") % 2).cast("double").alias("subscription_level"),
     )
 
 

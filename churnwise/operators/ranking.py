@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.functions.ranges import count_below
+
 MIN_RANGES = 64
 
 
@@ -48,7 +50,7 @@ def running_totals(
     # Broadcast sizes here are keys x ranges (a few thousand rows), whatever the row count.
     ranged = df.join(F.broadcast(bounds), keys, "inner")
     ranged = ranged.withColumn(
-        "_range", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order)))
+        "_range", count_below(F.col("_bounds"), ranges, F.col(order))
     ).drop("_bounds")
     totals = ranged.groupBy(*keys, "_range").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
     offsets_window = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

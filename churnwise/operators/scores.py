@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.ids import canonical_uuid
@@ -60,32 +60,28 @@ def rule_explanation(scores: DataFrame, last_activity: DataFrame, now) -> DataFr
     )
 
 
-def latest_scores(scores: DataFrame) -> DataFrame:
-    """Each user's row with the largest scored_at, the smallest id among equal times.
+def _newest(scores: DataFrame, most: int) -> DataFrame:
+    """Each user's ``most`` newest rows with ``_nth`` from 1; among equal times the smallest id first.
 
-    A per-user aggregate finds the winning (scored_at, id) first; the join back is
-    then one equi-join at score-row grain, so no user's history is ordered in a window.
+    The rank filter lets Spark drop older rows in every task before the one shuffle, so a
+    long history never meets in one place.
     """
-    winner = scores.groupBy("user_id").agg(F.max("scored_at").alias("scored_at"))
-    at_latest = scores.join(winner, ["user_id", "scored_at"], "left_semi")
-    first_id = at_latest.groupBy("user_id").agg(F.min("id").alias("id"))
-    return at_latest.join(first_id, ["user_id", "id"], "left_semi")
+    newest = Window.partitionBy("user_id").orderBy(F.desc("scored_at"), "id")
+    return scores.withColumn("_nth", F.row_number().over(newest)).where(F.col("_nth") <= most)
+
+
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """Each user's row with the largest scored_at, the smallest id among equal times."""
+    return _newest(scores, 1).drop("_nth")
 
 
 def tier_transitions(scores: DataFrame) -> DataFrame:
     """(from_tier, to_tier, accounts): tier of each account's previous stored score -> tier of its latest.
 
-    'none' stands for accounts with a single stored score. The previous row is the
-    latest row once the latest is set aside, so both come from aggregations and
-    semi joins (an account with a long score history is reduced map-side, never
-    ordered in one window).
+    'none' stands for accounts with a single stored score.
     """
-    latest = latest_scores(scores)
-    rest = scores.join(latest.select("id"), "id", "left_anti")
-    previous = latest_scores(rest)
-    pairs = latest.select("user_id", F.col("risk_tier").alias("to_tier")).join(
-        previous.select("user_id", F.col("risk_tier").alias("from_tier")), "user_id", "left"
-    )
+    tier = lambda n: F.max(F.when(F.col("_nth") == n, F.col("risk_tier")))
+    pairs = _newest(scores, 2).groupBy("user_id").agg(tier(2).alias("from_tier"), tier(1).alias("to_tier"))
     return pairs.groupBy(F.coalesce("from_tier", F.lit("none")).alias("from_tier"), "to_tier").agg(
         F.count(F.lit(1)).alias("accounts")
     )

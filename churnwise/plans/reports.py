@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -308,20 +310,16 @@ def run_resolve_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.resolve_score_requests(t.store("score_requests"), t.accounts, t.app_events)
 
 
-def purge_candidates(t: Tables) -> DataFrame:
-    """Ids to purge by default: dormant accounts (no events) and ids that events or scores name but no account has."""
-    acc = t.accounts.select(F.col("id").alias("user_id"))
-    ev_users = t.app_events.select("user_id").distinct()
-    dormant = acc.join(ev_users, "user_id", "left_anti")
-    dangling = ev_users.unionByName(t.risk_scores.select("user_id")).distinct().join(acc, "user_id", "left_anti")
-    return dormant.unionByName(dangling).distinct()
-
+def run_purge_users(spark: SparkSession, data_dir: str, ids: Iterable[str] | DataFrame = ()) -> DataFrame:
+    """Purge the accounts named by ``ids`` (texts, or a table with ``user_id``); without any, nothing is removed.
 
-def run_purge_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purge the default candidates, write all three tables together, and summarise what changed."""
+    All three tables are written together. Returns what was removed and kept in each.
+    """
     t = Tables(spark, data_dir)
+    if not isinstance(ids, DataFrame):
+        ids = spark.createDataFrame([(i,) for i in ids], "user_id string")
     before = {"accounts": t.accounts, "app_events": t.app_events, "risk_scores": t.risk_scores}
-    a, e, s = S.purge_users(t.accounts, t.app_events, t.risk_scores, purge_candidates(t))
+    a, e, s = S.purge_users(t.accounts, t.app_events, t.risk_scores, ids)
     store = TableStore(spark, scratch_dir(spark, "store"))
     store.commit({"accounts": a, "app_events": e, "risk_scores": s})
     after = {n: store.read(n) for n in before}

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import trees as TR
@@ -29,24 +29,40 @@ log = logging.getLogger(__name__)
 
 # Boosting parameters: at most 400 rounds, depth 6, learning rate 0.1, row and feature
 # sampling 0.9, minimum child weight 2, seed 42. MLlib has no L2 leaf penalty or
-# Hessian child weight; minInstancesPerNode stands in for the latter. MLlib stops once
-# the validation loss no longer improves (tolerance 0); the AUC scan with patience
-# then picks the best prefix of the fitted trees.
+# Hessian child weight; minInstancesPerNode stands in for the latter.
 GBT_PARAMS = dict(maxIter=400, maxDepth=6, stepSize=0.1, subsamplingRate=0.9, featureSubsetStrategy="0.9",
-                  minInstancesPerNode=2, seed=TRN.SEED, validationTol=0.0)
+                  minInstancesPerNode=2, seed=TRN.SEED)
+#: Rounds of the first fit; each further fit doubles them until the patience is spent.
+FIRST_ROUNDS = 50
 TRAINED_VERSION = "trained"
 
 
-def fit_boosted_trees(train_and_valid: DataFrame, params: dict | None = None, label: str = "churn"):
-    """Fit MLlib GBT on weighted train rows; test rows serve as the validation set for MLlib's own stop."""
-    params = {**GBT_PARAMS, **(params or {})}
+def fit_boosted_trees(rows: DataFrame, params: dict | None = None, label: str = "churn"):
+    """Fit MLlib's boosted trees on the weighted train rows, for all of the rounds asked for."""
     assembler = VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features")
-    data = assembler.transform(train_and_valid).withColumn("is_valid", F.col("split") == "test")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", weightCol="weight",
-                        validationIndicatorCol="is_valid", lossType="logistic", **params)
+    data = assembler.transform(rows.where(F.col("split") == "train"))
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", weightCol="weight", lossType="logistic", **{**GBT_PARAMS, **(params or {})})
     return gbt.fit(data)
 
 
+def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: dict | None = None, patience: int = TRN.PATIENCE):
+    """(nodes, features, rounds): boosting that goes on until ``patience`` rounds bring no better test AUC.
+
+    MLlib cannot continue a fit, but equal seeds give equal first trees. So a fit that ends
+    before the patience is spent is repeated with twice the rounds, up to ``maxIter``.
+    """
+    most = {**GBT_PARAMS, **(params or {})}["maxIter"]
+    rounds = min(FIRST_ROUNDS, most)
+    while True:
+        fitted = fit_boosted_trees(rows, {**(params or {}), "maxIter": rounds})
+        nodes, feats = export_mllib_trees(rows.sparkSession, fitted, scaler)
+        scan = early_stopping(TR.load_model(nodes, feats, TRAINED_VERSION), test, patience=patience)
+        best, last = scan.where("is_best").first()["round"], scan.agg(F.max("round")).first()[0]
+        if last - best >= patience or rounds >= most:
+            return nodes, feats, scan
+        rounds = min(2 * rounds, most)
+
+
 def export_mllib_trees(spark: SparkSession, model, scaler: dict, version: str = TRAINED_VERSION):
     """(model_nodes, model_features) tables from a fitted MLlib GBT classifier.
 
@@ -82,18 +98,11 @@ def export_mllib_trees(spark: SparkSession, model, scaler: dict, version: str =
 def round_margins(model: TR.TreeModel, features: DataFrame, key: str) -> DataFrame:
     """(key, churn, round, margin): margin after the first k trees, for every k.
 
-    Each row's tree outputs are exploded and summed by a running window over that
-    row's trees, so the work is linear in the number of trees and a window never
-    holds more rows than the model has trees.
+    The margins of a row are summed where its trees are scored, so nothing is shuffled.
     """
-    x = TR.scaled_columns(model, features)
-    outs = F.array(*TR.tree_outputs(model, x))
-    exploded = features.select(key, "churn", F.posexplode(outs).alias("round", "leaf"))
-    running = Window.partitionBy(key).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return exploded.select(
-        key, "churn", (F.col("round") + 1).alias("round"),
-        (F.lit(model.base_margin) + F.sum("leaf").over(running)).alias("margin"),
-    )
+    margins = TR.running_margins(model, TR.scaled_columns(model, features))
+    exploded = features.select(key, "churn", F.posexplode(margins).alias("round", "margin"))
+    return exploded.select(key, "churn", (F.col("round") + 1).alias("round"), "margin")
 
 
 def early_stopping(model: TR.TreeModel, features: DataFrame, key: str = "userId", patience: int = TRN.PATIENCE) -> DataFrame:
@@ -139,12 +148,8 @@ def train_churn_model(t: Tables, params: dict | None = None, store: TableStore |
     weighted = TRN.with_weights(scaled, weights["pos_weight"])
     store.commit({"training_matrix": weighted})
     weighted = store.read("training_matrix")
-    fitted = fit_boosted_trees(weighted, params)
-    nodes, model_feats = export_mllib_trees(spark, fitted, scaler)
-    full = TR.load_model(nodes, model_feats, TRAINED_VERSION)
     # The node table is in scaled units; score the unscaled features through its scaler.
-    raw = split.where(F.col("split") == "test")
-    rounds = early_stopping(full, raw)
+    nodes, model_feats, rounds = boost(weighted, split.where(F.col("split") == "test"), scaler, params)
     best = rounds.where("is_best").first()["round"]
     kept_nodes = truncate_model(nodes, best)
     model_dir = model_dir or scratch_dir(spark, "model")
@@ -174,7 +179,8 @@ def train_churn_model(t: Tables, params: dict | None = None, store: TableStore |
         F.lit(int(best)).alias("best_round"),
         F.lit(bool(auc is not None and auc >= TRN.AUC_TARGET)).alias("passed"),
     )
-    return TrainingResult(summary, probs.select("userId", "split", "probability"), importance, rounds, model_dir)
+    store.commit({"training_importance": importance})
+    return TrainingResult(summary, probs.select("userId", "split", "probability"), store.read("training_importance"), rounds, model_dir)
 
 
 # ------------------------------------------------------------- runners --

@@ -18,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -32,7 +33,8 @@ def build_session(master: str = "local[*]", app_name: str = "churnwise", conf: d
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC so month labels and day counts are UTC based."""
+    """Pin what results depend on: UTC for month labels and day counts, the last value of repeated JSON keys."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

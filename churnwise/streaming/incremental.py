@@ -88,7 +88,7 @@ def incremental_rescore(t: Tables, source: str, state_root: str | None = None, n
         return IncrementalResult(result, store.read("alert_outbox"), event_root)
     except Exception as exc:
         failure = spark.createDataFrame(
-            [(f"Rescore failed: {type(exc).__name__}: {exc}"[:2000], time.time())], "message string, failed_at double"
+            [(f"Rescore failed: {type(exc).__name__}: {exc}", time.time())], "message string, failed_at double"
         )
         store.commit({"failure_outbox": failure})
         raise

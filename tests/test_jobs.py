@@ -100,11 +100,15 @@ def test_reload_counts_and_replaces_store(spark, tiny_dir):
     assert load.store.read("accounts").count() == c.users_loaded
 
 
-def test_purge_removes_events_and_scores(spark, tiny_dir):
-    summary = {r.table_name: r for r in reports.run_purge_users(spark, tiny_dir).collect()}
+def test_purge_removes_the_named_accounts_only(spark, tiny_dir):
     t = Tables(spark, tiny_dir)
-    for name, df in (("accounts", t.accounts), ("app_events", t.app_events), ("risk_scores", t.risk_scores)):
-        assert summary[name].rows_removed + summary[name].rows_kept == df.count()
+    ids = [r.id for r in t.accounts.orderBy("id").limit(3).collect()] + ["unknown"]
+    summary = {r.table_name: (r.rows_removed, r.rows_kept) for r in reports.run_purge_users(spark, tiny_dir, ids).collect()}
+    for name, df, key in (("accounts", t.accounts, "id"), ("app_events", t.app_events, "user_id"), ("risk_scores", t.risk_scores, "user_id")):
+        gone = sum(r[0] in ids for r in df.select(key).collect())
+        assert summary[name] == (gone, df.count() - gone)
+    assert summary["accounts"][0] == 3
+    assert all(r.rows_removed == 0 for r in reports.run_purge_users(spark, tiny_dir).collect())
 
 
 def test_score_users_with_stub_provider(spark, tiny_dir):
