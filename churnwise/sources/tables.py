@@ -71,6 +71,12 @@ STORE_COLUMNS = {
         ("notes", "string", True),
         ("submitted_at", "timestamp", True),
     ],
+    "cancellations": [
+        ("cancellation_id", "bigint", True),
+        ("user_id", "string", True),
+        ("cancelled_at", "timestamp", True),
+        ("reason", "string", True),
+    ],
     "score_requests": [
         ("request_id", "bigint", True),
         ("requested_id", "string", True),

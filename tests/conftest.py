@@ -26,7 +26,7 @@ def small_dir(data_root):
 
 TABLES = (
     "listen_log", "log_lines", "accounts", "app_events", "risk_scores", "csm_feedback",
-    "score_requests", "provider_replies", "model_nodes", "model_features",
+    "score_requests", "cancellations", "provider_replies", "model_nodes", "model_features",
 )
 
 

@@ -5,10 +5,11 @@ import pytest
 from churnwise.operators import cleaning, cohorts, events, features, profiling, scores, trees
 from churnwise.operators import ingest as ingest_ops
 from churnwise.operators import training as training_ops
+from churnwise.operators import outcomes
+from churnwise.plans import outcomes as outcome_jobs
 from churnwise.plans import cohorts as cohort_jobs
 from churnwise.plans import ingest, reports, scoring, training
 from tests.compare import assert_same_rows
-
 CASES = [
     ("cohort_sizes", cohort_jobs.run_cohort_sizes, cohorts.COHORT_SIZES_SQL),
     ("post_signup_activity", cohort_jobs.run_post_signup_activity, cohorts.POST_SIGNUP_ACTIVITY_SQL),
@@ -58,6 +59,10 @@ CASES = [
      trees.classification_metrics_sql(features.TRAINING_FEATURES_SQL)),
     ("early_stopping", training.run_early_stopping, trees.early_stopping_sql(features.TRAINING_FEATURES_SQL)),
     ("cohort_curves", cohort_jobs.run_cohort_curves, cohorts.COHORT_CURVES_SQL),
+    ("weekly_active_accounts", outcome_jobs.run_weekly_active_accounts, outcomes.WEEKLY_ACTIVE_ACCOUNTS_SQL),
+    ("score_calibration", outcome_jobs.run_score_calibration, outcomes.SCORE_CALIBRATION_SQL),
+    ("risk_threshold_crossings", outcome_jobs.run_risk_threshold_crossings, outcomes.RISK_THRESHOLD_CROSSINGS_SQL),
+    ("intervention_outcomes", outcome_jobs.run_intervention_outcomes, outcomes.INTERVENTION_OUTCOMES_SQL),
     ("class_weights", training.run_class_weights, training_ops.class_weights_sql(features.TRAINING_FEATURES_SQL)),
 ]
 
