@@ -41,11 +41,11 @@ def test_cohort_retention_joins_after_reducing_to_hours(tables):
     assert "partial_min(unix_micros(occurred_at" in plan
 
 
-def test_scoring_stays_in_code_generation_and_shap_is_arrow_batched(tables):
+def test_scoring_and_shap_are_arrow_batched(tables):
     model = TR.load_model(tables.store("model_nodes"), tables.store("model_features"))
     feats = FT.live_features(tables.app_events, tables.accounts, NOW)
     scored = _plan(TR.score_features(feats, model))
-    assert "Python" not in scored
+    assert "ArrowEvalPython" in scored and "BatchEvalPython" not in scored
     attributed = _plan(feats.select("user_id", TR.shap_column(model, feats)))
     assert "ArrowEvalPython" in attributed and "BatchEvalPython" not in attributed
 

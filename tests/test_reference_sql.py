@@ -10,6 +10,7 @@ from churnwise.plans import outcomes as outcome_jobs
 from churnwise.plans import cohorts as cohort_jobs
 from churnwise.plans import ingest, reports, scoring, training
 from tests.compare import assert_same_rows
+
 CASES = [
     ("cohort_sizes", cohort_jobs.run_cohort_sizes, cohorts.COHORT_SIZES_SQL),
     ("post_signup_activity", cohort_jobs.run_post_signup_activity, cohorts.POST_SIGNUP_ACTIVITY_SQL),
