@@ -74,7 +74,7 @@ def reload_tables(t: Tables, now_ms: int = DEFAULT_NOW_MS, store: TableStore | N
     # account is heavy, and each task writes a few date folders of account-sorted files.
     events = events.repartitionByRange("event_date", "user_id").sortWithinPartitions("event_date", "user_id")
     store.commit(
-        {"accounts": accounts, "app_events": events, "risk_scores": empty_table(spark, "risk_scores")},
+        {"accounts": accounts, "app_events": events, "risk_scores": empty_table(spark, "risk_scores"), "skipped_lines": skipped},
         partition_by={"app_events": ["event_date"]},
     )
     counts = kept.agg(
@@ -83,13 +83,13 @@ def reload_tables(t: Tables, now_ms: int = DEFAULT_NOW_MS, store: TableStore | N
         F.count_distinct(F.when(F.col("page") == C.CANCELLATION_PAGE, F.col("userId"))).alias("churned_users"),
     )
     anonymous = rows.where(~I.identified()).select(F.count(F.lit(1))).scalar()
-    return LoadResult(counts.withColumn("anonymous_dropped", anonymous), skipped, store, now_ms)
+    return LoadResult(counts.withColumn("anonymous_dropped", anonymous), store.read("skipped_lines"), store, now_ms)
 
 
 def ingest_event_log(t: Tables, now_ms: int = DEFAULT_NOW_MS):
     """Reload the store from the delivered log, rescore everyone at now, and check the tier mix.
 
-    Returns (load counts, rescore result, tier band verdicts).
+    Returns (load counts, rescore result, tier band verdicts); the store keeps the verdicts as ``tier_bands``.
     """
     load = reload_tables(t, now_ms)
     st = load.store
@@ -99,8 +99,8 @@ def ingest_event_log(t: Tables, now_ms: int = DEFAULT_NOW_MS):
         risk_scores=st.read("risk_scores").select(*STORED_COLUMNS),
     )
     result = rescore_all(loaded, F.timestamp_millis(F.lit(now_ms)), store=st)
-    bands = S.tier_band_check(S.tier_counts(result.rows))
-    return load, result, bands
+    st.commit({"tier_bands": S.tier_band_check(S.tier_counts(result.rows))})
+    return load, result, st.read("tier_bands")
 
 
 # ------------------------------------------------------------- runners --

@@ -102,10 +102,13 @@ def run_rows(t: Tables, now=None, use_plan: bool = True, model: TR.TreeModel | N
     return scored.select(*RUN_COLUMNS), rejects
 
 
-def as_stored(rows: DataFrame, kind: str) -> DataFrame:
-    """Run rows in the stored layout: stable ids, attributions as JSON text, audit times."""
+def as_stored(rows: DataFrame, kind: str, run: str = "") -> DataFrame:
+    """Run rows in the stored layout: stable ids, attributions as JSON text, audit times.
+
+    ``run`` tells apart runs that keep each other's rows and may share a ``now``.
+    """
     return rows.select(
-        uuid_from_key(F.lit(kind), F.col("user_id"), F.col("scored_at").cast("string")).alias("id"),
+        uuid_from_key(F.lit(kind + run), F.col("user_id"), F.col("scored_at").cast("string")).alias("id"),
         "user_id", "risk_score", "risk_tier", "top_drivers",
         F.to_json("shap_values").alias("shap_values"),
         "reason", "recommended_action", "model_version", "scored_at",
@@ -120,9 +123,17 @@ def replace_scores(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return kept.select(*STORED_COLUMNS).unionByName(new_rows.select(*STORED_COLUMNS))
 
 
-def append_scores(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Every stored row unchanged plus the new rows; nothing is merged."""
-    return stored.select(*STORED_COLUMNS).unionByName(new_rows.select(*STORED_COLUMNS))
+def score_table(t: Tables, store: TableStore) -> DataFrame:
+    """The scores table of a store; a store without one starts from the given scores."""
+    if not store.has("risk_scores"):
+        store.commit({"risk_scores": t.risk_scores.select(*STORED_COLUMNS)})
+    return store.read("risk_scores").select(*STORED_COLUMNS)
+
+
+def append_scores(store: TableStore, new_rows: DataFrame) -> None:
+    """Add rows to the scores table; the files it has stay as they are."""
+    types = {f.name: f.dataType for f in store.read("risk_scores").schema}
+    store.commit({}, append={"risk_scores": new_rows.select(*[F.col(c).cast(types[c]).alias(c) for c in types])})
 
 
 @dataclass
@@ -134,11 +145,12 @@ class RescoreResult:
 
 
 def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan: bool = True,
-                mode: str = "replace", kind: str = "rescore") -> RescoreResult:
+                mode: str = "replace", kind: str = "rescore", model: TR.TreeModel | None = None) -> RescoreResult:
     """Score every account with events, write the run, then the updated scores table; summary with elapsed time.
 
     ``mode='replace'`` swaps each rescored account's stored rows for its new row;
-    ``mode='append'`` keeps every stored row (the backfill).
+    ``mode='append'`` keeps every stored row (the backfill). ``model`` is the frozen model
+    unless given. The store also gets the summary, as ``<kind>_summary``.
     """
     started = time.time()
     store = store or TableStore(t.spark, scratch_dir(t.spark, "store"))
@@ -146,20 +158,26 @@ def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan:
     # The run's feature snapshot is written once; scores and rejects both read it.
     store.commit({f"{kind}_features": live_features(t.app_events, t.accounts, now_col, use_plan=use_plan,
                                                      keep_activity=True)})
-    rows, rejects = run_rows(t, now_col, use_plan, features=store.read(f"{kind}_features"))
-    store.commit({f"{kind}_run": as_stored(rows, kind), f"{kind}_rejects": rejects})
-    run = store.read(f"{kind}_run")
-    base = store.read("risk_scores") if store.has("risk_scores") else t.risk_scores.select(*STORED_COLUMNS)
-    updated = replace_scores(base, run) if mode == "replace" else append_scores(base, run)
-    store.commit({"risk_scores": updated})
+    rows, rejects = run_rows(t, now_col, use_plan, model, features=store.read(f"{kind}_features"))
+    if mode == "replace":
+        base = store.read("risk_scores") if store.has("risk_scores") else t.risk_scores
+        store.commit({f"{kind}_run": as_stored(rows, kind), f"{kind}_rejects": rejects})
+        run = store.read(f"{kind}_run")
+        store.commit({"risk_scores": replace_scores(base, run)})
+    else:
+        # The table grows with every append, so its row count names the run.
+        run_id = f"-{score_table(t, store).count()}"
+        store.commit({f"{kind}_run": as_stored(rows, kind, run_id), f"{kind}_rejects": rejects})
+        run = store.read(f"{kind}_run")
+        append_scores(store, run)
     run_rows_out = run.select(
         "user_id", "risk_score", "risk_tier", "top_drivers",
         F.from_json("shap_values", "map<string,double>").alias("shap_values"),
         "reason", "recommended_action", "model_version", "scored_at",
     )
     elapsed = time.time() - started
-    summary = S.tier_counts(run_rows_out).withColumn("elapsed_seconds", F.lit(elapsed))
-    return RescoreResult(run_rows_out, summary, store.read(f"{kind}_rejects"), store)
+    store.commit({f"{kind}_summary": S.tier_counts(run_rows_out).withColumn("elapsed_seconds", F.lit(elapsed))})
+    return RescoreResult(run_rows_out, store.read(f"{kind}_summary"), store.read(f"{kind}_rejects"), store)
 
 
 # ------------------------------------------------------------- runners --
@@ -207,9 +225,16 @@ def run_gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.gain_importance(t.store("model_nodes"), t.store("model_features"))
 
 
-def run_rescore_all(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
-    """Nightly rescore: score and explain every account with events, replace its stored scores, return the run."""
-    return rescore_all(Tables(spark, data_dir), now).rows
+def run_rescore_all(spark: SparkSession, data_dir: str, now=None, model_dir: str | None = None,
+                    version: str = TR.MODEL_VERSION) -> DataFrame:
+    """Nightly rescore: score and explain every account with events, replace its stored scores, return the run.
+
+    ``model_dir`` and ``version`` name a saved model, such as a newly trained one; without
+    them the frozen model of the data folder scores.
+    """
+    t = Tables(spark, data_dir)
+    model = load_saved_model(spark, model_dir, version) if model_dir else load_frozen_model(t, version)
+    return rescore_all(t, now, model=model).rows
 
 
 def run_backfill_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -282,7 +307,9 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
 
     Returns (scored rows keyed by request_id, rejected requests with their status).
     Features use the same ``now`` as the nightly run; events are narrowed to the
-    requested accounts before they are aggregated.
+    requested accounts before they are aggregated. Replies are recorded per request and
+    ``now``: running again on the same ``store`` asks for the missing ones only, and adds
+    no score twice.
     """
     from churnwise.operators import explain as X
     from churnwise.operators.events import user_context
@@ -299,15 +326,16 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
     feats = live_features(events, t.accounts, now_col, keep_activity=True)
     scored = score_accounts(feats.where(scorable(model)), model, now_col)
     per_request = ok.join(scored, "user_id", "inner").select(
-        F.col("request_id").cast("string").alias("id"), "request_id", "user_id", "risk_score", "risk_tier",
+        F.concat_ws("@", F.col("request_id").cast("string"), F.col("scored_at").cast("string")).alias("id"), "request_id", "user_id", "risk_score", "risk_tier",
         "top_drivers", F.to_json("shap_values").alias("shap_values"), "model_version", "scored_at",
     )
     store.commit({"score_requests_scored": per_request})
     per_request = store.read("score_requests_scored")
     context = user_context(events, t.accounts, now_col)
     prompts = X.explanation_prompts(per_request, context)
-    explained = X.explain(prompts, provider)
-    store.commit({"score_request_explanations": explained})
+    if store.has("score_request_explanations"):
+        prompts = prompts.join(store.read("score_request_explanations").select("id"), "id", "left_anti")
+    store.commit({}, append={"score_request_explanations": X.explain(prompts, provider)})
     explained = store.read("score_request_explanations")
     rows = per_request.join(explained, "id", "inner").select(
         "request_id", "user_id", "risk_score", "risk_tier", "top_drivers",
@@ -320,8 +348,8 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
         "reason", "recommended_action", "model_version", "scored_at",
         F.col("scored_at").alias("created_at"), F.col("scored_at").alias("updated_at"),
     )
-    base = store.read("risk_scores") if store.has("risk_scores") else t.risk_scores.select(*STORED_COLUMNS)
-    store.commit({"risk_scores": append_scores(base, new_rows), "score_request_rejects": rejected})
+    append_scores(store, new_rows.join(score_table(t, store).select("id"), "id", "left_anti"))
+    store.commit({"score_request_rejects": rejected})
     return rows, rejected
 
 

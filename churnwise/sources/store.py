@@ -2,7 +2,7 @@
 
 Each write of a table goes to a new version folder; nothing is overwritten in
 place, because overwriting a path the plan is still reading fails and leaves the
-folder empty. A commit writes one manifest naming the version of every table; the
+folder empty. A commit writes one manifest naming the folders of every table; the
 manifest is the only thing readers follow, so several tables switch together and a
 failed write leaves the previous state readable.
 
@@ -88,7 +88,7 @@ class TableStore:
         tables = self.tables()
         if name not in tables:
             raise StoreError(f"table {name!r} does not exist in {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/{tables[name]}")
+        return self.spark.read.parquet(*[f"{self.root}/{name}/{folder}" for folder in tables[name]])
 
     # -- writes --
     def _write_version(self, name: str, df: DataFrame, partition_by: list[str] | None) -> str:
@@ -103,13 +103,24 @@ class TableStore:
             raise StoreError(f"write of {name} did not commit")
         return folder
 
-    def commit(self, frames: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None) -> dict:
-        """Write new versions of the given tables, then publish them together in one manifest."""
+    def commit(self, frames: dict[str, DataFrame], partition_by: dict[str, list[str]] | None = None,
+               append: dict[str, DataFrame] | None = None) -> dict:
+        """Write new versions of the given tables, then publish them together in one manifest.
+
+        Tables in ``append`` keep their folders and gain one with the given rows, which must
+        have the columns and types that the table has; a table that does not exist is created.
+        """
         partition_by = partition_by or {}
         current = self.manifest()
         tables = dict(current["tables"])
         for name, df in frames.items():
-            tables[name] = self._write_version(name, df, partition_by.get(name))
+            tables[name] = [self._write_version(name, df, partition_by.get(name))]
+        for name, df in (append or {}).items():
+            if name in tables:
+                have, given = ([(f.name, f.dataType.simpleString()) for f in d.schema] for d in (self.read(name), df))
+                if have != given:
+                    raise StoreError(f"rows for {name} have columns {given}, not {have}")
+            tables[name] = [*tables.get(name, []), self._write_version(name, df, partition_by.get(name))]
         manifest = {"version": current["version"] + 1, "tables": tables, "committed_at": time.time()}
         self._fs.write_text(json.dumps(manifest, sort_keys=True), MANIFESTS, f"m={manifest['version']:08d}.json")
         return manifest

@@ -52,6 +52,38 @@ def test_backfill_appends_and_scores_as_free(spark, tiny_dir):
     assert [r[0] for r in flags.collect()] == [0.0]
 
 
+def test_appends_leave_files_and_get_fresh_ids(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    store = TableStore(spark, scratch_dir(spark, "test-store"))
+    scoring.rescore_all(t, use_plan=False, mode="append", kind="backfill", store=store)
+    before = set(store.read("risk_scores").inputFiles())
+    result = scoring.rescore_all(t, use_plan=False, mode="append", kind="backfill", store=store)
+    table = store.read("risk_scores")
+    assert before < set(table.inputFiles())
+    assert table.count() == t.risk_scores.count() + 2 * result.rows.count()
+    assert table.select("id").distinct().count() == table.count()
+    assert store.read("backfill_summary").first().scored == result.rows.count()
+
+
+def test_rescore_with_a_saved_model_names_its_version(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    directory = scratch_dir(spark, "test-model")
+    nodes, feats = (t.store(n).withColumn("model_version", F.lit("2.0")) for n in ("model_nodes", "model_features"))
+    save_model(spark, nodes, feats, directory, "2.0")
+    rows = scoring.run_rescore_all(spark, tiny_dir, model_dir=directory, version="2.0")
+    assert {r.model_version for r in rows.collect()} == {"2.0"}
+
+
+def test_ingest_stores_its_reports(spark, tiny_dir):
+    load, result, bands = ingest.ingest_event_log(Tables(spark, tiny_dir))
+    lines = Tables(spark, tiny_dir).store("log_lines").count()
+    read = ingest.read_event_log_tolerant(Tables(spark, tiny_dir).store("log_lines"))[0].count()
+    skipped = load.store.read("skipped_lines").select(F.sum(F.col("blank_lines") + F.col("malformed_lines")))
+    assert skipped.first()[0] == lines - read
+    assert load.store.read("tier_bands").count() == bands.count() > 0
+    assert load.store.read("rescore_summary").first().scored == result.rows.count()
+
+
 def test_store_keeps_last_version_when_a_write_fails(spark):
     store = TableStore(spark, scratch_dir(spark, "test-store"))
     store.commit({"t": spark.range(3)})
@@ -116,7 +148,15 @@ def test_score_users_with_stub_provider(spark, tiny_dir):
     def provider(prompt):
         return '{"reason": "Usage dropped.", "action": "Offer a call."}'
 
-    rows, rejected = scoring.score_users(Tables(spark, tiny_dir), provider=provider)
+    def unreachable(prompt):
+        raise AssertionError("asked again")
+
+    store = TableStore(spark, scratch_dir(spark, "test-store"))
+    rows, rejected = scoring.score_users(Tables(spark, tiny_dir), provider=provider, store=store)
+    stored = store.read("risk_scores").count()
+    again, _ = scoring.score_users(Tables(spark, tiny_dir), provider=unreachable, store=store)
+    assert {r.reason for r in again.collect()} == {"Usage dropped."}
+    assert store.read("risk_scores").count() == stored
     got = rows.collect()
     assert got and all(r.reason == "Usage dropped." and r.recommended_action == "Offer a call." for r in got)
     statuses = {r.status for r in rejected.collect()}
