@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from churnwise.operators import trees as TR
-from churnwise.plans import ingest, reports, scoring
+from churnwise.plans import ingest, reports, scoring, training
 from churnwise.plans.common import Tables
 from churnwise.session import scratch_dir
 from churnwise.sources.model_store import load_saved_model, save_model
@@ -74,6 +74,12 @@ def test_rescore_with_a_saved_model_names_its_version(spark, tiny_dir):
     assert {r.model_version for r in rows.collect()} == {"2.0"}
 
 
+def test_rescore_uses_a_newly_trained_model(spark, tiny_dir):
+    trained = training.train_churn_model(Tables(spark, tiny_dir), model_dir=scratch_dir(spark, "test-model"))
+    rows = scoring.run_rescore_all(spark, tiny_dir, model_dir=trained.model_dir, version=training.TRAINED_VERSION)
+    assert {r.model_version for r in rows.collect()} == {training.TRAINED_VERSION}
+
+
 def test_ingest_stores_its_reports(spark, tiny_dir):
     load, result, bands = ingest.ingest_event_log(Tables(spark, tiny_dir))
     lines = Tables(spark, tiny_dir).store("log_lines").count()
