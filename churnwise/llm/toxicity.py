@@ -38,6 +38,9 @@ PLAIN = {chr(c): unicodedata.normalize("NFKD", chr(c))[0] for c in range(0xC0, 0
 HIDDEN = dict.fromkeys([*map(chr, range(0x300, 0x370)), "\u200b", "\u200c", "\u200d", "\u00ad"])
 FOLD = str.maketrans({**PLAIN, **LOOK_ALIKES, **STAND_INS, **HIDDEN})
 BREAKS = re.compile(r"[\W_]+")
+#: The same for ASCII alone, which ``str.translate`` handles many times faster, with breaks as spaces.
+ASCII_FOLD = str.maketrans({c: STAND_INS.get(c, " " if BREAKS.match(c) else c) for c in map(chr, range(128))})
+NOT_ASCII = re.compile(r"[^\x00-\x7f]+")
 
 SHORTEST, LONGEST = 3, 14
 #: A term must be so many times as frequent in toxic documents as in others.
@@ -47,7 +50,8 @@ SCORES = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
 def folded(text: str) -> str:
     """Folded words, one space around each."""
-    return f" {BREAKS.sub(' ', text.lower().translate(FOLD)).strip()} "
+    plain = NOT_ASCII.sub(lambda run: BREAKS.sub(" ", run[0].translate(FOLD)), text.lower())
+    return f" {' '.join(plain.translate(ASCII_FOLD).split())} "
 
 
 def beginnings(text: str) -> set[str]:

@@ -41,3 +41,10 @@ def test_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity(docs, learn_lexicon(docs, empty)).first().score < 0.5
     assert toxicity(docs.where("doc_id > 1"), learn_lexicon(docs.where("doc_id > 1"), empty)).count() == 0
+
+
+def test_folding_gives_plain_words():
+    # Made up for the test: marks, look-alikes, stand-ins, hidden characters and signs.
+    assert folded("") == folded("  _-! ") == "  "
+    assert folded("ÀB_c­d—3nd, с́аt\x1fd0g中文") == " ab cd end cat dog中文 "
+    assert folded("$h1p…\n(@t)") == " ship at "
