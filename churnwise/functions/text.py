@@ -13,12 +13,3 @@ _EDGE_SPACE = rf"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 def strip_unicode(col: Column) -> Column:
     """Remove surrounding white space of any kind: tabs, newlines, no-break and other Unicode spaces."""
     return F.regexp_replace(col, _EDGE_SPACE, "")
-
-
-def null_or_blank(col: Column) -> Column:
-    return col.isNull() | (strip_unicode(col) == "")
-
-
-def empty_to(col: Column, default: str) -> Column:
-    """``default`` when the text is null or empty."""
-    return F.when(col.isNull() | (col == ""), F.lit(default)).otherwise(col)

@@ -29,15 +29,6 @@ def whole_days(start: Column, end: Column) -> Column:
     return whole_periods(start, end, SECONDS_PER_DAY)
 
 
-def whole_weeks(start: Column, end: Column) -> Column:
-    return whole_periods(start, end, SECONDS_PER_WEEK)
-
-
-def minus_seconds(ts: Column, seconds: int) -> Column:
-    """An instant ``seconds`` before ``ts``, exact to the microsecond."""
-    return F.timestamp_micros(F.unix_micros(ts) - F.lit(seconds * MICROS_PER_SECOND))
-
-
 def epoch_ms_to_timestamp(col: Column) -> Column:
     """UTC instant from epoch milliseconds; null stays null."""
     return F.timestamp_millis(col)

@@ -22,12 +22,6 @@ def distinct_events(app_events: DataFrame) -> DataFrame:
     return app_events.distinct()
 
 
-def store_events(app_events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct events whose user_id is a known account (events of unknown accounts are dropped)."""
-    known = accounts.select(F.col("id").alias("user_id")).distinct()
-    return distinct_events(app_events).join(known, "user_id", "left_semi")
-
-
 def known_account_grain(per_user: DataFrame, accounts: DataFrame, extra_cols=()) -> DataFrame:
     """Restrict a per-account aggregate to known accounts, adding account columns.
 

@@ -119,11 +119,6 @@ def critical_users(scores: DataFrame) -> DataFrame:
     )
 
 
-def by_score_desc(df: DataFrame) -> DataFrame:
-    """Display order for score lists: score descending, then user id."""
-    return df.orderBy(F.desc("risk_score"), F.asc("user_id"))
-
-
 def apply_feedback(scores: DataFrame, feedback: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Append customer-success actions to each user's latest score.
 
@@ -380,8 +375,6 @@ SELECT request_id, user_id,
 FROM c
 """
 
-TIER_BAND_BOUNDS = "critical 5-10%, high 15-20%, medium 30-40%"
-
 RULE_EXPLANATION_SQL = """
 WITH last AS (SELECT e.user_id, max(e.occurred_at) AS last_at FROM app_events e JOIN accounts a ON a.id = e.user_id GROUP BY 1),
 nowv AS (SELECT max(last_at) AS now FROM last)

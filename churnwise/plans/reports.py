@@ -52,24 +52,24 @@ def run_point_in_time_training_features(spark: SparkSession, data_dir: str, obs=
 
 def run_recency_days(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:
     """Whole days from each user's last cleaned event to the observation time."""
-    return run_training_features(spark, data_dir, obs).select("userId", F.col("days_since_last_activity").alias("days"))
+    return FT.training_features(Tables(spark, data_dir).listen_log, obs).select("userId", F.col("days_since_last_activity").alias("days"))
 
 
 def run_recent_session_count(spark: SparkSession, data_dir: str, obs=None) -> DataFrame:
     """Distinct session ids per user in the 30 days up to the observation time."""
-    return run_training_features(spark, data_dir, obs).select("userId", F.col("session_count_30d").alias("sessions"))
+    return FT.training_features(Tables(spark, data_dir).listen_log, obs).select("userId", F.col("session_count_30d").alias("sessions"))
 
 
 def run_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time song, thumbs-up, thumbs-down and playlist counts per user."""
-    return run_training_features(spark, data_dir).select(
+    return FT.training_features(Tables(spark, data_dir).listen_log).select(
         "userId", "songs_played_total", "thumbs_up_count", "thumbs_down_count", "add_to_playlist_count"
     )
 
 
 def run_avg_session_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session length in minutes per user."""
-    return run_training_features(spark, data_dir).select("userId", F.col("avg_session_duration_min").alias("minutes"))
+    return FT.training_features(Tables(spark, data_dir).listen_log).select("userId", F.col("avg_session_duration_min").alias("minutes"))
 
 
 def latest_level(log: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def indicator_report(t: Tables, provider=None) -> DataFrame:
     nested with ``collect_list`` into one row and written as JSON.
     """
     clean = C.clean_event_log(t.listen_log)
-    feats = FT.training_features(clean)
+    feats = training_table(t)
     summary = C.dataset_summary(clean).withColumn("churn_rate_users", F.round("churn_rate_users", 4))
     stats = P.feature_statistics(feats)
     pct = P.churn_by_percentile(feats).select(

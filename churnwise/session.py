@@ -6,7 +6,6 @@ computed in the session time zone, so jobs pin it to UTC.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,12 +67,3 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     checkpoint_root(spark)
     root = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
     return f"{root}/churnwise/{purpose}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

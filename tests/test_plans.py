@@ -7,6 +7,7 @@ import pytest
 from churnwise.operators import cohorts as CO
 from churnwise.operators import features as FT
 from churnwise.operators import trees as TR
+from churnwise.plans import reports as R
 from churnwise.plans.common import Tables
 
 
@@ -53,3 +54,8 @@ def test_scoring_and_shap_are_arrow_batched(tables):
 def test_point_in_time_cut_reaches_the_scan(tables):
     plan = _plan(FT.training_features(tables.listen_log, "2025-04-01 00:00:00", point_in_time=True))
     assert "LessThanOrEqual(ts" in plan
+
+
+def test_indicator_report_reads_the_raw_log_for_the_summary_alone(tables):
+    plan = _plan(R.indicator_report(tables).drop("generated_at"))
+    assert 0 < plan.count("listen_log.parquet") <= 8
