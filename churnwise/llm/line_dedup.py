@@ -1,9 +1,14 @@
-"""Line de-duplication that also finds lines edited in one word.
+"""Line de-duplication that also finds lines with edited words; longer lines may have more of them.
 
-Each line emits its deletion neighbourhood: a hashed key for the line itself and for the
-line without each of its words. Two lines one edit apart share a key, so a grouping by key
-finds the earliest neighbour without comparing pairs; the edit distance is then verified on
-the words. Lines whose halves are all unique cannot have a neighbour and emit nothing.
+Lines that may differ in one word emit their deletion neighbourhood: a hashed key for the
+line itself and for the line without each of its words. Two lines one edit apart share a
+key, so a grouping by key finds the earliest neighbour without comparing pairs. Lines whose
+halves are all unique cannot have a neighbour and emit nothing.
+
+Longer lines would have too many such variants. ``k`` edits cannot touch all of ``k + 1``
+runs of words that lie apart, so these lines emit their rarest runs and meet where they
+share one: first with the earliest line that has it, then, if that is no neighbour, with
+all others. The edit distance is always verified on the words.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StringType
@@ -21,10 +26,12 @@ from pyspark.sql.types import StringType
 from churnwise.llm.columnar import RollingHash, as_bytes, batches_of, mixed, rows_of, stored, texts
 from churnwise.llm.window_dedup import word_hashes
 
-LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("whole", pa.int64()), ("halves", pa.list_(pa.int64()))])
+LINES = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("whole", pa.int64()), ("size", pa.int32()), ("parts", pa.list_(pa.int64()))])
 VARIANTS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("longer", pa.bool_()), ("key", pa.int64())])
 #: Words whose lines are hashed together.
 GATHERED = 100_000
+#: Most words in a run that longer lines meet by.
+RUN = 3
 WORDS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.binary())])
 
 
@@ -52,6 +59,40 @@ def half_keys(rolling: RollingHash, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.stack(keys, 1)
 
 
+def rare_runs(rolling: RollingHash, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(line, key): runs of words such that lines within the edits of the shorter one share a key.
+
+    All lines take their runs in one order, until those taken hold one more than the line's
+    edits that do not overlap. One of these is unharmed in the other line, which takes it
+    too or has taken another shared one before. Runs with many letters come first: they are
+    rare, so few lines meet by chance.
+    """
+    run = min(RUN, 2 * per_edit // 3)
+    counts = ends - starts - run + 1
+    line, first = np.repeat(np.arange(len(starts)), counts), np.cumsum(counts) - counts
+    place = np.arange(len(line)) - first[line]
+    at = starts[line] + place
+    keys = _salted(rolling.spans(at, at + run), 4)
+    size = np.concatenate([[0], np.cumsum(letters)])
+    rank = (np.uint64(255) - np.minimum(size[at + run] - size[at], 255).astype(np.uint64) << np.uint64(56)) | (keys.view(np.uint64) >> np.uint64(8))
+    order = np.lexsort((rank, line))
+    places, taken = place[order].tolist(), []
+    for begin, count, edits in zip(first.tolist(), counts.tolist(), ((ends - starts) // per_edit).tolist()):
+        touched, apart, i = bytearray(count + 2 * run), 0, begin
+        while apart <= edits and i < begin + count:
+            if not touched[places[i] + run]:
+                apart += 1
+                touched[places[i] + 1:places[i] + 2 * run] = b"\1" * (2 * run - 1)
+            i += 1
+        taken.append(i - begin)
+    used = order[np.arange(len(line)) - first[line] < np.array(taken, np.int64)[line]]
+    line, keys = line[used], keys[used]
+    # A run that a line has twice stands beside itself here.
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (keys[1:] != keys[:-1])
+    return line[new], keys[new]
+
+
 def variant_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(longer, key): the deletion neighbourhood of a line.
 
@@ -64,14 +105,25 @@ def variant_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat([False, True, False], [n, n, 1]), np.concatenate(keys)
 
 
-def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
-    """Whether one inserted, deleted or replaced word at most turns one line into the other."""
-    if abs(len(a) - len(b)) > 1:
-        return False
-    same = 0
-    while same < min(len(a), len(b)) and a[same] == b[same]:
-        same += 1
-    return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
+def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
+    """Whether ``most`` inserted, deleted or replaced words at most turn one line into the other."""
+    goal = len(b) - len(a)
+    # For each shift between the lines, how far into `a` the edits so far can match.
+    reach = {0: 0} if abs(goal) <= most else {}
+    for edits in range(most + 1):
+        for shift, i in reach.items():
+            while i < len(a) and i + shift < len(b) and a[i] == b[i + shift]:
+                i += 1
+            reach[shift] = i
+        if reach.get(goal) == len(a):
+            return True
+        wider: dict[int, int] = {}
+        for shift, i in reach.items():
+            for to, j in ((shift, i + 1), (shift - 1, i + 1), (shift + 1, i)):
+                if j <= len(a) and j + to <= len(b) and abs(goal - to) < most - edits:
+                    wider[to] = max(j, wider.get(to, 0))
+        reach = wider
+    return False
 
 
 def _each_line(docs: DataFrame, schema: pa.Schema, rows) -> DataFrame:
@@ -82,18 +134,23 @@ def _each_line(docs: DataFrame, schema: pa.Schema, rows) -> DataFrame:
     return docs.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _keys_of(least: int):
+def _keys_of(least: int, per_edit: int):
     """Keys of all lines, computed for many documents at once."""
 
     def keyed(lines: list[tuple[int, int, int]], words: list[bytes]) -> pa.RecordBatch:
         docs, numbers, sizes = (np.array(c, np.int64) for c in zip(*lines))
         rolling, ends = RollingHash(word_hashes(words)), np.cumsum(sizes)
-        starts, long = ends - sizes, sizes >= least
-        halves = half_keys(rolling, starts[long], ends[long]).reshape(-1)
-        offsets = np.concatenate([[0], np.cumsum(np.where(long, 4, 0))]).astype(np.int32)
+        starts = ends - sizes
+        # A line of 2 * per_edit words may have a neighbour of either kind.
+        short, long = np.flatnonzero((sizes >= least) & (sizes <= 2 * per_edit)), np.flatnonzero(sizes >= max(least, 2 * per_edit))
+        line, runs = rare_runs(rolling, np.fromiter(map(len, words), np.int64, len(words)), starts[long], ends[long], per_edit)
+        owners = np.concatenate([np.repeat(short, 4), long[line]])
+        # The last bit tells runs (1) from halves (0).
+        parts = np.concatenate([half_keys(rolling, starts[short], ends[short]).reshape(-1) & ~1, runs | 1])[np.argsort(owners, kind="stable")]
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(sizes)))]).astype(np.int32)
         return pa.RecordBatch.from_arrays([
-            pa.array(docs), pa.array(numbers.astype(np.int32)), pa.array(_salted(rolling.spans(starts, ends), sizes)),
-            pa.ListArray.from_arrays(pa.array(offsets), pa.array(halves)),
+            pa.array(docs), pa.array(numbers.astype(np.int32)), pa.array(_salted(rolling.spans(starts, ends), sizes)), pa.array(sizes.astype(np.int32)),
+            pa.ListArray.from_arrays(pa.array(offsets), pa.array(parts)),
         ], schema=LINES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,41 +169,52 @@ def _keys_of(least: int):
     return run
 
 
-def _variants(doc_id: int, lines: list[bytes], wanted: list[int]) -> Iterator[tuple]:
-    for i in wanted:
-        for longer, key in zip(*(k.tolist() for k in variant_keys(word_hashes(lines[i].split())))):
-            yield doc_id, i, longer, key
-
-
 def _words(doc_id: int, lines: list[bytes], wanted: list[int]) -> Iterator[tuple]:
     return ((doc_id, i, b" ".join(lines[i].split())) for i in wanted)
 
 
-def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """(doc_id, line): distinct lines with an earlier line one edit away."""
+def _near_lines(docs: DataFrame, lines: DataFrame, per_edit: int) -> DataFrame:
+    """(doc_id, line): distinct lines with an earlier line that the edits allowed turn into them."""
     place = F.struct("doc_id", "line")
-    distinct = stored(lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "halves")).alias("first")).select("first.*"), "distinct-lines")
-    halves = distinct.select("doc_id", "line", F.explode("halves").alias("key"))
-    shared = halves.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    open_ = halves.join(shared, "key", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
-    placed = as_bytes(docs).repartition("doc_id")
-    variants = _each_line(placed.join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "wanted"), VARIANTS, _variants)
-    variants = stored(variants, "line-variants")
+    distinct = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line", "size", "parts")).alias("first")).select("first.*")
+    same = Window.partitionBy("key")
+    parts = distinct.select("doc_id", "line", "size", F.explode("parts").alias("key"))
+    met = parts.select("*", F.min(place).over(same).alias("first"), F.count("*").over(same).alias("n"))
+    shared = stored(met.where("n > 1").drop("n"), "shared-parts")
+    open_ = shared.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    placed = as_bytes(docs).repartition("doc_id").join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "wanted")
+    words = stored(_each_line(placed, WORDS, _words), "line-words")
+
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = ((d, i, line.split()) for d, i, line in rows_of(batches))
+        keyed = ((d, i, variant_keys(word_hashes(own))) for d, i, own in split if len(own) <= 2 * per_edit)
+        return batches_of(((d, i, longer, key) for d, i, keys in keyed for longer, key in zip(*(k.tolist() for k in keys))), VARIANTS)
+
+    variants = stored(words.mapInArrow(vary, from_arrow_schema(VARIANTS)), "line-variants")
     # The earliest line of each kind: a longer line pairs with shorter ones, lines of one length with each other.
     earliest = variants.groupBy("key").agg(
         F.min(F.when(~F.col("longer"), place)).alias("plain"), F.min(F.when(F.col("longer"), place)).alias("long"), F.count("*").alias("n")
     ).where("n > 1")
     met = variants.join(earliest, "key").select(place.alias("own"), F.explode(F.array(F.col("plain"), F.when(~F.col("longer"), F.col("long")))).alias("other"))
-    pairs = stored(met.where("other < own").distinct(), "line-pairs")
-    named = pairs.select(F.explode(F.array("own", "other")).alias("at")).groupBy("at.doc_id").agg(F.collect_set("at.line").alias("wanted"))
-    words = stored(_each_line(placed.join(named.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "wanted"), WORDS, _words), "line-words")
     side = lambda name: words.select(place.alias(name), F.col("words").alias(f"{name}_words"))
-    both = pairs.join(side("own"), "own").join(side("other"), "other").select("own.doc_id", "own.line", "own_words", "other_words")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return batches_of(((d, i) for d, i, a, b in rows_of(batches) if within_one_edit(a.split(), b.split())), pa.schema([("doc_id", pa.int64()), ("line", pa.int32())]))
+        split = ((d, i, a.split(), b.split()) for d, i, a, b in rows_of(batches))
+        near = ((d, i) for d, i, a, b in split if within_edits(a, b, max(1, min(len(a), len(b)) // per_edit)))
+        return batches_of(near, pa.schema([("doc_id", pa.int64()), ("line", pa.int32())]))
+
+    def verified(pairs: DataFrame, purpose: str) -> DataFrame:
+        pairs = stored(pairs.where("other < own").distinct(), f"{purpose}-pairs")
+        both = pairs.join(side("own"), "own").join(side("other"), "other").select("own.doc_id", "own.line", "own_words", "other_words")
+        return stored(both.mapInArrow(verify, "doc_id long, line int").distinct(), purpose)
 
-    return both.mapInArrow(verify, "doc_id long, line int").distinct()
+    runs = shared.where(F.col("key").bitwiseAND(F.lit(1)) == 1).select("key", place.alias("own"), "first", "size")
+    near = verified(met.unionByName(runs.select("own", F.col("first").alias("other"))), "near-first")
+    left = runs.where("first < own").join(near.select(place.alias("own")), "own", "left_anti")
+    others = runs.where("first < own").select("key", F.col("own").alias("other"), F.col("size").alias("other_size"))
+    # Each edit changes the number of words by one at most.
+    alike = F.abs(F.col("size") - F.col("other_size")) * per_edit <= F.least("size", "other_size")
+    return near.unionByName(verified(left.join(others, "key").where(alike & (F.col("other") < F.col("own"))).select("own", "other"), "near-others"))
 
 
 @F.pandas_udf(StringType())
@@ -158,28 +226,30 @@ def _without(texts: pd.Series, gone: pd.Series) -> pd.Series:
     return pd.Series([text if lines is None else cut(text, lines) for text, lines in zip(texts, gone)], dtype=object)
 
 
-def repeated_lines(docs: DataFrame, least: int = 8) -> DataFrame:
-    """(doc_id, removed_lines): lines (from 0) that repeat an earlier line, exactly or up to one word.
+def repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10) -> DataFrame:
+    """(doc_id, removed_lines): lines (from 0) that repeat an earlier line, exactly or up to a few words.
 
     "Earlier" is by ``doc_id``, then by place. White space between words does not count and
-    blank lines never repeat. One inserted, deleted or replaced word is allowed where both
-    lines have ``least`` words or more; shorter lines must agree in full. Every line is
-    judged on the input, so the earliest of a chain of edits stays.
+    blank lines never repeat. One word may be inserted, deleted or replaced for every
+    ``per_edit`` words (3 or more) of the shorter line, and one in any case where both lines
+    have ``least`` words or more. Lines below that must agree in full: with a word changed,
+    too little is left to call them the same. Every line is judged on the input, so the
+    earliest of a chain of edits stays.
     """
     docs = texts(docs)
-    lines = stored(as_bytes(docs).mapInArrow(_keys_of(least), from_arrow_schema(LINES)), "lines")
+    lines = stored(as_bytes(docs).mapInArrow(_keys_of(least, per_edit), from_arrow_schema(LINES)), "lines")
     first = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("whole", "first")
     exact = lines.join(first, "whole").where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
     # A line that repeats an edited line exactly is in `exact` already.
-    gone = exact.unionByName(_near_lines(docs, lines))
+    gone = exact.unionByName(_near_lines(docs, lines, per_edit))
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
-def remove_repeated_lines(docs: DataFrame, least: int = 8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10) -> DataFrame:
     """The input with repeated lines (see ``repeated_lines``) cut from ``text``; other columns stay.
 
     Adds ``removed_lines`` (null where nothing was removed). A null text becomes empty.
     """
-    found = repeated_lines(docs, least).withColumnRenamed("doc_id", "_doc").hint("shuffle_hash")
+    found = repeated_lines(docs, least, per_edit).withColumnRenamed("doc_id", "_doc").hint("shuffle_hash")
     rows = docs.drop("removed_lines").join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
     return rows.withColumn("text", _without(F.coalesce("text", F.lit("")), F.col("removed_lines")))

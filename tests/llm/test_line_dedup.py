@@ -1,6 +1,6 @@
 import random
 
-from churnwise.llm.line_dedup import remove_repeated_lines, within_one_edit
+from churnwise.llm.line_dedup import remove_repeated_lines, within_edits
 
 
 def distance(a, b):
@@ -12,13 +12,13 @@ def distance(a, b):
     return row[-1]
 
 
-def brute(docs, least):
+def brute(docs, least, per_edit=10):
     seen, out = [], {}
     for i, text in sorted(docs):
         kept = []
         for line in (text or "").split("\n"):
             words = line.split()
-            near = lambda other: words == other or min(len(words), len(other)) >= least and distance(words, other) <= 1
+            near = lambda other: words == other or min(len(words), len(other)) >= least and distance(words, other) <= max(1, min(len(words), len(other)) // per_edit)
             if not words or not any(map(near, seen)):
                 kept.append(line)
             if words:
@@ -27,11 +27,12 @@ def brute(docs, least):
     return out
 
 
-def test_one_edit():
+def test_edits():
     rng = random.Random(1)
     for _ in range(3000):
         a, b = ([rng.choice("ab") for _ in range(rng.randrange(0, 6))] for _ in "ab")
-        assert within_one_edit(a, b) == (distance(a, b) <= 1), (a, b)
+        for most in range(5):
+            assert within_edits(a, b, most) == (distance(a, b) <= most), (a, b, most)
 
 
 def test_matches_a_direct_search(spark):
@@ -52,5 +53,29 @@ def test_matches_a_direct_search(spark):
     assert all(r.line == "x" for r in rows)
 
 
+def test_longer_lines_may_have_more_edits(spark):
+    rng = random.Random(4)
+    names = [f"{c}{'x' * (i % 5)}" for i, c in enumerate("abcdefghijklmnopqrst")]
+    base = [[rng.choice(names) for _ in range(rng.randrange(5, 45))] for _ in range(12)]
+
+    def line():
+        words = list(rng.choice(base))
+        for _ in range(rng.randrange(len(words) // 6 + 2)):
+            at = rng.randrange(len(words) + 1)
+            words[at:at + rng.randrange(2)] = rng.choice([[], ["z"], [rng.choice(names)]])
+        return " ".join(words)
+
+    docs = [(i, "\n".join(line() for _ in range(4))) for i in range(50)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    for per_edit in (10, 5):
+        got = {r.doc_id: r.text for r in remove_repeated_lines(frame, per_edit=per_edit).collect()}
+        assert got == brute(docs, 4, per_edit)
+
+
+def test_short_lines_may_have_an_edit(spark):
+    frame = spark.createDataFrame([(1, "read more about this\nread on"), (2, "read more about that\nread in")], "doc_id long, text string")
+    assert [r.text for r in remove_repeated_lines(frame).orderBy("doc_id").collect()] == ["read more about this\nread on", "read in"]
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
