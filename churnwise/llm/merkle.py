@@ -1,6 +1,8 @@
 """Document fingerprints as Merkle trees, built from Spark's own functions.
 
-A text is cut into sections (at blank lines), paragraphs (at line ends) and clauses.
+A text is cut into sections (at blank lines), paragraphs (at line ends) and clauses (at
+punctuation and after certain letters, so that text of any script, without punctuation or
+spaces, has them too).
 Every clause has a digest; each node above digests its children. Equal roots mean equal
 texts; where roots differ, the digests below show which branches changed.
 
@@ -20,7 +22,8 @@ from churnwise.llm.columnar import texts
 # Cuts keep every character: the pieces joined again are the text.
 SECTIONS = r"(?<=\n\n)"
 PARAGRAPHS = r"(?<=\n)"
-CLAUSES = r"(?<=[.!?,;:|][ \t])"
+# They see UTF-8 bytes as characters: the bytes above 7F end every sixteenth letter of any script.
+CLAUSES = "(?<=[.!?,;:|][ \t])|(?<=[dm\x80\x90\xa0\xb0])"
 
 #: Hexadecimal digits of a clause digest in the fingerprint; nodes above use all 16.
 DIGITS = 8
@@ -37,7 +40,7 @@ def _digest(x: Column) -> Column:
 def tree(text: Column) -> Column:
     """Clause digests by section and paragraph."""
     clauses = lambda p: F.transform(F.split(p, CLAUSES), _digest)
-    return F.transform(F.split(text, SECTIONS), lambda s: F.transform(F.split(s, PARAGRAPHS), clauses))
+    return F.transform(F.split(F.decode(text.cast("binary"), "ISO-8859-1"), SECTIONS), lambda s: F.transform(F.split(s, PARAGRAPHS), clauses))
 
 
 def fingerprint(digests: Column) -> Column:

@@ -22,6 +22,16 @@ def test_fingerprints_tell_edits(spark):
     assert got[1]["at"] == [3]
 
 
+def test_text_without_punctuation_keeps_its_unchanged_half(spark):
+    plain = "words and more words from someone who did not mark any end of them "
+    code = "function(a){return a.id+modes[a.kind]}"
+    han = "".join(map(chr, range(0x4E00, 0x4E80)))
+    rows = [(t * 2, t + "QXZ" * 20) for t in (plain, code, han)]
+    a, b = (merkle.fingerprint(merkle.tree(F.col(c))) for c in "ab")
+    got = spark.createDataFrame(rows, "a string, b string").select(merkle.likeness(a, b).alias("near")).collect()
+    assert all(0.3 < r.near < 1 for r in got)
+
+
 def test_one_document_and_none(spark):
     one = spark.createDataFrame([(5, "a")], "doc_id long, text string")
     assert [(r.text, r.next_text) for r in merkle.with_next(one).collect()] == [("a", "a")]
