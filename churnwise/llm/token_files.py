@@ -67,11 +67,13 @@ class Encoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian 32-bit integers."""
-        if not self.by_word or NOT_LATIN.search(text):
+        lower = text.lower()
+        # Some Latin capitals have small letters that are not among LETTERS.
+        if not self.by_word or NOT_LATIN.search(text) or NOT_LATIN.search(lower):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.words) > WORDS_HELD:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, LATIN_SPLIT.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, LATIN_SPLIT.findall(lower)))
 
 
 class _Words(dict):

@@ -24,6 +24,14 @@ def test_words_give_the_ids_of_whole_texts(spark, small_dir, vocabulary):
         assert list(memoryview(encode(text)).cast("I")) == ids, text[:80]
 
 
+def test_every_character_gives_the_ids_of_whole_texts(vocabulary):
+    encode = Encoder(vocabulary)
+    for c in map(chr, range(0x300)):
+        for text in (c, f"a{c}b", f"{c}liyev 1{c} {c}"):
+            ids = encode.tokenizer.encode(text, add_special_tokens=False).ids
+            assert list(memoryview(encode(text)).cast("I")) == ids, (hex(ord(c)), text)
+
+
 def test_round_trip(spark, vocabulary, tmp_path):
     docs = [(7 * i % 12, t, 1) for i, t in enumerate(TEXTS)]
     frame = spark.createDataFrame([*docs, docs[3], (None, "x", 1)], "doc_id long, text string, n_tokens int").repartition(4)
