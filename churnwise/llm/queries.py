@@ -12,6 +12,7 @@ from churnwise.llm.merkle import fingerprint, likeness, tree, with_next
 from churnwise.llm.mixing import mix_sources
 from churnwise.llm.neighbours import nearest
 from churnwise.llm.packing import pack_batches
+from churnwise.llm.sharding import shard_index
 from churnwise.llm.simhash import near_duplicates
 from churnwise.llm.suffix_dedup import remove_repeated_strings
 from churnwise.llm.token_files import token_index, write_token_files
@@ -94,3 +95,9 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = learn_lexicon(docs, read(spark, data_dir, "labels").where(~held_out()))
     scored = toxicity(docs, lexicon)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def run_shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shuffled shards that hold equally many rows, read back from the written files."""
+    placed = shard_index(read(spark, data_dir, "documents"), 16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
