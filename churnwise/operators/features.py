@@ -74,16 +74,14 @@ def latest_row_key(df: DataFrame) -> F.Column:
     return F.unix_micros("ts").cast("decimal(38,0)") * F.expr("CAST('10000000000000000000' AS DECIMAL(38,0))") + arrival.cast("decimal(38,0)")
 
 
-def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
-    """Per-user training aggregates, in two levels: (user, session) then user.
+def session_totals(complete: DataFrame, *keys: str) -> DataFrame:
+    """Page counts, first and last instant and the latest level per (userId, sessionId) and further ``keys``.
 
-    The first level is keyed by (userId, sessionId) so a heavy user's sessions
-    spread over many tasks; the second combines session rows per user.
+    A heavy user's sessions spread over many tasks here, before anything is summed per user.
     """
-    cutoff = F.unix_micros(obs) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND)
     # The paid flag rides in the lowest digit of the latest-row key: max(2 * key + paid).
     flagged = latest_row_key(complete) * F.lit(2).cast("decimal(38,0)") + paid_flag(F.col("level")).cast("decimal(38,0)")
-    sessions = complete.groupBy("userId", "sessionId").agg(
+    return complete.groupBy(*keys, "userId", "sessionId").agg(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count_if(F.col("page") == SONG_PAGE).alias("songs"),
@@ -92,10 +90,15 @@ def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
         F.count_if(F.col("page") == PLAYLIST_PAGE).alias("adds"),
         F.max(flagged).alias("last_flagged"),
     )
+
+
+def user_activity(sessions: DataFrame, obs: F.Column, *keys: str) -> DataFrame:
+    """Training aggregates per userId and ``keys`` at the instant ``obs``, from session totals."""
+    cutoff = F.unix_micros(obs) - F.lit(LOOKBACK_SECONDS * MICROS_PER_SECOND)
     # Spans are summed as exact integer milliseconds and divided once, so the mean does
     # not depend on the order in which partial sums meet.
     span_ms = F.unix_millis("last_ts") - F.unix_millis("first_ts")
-    return sessions.groupBy("userId").agg(
+    return sessions.groupBy(*keys, "userId").agg(
         F.max("last_ts").alias("last_ts"),
         F.count_if(F.unix_micros("last_ts") >= cutoff).cast("double").alias("session_count_30d"),
         F.sum("songs").cast("double").alias("songs_played_total"),
@@ -107,6 +110,11 @@ def user_activity(complete: DataFrame, obs: F.Column) -> DataFrame:
     )
 
 
+def idle_days(obs: F.Column, last: F.Column) -> F.Column:
+    """Whole days from the last activity to ``obs``; negative for later activity."""
+    return F.floor((F.unix_micros(obs) - F.unix_micros(last)) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("double")
+
+
 def paid_flag(level: F.Column) -> F.Column:
     """1.0 when the level lower-cased is exactly 'paid' (no trimming), else 0.0."""
     return F.when(F.lower(level) == PAID_LEVEL, 1.0).otherwise(0.0)
@@ -135,11 +143,10 @@ def training_features(log: DataFrame, obs=None, point_in_time: bool = False) ->
         if "churn" in history.columns
         else label_churn(history)
     )
-    act = user_activity(rows, obs_col)
-    days = F.floor((F.unix_micros(obs_col) - F.unix_micros("last_ts")) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
+    act = user_activity(session_totals(rows), obs_col)
     return act.join(labels, "userId", "inner").select(
         "userId",
-        days.cast("double").alias("days_since_last_activity"),
+        idle_days(obs_col, F.col("last_ts")).alias("days_since_last_activity"),
         *FEATURE_NAMES[1:],
         "churn",
     )
@@ -173,15 +180,17 @@ def event_flags(app_events: DataFrame) -> DataFrame:
     )
 
 
-def live_event_counts(app_events: DataFrame) -> DataFrame:
+def live_event_counts(app_events: DataFrame, landed_once: bool = False) -> DataFrame:
     """(user_id, four counters, first/last event time, event count) over distinct event ids.
 
+    With ``landed_once`` every row is an event of its own and needs no id.
+
     Two partial aggregations: (user, event id) collapses repeated landings, then
     per user. Accounts are not joined here; callers restrict to known accounts at
     account grain.
     """
     flags = event_flags(app_events)
-    distinct = flags.groupBy("user_id", "id").agg(
+    distinct = flags if landed_once else flags.groupBy("user_id", "id").agg(
         F.max("occurred_at").alias("occurred_at"),
         *[F.max(c).alias(c) for c in ("is_feature", "is_positive", "is_negative", "is_playlist")],
     )
@@ -244,16 +253,17 @@ def plan_flag(plan: F.Column) -> F.Column:
 
 
 def live_features(
-    app_events: DataFrame, accounts: DataFrame, now=None, use_plan: bool = True, keep_activity: bool = False
+    app_events: DataFrame, accounts: DataFrame, now=None, use_plan: bool = True, keep_activity: bool = False,
+    landed_once: bool = False,
 ) -> DataFrame:
     """(user_id, eight features) for every known account with events, at instant ``now``.
 
     ``now`` defaults to the latest store event. With ``use_plan=False`` every
     account is scored as free (subscription_level 0), as the backfill does.
     ``keep_activity`` adds ``last_event_at`` and ``plan_type`` for callers that
-    explain scores.
+    explain scores. ``landed_once`` says that no event repeats.
     """
-    counts = known_account_grain(live_event_counts(app_events), accounts, extra_cols=("plan_type",))
+    counts = known_account_grain(live_event_counts(app_events, landed_once), accounts, extra_cols=("plan_type",))
     now_col = _as_ts(now) if now is not None else default_now(app_events, accounts)
     sessions = session_counts(app_events, now_col)
     recency = F.greatest(F.lit(0), whole_days(F.col("last_event_at"), now_col))

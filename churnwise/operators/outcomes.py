@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,17 +22,22 @@ def weekly_active_accounts(accounts: DataFrame, events: DataFrame) -> DataFrame:
     return known.groupBy("week_start", "plan_type").agg(F.count("*").alias("active_accounts"))
 
 
+def churn_by_score(scores: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """(model_version, risk_score, n, churned): each version's latest scores, and how many accounts cancelled after them."""
+    newest = Window.partitionBy("model_version", "user_id").orderBy(F.desc("scored_at"), "id")
+    latest = scores.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1 AND risk_score BETWEEN 0 AND 100")
+    last = cancellations.groupBy("user_id").agg(F.max("cancelled_at").alias("cancelled_at"))
+    return latest.join(last, "user_id", "left").groupBy("model_version", "risk_score").agg(
+        F.count("*").alias("n"), F.count_if(F.col("cancelled_at") > F.col("scored_at")).alias("churned"))
+
+
 def score_calibration(scores: DataFrame, cancellations: DataFrame) -> DataFrame:
     """(model_version, decile, accounts, mean_predicted, churned, churn_rate) of each version's latest scores.
 
     A prediction churned if its account cancelled after it. Scores are whole numbers, so a
     histogram of 101 values gives every rank: equal scores share a decile.
     """
-    newest = Window.partitionBy("model_version", "user_id").orderBy(F.desc("scored_at"), "id")
-    latest = scores.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1 AND risk_score BETWEEN 0 AND 100")
-    last = cancellations.groupBy("user_id").agg(F.max("cancelled_at").alias("cancelled_at"))
-    histogram = latest.join(last, "user_id", "left").groupBy("model_version", "risk_score").agg(
-        F.count("*").alias("n"), F.count_if(F.col("cancelled_at") > F.col("scored_at")).alias("churned"))
+    histogram = churn_by_score(scores, cancellations)
     version = Window.partitionBy("model_version")
     below = F.coalesce(F.sum("n").over(version.orderBy("risk_score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = histogram.withColumn("decile", (1 + F.floor(10 * below / F.sum("n").over(version))).cast("int"))
@@ -40,6 +46,34 @@ def score_calibration(scores: DataFrame, cancellations: DataFrame) -> DataFrame:
         F.sum("churned").alias("churned"), (F.sum("churned") / F.sum("n")).alias("churn_rate"))
 
 
+def rising_curve(points: list[tuple[int, int, int]]) -> list[tuple[int, float]]:
+    """(score, probability): the non-decreasing fit to (score, observations, churned) with the least squares.
+
+    Neighbours out of order are pooled until none are (isotonic regression).
+    """
+    pools: list[list] = []
+    for score, n, churned in sorted(points):
+        pools.append([[score], n, churned])
+        while len(pools) > 1 and pools[-2][2] * pools[-1][1] > pools[-1][2] * pools[-2][1]:
+            scores, n, churned = pools.pop()
+            pools[-1] = [pools[-1][0] + scores, pools[-1][1] + n, pools[-1][2] + churned]
+    return [(score, churned / n) for scores, n, churned in pools for score in scores]
+
+
+def recalibrate(scored: DataFrame, scores: DataFrame, cancellations: DataFrame, version: str) -> DataFrame:
+    """(user_id, risk_score, calibrated_probability): how likely an account with such a score was to cancel.
+
+    The curve is fitted to a version's earlier ``scores`` and what followed them. Between
+    observed scores it is linear, outside them constant; without observations it is null.
+    """
+    # Scores are whole numbers from 0 to 100, so the history comes down to 101 rows.
+    seen = churn_by_score(scores.where(F.col("model_version") == version), cancellations).collect()
+    curve = rising_curve([(r["risk_score"], r["n"], r["churned"]) for r in seen])
+    chances = np.interp(range(101), *zip(*curve)).tolist() if curve else [None] * 101
+    chance = F.get(F.array(*[F.lit(c).cast("double") for c in chances]), F.col("risk_score"))
+    return scored.select("user_id", "risk_score", chance.alias("calibrated_probability"))
+
+
 def risk_threshold_crossings(accounts: DataFrame, scores: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """(id, user_id, plan_type, previous_score, risk_score, scored_at): scores of paying accounts that rose to the threshold."""
     paying = accounts.where(plan_flag(F.col("plan_type")) == 1).select(F.col("id").alias("user_id"), "plan_type")

@@ -1,7 +1,7 @@
 """Model training and evaluation on the per-user training matrix.
 
-Splitting, scaling, weighting and evaluation are DataFrame operations; the fit is
-MLlib's gradient-boosted trees, exported to the same node table the scorer reads.
+Splitting, scaling, weighting and evaluation are DataFrame operations; ``boosting`` fits
+the trees.
 Ranks (for the split and for AUC) use the range-bucketed running totals of
 ``ranking`` instead of a window over a whole class or a whole score column.
 """

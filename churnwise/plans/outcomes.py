@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import outcomes as O
+from churnwise.operators.trees import MODEL_VERSION
 from churnwise.plans.common import Tables
+from churnwise.plans.scoring import rescore_all
 
 
 def run_weekly_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +32,9 @@ def run_intervention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score changes and cancellations that followed each kind of customer-success action."""
     t = Tables(spark, data_dir)
     return O.intervention_outcomes(t.store("csm_feedback"), t.risk_scores, t.store("cancellations"))
+
+
+def run_recalibrate_scores(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
+    """A churn probability for every account of the nightly run, from what followed earlier scores."""
+    t = Tables(spark, data_dir)
+    return O.recalibrate(rescore_all(t, now).rows, t.risk_scores, t.store("cancellations"), MODEL_VERSION)

@@ -1,9 +1,8 @@
 """Offline training: features, split, scaler, weights, boosted trees, early stopping, evaluation, save.
 
-MLlib fits the trees; the fitted model is exported from the Parquet files MLlib
-itself writes into the node-table layout the scorer reads (log-odds leaves, the
-``x <= threshold`` rule, covers), so scoring, attribution and early stopping share
-one code path with the frozen model.
+Fitted trees are stored in the node-table layout the scorer reads (log-odds leaves, the
+``x <= threshold`` rule, covers), so scoring, attribution and early stopping share one code
+path with the frozen model.
 """
 
 from __future__ import annotations
@@ -11,88 +10,52 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import trees as TR
+from churnwise.operators import scores as S
 from churnwise.operators import training as TRN
+from churnwise.operators import trees as TR
+from churnwise.operators.boosting import Booster, Boosting
 from churnwise.operators.cleaning import clean_event_log
-from churnwise.operators.features import FEATURE_NAMES, training_features
+from churnwise.operators.features import FEATURE_NAMES, complete_rows, training_features
+from churnwise.operators.snapshots import churn_snapshots, training_serving_skew
 from churnwise.plans.common import Tables
+from churnwise.plans.scoring import rescore_all
 from churnwise.session import scratch_dir
-from churnwise.sources.model_store import save_model
+from churnwise.sources.model_store import load_saved_model, save_model
 from churnwise.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Boosting parameters: at most 400 rounds, depth 6, learning rate 0.1, row and feature
-# sampling 0.9, minimum child weight 2, seed 42. MLlib has no L2 leaf penalty or
-# Hessian child weight; minInstancesPerNode stands in for the latter.
-GBT_PARAMS = dict(maxIter=400, maxDepth=6, stepSize=0.1, subsamplingRate=0.9, featureSubsetStrategy="0.9",
-                  minInstancesPerNode=2, seed=TRN.SEED)
-#: Rounds of the first fit; each further fit doubles them until the patience is spent.
-FIRST_ROUNDS = 50
 TRAINED_VERSION = "trained"
+#: The version under which a retrained model goes into service.
+NEXT_VERSION = "1.1"
 
 
-def fit_boosted_trees(rows: DataFrame, params: dict | None = None, label: str = "churn"):
-    """Fit MLlib's boosted trees on the weighted train rows, for all of the rounds asked for."""
-    assembler = VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features")
-    data = assembler.transform(rows.where(F.col("split") == "train"))
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", weightCol="weight", lossType="logistic", **{**GBT_PARAMS, **(params or {})})
-    return gbt.fit(data)
+def feature_table(spark: SparkSession, scaler: dict, version: str = TRAINED_VERSION) -> DataFrame:
+    """The feature order and scaler that belong to a fitted model; its base margin is 0."""
+    return spark.createDataFrame(
+        [(version, i, n, float(scaler[n][0]), float(scaler[n][1]), 0.0) for i, n in enumerate(FEATURE_NAMES)],
+        "model_version string, feature_index int, feature_name string, mean double, scale double, base_margin double",
+    )
 
 
-def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: dict | None = None, patience: int = TRN.PATIENCE):
-    """(nodes, features, rounds): boosting that goes on until ``patience`` rounds bring no better test AUC.
+def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: Boosting = Boosting(), patience: int = TRN.PATIENCE,
+          version: str = TRAINED_VERSION, label: str = "churn", key: str = "userId"):
+    """(nodes, features, scan): boosting that goes on until ``patience`` rounds bring no better test AUC.
 
-    MLlib cannot continue a fit, but equal seeds give equal first trees. So a fit that ends
-    before the patience is spent is repeated with twice the rounds, up to ``maxIter``.
+    ``rows`` are scaled and weighted training rows, ``test`` unscaled ones. Every ``patience``
+    rounds the AUC of all rounds so far is looked at; the same fit then goes on.
     """
-    most = {**GBT_PARAMS, **(params or {})}["maxIter"]
-    rounds = min(FIRST_ROUNDS, most)
+    booster, feats = Booster(rows, FEATURE_NAMES, label, key, params), feature_table(rows.sparkSession, scaler, version)
     while True:
-        fitted = fit_boosted_trees(rows, {**(params or {}), "maxIter": rounds})
-        nodes, feats = export_mllib_trees(rows.sparkSession, fitted, scaler)
-        scan = early_stopping(TR.load_model(nodes, feats, TRAINED_VERSION), test, patience=patience)
-        best, last = scan.where("is_best").first()["round"], scan.agg(F.max("round")).first()[0]
-        if last - best >= patience or rounds >= most:
-            return nodes, feats, scan
-        rounds = min(2 * rounds, most)
-
-
-def export_mllib_trees(spark: SparkSession, model, scaler: dict, version: str = TRAINED_VERSION):
-    """(model_nodes, model_features) tables from a fitted MLlib GBT classifier.
-
-    MLlib's margin is sum(weight_t * prediction_t) and its probability uses twice
-    the margin, so leaf log-odds are 2 * weight * prediction; base margin 0.
-    """
-    path = scratch_dir(spark, "mllib-model")
-    model.write().save(path)
-    data = spark.read.parquet(f"{path}/data")
-    # Tree metadata rows are (tree id, tree params, tree weight).
-    weights = spark.read.parquet(f"{path}/treesMetadata").select(F.col("_1").alias("treeID"), F.col("_3").alias("weights"))
-    nd = F.col("nodeData")
-    is_leaf = nd["leftChild"] < 0
-    nodes = data.join(weights, "treeID").select(
-        F.lit(version).alias("model_version"),
-        F.col("treeID").cast("int").alias("tree_id"),
-        nd["id"].cast("int").alias("node_id"),
-        F.when(~is_leaf, nd["split"]["featureIndex"]).cast("int").alias("feature_index"),
-        F.when(~is_leaf, F.get(nd["split"]["leftCategoriesOrThreshold"], 0)).cast("double").alias("threshold"),
-        F.when(~is_leaf, nd["leftChild"]).cast("int").alias("left_child"),
-        F.when(~is_leaf, nd["rightChild"]).cast("int").alias("right_child"),
-        F.when(is_leaf, F.lit(2.0) * F.col("weights") * nd["prediction"]).alias("leaf_value"),
-        F.get(nd["impurityStats"], 0).cast("double").alias("cover"),
-        F.when(~is_leaf, nd["gain"]).cast("double").alias("gain"),
-    )
-    feats = spark.createDataFrame(
-        [(version, i, n, float(scaler[n][0]), float(scaler[n][1]), 0.0) for i, n in enumerate(FEATURE_NAMES)],
-        "model_version string, feature_index int, feature_name string, mean double, scale double, base_margin double",
-    )
-    return nodes, feats
+        booster.grow(min(patience, params.rounds - len(booster.trees)))
+        nodes = booster.nodes(version)
+        scan = early_stopping(TR.load_model(nodes, feats, version), test.withColumn("churn", F.col(label)), key, patience).collect()
+        best = next(r["round"] for r in scan if r["is_best"])
+        if scan[-1]["round"] - best >= patience or len(booster.trees) >= params.rounds:
+            return nodes, feats, rows.sparkSession.createDataFrame(scan, "round int, auc double, is_best boolean")
 
 
 def round_margins(model: TR.TreeModel, features: DataFrame, key: str) -> DataFrame:
@@ -134,8 +97,8 @@ class TrainingResult:
     model_dir: str
 
 
-def train_churn_model(t: Tables, params: dict | None = None, store: TableStore | None = None,
-                      model_dir: str | None = None) -> TrainingResult:
+def train_churn_model(t: Tables, params: Boosting = Boosting(), store: TableStore | None = None,
+                      model_dir: str | None = None, version: str = TRAINED_VERSION) -> TrainingResult:
     """Clean, build and persist features, split, scale, weight, fit, pick the best round, evaluate and save."""
     spark = t.spark
     store = store or TableStore(spark, scratch_dir(spark, "training"))
@@ -149,12 +112,12 @@ def train_churn_model(t: Tables, params: dict | None = None, store: TableStore |
     store.commit({"training_matrix": weighted})
     weighted = store.read("training_matrix")
     # The node table is in scaled units; score the unscaled features through its scaler.
-    nodes, model_feats, rounds = boost(weighted, split.where(F.col("split") == "test"), scaler, params)
+    nodes, model_feats, rounds = boost(weighted.where(F.col("split") == "train"), split.where(F.col("split") == "test"), scaler, params, version=version)
     best = rounds.where("is_best").first()["round"]
     kept_nodes = truncate_model(nodes, best)
     model_dir = model_dir or scratch_dir(spark, "model")
-    save_model(spark, kept_nodes, model_feats, model_dir, TRAINED_VERSION)
-    model = TR.load_model(kept_nodes, model_feats, TRAINED_VERSION)
+    save_model(spark, kept_nodes, model_feats, model_dir, version)
+    model = TR.load_model(kept_nodes, model_feats, version)
     x = TR.scaled_columns(model, split)
     probs = split.select("userId", "split", "churn", TR.probability(TR.margin_column(model, x)).alias("probability"))
     test = probs.where(F.col("split") == "test")
@@ -183,6 +146,57 @@ def train_churn_model(t: Tables, params: dict | None = None, store: TableStore |
     return TrainingResult(summary, probs.select("userId", "split", "probability"), store.read("training_importance"), rounds, model_dir)
 
 
+def fit_on_history(rows: DataFrame, key: str, label: str, params: Boosting = Boosting()) -> TR.TreeModel:
+    """A model fitted to all ``rows``; they alone decide its scaler, weights and number of rounds.
+
+    A fifth of the rows is held back to find the number of rounds; the model is then fitted to all.
+    """
+    split = TRN.stratified_split(rows, key, label)
+    scaled, scaler = TRN.standardize(split)
+    weight = lambda part: TRN.class_weights(part, label).first()["pos_weight"]
+    weighted = TRN.with_weights(scaled, weight(split), label).where(F.col("split") == "train")
+    scan = boost(weighted, split.where(F.col("split") == "test"), scaler, params, label=label, key=key)[2]
+    everyone = rows.withColumn("split", F.lit("train"))
+    scaled, scaler = TRN.standardize(everyone)
+    booster = Booster(TRN.with_weights(scaled, weight(everyone), label), FEATURE_NAMES, label, key, params)
+    booster.grow(scan.where("is_best").first()["round"])
+    return TR.load_model(booster.nodes(TRAINED_VERSION), feature_table(rows.sparkSession, scaler), TRAINED_VERSION)
+
+
+def churn_backtest(snapshots: DataFrame, params: Boosting = Boosting()) -> DataFrame:
+    """(cutoff, n_train, churned_train, n_test, churned_test, roc_auc) for every cutoff but the first.
+
+    Each is predicted by a model fitted to the snapshots at earlier cutoffs. The AUC is null
+    where the training or the test rows are all alike in their label.
+    """
+    label, key = "churn_next_30d", "row_id"
+    rows = snapshots.withColumn(key, F.concat_ws("@", F.unix_micros("cutoff"), "userId"))
+    sizes = sorted(rows.groupBy("cutoff").agg(F.count("*").alias("n"), F.sum(label).alias("churned")).collect(), key=lambda r: r["cutoff"])
+    out = []
+    for i, test in enumerate(sizes[1:], 1):
+        n, churned, auc = sum(r["n"] for r in sizes[:i]), sum(r["churned"] for r in sizes[:i]), None
+        if 0 < churned < n and 0 < test["churned"] < test["n"]:
+            model = fit_on_history(rows.where(F.col("cutoff") < test["cutoff"]), key, label, params)
+            later = rows.where(F.col("cutoff") == test["cutoff"])
+            chance = TR.probability(TR.margin_column(model, TR.scaled_columns(model, later)))
+            auc = TRN.roc_auc(later.select(label, chance.alias("probability")), label).first()["auc"]
+        out.append((test["cutoff"], n, churned, test["n"], test["churned"], auc))
+    return rows.sparkSession.createDataFrame(out, "cutoff timestamp, n_train long, churned_train long, n_test long, churned_test long, roc_auc double")
+
+
+def retrain_and_rescore(t: Tables, now=None, version: str = NEXT_VERSION, store: TableStore | None = None,
+                        params: Boosting = Boosting()):
+    """Train, save the model under ``version``, reload it and run the nightly rescore with it.
+
+    The store gets the run, its summary and the verdicts on its tier mix (``rescore_tier_check``).
+    """
+    store = store or TableStore(t.spark, scratch_dir(t.spark, "store"))
+    trained = train_churn_model(t, params, store, version=version)
+    result = rescore_all(t, now, store, model=load_saved_model(t.spark, trained.model_dir, version))
+    store.commit({"rescore_tier_check": S.tier_band_check(S.tier_counts(result.rows))})
+    return result
+
+
 # ------------------------------------------------------------- runners --
 
 def _features(t: Tables) -> DataFrame:
@@ -239,3 +253,32 @@ def run_train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full offline training run; returns counts, churn rate, test metrics and the best round."""
     return train_churn_model(Tables(spark, data_dir)).summary
+
+
+def stored_snapshots(t: Tables) -> DataFrame:
+    """The snapshots of past users, written as a table for training and read back."""
+    store = TableStore(t.spark, scratch_dir(t.spark, "snapshots"))
+    store.commit({"churn_snapshots": churn_snapshots(t.listen_log)})
+    return store.read("churn_snapshots")
+
+
+def run_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every current user 90, 60 and 30 days before the log ends, and whether they cancelled in the 30 days after."""
+    return stored_snapshots(Tables(spark, data_dir))
+
+
+def run_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models trained on earlier snapshots predict who cancels after a later one."""
+    return churn_backtest(stored_snapshots(Tables(spark, data_dir)))
+
+
+def run_retrain_and_rescore(spark: SparkSession, data_dir: str, now=None, version: str = NEXT_VERSION) -> DataFrame:
+    """Put a newly trained model into service; returns the accounts it scored."""
+    return retrain_and_rescore(Tables(spark, data_dir), now, version).rows
+
+
+def run_training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far served features differ from trained ones for the same users, per feature."""
+    t = Tables(spark, data_dir)
+    obs = F.timestamp_micros(F.lit(complete_rows(t.listen_log).agg(F.unix_micros(F.max("ts"))).first()[0]))
+    return training_serving_skew(t.listen_log, _features(t), obs)

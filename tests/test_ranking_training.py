@@ -143,31 +143,6 @@ def test_exact_percentiles_single_row(spark):
     assert {x.value for x in r} == {3.0}
 
 
-def test_exported_mllib_trees_score_like_mllib(spark):
-    from pyspark.ml.functions import vector_to_array
-
-    from churnwise.operators import trees as TR
-    from churnwise.plans.training import TRAINED_VERSION, export_mllib_trees, fit_boosted_trees
-
-    df, _ = _matrix(spark, 160, seed=21)
-    split = TRN.stratified_split(df)
-    scaled, scaler = TRN.standardize(split)
-    weighted = TRN.with_weights(scaled, 2.0)
-    fitted = fit_boosted_trees(weighted, {"maxIter": 6, "maxDepth": 3})
-    nodes, feats = export_mllib_trees(spark, fitted, scaler)
-    model = TR.load_model(nodes, feats, TRAINED_VERSION)
-    ours = {r.userId: r.p for r in split.select(
-        "userId", TR.probability(TR.margin_column(model, TR.scaled_columns(model, split))).alias("p")).collect()}
-    from pyspark.ml.feature import VectorAssembler
-
-    assembled = VectorAssembler(inputCols=FEATURE_NAMES, outputCol="features").transform(scaled)
-    theirs = {r.userId: r.p for r in fitted.transform(assembled).select(
-        "userId", vector_to_array("probability")[1].alias("p")).collect()}
-    assert ours.keys() == theirs.keys()
-    for u in ours:
-        assert ours[u] == pytest.approx(theirs[u], abs=1e-9)
-
-
 def test_round_margins_sum_tree_prefixes(spark, small_dir):
     from churnwise.operators import trees as TR
     from churnwise.plans.common import Tables

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from churnwise.functions.ids import canonical_uuid
 from churnwise.functions.jsonx import metadata_equals, strict_json
 from churnwise.functions.ranges import count_below
-from churnwise.operators import training as TRN
 from churnwise.operators.cleaning import fill_defaults
 from churnwise.operators.explain import extract_json_payload
-from churnwise.plans import training
 
 
 @pytest.fixture(autouse=True)
@@ -57,14 +55,3 @@ def test_ranges_by_binary_search(spark):
         bounds = [10 * i for i in range(size)]
         got = spark.range(-5, 95).select("id", count_below(F.array(*[F.lit(b) for b in bounds]).cast("array<int>"), size, F.col("id")).alias("n")).collect()
         assert all(r.n == sum(b < r.id for b in bounds) for r in got)
-
-
-def test_boosting_goes_on_until_patience_is_spent(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(training, "FIRST_ROUNDS", 4)
-    split = TRN.stratified_split(training._features(training.Tables(spark, small_dir)))
-    scaled, scaler = TRN.standardize(split)
-    rows = TRN.with_weights(scaled, 3.0)
-    nodes, _, scan = training.boost(rows, split.where("split = 'test'"), scaler, {"maxDepth": 2, "maxIter": 40}, patience=6)
-    last, best = scan.agg(F.max("round")).first()[0], scan.where("is_best").first()["round"]
-    assert last - best >= 6 or last == 40
-    assert nodes.select("tree_id").distinct().count() >= last
