@@ -43,6 +43,9 @@ class Tables:
 
     @property
     def listen_log(self) -> DataFrame:
-        if "listen_log" in self.overrides:
-            return self.overrides["listen_log"]
-        return read_listen_log(self.spark, self.data_dir)
+        return self.overrides["listen_log"] if "listen_log" in self.overrides else read_listen_log(self.spark, self.data_dir)
+
+    @property
+    def delivered_log(self) -> DataFrame:
+        """The raw log with ``arrival``, for what depends on the order of delivery."""
+        return self.overrides["listen_log"] if "listen_log" in self.overrides else read_listen_log(self.spark, self.data_dir, arrival=True)

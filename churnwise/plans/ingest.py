@@ -103,6 +103,13 @@ def ingest_event_log(t: Tables, now_ms: int = DEFAULT_NOW_MS):
     return load, result, st.read("tier_bands")
 
 
+def tolerant_read(lines: DataFrame, store: TableStore) -> DataFrame:
+    """Good lines as raw-log rows; the store gets the skipped ones of each file as ``skipped_lines``."""
+    rows, skipped = read_event_log_tolerant(lines)
+    store.commit({"skipped_lines": skipped})
+    return rows
+
+
 # ------------------------------------------------------------- runners --
 
 def run_read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +118,8 @@ def run_read_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_read_event_log_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-typed JSON lines of the delivered log as raw-log rows; others are skipped."""
-    rows, _ = read_event_log_tolerant(_lines(Tables(spark, data_dir)))
-    return rows
+    """Well-typed JSON lines of the delivered log as raw-log rows; skipped lines are counted per file in a store."""
+    return tolerant_read(_lines(Tables(spark, data_dir)), TableStore(spark, scratch_dir(spark, "event-log")))
 
 
 def run_reload_tables(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
@@ -129,7 +135,7 @@ def run_ingest_event_log(spark: SparkSession, data_dir: str, now_ms: int = DEFAU
 
 def run_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw-log user: level and registration by delivery order, churn flag, first and last ts."""
-    return I.user_profiles(Tables(spark, data_dir).listen_log)
+    return I.user_profiles(Tables(spark, data_dir).delivered_log)
 
 
 def run_reanchor_timestamps(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
@@ -141,12 +147,12 @@ def run_reanchor_timestamps(spark: SparkSession, data_dir: str, now_ms: int = DE
 
 def run_map_page_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw page hits as application events with JSON metadata."""
-    return I.map_page_events(Tables(spark, data_dir).listen_log).drop("arrival")
+    return I.map_page_events(Tables(spark, data_dir).listen_log)
 
 
 def run_derive_users(spark: SparkSession, data_dir: str, now_ms: int = DEFAULT_NOW_MS) -> DataFrame:
     """Application accounts derived from raw-log user profiles."""
-    return I.derive_users(I.user_profiles(Tables(spark, data_dir).listen_log), now_ms)
+    return I.derive_users(I.user_profiles(Tables(spark, data_dir).delivered_log), now_ms)
 
 
 def run_drop_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +187,7 @@ def run_label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_clean_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully cleaned, churn-labelled raw log."""
-    return C.clean_event_log(Tables(spark, data_dir).listen_log).drop("arrival")
+    return C.clean_event_log(Tables(spark, data_dir).listen_log)
 
 
 def run_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def training_table(t: Tables, obs=None, point_in_time: bool = False) -> DataFram
     features from the raw log in every branch of their plans.
     """
     store = TableStore(t.spark, scratch_dir(t.spark, "training-features"))
-    store.commit({"training_features": FT.training_features(t.listen_log, obs, point_in_time)})
+    store.commit({"training_features": FT.training_features(t.delivered_log, obs, point_in_time)})
     return store.read("training_features")
 
 
@@ -82,7 +82,7 @@ def latest_level(log: DataFrame) -> DataFrame:
 
 def run_latest_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level on each user's latest cleaned row and the paid flag it gives."""
-    return latest_level(Tables(spark, data_dir).listen_log)
+    return latest_level(Tables(spark, data_dir).delivered_log)
 
 
 # ---------------------------------------------------------------- live side --

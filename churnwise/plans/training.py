@@ -102,7 +102,7 @@ def train_churn_model(t: Tables, params: Boosting = Boosting(), store: TableStor
     """Clean, build and persist features, split, scale, weight, fit, pick the best round, evaluate and save."""
     spark = t.spark
     store = store or TableStore(spark, scratch_dir(spark, "training"))
-    clean = clean_event_log(t.listen_log)
+    clean = clean_event_log(t.delivered_log)
     store.commit({"training_features": training_features(clean)})
     feats = store.read("training_features")
     split = TRN.stratified_split(feats)
@@ -258,7 +258,7 @@ def run_train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_snapshots(t: Tables) -> DataFrame:
     """The snapshots of past users, written as a table for training and read back."""
     store = TableStore(t.spark, scratch_dir(t.spark, "snapshots"))
-    store.commit({"churn_snapshots": churn_snapshots(t.listen_log)})
+    store.commit({"churn_snapshots": churn_snapshots(t.delivered_log)})
     return store.read("churn_snapshots")
 
 
@@ -281,4 +281,4 @@ def run_training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far served features differ from trained ones for the same users, per feature."""
     t = Tables(spark, data_dir)
     obs = F.timestamp_micros(F.lit(complete_rows(t.listen_log).agg(F.unix_micros(F.max("ts"))).first()[0]))
-    return training_serving_skew(t.listen_log, _features(t), obs)
+    return training_serving_skew(t.delivered_log, _features(t), obs)

@@ -145,7 +145,6 @@ def read_store_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 ROWS_PER_FILE_BITS = 40
-MAX_INLINE_FILES = 10_000
 
 
 def with_arrival(df: DataFrame) -> DataFrame:
@@ -154,30 +153,20 @@ def with_arrival(df: DataFrame) -> DataFrame:
     Files are taken in name order and rows in their order within a file, so
     arrival = file ordinal * 2^40 + row index. Spark keeps no implicit row order,
     and a fixed-width key keeps "latest row" aggregations hash based. The file
-    list comes from the scan's own metadata (no job); up to 10,000 files are
-    numbered inline, more through a join with the file table.
+    list comes from the scan's own metadata (no job) and meets the rows in a join.
     """
-    files = sorted(df.inputFiles())
-    path = F.col("_metadata.file_path")
-    row = F.col("_metadata.row_index")
-    if len(files) <= MAX_INLINE_FILES:
-        ordinal = F.array_position(F.array(*[F.lit(f) for f in files]), path) - 1
-        return df.withColumn("arrival", F.shiftleft(ordinal.cast("long"), ROWS_PER_FILE_BITS) + row)
-    spark = df.sparkSession
-    table = spark.createDataFrame([(f, i) for i, f in enumerate(files)], "file_path string, file_ordinal long")
-    tagged = df.withColumn("file_path", path).withColumn("_row", row)
-    return (
-        tagged.join(table, "file_path", "left")
-        .withColumn("arrival", F.shiftleft(F.col("file_ordinal"), ROWS_PER_FILE_BITS) + F.col("_row"))
-        .drop("file_path", "file_ordinal", "_row")
-    )
-
-
-def read_listen_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw page-event log with its documented columns plus ``arrival`` (delivery order)."""
-    df = with_arrival(spark.read.parquet(table_path(data_dir, "listen_log")))
+    files = df.sparkSession.createDataFrame(list(enumerate(sorted(df.inputFiles()))), "_ordinal long, _file string")
+    tagged = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    joined = tagged.join(files, F.col("_path") == F.col("_file"), "left")
+    return joined.withColumn("arrival", F.shiftleft("_ordinal", ROWS_PER_FILE_BITS) + F.col("_row")).drop("_ordinal", "_file", "_path", "_row")
+
+
+def read_listen_log(spark: SparkSession, data_dir: str, arrival: bool = False) -> DataFrame:
+    """The raw page-event log with its documented columns, and ``arrival`` (delivery order) if asked for."""
+    df = spark.read.parquet(table_path(data_dir, "listen_log"))
+    df = with_arrival(df) if arrival else df
     cols = [F.col(n).cast(t).alias(n) if n in df.columns else F.lit(None).cast(t).alias(n) for n, t in RAW_LOG_COLUMNS]
-    return df.select(*cols, "arrival")
+    return df.select(*cols, *(["arrival"] if arrival else []))
 
 
 def raw_log_columns(df: DataFrame) -> DataFrame:

@@ -26,18 +26,17 @@ from churnwise.sources.tables import STORE_COLUMNS, conform
 
 EVENT_DDL = ", ".join(f"{n} {t}" for n, t, *_ in STORE_COLUMNS["app_events"])
 
+#: Files of about this size together are one micro-batch.
+BATCH_BYTES = 64 * 2**30
+
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
-def land_events(spark: SparkSession, source: str, checkpoint: str, event_root: str, max_files_per_trigger: int = 1):
-    """Drain the landing folder into the event store; returns the finished query."""
-    stream = (
-        spark.readStream.schema(StructType.fromDDL(EVENT_DDL))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+def land_events(spark: SparkSession, source: str, checkpoint: str, event_root: str, batch_bytes: int = BATCH_BYTES):
+    """Drain the landing folder into the event store, ``batch_bytes`` at a time; returns the finished query."""
+    stream = spark.readStream.schema(StructType.fromDDL(EVENT_DDL)).option("maxBytesPerTrigger", batch_bytes).parquet(source)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         # Overwriting this batch's own folder makes a replay of the batch a no-op in effect.

@@ -30,7 +30,7 @@ def test_live_features_and_retention_ignore_partitioning(spark, data_root, parts
 @given(parts=st.integers(min_value=1, max_value=9))
 def test_training_features_ignore_partitioning(spark, data_root, parts):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
-    log = t.listen_log
+    log = t.delivered_log
     assert _sorted(FT.training_features(log.repartition(parts))) == _sorted(FT.training_features(log))
 
 

@@ -13,7 +13,7 @@ DAY = 86_400_000
 
 @pytest.fixture(scope="module")
 def log(spark, small_dir):
-    return Tables(spark, small_dir).listen_log
+    return Tables(spark, small_dir).delivered_log
 
 
 def test_each_cutoff_equals_its_own_point_in_time_run(spark, log):
