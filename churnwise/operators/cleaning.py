@@ -71,10 +71,11 @@ def label_churn(log: DataFrame) -> DataFrame:
 def with_churn(log: DataFrame) -> DataFrame:
     """Every identified row with its user's churn label.
 
-    The label table has one row per user and is joined back on userId; adaptive
-    execution splits the partition of a heavy user if it is skewed.
+    Only the users who cancelled, one row each, meet the log.
     """
-    return drop_anonymous(log).join(label_churn(log), "userId", "left")
+    rows = drop_anonymous(log)
+    gone = rows.where(F.col("page") == CANCELLATION_PAGE).select("userId").distinct().withColumn("churn", F.lit(1))
+    return rows.join(gone, "userId", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
 
 
 def drop_incomplete(log: DataFrame) -> DataFrame:
@@ -96,13 +97,15 @@ def clean_event_log(raw: DataFrame, check_empty: bool = True) -> DataFrame:
     when the reader supplied it). Rows are not globally sorted: ordering by user
     and time is a full range shuffle that no consumer needs.
     """
+    if check_empty:
+        # Labels drop no rows, so the check needs none.
+        require_rows(drop_incomplete(drop_anonymous(raw)), "cleaned event log")
     labelled = with_churn(parse_epoch_ms(raw))
     cleaned = fill_defaults(drop_incomplete(labelled))
     cols = ["userId", "sessionId", "page", "ts", "level", "registration", "length", "gender", "location", "churn"]
     if "arrival" in cleaned.columns:
         cols.append("arrival")
-    cleaned = cleaned.select(*cols)
-    return require_rows(cleaned, "cleaned event log") if check_empty else cleaned
+    return cleaned.select(*cols)
 
 
 def cleaning_audit(raw: DataFrame) -> DataFrame:
@@ -124,19 +127,21 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return counts.unpivot([], ["read", "anonymous", "incomplete", "kept"], "rule", "rows")
 
 
-def dataset_summary(clean: DataFrame) -> DataFrame:
-    """One row: events, users, globally distinct session ids, time range, churned users and rates.
+def dataset_summary(log: DataFrame) -> DataFrame:
+    """One row on the cleaned raw log: events, users, globally distinct session ids, time range, churned users and rates.
+
+    Labels join the totals of each user, not the log's rows.
 
     Users and sessions are counted from two partial aggregations (by user, by
     session id) rather than several distinct counts in one aggregate, which would
     multiply the rows through an expand step.
     """
+    clean = require_rows(drop_incomplete(drop_anonymous(parse_epoch_ms(log))), "cleaned event log")
     per_user = clean.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("churn").alias("churn"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
-    )
+    ).join(label_churn(log), "userId")
     sessions = clean.select("sessionId").distinct().select(F.count(F.lit(1))).scalar()
     return per_user.agg(
         F.sum("n").cast("long").alias("events"),

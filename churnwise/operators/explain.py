@@ -20,7 +20,6 @@ FALLBACK_REASON = "Unable to analyze."
 FALLBACK_ACTION = "Contact support."
 NO_DRIVER_LINE = "(no additional drivers)"
 CALL_TIMEOUT_SECONDS = 10
-MAX_OUTPUT_TOKENS = 256
 
 Provider = Callable[[str], str]
 
@@ -94,7 +93,50 @@ def parse_explanations(replies: DataFrame) -> DataFrame:
     return rows.select("reply_id", reason.alias("reason"), action.alias("action"), fallback.alias("fallback"))
 
 
-def _call_kernel(provider: Provider, timeout: float):
+class _Ledger:
+    """What the provider was asked and what it answered, one small file each in a shared folder.
+
+    A request is entered before the call. When its task runs again, after a lost executor say,
+    the recorded answer counts; without one the call may have been made, and is not repeated.
+    """
+
+    def __init__(self, folder: str):
+        from pyarrow import fs
+
+        self.fs, self.folder = fs.FileSystem.from_uri(folder)
+        self.fs.create_dir(self.folder, recursive=True)
+
+    def _path(self, key: str, kind: str) -> str:
+        import hashlib
+
+        return f"{self.folder}/{hashlib.sha256(key.encode()).hexdigest()}.{kind}"
+
+    def _write(self, key: str, kind: str, text: str) -> None:
+        with self.fs.open_output_stream(self._path(key, kind)) as out:
+            out.write(text.encode())
+
+    def _read(self, key: str, kind: str) -> str | None:
+        if not self.fs.get_file_info(self._path(key, kind)).is_file:
+            return None
+        with self.fs.open_input_stream(self._path(key, kind)) as stream:
+            return stream.read().decode()
+
+    def once(self, key: str, call) -> tuple:
+        """(reply, error) of ``call``, made at most once for a key."""
+        import json
+
+        known = self._read(key, "answer")
+        if known:
+            return tuple(json.loads(known))
+        if self._read(key, "asked") is not None:
+            return None, "asked before, without a recorded answer"
+        self._write(key, "asked", key)
+        answer = call()
+        self._write(key, "answer", json.dumps(answer))
+        return answer
+
+
+def _call_kernel(provider: Provider, timeout: float, ledger: str | None = None):
     """Per-partition caller shipped to Python workers by value: one worker thread per task,
     a time limit per call, and errors recorded per row."""
 
@@ -104,22 +146,23 @@ def _call_kernel(provider: Provider, timeout: float):
         import pandas as pd
 
         pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+        book = _Ledger(ledger) if ledger else None
+
+        def ask(prompt):
+            nonlocal pool
+            try:
+                return pool.submit(provider, prompt).result(timeout=timeout), None
+            except concurrent.futures.TimeoutError:
+                pool.shutdown(wait=False, cancel_futures=True)
+                pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
+                return None, "timeout"
+            except Exception as exc:
+                return None, f"{type(exc).__name__}: {exc}"
+
         try:
             for pdf in batches:
-                replies, errors = [], []
-                for prompt in pdf["prompt"]:
-                    try:
-                        replies.append(pool.submit(provider, prompt).result(timeout=timeout))
-                        errors.append(None)
-                    except concurrent.futures.TimeoutError:
-                        replies.append(None)
-                        errors.append("timeout")
-                        pool.shutdown(wait=False, cancel_futures=True)
-                        pool = concurrent.futures.ThreadPoolExecutor(max_workers=1)
-                    except Exception as exc:
-                        replies.append(None)
-                        errors.append(f"{type(exc).__name__}: {exc}")
-                yield pd.DataFrame({"id": pdf["id"], "reply": replies, "error": errors})
+                answers = [book.once(i, lambda: ask(p)) if book else ask(p) for i, p in zip(pdf["id"], pdf["prompt"])]
+                yield pd.DataFrame({"id": pdf["id"], "reply": [r for r, _ in answers], "error": [e for _, e in answers]})
         finally:
             pool.shutdown(wait=False, cancel_futures=True)
 
@@ -127,9 +170,12 @@ def _call_kernel(provider: Provider, timeout: float):
 
 
 def call_provider(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS,
-                  parallelism: int | None = None) -> DataFrame:
+                  parallelism: int | None = None, ledger: str | None = None) -> DataFrame:
     """(id, reply, error): one provider call per prompt row. Materialise the result before reuse.
 
+    With a ``ledger`` folder (shared by all executors) no ``id`` is asked for twice, also when
+    a task is repeated.
+
     Calls wait on the network, so prompts are spread over ``parallelism`` tasks
     (default: the cluster's default parallelism) rather than left in however few
     partitions the score table happened to have.
@@ -139,12 +185,12 @@ def call_provider(prompts: DataFrame, provider: Provider | None, timeout: float
         return prompts.select("id", F.lit(None).cast("string").alias("reply"), F.lit("no provider configured").alias("error"))
     parallelism = parallelism or prompts.sparkSession.sparkContext.defaultParallelism
     spread = prompts.select("id", "prompt").repartition(parallelism)
-    return spread.mapInPandas(_call_kernel(provider, timeout), "id string, reply string, error string")
+    return spread.mapInPandas(_call_kernel(provider, timeout, ledger), "id string, reply string, error string")
 
 
-def explain(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS) -> DataFrame:
+def explain(prompts: DataFrame, provider: Provider | None, timeout: float = CALL_TIMEOUT_SECONDS, ledger: str | None = None) -> DataFrame:
     """(id, reason, action, error): provider replies parsed, fallback texts on any failure."""
-    called = call_provider(prompts, provider, timeout)
+    called = call_provider(prompts, provider, timeout, ledger=ledger)
     reason, action, _ = parse_explanation(F.col("reply"))
     return called.select("id", reason.alias("reason"), action.alias("action"), "error")
 

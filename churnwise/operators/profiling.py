@@ -7,6 +7,8 @@ eight; order statistics use the range-bucketed exact ranking in ``ranking``.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,12 +84,14 @@ def churn_by_percentile_approx(features: DataFrame, percentiles=PERCENTILES, acc
     thresholds, broadcast.
     """
     lf = long_features(features)
-    fr = [p / 100.0 for p in percentiles]
-    sketch = lf.groupBy("feature").agg(F.percentile_approx("value", fr, accuracy).alias("vals"))
-    thresholds = sketch.select(
-        "feature",
-        F.posexplode("vals").alias("i", "value"),
-    ).withColumn("percentile", F.element_at(F.array(*[F.lit(int(p)) for p in percentiles]), F.col("i") + 1))
+    last = max(0, features.count() - 1)
+    # A percentile lies between two neighbouring ranks; each is asked for at the middle of its share.
+    places = [last * p / 100.0 for p in percentiles]
+    ranks = [r for x in places for r in (math.floor(x), min(last, math.floor(x) + 1))]
+    sketch = lf.groupBy("feature").agg(F.percentile_approx("value", [(r + 0.5) / (last + 1) for r in ranks], accuracy).alias("vals"))
+    between = lambda i, x: F.get("vals", F.lit(2 * i)) + (F.get("vals", F.lit(2 * i + 1)) - F.get("vals", F.lit(2 * i))) * (x % 1)
+    cuts = F.array(*[F.struct(F.lit(int(p)).alias("percentile"), between(i, x).alias("value")) for i, (p, x) in enumerate(zip(percentiles, places))])
+    thresholds = sketch.select("feature", F.inline(cuts))
     # Broadcast size: features x percentiles (8 x 5) rows.
     joined = lf.join(F.broadcast(thresholds.select("feature", "percentile", F.col("value").alias("cut"))), "feature")
     rates = joined.groupBy("feature", "percentile").agg(

@@ -10,7 +10,6 @@ nodes, in Arrow batches, so hundreds of deep trees cost no code generation. Attr
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from math import factorial
 
 import numpy as np
 import pandas as pd
@@ -53,6 +52,7 @@ class TreeModel:
     base_margin: float
     trees: list[dict[int, Node]] = field(default_factory=list)
     tree_ids: list[int] = field(default_factory=list)
+    tables: tuple | None = field(default=None, repr=False, compare=False)  # for attribution, once it is asked for
 
     @property
     def n_features(self) -> int:
@@ -225,57 +225,46 @@ class LeafTable:
     table: np.ndarray  # (2^d, d) attributions for each pass/fail pattern
 
 
-def _shapley_weights(d: int) -> np.ndarray:
-    return np.array([factorial(k) * factorial(d - 1 - k) / factorial(d) for k in range(d)])
+def _leaf_tables(values: np.ndarray, zero: np.ndarray) -> np.ndarray:
+    """Attributions of leaves with d path features, for every pattern of satisfied ones: (leaves, 2^d, d).
 
-
-def _leaf_table(value: float, zero: np.ndarray) -> np.ndarray:
-    """Attributions of one leaf for every pattern of satisfied path features.
-
-    On its path the leaf's value is a product game: v(S) = value * prod over the
+    On its path a leaf's value is a product game: v(S) = value * prod over the
     path's features of (1 if j in S and the row satisfies j's conditions, 0 if in S
     and not, z_j if not in S), z_j being the cover share of the path's branches on
-    j. The Shapley value of feature i is value * (o_i - z_i) * sum_k w(k) c_k,
-    where c_k are the coefficients of prod_{j != i} (z_j + o_j t).
+    j. The Shapley value of feature i is value * (o_i - z_i) times the integral over t in
+    0..1 of prod_{j != i} (z_j (1 - t) + o_j t), a polynomial of degree d - 1 that few
+    Gauss points integrate exactly.
     """
-    d = len(zero)
-    w = _shapley_weights(d)
-    out = np.zeros((1 << d, d))
-    for p in range(1 << d):
-        o = np.array([(p >> j) & 1 for j in range(d)], dtype=float)
+    d = zero.shape[1]
+    held = ((np.arange(1 << d)[:, None] >> np.arange(d)) & 1).astype(float)
+    points, weights = np.polynomial.legendre.leggauss(d // 2 + 1)
+    out = np.zeros((len(values), 1 << d, d))
+    for t, w in zip((points + 1) / 2, weights / 2):
+        factor = zero[:, None] * (1 - t) + held * t
         for i in range(d):
-            coef = np.zeros(d)
-            coef[0] = 1.0
-            for j in range(d):
-                if j == i:
-                    continue
-                nxt = coef * zero[j]
-                nxt[1:] += coef[:-1] * o[j]
-                coef = nxt
-            out[p, i] = value * (o[i] - zero[i]) * float(np.dot(w, coef))
-    return out
+            out[:, :, i] += w * np.delete(factor, i, axis=2).prod(axis=2)
+    return out * values[:, None, None] * (held - zero[:, None])
 
 
 def tabulate_leaves(model: TreeModel) -> tuple[list[LeafTable], float]:
-    """Leaf tables for TreeSHAP and the expected value v(empty set)."""
-    leaves: list[LeafTable] = []
-    expected = model.base_margin
+    """Leaf tables for TreeSHAP and the expected value v(empty set), worked out once for a model."""
+    if model.tables is None:
+        model.tables = _tabulate(model)
+    return model.tables
+
+
+def _tabulate(model: TreeModel) -> tuple[list[LeafTable], float]:
+    expected, by_size = model.base_margin, {}
     for tree in model.trees:
         stack = [(0, {})]
         while stack:
             nid, path = stack.pop()
             node = tree[nid]
             if node.is_leaf:
-                feats = sorted(path)
-                zero = np.array([path[f][2] for f in feats], dtype=float)
-                expected += float(node.leaf_value) * float(np.prod(zero)) if feats else float(node.leaf_value)
-                if feats:
-                    leaves.append(LeafTable(
-                        features=np.array(feats, dtype=np.int64),
-                        lo=np.array([path[f][0] for f in feats], dtype=float),
-                        hi=np.array([path[f][1] for f in feats], dtype=float),
-                        table=_leaf_table(float(node.leaf_value), zero),
-                    ))
+                share = np.prod([z for _, _, z in path.values()])
+                expected += float(node.leaf_value) * float(share)
+                if path:
+                    by_size.setdefault(len(path), []).append((float(node.leaf_value), sorted(path.items())))
                 continue
             f, thr = node.feature_index, float(node.threshold)
             lo, hi, z = path.get(f, (-np.inf, np.inf, 1.0))
@@ -283,6 +272,12 @@ def tabulate_leaves(model: TreeModel) -> tuple[list[LeafTable], float]:
                 share = tree[child].cover / node.cover if node.cover else 0.0
                 entry = (lo, min(hi, thr), z * share) if is_left else (max(lo, thr), hi, z * share)
                 stack.append((child, {**path, f: entry}))
+    leaves: list[LeafTable] = []
+    for found in by_size.values():
+        features = np.array([[f for f, _ in path] for _, path in found])
+        lo, hi, zero = np.moveaxis(np.array([[bounds for _, bounds in path] for _, path in found], float), 2, 0)
+        tables = _leaf_tables(np.array([v for v, _ in found]), zero)
+        leaves += [LeafTable(*row) for row in zip(features, lo, hi, tables)]
     return leaves, expected
 
 

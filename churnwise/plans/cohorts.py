@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import cohorts
 from churnwise.plans.common import Tables
+from churnwise.session import scratch_dir
+from churnwise.sources.store import TableStore
 
 
 def run_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,4 +34,7 @@ def run_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention pivoted for charts: one row per week, one column per cohort."""
-    return cohorts.cohort_matrix(run_cohort_retention(spark, data_dir))
+    # The matrix reads retention three times: for its columns, its last week and its values.
+    store = TableStore(spark, scratch_dir(spark, "retention"))
+    store.commit({"cohort_retention": run_cohort_retention(spark, data_dir)})
+    return cohorts.cohort_matrix(store.read("cohort_retention"))

@@ -202,5 +202,5 @@ def run_churn_by_signup_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of the cleaned raw log."""
-    return C.dataset_summary(C.clean_event_log(Tables(spark, data_dir).listen_log))
+    return C.dataset_summary(Tables(spark, data_dir).listen_log)
 

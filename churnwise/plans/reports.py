@@ -199,15 +199,22 @@ def indicator_analysis(features: DataFrame, provider: Callable[[str], str] | Non
     brief = statistics_brief(stats, P.mean_difference(features), features.select(F.avg("churn")).scalar())
     called = X.call_provider(brief.select(F.lit("indicators").alias("id"), "prompt"), provider)
     value = X.strict_json(X.extract_json_candidate(F.col("reply")))
-    items = F.try_variant_get(value, "$.top_indicators", "array<struct<feature:string,insight:string,risk_multiplier:double>>")
+    kind = lambda v, path: F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+    text = lambda v, path: F.coalesce(kind(v, path) == "STRING", F.lit(False)) & F.coalesce(F.trim(F.try_variant_get(v, path, "string")) != "", F.lit(False))
+    number = lambda v, path: F.coalesce(kind(v, path).rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.lit(False))
+    whole = lambda v: text(v, "$.feature") & text(v, "$.insight") & number(v, "$.risk_multiplier")
+    found = F.try_variant_get(value, "$.top_indicators", "array<variant>")
+    # One incomplete indicator makes the whole reply unusable.
     usable = (
-        (F.schema_of_variant(F.try_variant_get(value, "$.summary", "variant")) == "STRING")
-        & F.try_variant_get(value, "$.recommended_features", "array<string>").isNotNull()
+        text(value, "$.summary") & F.try_variant_get(value, "$.recommended_features", "array<string>").isNotNull()
+        & (F.size(found) > 0) & F.forall(found, whole)
     )
-    parsed = called.where(F.coalesce(usable, F.lit(False))).select(F.posexplode(items).alias("i", "item")).select(
+    items = F.try_variant_get(value, "$.top_indicators", "array<struct<feature:string,insight:string,risk_multiplier:double>>")
+    known = F.filter(items, lambda item: item["feature"].isin(*FT.FEATURE_NAMES))
+    parsed = called.where(F.coalesce(usable, F.lit(False))).select(F.posexplode(known).alias("i", "item")).select(
         (F.col("i") + 1).cast("int").alias("rank"), "item.feature", "item.insight", "item.risk_multiplier",
         F.lit("provider").alias("source"),
-    ).where(F.col("feature").isin(*FT.FEATURE_NAMES))
+    )
     store = TableStore(features.sparkSession, scratch_dir(features.sparkSession, "indicators"))
     store.commit({"provider_indicators": parsed})
     got = store.read("provider_indicators")
@@ -225,9 +232,8 @@ def indicator_report(t: Tables, provider=None) -> DataFrame:
     Every part is a small table (one row, or a few rows per feature); they are
     nested with ``collect_list`` into one row and written as JSON.
     """
-    clean = C.clean_event_log(t.listen_log)
     feats = training_table(t)
-    summary = C.dataset_summary(clean).withColumn("churn_rate_users", F.round("churn_rate_users", 4))
+    summary = C.dataset_summary(t.listen_log).withColumn("churn_rate_users", F.round("churn_rate_users", 4))
     stats = P.feature_statistics(feats)
     pct = P.churn_by_percentile(feats).select(
         "feature", "percentile", F.round("value", 2).alias("value"), F.round("churn_rate", 4).alias("churn_rate")
@@ -326,19 +332,30 @@ def run_purge_users(spark: SparkSession, data_dir: str, ids: Iterable[str] | Dat
     return S.purge_summary(before, after)
 
 
-def run_read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(table_name, row_count, distinct_ids) after reading each store table with its fixed schema."""
-    t = Tables(spark, data_dir)
+def read_report(t: Tables) -> DataFrame:
+    """(table_name, row_count, distinct_ids, filled) after reading each store table with its fixed schema.
+
+    ``filled`` counts the values of every column, so each one is really read and cast.
+    """
     scores = t.risk_scores.withColumn(
         "shap_values", F.try_variant_get(json_object(F.col("shap_values")), "$", "map<string,double>")
     )
     parts = []
     for name, df in (("accounts", t.accounts), ("app_events", t.app_events), ("risk_scores", scores)):
-        parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
-                            F.count_distinct("id").alias("distinct_ids")))
+        filled = F.create_map(*[x for c in df.columns for x in (F.lit(c), F.count(c))])
+        # Ids are counted from a distinct list, which spares the other counts an expand step.
+        ids = df.select("id").distinct().select(F.count("id")).scalar()
+        parts.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"), ids.alias("distinct_ids"), filled.alias("filled")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def run_read_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(table_name, row_count, distinct_ids) of the store tables; the full report goes to a store."""
+    store = TableStore(spark, scratch_dir(spark, "read-report"))
+    store.commit({"read_report": read_report(Tables(spark, data_dir))})
+    return store.read("read_report").drop("filled")
+
+
 # ---------------------------------------------------------------- explanations --
 
 def explanation_prompts_for(t: Tables, now=None) -> DataFrame:
@@ -364,8 +381,8 @@ def run_extract_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_users(t: Tables, provider=None, now=None) -> DataFrame:
     """(id, reason, action, error) per score row; provider results are written once, then read back."""
-    result = X.explain(explanation_prompts_for(t, now), provider)
     store = TableStore(t.spark, scratch_dir(t.spark, "explanations"))
+    result = X.explain(explanation_prompts_for(t, now), provider, ledger=f"{store.root}/provider_calls")
     store.commit({"explanations": result})
     return store.read("explanations")
 

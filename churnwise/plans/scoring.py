@@ -309,7 +309,7 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
     Features use the same ``now`` as the nightly run; events are narrowed to the
     requested accounts before they are aggregated. Replies are recorded per request and
     ``now``: running again on the same ``store`` asks for the missing ones only, and adds
-    no score twice.
+    no score twice. A task that is repeated does not ask again either.
     """
     from churnwise.operators import explain as X
     from churnwise.operators.events import user_context
@@ -335,7 +335,7 @@ def score_users(t: Tables, now=None, provider=None, store: TableStore | None = N
     prompts = X.explanation_prompts(per_request, context)
     if store.has("score_request_explanations"):
         prompts = prompts.join(store.read("score_request_explanations").select("id"), "id", "left_anti")
-    store.commit({}, append={"score_request_explanations": X.explain(prompts, provider)})
+    store.commit({}, append={"score_request_explanations": X.explain(prompts, provider, ledger=f"{store.root}/provider_calls")})
     explained = store.read("score_request_explanations")
     rows = per_request.join(explained, "id", "inner").select(
         "request_id", "user_id", "risk_score", "risk_tier", "top_drivers",

@@ -7,6 +7,8 @@ missing required column is an error; optional ones are filled with nulls.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +157,9 @@ def with_arrival(df: DataFrame) -> DataFrame:
     and a fixed-width key keeps "latest row" aggregations hash based. The file
     list comes from the scan's own metadata (no job) and meets the rows in a join.
     """
-    files = df.sparkSession.createDataFrame(list(enumerate(sorted(df.inputFiles()))), "_ordinal long, _file string")
+    # The list writes local files as file:///path, the rows' metadata as file:/path.
+    names = [re.sub("^file:/+", "file:/", f) for f in sorted(df.inputFiles())]
+    files = df.sparkSession.createDataFrame(list(enumerate(names)), "_ordinal long, _file string")
     tagged = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_row"))
     joined = tagged.join(files, F.col("_path") == F.col("_file"), "left")
     return joined.withColumn("arrival", F.shiftleft("_ordinal", ROWS_PER_FILE_BITS) + F.col("_row")).drop("_ordinal", "_file", "_path", "_row")

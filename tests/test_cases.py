@@ -305,3 +305,12 @@ def test_constant_model_rescore_of_three_users(spark):
     assert store.read("risk_scores").count() == 3
     assert {r.recommended_action for r in result.rows.collect()} == {S.REENGAGE_ACTION}
     assert S.critical_users(store.read("risk_scores")).count() == 0
+
+
+def test_arrival_follows_files_by_name_then_rows(spark, tmp_path):
+    from churnwise.sources.tables import with_arrival
+
+    for name, first in (("b", 10), ("a", 20), ("c d", 0)):
+        spark.range(first, first + 3).coalesce(1).write.parquet(str(tmp_path / "log.parquet" / name))
+    rows = with_arrival(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "log.parquet")))
+    assert [r.id for r in rows.orderBy("arrival").collect()] == [20, 21, 22, 10, 11, 12, 0, 1, 2]
