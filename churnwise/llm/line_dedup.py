@@ -32,6 +32,8 @@ VARIANTS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("longer", p
 GATHERED = 100_000
 #: Most words in a run that longer lines meet by.
 RUN = 3
+#: Documents in which common runs are looked for, and how many are remembered.
+SAMPLE, COMMON = 4_096, 200_000
 WORDS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.binary())])
 
 
@@ -59,22 +61,34 @@ def half_keys(rolling: RollingHash, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.stack(keys, 1)
 
 
-def rare_runs(rolling: RollingHash, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+def run_keys(rolling: RollingHash, at: np.ndarray, per_edit: int) -> np.ndarray:
+    return _salted(rolling.spans(at, at + run_length(per_edit)), 4)
+
+
+def run_length(per_edit: int) -> int:
+    return min(RUN, 2 * per_edit // 3)
+
+
+def rare_runs(rolling: RollingHash, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, per_edit: int, common: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """(line, key): runs of words such that lines within the edits of the shorter one share a key.
 
     All lines take their runs in one order, until those taken hold one more than the line's
     edits that do not overlap. One of these is unharmed in the other line, which takes it
-    too or has taken another shared one before. Runs with many letters come first: they are
-    rare, so few lines meet by chance.
+    too or has taken another shared one before. Any order will do. Here runs that are not
+    ``common`` (ascending keys and their levels) come first, and among equals those with many
+    letters: they are rare, so few lines meet by chance.
     """
-    run = min(RUN, 2 * per_edit // 3)
+    run = run_length(per_edit)
     counts = ends - starts - run + 1
     line, first = np.repeat(np.arange(len(starts)), counts), np.cumsum(counts) - counts
     place = np.arange(len(line)) - first[line]
     at = starts[line] + place
-    keys = _salted(rolling.spans(at, at + run), 4)
+    keys = run_keys(rolling, at, per_edit)
+    known = np.minimum(np.searchsorted(common[0], keys), max(0, len(common[0]) - 1))
+    level = np.where(common[0][known] == keys, common[1][known], 0).astype(np.uint64) if len(common[0]) else np.zeros(len(keys), np.uint64)
     size = np.concatenate([[0], np.cumsum(letters)])
-    rank = (np.uint64(255) - np.minimum(size[at + run] - size[at], 255).astype(np.uint64) << np.uint64(56)) | (keys.view(np.uint64) >> np.uint64(8))
+    few = np.uint64(255) - np.minimum(size[at + run] - size[at], 255).astype(np.uint64)
+    rank = (level << np.uint64(58)) | (few << np.uint64(50)) | (keys.view(np.uint64) >> np.uint64(14))
     order = np.lexsort((rank, line))
     places, taken = place[order].tolist(), []
     for begin, count, edits in zip(first.tolist(), counts.tolist(), ((ends - starts) // per_edit).tolist()):
@@ -107,6 +121,9 @@ def variant_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def within_edits(a: list[bytes], b: list[bytes], most: int) -> bool:
     """Whether ``most`` inserted, deleted or replaced words at most turn one line into the other."""
+    # An edit brings or takes away one word, so many new ones settle it at once.
+    if len(set(a).difference(b)) > most or len(set(b).difference(a)) > most:
+        return False
     goal = len(b) - len(a)
     # For each shift between the lines, how far into `a` the edits so far can match.
     reach = {0: 0} if abs(goal) <= most else {}
@@ -134,7 +151,28 @@ def _each_line(docs: DataFrame, schema: pa.Schema, rows) -> DataFrame:
     return docs.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _keys_of(least: int, per_edit: int):
+def common_runs(docs: DataFrame, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(keys, levels) of runs that several of some sampled documents' lines hold, ascending by key.
+
+    The level grows with the logarithm of the number of lines. The sample only decides the
+    order in which runs are taken, never which lines are compared with each other.
+    """
+    ids = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_id, text in rows_of(batches):
+            for line in text.split(b"\n"):
+                words = line.split()
+                if len(words) >= 2 * per_edit:
+                    at = np.arange(len(words) - run_length(per_edit) + 1)
+                    yield pa.RecordBatch.from_pydict({"key": np.unique(run_keys(RollingHash(word_hashes(words)), at, per_edit))})
+
+    found = docs.join(F.broadcast(ids.distinct()), "doc_id", "left_semi").select("doc_id", "text").mapInArrow(run, "key long")
+    held = found.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").orderBy(F.desc("n"), "key").limit(COMMON).orderBy("key").toArrow()
+    return held.column("key").to_numpy(), np.minimum(63, 4 * np.log2(held.column("n").to_numpy())).astype(np.uint8)
+
+
+def _keys_of(least: int, per_edit: int, common: tuple[np.ndarray, np.ndarray]):
     """Keys of all lines, computed for many documents at once."""
 
     def keyed(lines: list[tuple[int, int, int]], words: list[bytes]) -> pa.RecordBatch:
@@ -143,7 +181,7 @@ def _keys_of(least: int, per_edit: int):
         starts = ends - sizes
         # A line of 2 * per_edit words may have a neighbour of either kind.
         short, long = np.flatnonzero((sizes >= least) & (sizes <= 2 * per_edit)), np.flatnonzero(sizes >= max(least, 2 * per_edit))
-        line, runs = rare_runs(rolling, np.fromiter(map(len, words), np.int64, len(words)), starts[long], ends[long], per_edit)
+        line, runs = rare_runs(rolling, np.fromiter(map(len, words), np.int64, len(words)), starts[long], ends[long], per_edit, common)
         owners = np.concatenate([np.repeat(short, 4), long[line]])
         # The last bit tells runs (1) from halves (0).
         parts = np.concatenate([half_keys(rolling, starts[short], ends[short]).reshape(-1) & ~1, runs | 1])[np.argsort(owners, kind="stable")]
@@ -237,7 +275,7 @@ def repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10) -> DataF
     earliest of a chain of edits stays.
     """
     docs = texts(docs)
-    lines = stored(as_bytes(docs).mapInArrow(_keys_of(least, per_edit), from_arrow_schema(LINES)), "lines")
+    lines = stored(as_bytes(docs).mapInArrow(_keys_of(least, per_edit, common_runs(as_bytes(docs), per_edit)), from_arrow_schema(LINES)), "lines")
     first = lines.groupBy("whole").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1").select("whole", "first")
     exact = lines.join(first, "whole").where(F.struct("doc_id", "line") > F.col("first")).select("doc_id", "line")
     # A line that repeats an edited line exactly is in `exact` already.
@@ -245,11 +283,13 @@ def repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10) -> DataF
     return gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
-def remove_repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, least: int = 4, per_edit: int = 10, listed: str = "removed_lines") -> DataFrame:
     """The input with repeated lines (see ``repeated_lines``) cut from ``text``; other columns stay.
 
-    Adds ``removed_lines`` (null where nothing was removed). A null text becomes empty.
+    Adds the column ``listed`` (in place of one of that name) with the numbers of the removed
+    lines, null where nothing was removed. A null text becomes empty.
     """
-    found = repeated_lines(docs, least, per_edit).withColumnRenamed("doc_id", "_doc").hint("shuffle_hash")
-    rows = docs.drop("removed_lines").join(found, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-    return rows.withColumn("text", _without(F.coalesce("text", F.lit("")), F.col("removed_lines")))
+    found = repeated_lines(docs, least, per_edit).withColumnRenamed("removed_lines", listed).hint("shuffle_hash")
+    docs = docs.drop(listed)
+    rows = docs.join(found, docs["doc_id"] == found["doc_id"], "left").drop(found["doc_id"])
+    return rows.withColumn("text", _without(F.coalesce("text", F.lit("")), F.col(listed)))
