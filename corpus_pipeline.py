@@ -27,7 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that an earlier one already has."""
-    kept = remove_repeated_lines(docs)
+    listed = "removed_lines"
+    while listed in docs.columns:
+        listed += "_"
+    kept = remove_repeated_lines(docs, listed=listed)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -39,7 +42,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix takes them: up to three rows each, or none."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id")
     return docs.join(taken, "doc_id").select(docs.columns)
 
 
