@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.text import strip_unicode
+from churnwise.functions.time import whole_days
 from churnwise.operators.features import plan_flag
 
 DEFAULT_THRESHOLD = 70
@@ -105,6 +106,23 @@ def intervention_outcomes(feedback: DataFrame, scores: DataFrame, cancellations:
         F.avg("change").alias("mean_change"), F.count_distinct(F.when(F.col("cancelled_at") > F.col("submitted_at"), F.col("user_id"))).alias("cancelled_accounts"))
 
 
+def account_survival(accounts: DataFrame, cancellations: DataFrame, until: Column) -> DataFrame:
+    """(plan_type, day, at_risk, cancelled, survival): the share of accounts that stay longer than so many days.
+
+    An account counts until its first cancellation after signup, or until the observation ends
+    (Kaplan-Meier estimate). Accounts shrink to one row per plan and day before they are ranked.
+    """
+    seen = accounts.where(F.col("signup_date") < until).select("id", "plan_type", "signup_date")
+    left = cancellations.where(F.col("cancelled_at") < until).select(F.col("user_id").alias("id"), "cancelled_at")
+    first = seen.join(left, "id").where("cancelled_at >= signup_date").groupBy("id").agg(F.min("cancelled_at").alias("cancelled_at"))
+    day = whole_days(F.col("signup_date"), F.coalesce("cancelled_at", until)).cast("int")
+    days = seen.join(first, "id", "left").groupBy("plan_type", day.alias("day")).agg(F.count("*").alias("ended"), F.count("cancelled_at").alias("cancelled"))
+    plan = Window.partitionBy("plan_type").orderBy("day")
+    held = days.withColumn("at_risk", F.sum("ended").over(plan.rowsBetween(0, Window.unboundedFollowing))).where("cancelled > 0")
+    kept = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(plan.rowsBetween(Window.unboundedPreceding, 0))
+    return held.select("plan_type", "day", "at_risk", "cancelled", kept.alias("survival"))
+
+
 WEEKLY_ACTIVE_ACCOUNTS_SQL = """
 SELECT CAST(date_trunc('week', e.occurred_at) AS DATE) AS week_start, a.plan_type, count(DISTINCT a.id) AS active_accounts
 FROM app_events e JOIN accounts a ON a.id = e.user_id GROUP BY ALL
@@ -147,3 +165,19 @@ SELECT action, count(*) AS interventions, count(DISTINCT user_id) AS accounts, c
   avg(after_ - before_) AS mean_change, count(DISTINCT user_id) FILTER (WHERE gone) AS cancelled_accounts
 FROM e GROUP BY action
 """
+
+ACCOUNT_SURVIVAL_SQL = """
+WITH a AS (
+  SELECT id, plan_type, epoch_us(signup_date) AS signup, epoch_us(min(cancelled_at)) AS gone
+  FROM accounts LEFT JOIN cancellations ON user_id = id AND cancelled_at >= signup_date AND cancelled_at < '2025-08-01 00:00:00+00'
+  WHERE signup_date < '2025-08-01 00:00:00+00' GROUP BY ALL
+), d AS (
+  SELECT plan_type, gone IS NOT NULL AS left_us,
+    CAST((coalesce(gone, epoch_us(TIMESTAMPTZ '2025-08-01 00:00:00+00')) - signup) // 86400000000 AS INTEGER) AS day FROM a
+), r AS (
+  SELECT plan_type, day, (SELECT count(*) FROM d o WHERE o.plan_type = d.plan_type AND o.day >= d.day) AS at_risk, count(*) AS cancelled
+  FROM d WHERE left_us GROUP BY plan_type, day
+)
+SELECT plan_type, day, at_risk, cancelled,
+  (SELECT product(1 - o.cancelled / o.at_risk) FROM r o WHERE o.plan_type = r.plan_type AND o.day <= r.day) AS survival FROM r
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.functions.time import as_timestamp
 from churnwise.operators import outcomes as O
 from churnwise.operators.trees import MODEL_VERSION
 from churnwise.plans.common import Tables
@@ -38,3 +39,9 @@ def run_recalibrate_scores(spark: SparkSession, data_dir: str, now=None) -> Data
     """A churn probability for every account of the nightly run, from what followed earlier scores."""
     t = Tables(spark, data_dir)
     return O.recalibrate(rescore_all(t, now).rows, t.risk_scores, t.store("cancellations"), MODEL_VERSION)
+
+
+def run_account_survival(spark: SparkSession, data_dir: str, until="2025-08-01 00:00:00") -> DataFrame:
+    """How long accounts of each plan stay, allowing for those that have not cancelled by ``until``."""
+    t = Tables(spark, data_dir)
+    return O.account_survival(t.accounts, t.store("cancellations"), as_timestamp(until))

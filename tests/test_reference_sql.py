@@ -64,6 +64,7 @@ CASES = [
     ("score_calibration", outcome_jobs.run_score_calibration, outcomes.SCORE_CALIBRATION_SQL),
     ("risk_threshold_crossings", outcome_jobs.run_risk_threshold_crossings, outcomes.RISK_THRESHOLD_CROSSINGS_SQL),
     ("intervention_outcomes", outcome_jobs.run_intervention_outcomes, outcomes.INTERVENTION_OUTCOMES_SQL),
+    ("account_survival", outcome_jobs.run_account_survival, outcomes.ACCOUNT_SURVIVAL_SQL),
     ("class_weights", training.run_class_weights, training_ops.class_weights_sql(features.TRAINING_FEATURES_SQL)),
 ]
 
