@@ -8,7 +8,8 @@ halves are all unique cannot have a neighbour and emit nothing.
 Longer lines would have too many such variants. ``k`` edits cannot touch all of ``k + 1``
 runs of words that lie apart, so these lines emit their rarest runs and meet where they
 share one: first with the earliest line that has it, then, if that is no neighbour, with
-all others. The edit distance is always verified on the words.
+all others whose sets of words are alike enough. The edit distance is always verified on
+the words.
 """
 
 from __future__ import annotations
@@ -34,7 +35,9 @@ GATHERED = 100_000
 RUN = 3
 #: Documents in which common runs are looked for, and how many are remembered.
 SAMPLE, COMMON = 4_096, 200_000
-WORDS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.binary())])
+#: Bits that tell which words a longer line holds.
+MARKS = 256
+WORDS = pa.schema([("doc_id", pa.int64()), ("line", pa.int32()), ("words", pa.binary()), ("marks", pa.list_(pa.int64()))])
 
 
 def _salted(hashes: np.ndarray, *salts: int) -> np.ndarray:
@@ -207,8 +210,19 @@ def _keys_of(least: int, per_edit: int, common: tuple[np.ndarray, np.ndarray]):
     return run
 
 
-def _words(doc_id: int, lines: list[bytes], wanted: list[int]) -> Iterator[tuple]:
-    return ((doc_id, i, b" ".join(lines[i].split())) for i in wanted)
+def word_marks(words: list[bytes]) -> list[int]:
+    """Bits that each word flips, so that inserting or deleting one changes a single bit."""
+    odd = np.bincount((word_hashes(words) % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
+def _words_of(per_edit: int):
+    def rows(doc_id: int, lines: list[bytes], wanted: list[int]) -> Iterator[tuple]:
+        for i in wanted:
+            words = lines[i].split()
+            yield doc_id, i, b" ".join(words), word_marks(words) if len(words) >= 2 * per_edit else []
+
+    return rows
 
 
 def _near_lines(docs: DataFrame, lines: DataFrame, per_edit: int) -> DataFrame:
@@ -221,10 +235,10 @@ def _near_lines(docs: DataFrame, lines: DataFrame, per_edit: int) -> DataFrame:
     shared = stored(met.where("n > 1").drop("n"), "shared-parts")
     open_ = shared.groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
     placed = as_bytes(docs).repartition("doc_id").join(open_.hint("shuffle_hash"), "doc_id").select("doc_id", "text", "wanted")
-    words = stored(_each_line(placed, WORDS, _words), "line-words")
+    words = stored(_each_line(placed, WORDS, _words_of(per_edit)), "line-words")
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = ((d, i, line.split()) for d, i, line in rows_of(batches))
+        split = ((d, i, line.split()) for d, i, line, _ in rows_of(batches))
         keyed = ((d, i, variant_keys(word_hashes(own))) for d, i, own in split if len(own) <= 2 * per_edit)
         return batches_of(((d, i, longer, key) for d, i, keys in keyed for longer, key in zip(*(k.tolist() for k in keys))), VARIANTS)
 
@@ -248,11 +262,14 @@ def _near_lines(docs: DataFrame, lines: DataFrame, per_edit: int) -> DataFrame:
 
     runs = shared.where(F.col("key").bitwiseAND(F.lit(1)) == 1).select("key", place.alias("own"), "first", "size")
     near = verified(met.unionByName(runs.select("own", F.col("first").alias("other"))), "near-first")
-    left = runs.where("first < own").join(near.select(place.alias("own")), "own", "left_anti")
-    others = runs.where("first < own").select("key", F.col("own").alias("other"), F.col("size").alias("other_size"))
-    # Each edit changes the number of words by one at most.
-    alike = F.abs(F.col("size") - F.col("other_size")) * per_edit <= F.least("size", "other_size")
-    return near.unionByName(verified(left.join(others, "key").where(alike & (F.col("other") < F.col("own"))).select("own", "other"), "near-others"))
+    marked = runs.where("first < own").drop("first").join(words.select(place.alias("own"), "marks"), "own")
+    left = marked.join(near.select(place.alias("own")), "own", "left_anti")
+    others = marked.select("key", F.col("own").alias("other"), F.col("size").alias("other_size"), F.col("marks").alias("other_marks"))
+    # Each edit changes the number of words by one at most, and takes away and brings one word at most.
+    apart, edits = F.abs(F.col("size") - F.col("other_size")), F.floor(F.least("size", "other_size") / per_edit)
+    changed = sum(F.bit_count(F.col("marks")[i].bitwiseXOR(F.col("other_marks")[i])) for i in range(MARKS // 64))
+    alike = (F.col("other") < F.col("own")) & (apart <= edits) & (changed + apart <= 2 * edits)
+    return near.unionByName(verified(left.join(others, "key").where(alike).select("own", "other"), "near-others"))
 
 
 @F.pandas_udf(StringType())
