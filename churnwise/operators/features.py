@@ -160,8 +160,8 @@ def _as_ts(value) -> F.Column:
 
 # -------------------------------------------------------------------- live --
 
-def event_flags(app_events: DataFrame) -> DataFrame:
-    """Per landed event: (user_id, id, occurred_at) and four fixed-width flags.
+def event_flags(app_events: DataFrame, *others: str) -> DataFrame:
+    """Per landed event: (user_id, id, occurred_at), four fixed-width flags and the columns ``others``.
 
     Metadata is parsed only for the event types that need it; null, non-JSON or
     non-object metadata never matches, and matching is case- and space-exact.
@@ -177,6 +177,7 @@ def event_flags(app_events: DataFrame) -> DataFrame:
         (is_ticket & metadata_equals(meta, "sentiment", "positive")).alias("is_positive"),
         (is_ticket & metadata_equals(meta, "sentiment", "negative")).alias("is_negative"),
         (is_feature & metadata_equals(meta, "feature_name", "playlist")).alias("is_playlist"),
+        *others,
     )
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.text import strip_unicode
 from churnwise.functions.time import MICROS_PER_SECOND
 from churnwise.operators.cleaning import CANCELLATION_PAGE, drop_anonymous, parse_epoch_ms, require_rows
 from churnwise.operators.features import FEATURE_NAMES, complete_rows, idle_days, live_features, session_totals, user_activity
@@ -63,3 +63,30 @@ def training_serving_skew(log: DataFrame, trained: DataFrame, obs) -> DataFrame:
         F.count("*").alias("users"), F.avg("trained").alias("mean_training"), F.avg("live").alias("mean_live"),
         F.avg(gap).alias("mean_abs_difference"), F.count_if(gap > 1e-6).alias("differing_users"),
     )
+
+
+def churn_signals(log: DataFrame, snapshots: DataFrame, lookback_days: int = 30) -> DataFrame:
+    """(page_a, page_b, observations, churned, churn_rate, risk_multiplier) of every page and pair of pages.
+
+    An observation is a user at a cutoff, as in ``churn_snapshots``. It shows a page that the
+    user visited in the ``lookback_days`` before the cutoff, and a pair that was visited in one
+    session; ``page_b`` is empty for single pages. Names differ neither by case nor by
+    surrounding white space. The multiplier compares with the churn rate of all observations.
+
+    Sessions shrink to their sets of pages, and equal sets of a user to one, before pairs are formed.
+    """
+    span = lookback_days * 86_400 * MICROS_PER_SECOND
+    # One row for each cutoff.
+    cutoffs = F.array(*[F.timestamp_micros(F.lit(r[0])) for r in snapshots.select(F.unix_micros("cutoff")).distinct().collect()]).cast("array<timestamp>")
+    seen = F.filter(cutoffs, lambda c: (F.col("ts") <= c) & (F.unix_micros("ts") > F.unix_micros(c) - span))
+    visits = complete_rows(log).select("userId", "sessionId", F.lower(strip_unicode(F.col("page"))).alias("page"), F.explode(seen).alias("cutoff"))
+    sessions = visits.where("page <> ''").groupBy("cutoff", "userId", "sessionId").agg(F.sort_array(F.collect_set("page")).alias("pages"))
+    sets = sessions.select("cutoff", "userId", "pages").distinct()
+    after = lambda i: F.concat(F.array(F.lit("")), F.slice("pages", i + 2, F.size("pages")))
+    signals = F.flatten(F.transform("pages", lambda a, i: F.transform(after(i), lambda b: F.struct(a.alias("page_a"), b.alias("page_b")))))
+    shown = sets.select("cutoff", "userId", F.explode(signals).alias("s")).select("cutoff", "userId", "s.*").distinct()
+    total = snapshots.agg(F.avg("churn_next_30d")).first()[0]
+    rate = F.col("churned") / F.col("observations")
+    return shown.join(snapshots.select("cutoff", "userId", "churn_next_30d"), ["cutoff", "userId"]).groupBy("page_a", "page_b").agg(
+        F.count("*").alias("observations"), F.sum("churn_next_30d").alias("churned"),
+    ).select("*", rate.alias("churn_rate"), (rate / F.lit(total) if total else F.lit(1.0)).alias("risk_multiplier"))

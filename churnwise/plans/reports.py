@@ -13,6 +13,7 @@ from churnwise.operators import cleaning as C
 from churnwise.operators import explain as X
 from churnwise.operators import features as FT
 from churnwise.operators import profiling as P
+from churnwise.operators import merging as M
 from churnwise.operators import scores as S
 from churnwise.operators.events import known_account_grain, latest_activity, user_context, user_event_history
 from churnwise.plans.common import Tables
@@ -391,3 +392,15 @@ def run_explain_users(spark: SparkSession, data_dir: str, now=None, provider=Non
     """Provider explanation (reason, action) for every stored score row, with fallbacks."""
     return explain_users(Tables(spark, data_dir), provider, now).select("id", "reason", "action")
 
+
+def run_merge_duplicate_accounts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge accounts of one person; returns what moved from each merged account.
+
+    The accounts and all tables that name them are written together.
+    """
+    t = Tables(spark, data_dir)
+    store = store or TableStore(spark, scratch_dir(spark, "store"))
+    store.commit({"merged_accounts": M.duplicate_accounts(t.accounts)})
+    merged, owned = store.read("merged_accounts"), {name: t.store(name) for name in M.OWNED}
+    store.commit(M.merge_accounts(t.accounts, owned, merged))
+    return M.merge_report(merged, owned)

@@ -21,6 +21,7 @@ from churnwise.operators import scores as S
 from churnwise.operators import trees as TR
 from churnwise.operators.events import default_now
 from churnwise.operators.features import live_features
+from churnwise.operators.history import nightly_features
 from churnwise.plans.common import Tables
 from churnwise.session import scratch_dir
 from churnwise.sources.model_store import load_saved_model, save_model
@@ -180,6 +181,19 @@ def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan:
     return RescoreResult(run_rows_out, store.read(f"{kind}_summary"), store.read(f"{kind}_rejects"), store)
 
 
+def rebuild_score_history(t: Tables, store: TableStore | None = None, model: TR.TreeModel | None = None) -> DataFrame:
+    """Every account's score on every past night, written as the table ``score_history``; stored scores stay.
+
+    Each night has the rows that its rescore would have had with the events landed by then,
+    and with today's accounts, plans and model.
+    """
+    store = store or TableStore(t.spark, scratch_dir(t.spark, "store"))
+    store.commit({"score_history_features": nightly_features(t.app_events, t.accounts)})
+    rows, rejects = run_rows(t, F.col("run_at"), model=model, features=store.read("score_history_features"))
+    store.commit({"score_history": rows, "score_history_rejects": rejects})
+    return store.read("score_history")
+
+
 # ------------------------------------------------------------- runners --
 
 def run_live_features(spark: SparkSession, data_dir: str, now=None) -> DataFrame:
@@ -357,3 +371,8 @@ def run_score_users(spark: SparkSession, data_dir: str, now=None, provider=None)
     """On-demand scoring of the requested account ids, explained through the provider and appended."""
     rows, _ = score_users(Tables(spark, data_dir), now, provider)
     return rows
+
+
+def run_rebuild_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores that each past night's run would have given, which later runs have replaced."""
+    return rebuild_score_history(Tables(spark, data_dir))

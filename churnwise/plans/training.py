@@ -19,7 +19,7 @@ from churnwise.operators import trees as TR
 from churnwise.operators.boosting import Booster, Boosting
 from churnwise.operators.cleaning import clean_event_log
 from churnwise.operators.features import FEATURE_NAMES, complete_rows, training_features
-from churnwise.operators.snapshots import churn_snapshots, training_serving_skew
+from churnwise.operators.snapshots import churn_signals, churn_snapshots, training_serving_skew
 from churnwise.plans.common import Tables
 from churnwise.plans.scoring import rescore_all
 from churnwise.session import scratch_dir
@@ -267,6 +267,12 @@ def run_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_snapshots(Tables(spark, data_dir))
 
 
+def run_discover_churn_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages, and pairs of pages in one session, that users visit before they cancel."""
+    t = Tables(spark, data_dir)
+    return churn_signals(t.listen_log, stored_snapshots(t))
+
+
 def run_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well models trained on earlier snapshots predict who cancels after a later one."""
     return churn_backtest(stored_snapshots(Tables(spark, data_dir)))

@@ -5,7 +5,7 @@ import pytest
 from churnwise.operators import cleaning, cohorts, events, features, profiling, scores, trees
 from churnwise.operators import ingest as ingest_ops
 from churnwise.operators import training as training_ops
-from churnwise.operators import outcomes
+from churnwise.operators import merging, outcomes
 from churnwise.plans import outcomes as outcome_jobs
 from churnwise.plans import cohorts as cohort_jobs
 from churnwise.plans import ingest, reports, scoring, training
@@ -64,6 +64,7 @@ CASES = [
     ("score_calibration", outcome_jobs.run_score_calibration, outcomes.SCORE_CALIBRATION_SQL),
     ("risk_threshold_crossings", outcome_jobs.run_risk_threshold_crossings, outcomes.RISK_THRESHOLD_CROSSINGS_SQL),
     ("intervention_outcomes", outcome_jobs.run_intervention_outcomes, outcomes.INTERVENTION_OUTCOMES_SQL),
+    ("merge_duplicate_accounts", reports.run_merge_duplicate_accounts, merging.MERGE_DUPLICATE_ACCOUNTS_SQL),
     ("account_survival", outcome_jobs.run_account_survival, outcomes.ACCOUNT_SURVIVAL_SQL),
     ("class_weights", training.run_class_weights, training_ops.class_weights_sql(features.TRAINING_FEATURES_SQL)),
 ]

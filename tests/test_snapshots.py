@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators.features import FEATURE_NAMES, training_features
 from churnwise.operators.outcomes import recalibrate, rising_curve
-from churnwise.operators.snapshots import churn_snapshots, training_serving_skew
+from churnwise.operators.snapshots import churn_signals, churn_snapshots, training_serving_skew
 from churnwise.plans import training
 from churnwise.plans.common import Tables
 
@@ -92,3 +92,29 @@ def test_recalibrated_scores(spark):
     new = spark.createDataFrame([("x", 0), ("y", 40), ("z", 100)], "user_id string, risk_score int")
     assert [r[2] for r in recalibrate(new, scores, left, "v").orderBy("risk_score").collect()] == [0.0, 0.25, 0.5]
     assert {r[2] for r in recalibrate(new, scores, left, "none").collect()} == {None}
+
+
+def test_signals_match_a_direct_count(spark):
+    rng = np.random.default_rng(6)
+    names = ["Home", " home ", "NextSong", "Help", "", "Cancel"]
+    rows = [(f"u{rng.integers(9)}", int(rng.integers(4)), names[rng.integers(6)], int(rng.integers(40)) * DAY) for _ in range(300)]
+    rows += rows[:9] + [(None, 1, "Home", DAY), ("u1", None, "Home", DAY), ("u1", 1, None, DAY)]
+    log = spark.createDataFrame([(*r, "free", 0.0) for r in rows], "userId string, sessionId long, page string, ts long, level string, length double")
+    pictured = {(c, f"u{u}"): int(u % 3 == 0) for c in (31, 38) for u in range(8 if c == 31 else 10)}
+    snapshots = spark.createDataFrame([(c * 86_400, u, y) for (c, u), y in pictured.items()], "s long, userId string, churn_next_30d int").withColumn("cutoff", F.timestamp_seconds("s"))
+    shown = {}
+    for (cutoff, user) in pictured:
+        sessions = {}
+        for u, s, page, ts in rows:
+            name = (page or "").strip().lower()
+            if u == user and s is not None and name and cutoff - 30 < ts / DAY <= cutoff:
+                sessions.setdefault(s, set()).add(name)
+        for pages in sessions.values():
+            for signal in [(a, b) for a in pages for b in pages | {""} if b == "" or a < b]:
+                shown.setdefault(signal, set()).add((cutoff, user))
+    overall = sum(pictured.values()) / len(pictured)
+    want = {k: (len(v), n := sum(map(pictured.get, v)), n / len(v), n / len(v) / overall) for k, v in shown.items()}
+    got = {(r.page_a, r.page_b): tuple(r)[2:] for r in churn_signals(log, snapshots).collect()}
+    assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k]) for k in want)
+    calm = churn_signals(log, snapshots.withColumn("churn_next_30d", F.lit(0))).select("risk_multiplier").distinct().collect()
+    assert [r[0] for r in calm] == [1.0]
