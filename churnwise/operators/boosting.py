@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.session import scratch_dir
@@ -122,6 +122,17 @@ def _advance(trees: list[Tree]):
     return run
 
 
+def gradient_sums(bins: np.ndarray, at: np.ndarray, nodes: int, label: np.ndarray, weight: np.ndarray, margin: np.ndarray) -> np.ndarray:
+    """Gradient and Hessian in whole units by node (``at``), feature and bin."""
+    width, chance = bins.shape[1], 1 / (1 + np.exp(-margin))
+    place = at[:, None] * width * BINS + np.arange(width) * BINS + bins
+    # Whole numbers below 2^53 add up exactly, in any order.
+    return np.stack([
+        np.bincount(place.ravel(), np.repeat(np.rint(v / UNIT), width), nodes * width * BINS)
+        for v in (weight * (chance - label), weight * chance * (1 - chance))
+    ])
+
+
 def _sums(trees: list[Tree], tree: Tree, open_: list[int], number: int, p: Boosting):
     """Gradient and Hessian by open node, feature and bin: one packed row for each task."""
 
@@ -130,22 +141,18 @@ def _sums(trees: list[Tree], tree: Tree, open_: list[int], number: int, p: Boost
         slot = np.full(max(1, len(tree.feature)), -1)
         slot[open_] = np.arange(len(open_))
         for row, bins, label, weight, margin in _unpacked(batches):
-            chance = 1 / (1 + np.exp(-(margin + sum(t.outputs(bins) for t in trees))))
+            margin = margin + sum(t.outputs(bins) for t in trees)
             at = slot[tree.leaf_of(bins)] if tree.feature else np.zeros(len(bins), np.int64)
             used = (np.random.default_rng([p.seed, number, row["block"]]).random(len(bins)) < p.row_share) & (at >= 0)
-            place = at[used, None] * bins.shape[1] * BINS + np.arange(bins.shape[1]) * BINS + bins[used]
-            size = len(open_) * bins.shape[1] * BINS
-            parts = (weight * (chance - label), weight * chance * (1 - chance))
-            # Whole numbers below 2^53 add up exactly, in any order.
-            sums = [np.bincount(place.ravel(), np.repeat(np.rint(v[used] / UNIT), bins.shape[1]), size) for v in parts]
-            total = np.stack(sums) if total is None else total + np.stack(sums)
+            sums = gradient_sums(bins[used], at[used], len(open_), label[used], weight[used], margin[used])
+            total = sums if total is None else total + sums
         if total is not None:
             yield pa.RecordBatch.from_pydict({"sums": [total.astype(np.int64).tobytes()]})
 
     return run
 
 
-def _best_split(g: np.ndarray, h: np.ndarray, features: np.ndarray, p: Boosting) -> tuple | None:
+def best_split(g: np.ndarray, h: np.ndarray, features: np.ndarray, p: Boosting) -> tuple | None:
     """(gain, feature, bin, left G, left H) of the best split, or none that gains."""
     left_g, left_h = np.cumsum(g, 1)[features, :-1], np.cumsum(h, 1)[features, :-1]
     all_g, all_h = g[0].sum(), h[0].sum()
@@ -191,7 +198,7 @@ class Booster:
                 tree.add(float(g[0, 0].sum()), float(h[0, 0].sum()), p)
             new = []
             for i, node in enumerate(open_):
-                best = _best_split(g[i], h[i], features, p)
+                best = best_split(g[i], h[i], features, p)
                 if best:
                     tree.gain[node], tree.feature[node], tree.split[node], left_g, left_h = best
                     tree.left[node] = tree.add(left_g, left_h, p)
@@ -203,10 +210,14 @@ class Booster:
         return tree
 
     def nodes(self, version: str) -> DataFrame:
-        """The trees as a node table, leaves in log-odds."""
-        rows = []
-        for t, tree in enumerate(self.trees):
-            for n, (f, s, left, right) in enumerate(zip(tree.feature, tree.split, tree.left, tree.right)):
-                inner = (f, self.cuts[f][s], left, right, None) if left != n else (None, None, None, None, tree.value[n])
-                rows.append((version, t, n, *inner, tree.cover[n], tree.gain[n] if left != n else None))
-        return self.spark.createDataFrame(rows, NODES)
+        return node_table(self.spark, self.trees, self.cuts, version)
+
+
+def node_table(spark: SparkSession, trees: list[Tree], cuts: list[list[float]], version: str) -> DataFrame:
+    """The trees as a node table, leaves in log-odds."""
+    rows = []
+    for t, tree in enumerate(trees):
+        for n, (f, s, left, right) in enumerate(zip(tree.feature, tree.split, tree.left, tree.right)):
+            inner = (f, cuts[f][s], left, right, None) if left != n else (None, None, None, None, tree.value[n])
+            rows.append((version, t, n, *inner, tree.cover[n], tree.gain[n] if left != n else None))
+    return spark.createDataFrame(rows, NODES)

@@ -8,6 +8,7 @@ path with the frozen model.
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from churnwise.operators import scores as S
 from churnwise.operators import training as TRN
 from churnwise.operators import trees as TR
-from churnwise.operators.boosting import Booster, Boosting
+from churnwise.operators.boosting import Booster, Boosting, node_table
 from churnwise.operators.cleaning import clean_event_log
 from churnwise.operators.features import FEATURE_NAMES, complete_rows, training_features
 from churnwise.operators.snapshots import churn_signals, churn_snapshots, training_serving_skew
+from churnwise.operators.tuning import FOLDS, Race, with_folds
 from churnwise.plans.common import Tables
 from churnwise.plans.scoring import rescore_all
 from churnwise.session import scratch_dir
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 TRAINED_VERSION = "trained"
 #: The version under which a retrained model goes into service.
 NEXT_VERSION = "1.1"
+#: The settings that tuning compares.
+SETTINGS = tuple(Boosting(depth=depth, rate=rate) for depth in (3, 6) for rate in (0.1, 0.3))
 
 
 def feature_table(spark: SparkSession, scaler: dict, version: str = TRAINED_VERSION) -> DataFrame:
@@ -184,6 +188,38 @@ def churn_backtest(snapshots: DataFrame, params: Boosting = Boosting()) -> DataF
     return rows.sparkSession.createDataFrame(out, "cutoff timestamp, n_train long, churned_train long, n_test long, churned_test long, roc_auc double")
 
 
+def tune_churn_model(features: DataFrame, settings: tuple[Boosting, ...] = SETTINGS, patience: int = TRN.PATIENCE,
+                     model_dir: str | None = None, version: str = TRAINED_VERSION) -> DataFrame:
+    """(max_depth, learning_rate, fold, users, churned, roc_auc, chosen): quality of every setting on every fold.
+
+    The setting with the highest mean AUC is chosen, of equals the smallest trees, then the
+    lowest rate. Its model of all users is saved in ``model_dir`` with feature order and scaler;
+    none is saved where all users are alike in their label. ``features`` should be a stored table.
+    """
+    spark = features.sparkSession
+    store = TableStore(spark, scratch_dir(spark, "folds"))
+    store.commit({"training_folds": with_folds(features)})
+    rows = store.read("training_folds")
+    race = Race(rows, FEATURE_NAMES, list(settings))
+    race.run(patience)
+    quality = race.quality()
+
+    def rank(setting: Boosting) -> tuple:
+        known = [auc for s, _, auc in quality if s == setting and auc is not None]
+        return (-math.fsum(known) / len(known) if known else 0.0, setting.depth, setting.rate)
+
+    best = min(settings, key=rank)
+    if race.learnable(0):
+        scaler = TRN.fit_scaler(rows.withColumn("split", F.lit("train")))
+        cuts = [[(c - scaler[n][0]) / scaler[n][1] for c in own] for n, own in zip(FEATURE_NAMES, race.cuts[0])]
+        save_model(spark, node_table(spark, race.model(best), cuts, version), feature_table(spark, scaler, version), model_dir or scratch_dir(spark, "model"), version)
+    sizes = {f: race.sizes.get(f, (0, 0)) for f in range(1, FOLDS + 1)}
+    return spark.createDataFrame(
+        [(s.depth, s.rate, fold, *sizes[fold], auc, s == best) for s, fold, auc in quality],
+        "max_depth int, learning_rate double, fold int, users long, churned long, roc_auc double, chosen boolean",
+    )
+
+
 def retrain_and_rescore(t: Tables, now=None, version: str = NEXT_VERSION, store: TableStore | None = None,
                         params: Boosting = Boosting()):
     """Train, save the model under ``version``, reload it and run the nightly rescore with it.
@@ -278,6 +314,11 @@ def run_churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_backtest(stored_snapshots(Tables(spark, data_dir)))
 
 
+def run_tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated quality of tree depths and learning rates; the best setting's model is saved."""
+    return tune_churn_model(_features(Tables(spark, data_dir)))
+
+
 def run_retrain_and_rescore(spark: SparkSession, data_dir: str, now=None, version: str = NEXT_VERSION) -> DataFrame:
     """Put a newly trained model into service; returns the accounts it scored."""
     return retrain_and_rescore(Tables(spark, data_dir), now, version).rows
