@@ -58,7 +58,12 @@ def default_now(app_events: DataFrame, accounts: DataFrame):
     Per-account maxima are reduced before the join, and the single value comes to
     the driver so that every later use in a job is a constant, not a re-run subquery.
     """
-    last = known_account_grain(latest_activity(app_events), accounts)
+    return latest_instant(latest_activity(app_events), accounts)
+
+
+def latest_instant(per_user: DataFrame, accounts: DataFrame):
+    """The latest ``last_event_at`` of known accounts, as a literal instant."""
+    last = known_account_grain(per_user, accounts)
     return F.lit(last.agg(F.max("last_event_at")).first()[0]).cast("timestamp")
 
 

@@ -206,6 +206,12 @@ def live_event_counts(app_events: DataFrame, landed_once: bool = False) -> DataF
     )
 
 
+def merge_event_counts(parts: DataFrame) -> DataFrame:
+    """Totals of ``live_event_counts`` over several sets of different events, made into one row per account."""
+    merged = {"first_event_at": F.min, "last_event_at": F.max}
+    return parts.groupBy("user_id").agg(*[merged.get(c, F.sum)(c).alias(c) for c in parts.columns if c != "user_id"])
+
+
 def span_minutes(first: F.Column, last: F.Column, n: F.Column) -> F.Column:
     """Whole days spanned x 1440 / event count; 0 when the span is under a day."""
     d = whole_days(first, last)
@@ -255,16 +261,18 @@ def plan_flag(plan: F.Column) -> F.Column:
 
 def live_features(
     app_events: DataFrame, accounts: DataFrame, now=None, use_plan: bool = True, keep_activity: bool = False,
-    landed_once: bool = False,
+    landed_once: bool = False, totals: DataFrame | None = None,
 ) -> DataFrame:
     """(user_id, eight features) for every known account with events, at instant ``now``.
 
     ``now`` defaults to the latest store event. With ``use_plan=False`` every
     account is scored as free (subscription_level 0), as the backfill does.
     ``keep_activity`` adds ``last_event_at`` and ``plan_type`` for callers that
-    explain scores. ``landed_once`` says that no event repeats.
+    explain scores. ``landed_once`` says that no event repeats. With ``totals`` (a kept
+    result of ``live_event_counts``) only events of the last 30 days need to be given.
     """
-    counts = known_account_grain(live_event_counts(app_events, landed_once), accounts, extra_cols=("plan_type",))
+    totals = live_event_counts(app_events, landed_once) if totals is None else totals
+    counts = known_account_grain(totals, accounts, extra_cols=("plan_type",))
     now_col = _as_ts(now) if now is not None else default_now(app_events, accounts)
     sessions = session_counts(app_events, now_col)
     recency = F.greatest(F.lit(0), whole_days(F.col("last_event_at"), now_col))

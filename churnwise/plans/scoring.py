@@ -146,19 +146,21 @@ class RescoreResult:
 
 
 def rescore_all(t: Tables, now=None, store: TableStore | None = None, use_plan: bool = True,
-                mode: str = "replace", kind: str = "rescore", model: TR.TreeModel | None = None) -> RescoreResult:
+                mode: str = "replace", kind: str = "rescore", model: TR.TreeModel | None = None,
+                totals: DataFrame | None = None) -> RescoreResult:
     """Score every account with events, write the run, then the updated scores table; summary with elapsed time.
 
     ``mode='replace'`` swaps each rescored account's stored rows for its new row;
     ``mode='append'`` keeps every stored row (the backfill). ``model`` is the frozen model
-    unless given. The store also gets the summary, as ``<kind>_summary``.
+    unless given. The store also gets the summary, as ``<kind>_summary``. With ``totals``, kept
+    per account over all events (see ``live_features``), ``now`` must be given too.
     """
     started = time.time()
     store = store or TableStore(t.spark, scratch_dir(t.spark, "store"))
     now_col = resolve_now(t, now)
     # The run's feature snapshot is written once; scores and rejects both read it.
     store.commit({f"{kind}_features": live_features(t.app_events, t.accounts, now_col, use_plan=use_plan,
-                                                     keep_activity=True)})
+                                                     keep_activity=True, totals=totals)})
     rows, rejects = run_rows(t, now_col, use_plan, model, features=store.read(f"{kind}_features"))
     if mode == "replace":
         base = store.read("risk_scores") if store.has("risk_scores") else t.risk_scores

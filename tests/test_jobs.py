@@ -12,7 +12,7 @@ from churnwise.plans.common import Tables
 from churnwise.session import scratch_dir
 from churnwise.sources.model_store import load_saved_model, save_model
 from churnwise.sources.store import StoreError, TableStore
-from churnwise.streaming.incremental import incremental_rescore
+from churnwise.streaming.incremental import incremental_rescore, landed_events
 
 
 @pytest.fixture(scope="module")
@@ -184,3 +184,20 @@ def test_streaming_over_several_landing_files_with_replayed_events(spark, tiny_d
     again = incremental_rescore(t, source, state_root=state)
     batch = scoring.rescore_all(t)
     assert _rows(first.rescore.rows) == _rows(batch.rows) == _rows(again.rescore.rows)
+
+
+def test_new_events_are_added_to_kept_totals(spark, tiny_dir, tmp_path):
+    t = Tables(spark, tiny_dir)
+    events = t.app_events.distinct().withColumn("_q", F.ntile(3).over(Window.orderBy("created_at", "id"))).cache()
+    part = lambda *q: events.where(F.col("_q").isin(*q)).drop("_q").coalesce(1)
+    landing, state = tmp_path / "landing", scratch_dir(spark, "test-totals")
+    for i, own in enumerate(((1,), (3, 1), (2,))):
+        # Late events and copies of landed ones come in later runs.
+        part(*own).write.parquet(str(landing / f"part{i}"))
+        result = incremental_rescore(t, str(landing / "part*"), state_root=state)
+        seen = {0: (1,), 1: (1, 3), 2: (1, 2, 3)}[i]
+        assert _rows(result.rescore.rows) == _rows(scoring.rescore_all(t.with_tables(app_events=part(*seen))).rows)
+    landed = landed_events(spark, result.event_root)
+    assert landed.count() == landed.select("id").distinct().count() == events.count()
+    totals = TableStore(spark, f"{state}/totals").read("account_totals")
+    assert totals.agg(F.sum("n_events")).first()[0] == events.count()
