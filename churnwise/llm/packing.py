@@ -8,24 +8,16 @@ bucket, batches of a fixed budget are filled in order.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.columnar import stored
 from churnwise.llm.mixing import word_count
 
-#: Lengths up to this are histogram entries of their own; longer ones share 1/2048 of an octave.
-EXACT = 4096
 #: Rows numbered together in one task.
 SLOT = 100_000
 
 
-def length_class(length: str) -> Column:
-    """Lengths that the histogram counts together: at most about 60,000 classes for any corpus."""
-    step = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(F.col(length), F.lit(1)))) - 11))
-    return F.when(F.col(length) <= EXACT, F.col(length)).otherwise((F.ceil(F.col(length) / step) * step).cast("long"))
-
-
 def best_lengths(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> list[int]:
     """The bucket lengths (ascending, the last one the longest) with the least total padding.
 
@@ -68,12 +60,14 @@ def pack_batches(docs: DataFrame, buckets: int = 16, budget: int = 65_536) -> Da
     batch's length), ``batch`` (numbered inside the bucket) and ``place`` (inside the
     batch). Every batch of a bucket but its last is full. A text longer than the budget is
     a batch of its own, whole. Repeated rows are packed as often as they occur; texts
-    without words share the shortest bucket. Only the length histogram reaches the driver.
+    without words share the shortest bucket. Only the histogram reaches the driver, one row for
+    each distinct length: ``k`` of them take at least ``k * k / 2`` words, so they are few in any corpus.
     """
     sized = stored(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), word_count().alias("n_words")), "pack-lengths")
-    counted = sized.groupBy(length_class("n_words").alias("kind")).agg(F.count("*").alias("n"), F.max("n_words").alias("longest")).orderBy("kind").collect()
-    lengths = best_lengths(np.array([r.longest for r in counted], np.int64), np.array([r.n for r in counted], np.int64), buckets)
-    rows = sum(r.n for r in counted)
+    counted = sized.groupBy("n_words").agg(F.count("*").alias("n")).orderBy("n_words").toArrow()
+    counts = counted.column("n").to_numpy()
+    lengths = best_lengths(counted.column("n_words").to_numpy(), counts, buckets)
+    rows = int(counts.sum())
     bucket = F.lit(0)
     for i, length in enumerate(lengths[:-1]):
         bucket = F.when(F.col("n_words") > length, i + 1).otherwise(bucket)
