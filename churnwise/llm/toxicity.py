@@ -122,12 +122,12 @@ def _curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(b[0]), float(max(b[1], 0.0))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 4_000, candidates: int = 20_000) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 4_000) -> Lexicon:
     """Learn a lexicon from documents labelled 0 or 1 in ``labels.toxic``.
 
     Fits on at most ``sample`` documents of each label, chosen by a hash of ``doc_id``; all
     that reaches the driver is bounded by this. Of the word beginnings typical of toxic
-    documents (the ``candidates`` most frequent), each step keeps the one that explains most
+    documents, each step keeps the one that explains most
     of the toxic documents not yet explained, the longest if several do.
     """
     order = F.xxhash64("doc_id")
@@ -148,7 +148,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 4_000, candi
         return Lexicon({})
     share = sizes[1] / max(sizes.get(0, 0), 1)
     counted = rows.mapInArrow(count, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    typical = counted.where((F.col("toxic") >= 2) & (F.col("toxic") > TYPICAL * share * F.col("clean"))).orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(candidates).collect()
+    typical = counted.where((F.col("toxic") >= 2) & (F.col("toxic") > TYPICAL * share * F.col("clean"))).orderBy("term").collect()
     clean = {r.term: share * r.clean for r in typical}
     numbers = {t: i for i, t in enumerate(clean)}
 
@@ -158,13 +158,16 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 4_000, candi
 
     names, left = list(clean), [set(r.terms) for r in rows.where("toxic = 1").mapInArrow(match, "doc_id long, terms array<int>").collect()]
     terms: dict[str, float] = {}
+    met = Counter(t for doc in left for t in doc)
     while left:
-        met = Counter(t for doc in left for t in doc)
         best = max(met, key=lambda t: (met[t] - TYPICAL * clean[names[t]], len(names[t]), names[t]), default=None)
         if best is None or met[best] < 2 or met[best] <= TYPICAL * clean[names[best]]:
             break
         name = names[best]
         terms[name] = float(np.log((met[best] + 0.5) / (clean[name] + 0.5)))
+        for doc in left:
+            if best in doc:
+                met.subtract(doc)
         left = [doc for doc in left if best not in doc]
     first = Lexicon(terms).to_json()
 
