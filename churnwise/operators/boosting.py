@@ -5,27 +5,30 @@ value is -G / (H + l2) times the learning rate; a split needs a gain and ``least
 Hessian on both sides.
 
 Rows are kept as blocks of small integers: every feature is cut once into at most 256 bins at
-its quantiles. For each level of a tree, Spark sums gradient and Hessian by node, feature and
-bin, in at most ``TASKS`` tasks; the driver sees only these sums, whose size does not depend
-on the number of rows. They are sums of whole numbers, so the order of tasks does not matter
+its quantiles. Executors hold the blocks with the margins so far, so a pass neither reads files
+nor scores earlier trees again. For each level of a tree, Spark sums gradient and Hessian by
+node, feature and bin, in at most ``TASKS`` tasks; the driver sees only these sums, whose size
+does not depend on the number of rows. They are sums of whole numbers, so the order of tasks does not matter
 and equal data and seed give equal trees.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.session import scratch_dir
 
 BINS = 256
-BLOCK_ROWS = 100_000
+#: Few enough for all cores to share the rows of a small table.
+BLOCK_ROWS = 10_000
 TASKS = 64
 #: Gradients are rounded to this fraction.
 UNIT = 2.0**-24
@@ -69,9 +72,9 @@ class Tree:
 
     def leaf_of(self, bins: np.ndarray) -> np.ndarray:
         feature, split, left, right = (np.array(c, np.int64) for c in (self.feature, self.split, self.left, self.right))
-        at = np.zeros(len(bins), np.int64)
+        at, flat, start = np.zeros(len(bins), np.int64), bins.ravel(), np.arange(len(bins)) * bins.shape[1]
         while True:
-            new = np.where(bins[np.arange(len(bins)), feature[at]] <= split[at], left[at], right[at])
+            new = np.where(flat[start + feature[at]] <= split[at], left[at], right[at])
             if (new == at).all():
                 return at
             at = new
@@ -124,30 +127,54 @@ def _advance(trees: list[Tree]):
 
 def gradient_sums(bins: np.ndarray, at: np.ndarray, nodes: int, label: np.ndarray, weight: np.ndarray, margin: np.ndarray) -> np.ndarray:
     """Gradient and Hessian in whole units by node (``at``), feature and bin."""
-    width, chance = bins.shape[1], 1 / (1 + np.exp(-margin))
-    place = at[:, None] * width * BINS + np.arange(width) * BINS + bins
+    chance = 1 / (1 + np.exp(-margin))
+    places = [at * BINS + column for column in bins.T]
     # Whole numbers below 2^53 add up exactly, in any order.
-    return np.stack([
-        np.bincount(place.ravel(), np.repeat(np.rint(v / UNIT), width), nodes * width * BINS)
-        for v in (weight * (chance - label), weight * chance * (1 - chance))
-    ])
+    sums = [[np.bincount(place, v, nodes * BINS).reshape(nodes, BINS) for place in places] for v in (np.rint(weight * (chance - label) / UNIT), np.rint(weight * chance * (1 - chance) / UNIT))]
+    return np.array(sums).transpose(0, 2, 1, 3).ravel()
 
 
-def _sums(trees: list[Tree], tree: Tree, open_: list[int], number: int, p: Boosting):
-    """Gradient and Hessian by open node, feature and bin: one packed row for each task."""
+class HeldBlocks:
+    """Unpacked blocks that the executors hold, dealt evenly to their cores."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, blocks: DataFrame, count: int, unpack: Callable[[Row], object]):
+        self.tasks = min(count, TASKS, blocks.sparkSession.sparkContext.defaultParallelism)
+        self.now = blocks.rdd.map(lambda row: (row["block"], unpack(row))).partitionBy(self.tasks, int).values()
+        self.now.persist(StorageLevel.MEMORY_AND_DISK)
+        self.before: RDD | None = None
+
+    def advance(self, step: Callable) -> None:
+        """Replace each block by what ``step`` makes of it. The next pass does so; until then the old ones stay."""
+        if self.before is not None:
+            self.before.unpersist()
+        self.before, self.now = self.now, self.now.map(step).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        for held in (self.before, self.now):
+            if held is not None:
+                held.unpersist()
+
+
+def _unpacked_row(row: Row) -> tuple:
+    """(block, bins, label, weight, stored margin, what later trees add)."""
+    label, weight, margin = (np.frombuffer(row[c], np.float64) for c in ("label", "weight", "margin"))
+    return row["block"], np.frombuffer(row["bins"], np.uint8).reshape(row["n"], -1), label, weight, margin, np.zeros(row["n"])
+
+
+def _sums(tree: Tree, open_: list[int], number: int, p: Boosting):
+    """Gradient and Hessian by open node, feature and bin: one array for each task."""
+
+    def run(blocks: Iterator[tuple]) -> Iterator[np.ndarray]:
         total = None
         slot = np.full(max(1, len(tree.feature)), -1)
         slot[open_] = np.arange(len(open_))
-        for row, bins, label, weight, margin in _unpacked(batches):
-            margin = margin + sum(t.outputs(bins) for t in trees)
+        for block, bins, label, weight, margin, added in blocks:
             at = slot[tree.leaf_of(bins)] if tree.feature else np.zeros(len(bins), np.int64)
-            used = (np.random.default_rng([p.seed, number, row["block"]]).random(len(bins)) < p.row_share) & (at >= 0)
-            sums = gradient_sums(bins[used], at[used], len(open_), label[used], weight[used], margin[used])
+            used = (np.random.default_rng([p.seed, number, block]).random(len(bins)) < p.row_share) & (at >= 0)
+            sums = gradient_sums(bins[used], at[used], len(open_), label[used], weight[used], (margin + added)[used])
             total = sums if total is None else total + sums
         if total is not None:
-            yield pa.RecordBatch.from_pydict({"sums": [total.astype(np.int64).tobytes()]})
+            yield total.astype(np.int64)
 
     return run
 
@@ -171,28 +198,32 @@ class Booster:
         self.spark, self.params, self.width = rows.sparkSession, params, len(names)
         self.cuts = feature_cuts(rows, names)
         self.trees: list[Tree] = []
-        blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
+        self.count = blocks = max(1, math.ceil(rows.count() / BLOCK_ROWS))
         dealt = rows.select(key, label, "weight", *names).withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
         self._store(dealt.groupBy("block").applyInArrow(_pack(names, self.cuts, label, key), BLOCKS).repartition(min(TASKS, blocks), "block"))
 
     def _store(self, blocks: DataFrame) -> None:
         path = scratch_dir(self.spark, "boosting")
         blocks.write.parquet(path)
-        self.blocks, self.stored = self.spark.read.schema(BLOCKS).parquet(path).coalesce(TASKS), len(self.trees)
+        self.blocks, self.stored = self.spark.read.schema(BLOCKS).parquet(path), len(self.trees)
 
     def grow(self, rounds: int) -> None:
         """Fit ``rounds`` more trees and store the rows' new margins."""
+        held = HeldBlocks(self.blocks, self.count, _unpacked_row)
         for _ in range(rounds):
-            self.trees.append(self._tree(len(self.trees)))
+            tree = self._tree(held.now, len(self.trees))
+            self.trees.append(tree)
+            held.advance(lambda b, tree=tree: (*b[:5], b[5] + tree.outputs(b[1])))
+        held.release()
         self._store(self.blocks.mapInArrow(_advance(self.trees[self.stored :]), BLOCKS))
 
-    def _tree(self, number: int) -> Tree:
+    def _tree(self, blocks: RDD, number: int) -> Tree:
         p, tree, open_ = self.params, Tree(), [0]
         many = max(1, int(p.feature_share * self.width))
         features = np.sort(np.random.default_rng([p.seed, number]).choice(self.width, many, replace=False))
         for _ in range(p.depth):
-            found = self.blocks.mapInArrow(_sums(self.trees[self.stored :], tree, open_, number, p), "sums binary").collect()
-            total = sum((np.frombuffer(r["sums"], np.int64) for r in found), np.zeros(2 * len(open_) * self.width * BINS, np.int64))
+            found = blocks.mapPartitions(_sums(tree, open_, number, p)).collect()
+            total = sum(found, np.zeros(2 * len(open_) * self.width * BINS, np.int64))
             g, h = total.reshape(2, len(open_), self.width, BINS) * UNIT
             if not tree.feature:
                 tree.add(float(g[0, 0].sum()), float(h[0, 0].sum()), p)

@@ -4,7 +4,7 @@ Every setting is fitted once for each fold that it leaves out, and once to all r
 these fits is a pair: a probe that also leaves out the held rows, whose AUC on them tells when
 to stop, and the model itself, which keeps as many trees as the probe found best. One pass
 over the rows serves the next level of all trees, so the number of Spark jobs does not grow
-with settings and folds. Splits are chosen where the sums of a model meet; the driver sees
+with settings and folds. Executors hold the rows and their margins between passes. Splits are chosen where the sums of a model meet; the driver sees
 the chosen splits only.
 
 Trees do not depend on the scale of a feature, so features are cut as they are.
@@ -14,24 +14,23 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from churnwise.operators.boosting import BINS, TASKS, UNIT, Boosting, Tree, best_split, feature_cuts, gradient_sums
+from churnwise.operators.boosting import BINS, UNIT, Boosting, HeldBlocks, Tree, best_split, feature_cuts, gradient_sums
 from churnwise.operators.ranking import running_totals
 from churnwise.operators.training import PATIENCE, SEED, pick_best_round, roc_auc
 from churnwise.session import scratch_dir
 
 FOLDS = 5
 #: Rows of a block; each row carries a margin for every fit.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 BLOCKS = pa.schema([("block", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in ("bins", "label", "fold", "held", "margin"))])
 BLOCKS_DDL = "block int, n int, bins binary, label binary, fold binary, held binary, margin binary"
-SPLITS = "fit int, node int, gain double, feature int, bin int, left_g double, left_h double, g double, h double"
 
 
 def with_folds(rows: DataFrame, key: str = "userId", label: str = "churn", seed: int = SEED) -> DataFrame:
@@ -59,7 +58,8 @@ class Fit:
 
 @dataclass
 class _Block:
-    row: dict
+    row: dict | Row
+    block: int
     bins: np.ndarray
     label: np.ndarray
     fold: np.ndarray
@@ -67,14 +67,27 @@ class _Block:
     margin: np.ndarray
 
 
+def _block(row: dict | Row, keep_row: bool = False) -> _Block:
+    n = row["n"]
+    return _Block(
+        row if keep_row else {}, row["block"], np.frombuffer(row["bins"], np.uint8).reshape(FOLDS + 1, n, -1), np.frombuffer(row["label"], np.int8),
+        np.frombuffer(row["fold"], np.int8), np.frombuffer(row["held"], np.bool_), np.frombuffer(row["margin"], np.float64).reshape(-1, n),
+    )
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Block]:
     for batch in batches:
         for row in batch.to_pylist():
-            n = row["n"]
-            yield _Block(
-                row, np.frombuffer(row["bins"], np.uint8).reshape(FOLDS + 1, n, -1), np.frombuffer(row["label"], np.int8),
-                np.frombuffer(row["fold"], np.int8), np.frombuffer(row["held"], np.bool_), np.frombuffer(row["margin"], np.float64).reshape(-1, n),
-            )
+            yield _block(row, keep_row=True)
+
+
+def _with_trees(block: _Block, trees: dict[int, list[Tree]], folds: dict[int, int]) -> np.ndarray:
+    """The block's margins with the outputs of each fit's ``trees`` added."""
+    margin = block.margin.copy()
+    for i, new in trees.items():
+        for tree in new:
+            margin[i] += tree.outputs(block.bins[folds[i]])
+    return margin
 
 
 def _pack(names: list[str], cuts: list[list[list[float]]], fits: int, label: str, key: str):
@@ -100,10 +113,10 @@ class Race:
         self.cuts = [feature_cuts(rows.where(F.col("fold") != f), names) for f in range(FOLDS + 1)]
         # Models stand at even places, each followed by its probe.
         self.fits = [Fit(s, f, probe, self._weight(f)) for s in settings for f in range(FOLDS + 1) for probe in (False, True)]
-        blocks = max(1, math.ceil(sum(n for n, _ in self.sizes.values()) / BLOCK_ROWS))
+        self.count = blocks = max(1, math.ceil(sum(n for n, _ in self.sizes.values()) / BLOCK_ROWS))
         dealt = rows.select(key, label, "fold", "held", *names).withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int"))
         packed = dealt.groupBy("block").applyInArrow(_pack(names, self.cuts, len(self.fits), label, key), BLOCKS_DDL)
-        self.start = self.blocks = self._stored(packed.repartition(min(TASKS, blocks), "block"))
+        self.start = self.blocks = self._stored(packed)
 
     def _weight(self, fold: int) -> float:
         """Weight of the positive class: negatives for each positive among the rows learned from."""
@@ -119,7 +132,7 @@ class Race:
     def _stored(self, blocks: DataFrame) -> DataFrame:
         path = scratch_dir(self.spark, "tuning")
         blocks.write.parquet(path)
-        return self.spark.read.schema(BLOCKS_DDL).parquet(path).coalesce(TASKS)
+        return self.spark.read.schema(BLOCKS_DDL).parquet(path)
 
     def run(self, patience: int = PATIENCE) -> None:
         """Grow every pair until ``patience`` rounds bring its probe no better AUC; the model keeps the best number of trees."""
@@ -128,8 +141,7 @@ class Race:
         done = 0
         while growing:
             before, rounds = self.blocks, min(patience, self.fits[0].params.rounds - done)
-            for number in range(done, done + rounds):
-                self._round([i + k for i in growing for k in (0, 1)], number)
+            self._grow([i + k for i in growing for k in (0, 1)], done, rounds)
             probes = [i + 1 for i in growing]
             for r in roc_auc(self._margins(before, probes, done, lambda fit, b: b.held & (b.fold != fit.fold)), "label", "margin", ["fit", "round"]).collect():
                 aucs[r["fit"] - 1].append((r["round"], r["auc"]))
@@ -142,48 +154,54 @@ class Race:
                     self.fits[i].trees = self.fits[i].trees[:best]
                     growing.remove(i)
 
-    def _round(self, active: list[int], number: int) -> None:
-        """One more tree for each active fit, then the rows' new margins."""
+    def _grow(self, active: list[int], done: int, rounds: int) -> None:
+        """``rounds`` more trees for each active fit, then the rows' new margins."""
+        folds, held = {i: self.fits[i].fold for i in active}, HeldBlocks(self.blocks, self.count, _block)
+        for number in range(done, done + rounds):
+            trees = self._round(held, active, number)
+            held.advance(lambda b, new={i: [t] for i, t in trees.items()}: replace(b, margin=_with_trees(b, new, folds)))
+        held.release()
+        grown = {i: self.fits[i].trees[done:] for i in active}
+
+        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in _blocks(batches):
+                yield pa.RecordBatch.from_pylist([{**b.row, "margin": _with_trees(b, grown, folds).tobytes()}], BLOCKS)
+
+        self.blocks = self._stored(self.blocks.mapInArrow(advance, BLOCKS_DDL))
+
+    def _round(self, held: HeldBlocks, active: list[int], number: int) -> dict[int, Tree]:
+        """One more tree for each active fit."""
         trees, open_ = {i: Tree() for i in active}, {i: [0] for i in active}
         for level in range(max(self.fits[i].params.depth for i in active)):
             level_open = {i: nodes for i, nodes in open_.items() if nodes and level < self.fits[i].params.depth}
             if not level_open:
                 break
-            sums = self.blocks.mapInArrow(self._sums(trees, level_open, number), "fit int, sums binary")
-            found = sums.groupBy("fit").applyInArrow(self._splits(level_open, number), SPLITS).collect()
+            sums = held.now.mapPartitions(self._sums(trees, level_open, number))
+            found = sums.partitionBy(min(held.tasks, len(level_open)), int).mapPartitions(self._splits(level_open, number)).collect()
             open_ = {i: [] for i in active}
             # Nodes are numbered in one order in every run.
-            for r in sorted(found, key=lambda r: (r["fit"], r["node"])):
-                tree, node, p = trees[r["fit"]], r["node"], self.fits[r["fit"]].params
+            for i, node, best, g, h in sorted(found, key=lambda r: r[:2]):
+                tree = trees[i]
                 if not tree.feature:
-                    tree.add(r["g"], r["h"], p)
-                if r["gain"] is not None:
-                    tree.gain[node], tree.feature[node], tree.split[node] = r["gain"], r["feature"], r["bin"]
-                    tree.left[node] = tree.add(r["left_g"], r["left_h"], p)
-                    tree.right[node] = tree.add(r["g"] - r["left_g"], r["h"] - r["left_h"], p)
-                    open_[r["fit"]] += [tree.left[node], tree.right[node]]
+                    tree.add(g, h, self.fits[i].params)
+                if best:
+                    tree.gain[node], tree.feature[node], tree.split[node], left_g, left_h = best
+                    tree.left[node] = tree.add(left_g, left_h, self.fits[i].params)
+                    tree.right[node] = tree.add(g - left_g, h - left_h, self.fits[i].params)
+                    open_[i] += [tree.left[node], tree.right[node]]
         for i, tree in trees.items():
             self.fits[i].trees.append(tree)
-        folds = {i: self.fits[i].fold for i in active}
-
-        def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in _blocks(batches):
-                margin = b.margin.copy()
-                for i, tree in trees.items():
-                    margin[i] += tree.outputs(b.bins[folds[i]])
-                yield pa.RecordBatch.from_pylist([{**b.row, "margin": margin.tobytes()}], BLOCKS)
-
-        self.blocks = self._stored(self.blocks.mapInArrow(advance, BLOCKS_DDL))
+        return trees
 
     def _sums(self, trees: dict[int, Tree], open_: dict[int, list[int]], number: int):
-        """Gradient and Hessian of each fit by open node, feature and bin: one packed row for each fit and task."""
+        """Gradient and Hessian of each fit by open node, feature and bin: one array for each fit and task."""
         fits = {i: Fit(f.params, f.fold, f.probe, f.weight) for i, f in enumerate(self.fits) if i in open_}
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(blocks: Iterator[_Block]) -> Iterator[tuple[int, np.ndarray]]:
             total: dict[int, np.ndarray] = {}
-            for b in _blocks(batches):
+            for b in blocks:
                 for i, fit in fits.items():
-                    drawn = np.random.default_rng([fit.params.seed, number, b.row["block"]]).random(b.row["n"]) < fit.params.row_share
+                    drawn = np.random.default_rng([fit.params.seed, number, b.block]).random(len(b.label)) < fit.params.row_share
                     used = np.flatnonzero(drawn & fit.learns(b.fold, b.held))
                     bins, at = b.bins[fit.fold][used], np.zeros(len(used), np.int64)
                     if trees[i].feature:
@@ -195,26 +213,23 @@ class Race:
                     sums = gradient_sums(bins, at, len(open_[i]), label, np.where(label == 1, fit.weight, 1.0), b.margin[i][used])
                     total[i] = total[i] + sums if i in total else sums
             for i, sums in total.items():
-                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([sums.astype(np.int64).tobytes()], pa.binary())], ["fit", "sums"])
+                yield i, sums.astype(np.int64)
 
         return run
 
     def _splits(self, open_: dict[int, list[int]], number: int):
-        """The best split of every open node of one fit, or its sums alone where none gains."""
+        """(fit, node, best split or none, gradient, Hessian) of every open node, where all sums of its fit meet."""
         params, width = {i: self.fits[i].params for i in open_}, len(self.names)
 
-        def run(group: pa.Table) -> pa.Table:
-            fit = group.column("fit")[0].as_py()
-            p, nodes = params[fit], open_[fit]
-            features = np.sort(np.random.default_rng([p.seed, number]).choice(width, max(1, int(p.feature_share * width)), replace=False))
-            total = sum(np.frombuffer(s.as_py(), np.int64) for s in group.column("sums"))
-            rows = []
-            for node, g, h in zip(nodes, *(total.reshape(2, len(nodes), width, BINS) * UNIT)):
-                best = best_split(g, h, features, p) or (None,) * 5
-                rows.append((fit, node, *best, float(g[0].sum()), float(h[0].sum())))
-            types = [pa.int32(), pa.int32(), pa.float64(), pa.int32(), pa.int32(), *[pa.float64()] * 4]
-            names = [c.split()[0] for c in SPLITS.split(", ")]
-            return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        def run(sums: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple]:
+            total: dict[int, np.ndarray] = {}
+            for fit, part in sums:
+                total[fit] = total[fit] + part if fit in total else part
+            for fit, whole in total.items():
+                p, nodes = params[fit], open_[fit]
+                features = np.sort(np.random.default_rng([p.seed, number]).choice(width, max(1, int(p.feature_share * width)), replace=False))
+                for node, g, h in zip(nodes, *(whole.reshape(2, len(nodes), width, BINS) * UNIT)):
+                    yield fit, node, best_split(g, h, features, p), float(g[0].sum()), float(h[0].sum())
 
         return run
 

@@ -73,3 +73,11 @@ def test_classes_that_lack_rows(spark):
     assert {r.learning_rate for r in rows if r.chosen} == {0.1}
     few = users(spark, 12, label=0).withColumn("churn", (F.col("userId") == "u3").cast("int"))
     assert all(r.roc_auc is None for r in tune_churn_model(few, settings, patience=1).collect())
+
+
+def test_margins_are_written_once_for_several_rounds(spark, monkeypatch):
+    written, scratch = [], tuning.scratch_dir
+    monkeypatch.setattr(tuning, "scratch_dir", lambda *a: written.append(a) or scratch(*a))
+    race = Race(with_folds(users(spark, 120, 6)), FEATURE_NAMES, [Boosting(depth=1, rounds=3)])
+    race.run(patience=3)
+    assert len(written) == 2 and all(1 <= len(f.trees) <= 3 for f in race.fits[::2])
