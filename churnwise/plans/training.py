@@ -9,8 +9,13 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +34,7 @@ from churnwise.sources.model_store import load_saved_model, save_model
 from churnwise.sources.store import TableStore
 
 log = logging.getLogger(__name__)
+T = TypeVar("T")
 
 TRAINED_VERSION = "trained"
 #: The version under which a retrained model goes into service.
@@ -45,46 +51,58 @@ def feature_table(spark: SparkSession, scaler: dict, version: str = TRAINED_VERS
     )
 
 
+def side_by_side(spark: SparkSession, steps: list[Callable[[], T]]) -> list[T]:
+    """The results of ``steps``, run at the same time: their many small Spark jobs leave most cores free."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: Boosting = Boosting(), patience: int = TRN.PATIENCE,
-          version: str = TRAINED_VERSION, label: str = "churn", key: str = "userId"):
+          version: str = TRAINED_VERSION, label: str = "churn", key: str = "userId", beside: tuple[Booster, ...] = ()):
     """(nodes, features, scan): boosting that goes on until ``patience`` rounds bring no better test AUC.
 
     ``rows`` are scaled and weighted training rows, ``test`` unscaled ones. Every ``patience``
-    rounds the AUC of all rounds so far is looked at; the same fit then goes on.
+    rounds the AUCs of the new rounds are looked at; the same fit then goes on. The fits
+    ``beside`` it grow by as many rounds at the same time.
     """
     booster, feats = Booster(rows, FEATURE_NAMES, label, key, params), feature_table(rows.sparkSession, scaler, version)
+    test, aucs = test.withColumn("churn", F.col(label)), []
     while True:
-        booster.grow(min(patience, params.rounds - len(booster.trees)))
+        done = len(booster.trees)
+        more = min(patience, params.rounds - done)
+        side_by_side(rows.sparkSession, [partial(b.grow, more) for b in (booster, *beside)])
         nodes = booster.nodes(version)
-        scan = early_stopping(TR.load_model(nodes, feats, version), test.withColumn("churn", F.col(label)), key, patience).collect()
-        best = next(r["round"] for r in scan if r["is_best"])
-        if scan[-1]["round"] - best >= patience or len(booster.trees) >= params.rounds:
-            return nodes, feats, rows.sparkSession.createDataFrame(scan, "round int, auc double, is_best boolean")
+        aucs += round_aucs(TR.load_model(nodes, feats, version), test, key, done)
+        evaluated, best = TRN.pick_best_round(aucs, patience)
+        if evaluated[-1][0] - best >= patience or len(booster.trees) >= params.rounds:
+            return nodes, feats, scan_table(rows.sparkSession, evaluated, best)
 
 
-def round_margins(model: TR.TreeModel, features: DataFrame, key: str) -> DataFrame:
-    """(key, churn, round, margin): margin after the first k trees, for every k.
+def round_margins(model: TR.TreeModel, features: DataFrame, key: str, since: int = 0) -> DataFrame:
+    """(key, churn, round, margin): margin after the first k trees, for every k above ``since``.
 
     The margins of a row are summed where its trees are scored, so nothing is shuffled.
     """
-    margins = TR.running_margins(model, TR.scaled_columns(model, features))
+    margins = F.slice(TR.running_margins(model, TR.scaled_columns(model, features)), since + 1, len(model.trees))
     exploded = features.select(key, "churn", F.posexplode(margins).alias("round", "margin"))
-    return exploded.select(key, "churn", (F.col("round") + 1).alias("round"), "margin")
+    return exploded.select(key, "churn", (F.col("round") + since + 1).alias("round"), "margin")
+
+
+def round_aucs(model: TR.TreeModel, features: DataFrame, key: str, since: int = 0) -> list[tuple[int, float | None]]:
+    """(round, AUC) of each tree prefix longer than ``since``, from one distributed job."""
+    return [(int(r["round"]), r["auc"]) for r in TRN.roc_auc(round_margins(model, features, key, since), score="margin", keys=["round"]).collect()]
+
+
+def scan_table(spark: SparkSession, evaluated: list[tuple[int, float | None]], best: int) -> DataFrame:
+    return spark.createDataFrame([(k, a, k == best) for k, a in evaluated], "round int, auc double, is_best boolean")
 
 
 def early_stopping(model: TR.TreeModel, features: DataFrame, key: str = "userId", patience: int = TRN.PATIENCE) -> DataFrame:
     """(round, auc, is_best): validation AUC of each tree prefix, scanned with the given patience.
 
-    AUCs of all prefixes come from one distributed job; the scan over at most one
-    number per round runs on the driver.
+    The scan over at most one number per round runs on the driver.
     """
-    margins = round_margins(model, features, key)
-    aucs = TRN.roc_auc(margins, score="margin", keys=["round"]).collect()
-    evaluated, best = TRN.pick_best_round([(int(r["round"]), r["auc"]) for r in aucs], patience)
-    spark = features.sparkSession
-    return spark.createDataFrame(
-        [(k, a, k == best) for k, a in evaluated], "round int, auc double, is_best boolean"
-    )
+    return scan_table(features.sparkSession, *TRN.pick_best_round(round_aucs(model, features, key), patience))
 
 
 def truncate_model(nodes: DataFrame, rounds: int) -> DataFrame:

@@ -94,3 +94,22 @@ def test_rows_without_any_split(spark):
     booster = Booster(frame(spark, np.zeros_like(x), y, w), FEATURE_NAMES)
     booster.grow(1)
     assert len(booster.trees[0].feature) == 1
+
+
+def test_each_round_is_looked_at_once(spark, monkeypatch):
+    looked, auc = [], TRN.roc_auc
+    monkeypatch.setattr(TRN, "roc_auc", lambda rows, *a, **k: looked.extend(r[0] for r in rows.select("round").distinct().collect()) or auc(rows, *a, **k))
+    data = frame(spark, *made(240, 5)).drop("weight")
+    split = TRN.stratified_split(data)
+    scaled, scaler = TRN.standardize(split)
+    rows = TRN.with_weights(scaled, 2.0).where("split = 'train'")
+    nodes, feats, scan = training.boost(rows, split.where("split = 'test'"), scaler, Boosting(depth=2, rounds=6), patience=2)
+    assert sorted(looked) == list(range(1, nodes.select("tree_id").distinct().count() + 1))
+    monkeypatch.undo()
+    whole = training.early_stopping(TR.load_model(nodes, feats, training.TRAINED_VERSION), split.where("split = 'test'"), patience=2)
+    assert scan.orderBy("round").collect() == whole.orderBy("round").collect()
+
+
+def test_rows_of_a_small_table_are_shared_by_several_tasks(spark):
+    rows = spark.range(25_000).select(F.col("id").alias("userId"), *[F.rand(i).alias(n) for i, n in enumerate(FEATURE_NAMES)], (F.col("id") % 2).cast("int").alias("churn"), F.lit(1.0).alias("weight"))
+    assert Booster(rows, FEATURE_NAMES).blocks.count() >= 3
