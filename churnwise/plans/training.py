@@ -171,18 +171,19 @@ def train_churn_model(t: Tables, params: Boosting = Boosting(), store: TableStor
 def fit_on_history(rows: DataFrame, key: str, label: str, params: Boosting = Boosting()) -> TR.TreeModel:
     """A model fitted to all ``rows``; they alone decide its scaler, weights and number of rounds.
 
-    A fifth of the rows is held back to find the number of rounds; the model is then fitted to all.
+    A fifth of the rows is held back to find the number of rounds. The model itself learns from all
+    rows; it grows at the same time and keeps that number of trees.
     """
     split = TRN.stratified_split(rows, key, label)
     scaled, scaler = TRN.standardize(split)
     weight = lambda part: TRN.class_weights(part, label).first()["pos_weight"]
     weighted = TRN.with_weights(scaled, weight(split), label).where(F.col("split") == "train")
-    scan = boost(weighted, split.where(F.col("split") == "test"), scaler, params, label=label, key=key)[2]
     everyone = rows.withColumn("split", F.lit("train"))
-    scaled, scaler = TRN.standardize(everyone)
-    booster = Booster(TRN.with_weights(scaled, weight(everyone), label), FEATURE_NAMES, label, key, params)
-    booster.grow(scan.where("is_best").first()["round"])
-    return TR.load_model(booster.nodes(TRAINED_VERSION), feature_table(rows.sparkSession, scaler), TRAINED_VERSION)
+    whole, whole_scaler = TRN.standardize(everyone)
+    booster = Booster(TRN.with_weights(whole, weight(everyone), label), FEATURE_NAMES, label, key, params)
+    scan = boost(weighted, split.where(F.col("split") == "test"), scaler, params, label=label, key=key, beside=(booster,))[2]
+    nodes = truncate_model(booster.nodes(TRAINED_VERSION), scan.where("is_best").first()["round"])
+    return TR.load_model(nodes, feature_table(rows.sparkSession, whole_scaler), TRAINED_VERSION)
 
 
 def churn_backtest(snapshots: DataFrame, params: Boosting = Boosting()) -> DataFrame:
@@ -194,15 +195,17 @@ def churn_backtest(snapshots: DataFrame, params: Boosting = Boosting()) -> DataF
     label, key = "churn_next_30d", "row_id"
     rows = snapshots.withColumn(key, F.concat_ws("@", F.unix_micros("cutoff"), "userId"))
     sizes = sorted(rows.groupBy("cutoff").agg(F.count("*").alias("n"), F.sum(label).alias("churned")).collect(), key=lambda r: r["cutoff"])
-    out = []
-    for i, test in enumerate(sizes[1:], 1):
-        n, churned, auc = sum(r["n"] for r in sizes[:i]), sum(r["churned"] for r in sizes[:i]), None
+
+    def predicted(i: int) -> tuple:
+        test, n, churned, auc = sizes[i], sum(r["n"] for r in sizes[:i]), sum(r["churned"] for r in sizes[:i]), None
         if 0 < churned < n and 0 < test["churned"] < test["n"]:
             model = fit_on_history(rows.where(F.col("cutoff") < test["cutoff"]), key, label, params)
             later = rows.where(F.col("cutoff") == test["cutoff"])
             chance = TR.probability(TR.margin_column(model, TR.scaled_columns(model, later)))
             auc = TRN.roc_auc(later.select(label, chance.alias("probability")), label).first()["auc"]
-        out.append((test["cutoff"], n, churned, test["n"], test["churned"], auc))
+        return test["cutoff"], n, churned, test["n"], test["churned"], auc
+
+    out = side_by_side(rows.sparkSession, [partial(predicted, i) for i in range(1, len(sizes))])
     return rows.sparkSession.createDataFrame(out, "cutoff timestamp, n_train long, churned_train long, n_test long, churned_test long, roc_auc double")
 
 

@@ -1,3 +1,5 @@
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +64,18 @@ def test_backtest_learns_from_earlier_snapshots_only(spark, monkeypatch):
     assert len(seen) == 1 and len(seen[0]) == 1
 
 
+def test_the_model_grows_beside_the_fit_that_finds_its_rounds(spark, monkeypatch):
+    meet, grow = threading.Barrier(2, timeout=60), training.Booster.grow
+    # Passes only if both fits are growing at the same time.
+    monkeypatch.setattr(training.Booster, "grow", lambda self, rounds: (meet.wait(), grow(self, rounds)))
+    rng = np.random.default_rng(2)
+    rows = [(f"u{i}", *map(float, x), int(x[0] > 0.3)) for i, x in enumerate(rng.normal(size=(80, 8)))]
+    names = ", ".join(f"{n} double" for n in FEATURE_NAMES)
+    frame = spark.createDataFrame(rows, f"userId string, {names}, churned int")
+    model = training.fit_on_history(frame, "userId", "churned", training.Boosting(rounds=3, depth=1))
+    assert 1 <= len(model.trees) <= 3
+
+
 def test_skew_counts_repeats_and_plans(spark):
     rows = [("a", 1, "NextSong", 5 * DAY, "Paid"), ("a", 1, "NextSong", 5 * DAY, "Paid"), ("b", 1, "NextSong", 6 * DAY, "paid"), ("b", 2, "NextSong", None, "paid")]
     log = spark.createDataFrame([(*r, 0.0, None, i) for i, r in enumerate(rows)], "userId string, sessionId long, page string, ts long, level string, length double, registration long, arrival long")
