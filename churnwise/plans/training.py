@@ -66,7 +66,8 @@ def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: Boosting = Boo
     ``beside`` it grow by as many rounds at the same time.
     """
     booster, feats = Booster(rows, FEATURE_NAMES, label, key, params), feature_table(rows.sparkSession, scaler, version)
-    test, aucs = test.withColumn("churn", F.col(label)), []
+    # Every look at the AUC reads these rows; without keeping them, each would split the table anew.
+    test, aucs = test.select(key, F.col(label).alias("churn"), *FEATURE_NAMES).persist(), []
     while True:
         done = len(booster.trees)
         more = min(patience, params.rounds - done)
@@ -75,6 +76,7 @@ def boost(rows: DataFrame, test: DataFrame, scaler: dict, params: Boosting = Boo
         aucs += round_aucs(TR.load_model(nodes, feats, version), test, key, done)
         evaluated, best = TRN.pick_best_round(aucs, patience)
         if evaluated[-1][0] - best >= patience or len(booster.trees) >= params.rounds:
+            test.unpersist()
             return nodes, feats, scan_table(rows.sparkSession, evaluated, best)
 
 
