@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from churnwise.session import scratch_dir
 
+#: Whether Spark removes the shuffle files of a query when it ends.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def pack(values: np.ndarray) -> bytes:
     """Byte planes of an integer array, compressed. ``unpack`` with the same dtype restores it."""
@@ -118,9 +121,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """The table written to the shared scratch folder and read back.
 
     Later steps then start from files that outlive any executor, instead of repeating the work.
+    What was shuffled to make the table is dropped at once, so that it does not fill the disks.
     """
-    path = scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = scratch_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -150,7 +159,7 @@ class RollingHash:
         """Equal sequences get equal hashes, wherever they start."""
         return mixed((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts])
 
-    def without_each(self) -> np.ndarray:
-        """The hash of the whole sequence without its first value, without its second, and so on."""
+    def without(self, starts: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes of spans that leave out their value at ``at``."""
         p = self.prefix
-        return mixed(p[:-1] + (p[-1] - p[1:]) * self.inverse[1])
+        return mixed((p[at] - p[starts]) * self.inverse[starts] + (p[ends] - p[at + 1]) * self.inverse[starts + 1])

@@ -23,7 +23,7 @@ SENT = "bucket int, known boolean, hashes binary, docs binary, starts binary"
 FOUND = pa.schema([("slot", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary())])
 
 
-def _split(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
+def first_and_repeated(hashes: np.ndarray, docs: np.ndarray, starts: np.ndarray, later_only: bool) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers in hash order: the earliest position of each hash, and the repeated positions.
 
     A place met twice (a copied row) is one place. Without ``later_only`` the earliest
@@ -76,7 +76,7 @@ def repeated_positions(docs: DataFrame, positions: Callable[[tuple], tuple[np.nd
         docs = np.concatenate([np.full(len(h), d, np.int64) for d, _, h in blocks])
         starts = np.concatenate([s for _, s, _ in blocks])
         hashes = np.concatenate([h for _, _, h in blocks])
-        first, repeated = _split(hashes, docs, starts, later_only)
+        first, repeated = first_and_repeated(hashes, docs, starts, later_only)
         # What is known to be repeated needs no comparison; it travels with the rest, dealt by document.
         to = docs[repeated] % (1 << bits)
         order = np.argsort(to, kind="stable")
@@ -107,7 +107,7 @@ def repeated_positions(docs: DataFrame, positions: Callable[[tuple], tuple[np.nd
         new, old = [r for r in rows if not r["known"]], [r for r in rows if r["known"]]
         docs, starts = joined(new, "docs", np.int64), joined(new, "starts", np.int32)
         hashes = np.concatenate([np.empty(0, np.uint64), *(unpack_sorted(r["hashes"]) for r in new)])
-        repeated = _split(hashes, docs, starts, later_only)[1]
+        repeated = first_and_repeated(hashes, docs, starts, later_only)[1]
         docs = np.concatenate([docs[repeated], joined(old, "docs", np.int64)])
         starts = np.concatenate([starts[repeated], joined(old, "starts", np.int32)])
         return pa.Table.from_pylist(list(by_slot(docs, bits, starts=starts)), FOUND)

@@ -1,6 +1,8 @@
 import random
+import time
 
-from churnwise.llm.line_dedup import remove_repeated_lines, within_edits
+from churnwise.llm.columnar import stored
+from churnwise.llm.line_dedup import Words, remove_repeated_lines, within_edits
 
 
 def distance(a, b):
@@ -79,3 +81,28 @@ def test_short_lines_may_have_an_edit(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_words_of_lines():
+    text = b"one two\tone\n\n \x0btwo\r\none  "
+    words, lines = Words(text), [line.split() for line in text.split(b"\n")]
+    assert (words.ends - words.starts).tolist() == [len(line) for line in lines]
+    assert words.letters.tolist() == [len(w) for line in lines for w in line]
+    one, two = words.hashes[:2].tolist()
+    assert one != two and words.hashes.tolist() == [one, two, one, two, one]
+    assert Words(b"").ends.tolist() == [0]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        found = disk.getAllFiles()
+        names = (found.apply(i).getName() for i in range(found.size()))
+        return {name for name in names if name.startswith("shuffle_")}
+
+    before, ended = shuffled(), time.time() + 20
+    assert len(stored(spark.range(1000).repartition(4, "id"), "numbers").collect()) == 1000
+    while shuffled() - before and time.time() < ended:
+        time.sleep(0.2)
+    assert not shuffled() - before
