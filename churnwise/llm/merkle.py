op5_merkle_fingerprint: cut each text once, read each fingerprint's leaves once

Symptom: fingerprinting 0.51 GB of text took 1112 CPU seconds per GB, nearly all of it in the stage that cuts and compares texts.
Evidence: a profile showed every tree worked out twice, once for the root and once for the leaves (two thirds of the samples), and the leaves of a fingerprint extracted again for each use inside a condition.
Fix: the tree is a column of its own before the fingerprint reads it, and likeness has no branch, so Spark shares the extracted leaves between both comparisons.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1286 -> 772 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 94 -> 53 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 10412 -> 5683 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 118 -> 62 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 510 -> 380 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 35 -> 20 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -44,7 +44,11 @@ def tree(text: Column) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The tree as text: root first, then the leaves in order."""
+    """The tree as text: root first, then the leaves in order.
+
+    Root and leaves both read ``digests``. Give it a column that already holds the tree: Spark
+    works out an expression such as ``tree(text)`` once for each of them.
+    """
     paragraph = lambda p: _digest(F.array_join(p, ""))
     section = lambda s: _digest(F.array_join(F.transform(s, paragraph), ""))
     root = F.left(F.sha2(F.array_join(F.transform(digests, section), "").cast("binary"), 256), F.lit(ROOT))
@@ -61,8 +65,10 @@ def leaves(print_: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """Share of clauses that two fingerprints have in common (0 to 1); 1 if the roots are equal."""
     left, right = F.array_distinct(leaves(a)), F.array_distinct(leaves(b))
-    shared = 2.0 * F.size(F.array_intersect(left, right)) / (F.size(left) + F.size(right))
-    return F.when(F.left(a, F.lit(ROOT)) == F.left(b, F.lit(ROOT)), F.lit(1.0)).otherwise(F.least(shared, F.lit(1.0)))
+    shared = F.try_divide(2.0 * F.size(F.array_intersect(left, right)), F.size(left) + F.size(right))
+    same = F.left(a, F.lit(ROOT)) == F.left(b, F.lit(ROOT))
+    # Spark shares repeated expressions, here the leaves, only outside the branches of a condition.
+    return F.greatest(F.least(shared, F.lit(1.0)), same.cast("double"))
 
 
 def changed_clauses(a: Column, b: Column) -> Column:
@@ -98,7 +104,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     opens = F.get(F.array(*[F.lit(b) for b in bounds or [None]]), F.greatest(F.col("range") - 1, F.lit(0))) == F.col("doc_id")
     seats = F.when(F.col("doc_id") == F.lit(found.first), F.array(own, guest(F.lit(len(bounds)), 1))).when(opens, F.array(own, guest(F.col("range") - 1, 0))).otherwise(F.array(own))
     seated = docs.withColumn("range", range_of("doc_id", bounds)).select("doc_id", "text", F.explode(seats).alias("seat")).select("doc_id", "text", "seat.*")
-    here = seated.repartition("range").withColumn("tree_print", fingerprint(tree(F.col("text"))))
+    here = seated.repartition("range").withColumn("tree", tree(F.col("text"))).withColumn("tree_print", fingerprint(F.col("tree"))).drop("tree")
     row = Window.partitionBy("range").orderBy("lap", "doc_id")
     once = here.withColumn("copy", (F.lag("doc_id").over(row) == F.col("doc_id")) & (F.lag("lap").over(row) == F.col("lap"))).where("copy IS NOT TRUE")
     beside = once.withColumn("next_text", F.lead("text").over(row)).withColumn("next_print", F.lead("tree_print").over(row))

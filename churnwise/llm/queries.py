@@ -55,7 +55,7 @@ def run_merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_next(read(spark, data_dir, "documents")).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
-    rows = rows.withColumn("edited", edited).withColumn("edited_fingerprint", fingerprint(tree(F.col("edited"))))
+    rows = rows.withColumn("edited", edited).withColumn("edited_tree", tree(F.col("edited"))).withColumn("edited_fingerprint", fingerprint(F.col("edited_tree")))
     return rows.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         F.col("tree_print").alias("fingerprint"), "edited_fingerprint",

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from churnwise.llm import merkle
+from churnwise.llm.queries import run_merkle_fingerprints
 
 
 def test_neighbours_across_ranges(spark, monkeypatch):
@@ -36,3 +37,22 @@ def test_one_document_and_none(spark):
     one = spark.createDataFrame([(5, "a")], "doc_id long, text string")
     assert [(r.text, r.next_text) for r in merkle.with_next(one).collect()] == [("a", "a")]
     assert merkle.with_next(one.where("doc_id < 0")).count() == 0
+
+
+def test_each_text_is_cut_once(spark, tmp_path):
+    rows = [(1, "One two, three.\n\nFour and five"), (2, None), (4, ""), (4, ""), (7, "One two, three.\n\nFour and five"), (None, "no id")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    report = run_merkle_fingerprints(spark, str(tmp_path))
+    # One tree of the text and one of its edited form.
+    assert report._jdf.queryExecution().optimizedPlan().toString().count("ISO-8859-1") == 2
+    got = {r.doc_id: (r.n_chars, r.near_edited, r.near_next) for r in report.collect()}
+    assert report.count() == 4 and got.keys() == {1, 2, 4, 7}
+    assert got[2] == (0, 1.0, 1.0) and got[4][:2] == (0, 1.0)
+    assert got[7][2] == 1.0 and 0 < got[1][1] < 1
+
+
+def test_likeness_of_equal_and_missing_fingerprints(spark):
+    root = "a" * merkle.ROOT
+    rows = [(f"{root}/0000000100000002", f"{root}/00000003"), ("", ""), (root, root), (None, f"{root}/00000001"), (None, None)]
+    near = merkle.likeness(F.col("a"), F.col("b"))
+    assert [r.near for r in spark.createDataFrame(rows, "a string, b string").select(near.alias("near")).collect()] == [1.0] * 5
