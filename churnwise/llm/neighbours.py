op8_nearest_neighbours: rotate vectors in place, pass on only the best answers

Symptom: the search took 1085 CPU seconds per GB of vectors.
Evidence: rotating the vectors copied the whole matrix at each step and ran again from the unscaled vectors for every table; each small block sent its own ten answers to the shuffle, 2.77 million rows for 513 queries.
Fix: vectors are scaled once and rotated in place, the pass that only counts leaves the vectors out, and a task gathers its answers and sends on the ten best of each query.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 296 -> 236 s, shuffle 0.37 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 151 -> 135 MB; at 6 GB of input CPU 4014 -> 2291 s, shuffle 12.27 -> 3.14 GB, spill 8.75 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 89 -> 53 s, peak JVM execution memory of a task 1477 -> 268 MB; with hot keys, at 0.6 GB of input CPU 264 -> 240 s, shuffle 0.30 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 135 MB.

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK = 4_096
 #: Queries of one bucket that are compared together.
 QUERIES = 512
+#: Answers of a task that are gathered before only the best of each query go on.
+ANSWERS = 100_000
 
 FILED = "dims int, slot int, ids binary, vectors binary"
 ASKED = "dims int, slot int, query_id long, vector binary"
@@ -31,23 +33,33 @@ def usable(vector: str) -> Column:
     return v.isNotNull() & F.forall(v, finite) & F.exists(v, lambda x: x != 0)
 
 
-def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
-    """Projections of the vectors' directions on the signed axes of a table (two per dimension)."""
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, filled up with zeros to a power of two dimensions."""
     n, dims = vectors.shape
-    size = 1 << max(1, (dims - 1).bit_length())
-    signs = np.random.default_rng([table, dims]).choice([-1.0, 1.0], (3, size))
-    out = np.zeros((n, size))
+    out = np.zeros((n, 1 << max(1, (dims - 1).bit_length())))
     # Scaled by the largest component first, so that no square under- or overflows.
     out[:, :dims] = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     out /= np.linalg.norm(out, axis=1, keepdims=True)
+    return out
+
+
+def rotated(units: np.ndarray, dims: int, table: int) -> np.ndarray:
+    """Projections of ``directions`` on the signed axes of a table (two per dimension)."""
+    n, size = units.shape
+    signs = np.random.default_rng([table, dims]).choice([-1.0, 1.0], (3, size))
+    # One row for each axis, so that every step adds and subtracts whole rows in place.
+    out = units.T.copy()
     for sign in signs:
-        out *= sign
+        out *= sign[:, None]
         width = 1
         while width < size:
-            pairs = out.reshape(n, -1, 2, width)
-            out = np.stack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]], 2).reshape(n, size)
+            pairs = out.reshape(-1, 2, width, n)
+            first, second = pairs[:, 0], pairs[:, 1]
+            total = first + second
+            np.subtract(first, second, out=second)
+            first[:] = total
             width *= 2
-    return np.concatenate([out, -out], 1)
+    return np.concatenate([out.T, -out.T], 1)
 
 
 def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -61,19 +73,20 @@ def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield dims, ids[rows], values[(ends[rows] - dims)[:, None] + np.arange(dims)]
 
 
-def _file(tables: int):
+def _file(tables: int, with_vectors: bool = True):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims, ids, vectors in _by_length(batch):
+                units = directions(vectors)
                 for table in range(tables):
-                    axes = rotated(vectors, table).argmax(axis=1)
+                    axes = rotated(units, dims, table).argmax(axis=1)
                     order = np.lexsort((ids, axes))
                     cuts = np.flatnonzero(np.diff(axes[order])) + 1
                     rows = [part[i : i + BLOCK] for part in np.split(order, cuts) for i in range(0, len(part), BLOCK)]
                     width = 4 * (1 << max(1, (dims - 1).bit_length()))
                     yield pa.RecordBatch.from_pydict({
                         "dims": pa.array([dims] * len(rows), pa.int32()), "slot": pa.array([table * width + int(axes[r[0]]) for r in rows], pa.int32()),
-                        "ids": [ids[r].tobytes() for r in rows], "vectors": [vectors[r].tobytes() for r in rows],
+                        "ids": [ids[r].tobytes() for r in rows], "vectors": pa.array([vectors[r].tobytes() if with_vectors else None for r in rows], pa.binary()),
                     })
 
     return run
@@ -83,8 +96,9 @@ def _ask(tables: int, probes: int, least: int, counts: dict[tuple[int, int], int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for dims, ids, vectors in _by_length(batch):
+                units = directions(vectors)
                 for table in range(tables):
-                    near = np.argsort(-rotated(vectors, table), axis=1, kind="stable")
+                    near = np.argsort(-rotated(units, dims, table), axis=1, kind="stable")
                     width = 4 * (1 << max(1, (dims - 1).bit_length()))
                     held = np.array([counts.get((dims, table * width + axis), 0) for axis in range(near.shape[1])])
                     seen = np.cumsum(held[near], axis=1) - held[near]
@@ -97,8 +111,22 @@ def _ask(tables: int, probes: int, least: int, counts: dict[tuple[int, int], int
     return run
 
 
+def best_of(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> pa.RecordBatch:
+    """The ``k`` best answers of each query; a pair met several times counts once, by its least score."""
+    query, vec, score = (np.concatenate(c) for c in zip(*found))
+    pairs = np.lexsort((score, vec, query))
+    first = np.ones(len(pairs), bool)
+    first[1:] = (np.diff(query[pairs]) != 0) | (np.diff(vec[pairs]) != 0)
+    pairs = pairs[first]
+    order = pairs[np.lexsort((vec[pairs], score[pairs], query[pairs]))]
+    query, vec, score = query[order], vec[order], score[order]
+    best = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return pa.RecordBatch.from_pydict({"query_id": query[best], "vec_id": vec[best], "score": score[best]})
+
+
 def _compare(kind: np.dtype, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 ids, asked = np.frombuffer(row["ids"], np.int64), np.array(row["query_ids"], np.int64)
@@ -111,7 +139,13 @@ def _compare(kind: np.dtype, k: int):
                 best = np.argsort(score, axis=1, kind="stable")[:, :k]
                 at, col = np.nonzero(np.isfinite(np.take_along_axis(score, best, 1)))
                 best = best[at, col]
-                yield pa.RecordBatch.from_pydict({"query_id": asked[at], "vec_id": ids[best], "score": score[at, best]})
+                found.append((asked[at], ids[best], score[at, best]))
+                held += len(at)
+                if held >= ANSWERS:
+                    yield best_of(found, k)
+                    found, held = [], 0
+        if found:
+            yield best_of(found, k)
 
     return run
 
@@ -132,7 +166,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 10, tables: int = 1
     kind = np.dtype(np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64)
     filed = vectors.mapInArrow(_file(tables), FILED)
     # One count for each axis of each table: their number depends on the dimensions only.
-    counts = {(r.dims, r.slot): r.n for r in filed.groupBy("dims", "slot").agg((F.sum(F.length("ids")) / 8).cast("long").alias("n")).collect()}
+    counts = {(r.dims, r.slot): r.n for r in vectors.mapInArrow(_file(tables, with_vectors=False), FILED).groupBy("dims", "slot").agg((F.sum(F.length("ids")) / 8).cast("long").alias("n")).collect()}
     asked = queries.mapInArrow(_ask(tables, probes, least, counts), ASKED)
     parts = F.ceil(F.count("*").over(Window.partitionBy("dims", "slot")) / QUERIES)
     grouped = (

@@ -1,6 +1,7 @@
 import numpy as np
+import pyarrow as pa
 
-from churnwise.llm.neighbours import nearest
+from churnwise.llm.neighbours import _compare, best_of, nearest
 
 
 def brute(queries, vectors, k):
@@ -37,3 +38,19 @@ def test_recall(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest(empty, empty).count() == 0
+
+
+def test_only_the_best_answers_leave_a_task():
+    rng = np.random.default_rng(3)
+    points, query = rng.normal(size=(200, 4)), np.ones(4)
+    # Blocks of ten; the last ones repeat the first, as when a vector is met in several tables.
+    blocks = [np.arange(i, i + 10) % 200 for i in range(0, 260, 10)]
+    rows = [{"ids": b.astype(np.int64).tobytes(), "vectors": points[b].tobytes(), "query_ids": [500], "asked": [query.tobytes()]} for b in blocks]
+    got = [tuple(r.values()) for out in _compare(np.dtype(np.float64), 10)(iter([pa.RecordBatch.from_pylist(rows)])) for r in out.to_pylist()]
+    assert [g[:2] for g in got] == [(q, i) for q, _, i, _ in brute([(500, query)], list(enumerate(points)), 10)]
+
+
+def test_best_answers_with_repeated_ids():
+    found = [(np.array([1, 1, 1, 2]), np.array([7, 8, 7, 7]), np.array([3.0, 2.0, 1.0, 5.0])), (np.array([1, 1]), np.array([9, 6]), np.array([2.0, 2.0]))]
+    got = [tuple(r.values()) for r in best_of(found, 3).to_pylist()]
+    assert got == [(1, 7, 1.0), (1, 6, 2.0), (1, 8, 2.0), (2, 7, 5.0)]
